@@ -1,0 +1,111 @@
+"""Paths, small files and scratch space, on any file system that Spark can reach."""
+
+import json
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``."""
+    file_system, target = _resolve(spark, path)
+    return file_system.exists(target)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``, sorted."""
+    file_system, target = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(target) or [])
+
+
+def require_path(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` unless something is at ``path``, which may be a pattern."""
+    if not exists(spark, path) and not glob(spark, path):
+        raise FileNotFoundError(f"Input path not found: {path}")
+
+
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse an output that lies in the input or holds it, since replacing one would damage the other."""
+    first, second = (
+        file_system.makeQualified(target).toString().rstrip("/") + "/"
+        for file_system, target in (_resolve(spark, source), _resolve(spark, output))
+    )
+    if first.startswith(second) or second.startswith(first):
+        raise ValueError(f"The output {output} overlaps the input {source}")
+
+
+def folder_size(spark: SparkSession, path: str) -> dict[str, int]:
+    """The number of files and of bytes below ``path``."""
+    file_system, target = _resolve(spark, path)
+    summary = file_system.getContentSummary(target)
+    return {"files": summary.getFileCount(), "bytes": summary.getLength()}
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write one small JSON document, such as settings or a completion marker."""
+    file_system, target = _resolve(spark, path)
+    stream = file_system.create(target, True)
+    try:
+        stream.write(json.dumps(document, indent=2).encode())
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a document written by :func:`write_json`."""
+    require_path(spark, path)
+    file_system, target = _resolve(spark, path)
+    stream = file_system.open(target)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results, which every executor can reach and which outlives any of them.
+
+    A cluster names it in ``spark.checkpoint.dir``. Only a single-machine session may fall back on a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="pricewright-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path inside a folder made for this call, which is removed when the application ends."""
+    folder = f"{shared_folder(spark).rstrip('/')}/pricewright-{uuid.uuid4().hex}"
+    file_system, target = _resolve(spark, folder)
+    file_system.mkdirs(target)
+    file_system.deleteOnExit(target)
+    return f"{folder}/{name}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder, keeping its partitions and their row order."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``df`` and return the stored rows."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialise(df: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``df`` once into a scratch table. Unlike a checkpoint, later scans can skip columns and partitions."""
+    return write_table(df, scratch_path(df.sparkSession, "table"), *partition_by)
