@@ -1,0 +1,20 @@
+"""The Spark session that all tests share."""
+
+import pytest
+
+from pricewright.session import build_session
+
+pytest.register_assert_rewrite("tests.support")
+
+
+@pytest.fixture(scope="session")
+def spark():
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()

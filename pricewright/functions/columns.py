@@ -12,6 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unquoted(identifier: str) -> str:
+    """The name behind an identifier, which may or may not be :func:`quoted`."""
+    return identifier[1:-1].replace("``", "`") if identifier.startswith("`") else identifier
+
+
 def col(name: str) -> Column:
     """The top-level column called exactly ``name``."""
     return F.col(quoted(name))

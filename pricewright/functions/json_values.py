@@ -38,15 +38,15 @@ def object_tokens(text: Column, keys: Sequence[str]) -> Column:
     """
     # The parser ignores whatever follows the first value, so the object is parsed inside an envelope whose end marker
     # must come right after it. The text cannot forge the marker, as all its own keys gain a colon.
-    fields = [f":{key}" for key in keys]
-    item = StructType([StructField(name, StringType()) for name in [*fields, "end"]])
-    envelope = StructType([StructField("items", ArrayType(item)), StructField("corrupt", StringType())])
+    envelope = StructType().add("items", _items([f":{key}" for key in keys])).add("corrupt", StringType())
     wrapped = F.concat(F.lit('{"items":['), F.regexp_replace(text, _SCALAR, '"$2:$1"'), F.lit(',{"end":"end"}]}'))
 
     def unwrap(parsed: Column) -> Column:
-        record, marker = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        # Spark looks fields up without regard to case, so they are renamed by position first.
+        slots = [f"key_{position}" for position in range(len(keys))]
+        record, marker = (F.get(parsed["items"].cast(_items(slots)), position) for position in (0, 1))
         is_object = parsed["corrupt"].isNull() & record.isNotNull() & marker["end"].isNotNull()
-        return F.when(is_object, F.array(*[record[name] for name in fields]).cast("array<string>"))
+        return F.when(is_object, F.array(*[record[slot] for slot in slots]).cast("array<string>"))
 
     # Passing the parsed value through a lambda names it, so that it is parsed once however often it is used.
     return F.transform(F.array(F.from_json(wrapped, envelope, _STRICT)), unwrap)[0]
@@ -80,6 +80,10 @@ def token_whole_number(token: Column) -> Column:
     )
 
 
+def _items(fields: Sequence[str]) -> ArrayType:
+    return ArrayType(StructType([StructField(name, StringType()) for name in [*fields, "end"]]))
+
+
 def _whole_number_from_float(literal: Column) -> Column:
     """Works on the digits, because a double would round both long integers and tiny fractions."""
     integer, fraction, exponent = (F.regexp_extract(literal, _NUMBER_PARTS, part) for part in (1, 2, 3))
