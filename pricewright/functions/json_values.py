@@ -2,20 +2,16 @@
 
 Validation depends on how a value was written: ``2``, ``2.0`` and ``"2"`` are three different things, and a null key
 is not an absent one. ``from_json`` erases those differences, while the variant type rejects repeated keys and turns
-long integers into decimals. So before parsing, one regular expression rewrites every scalar as a string that records
-its spelling, called a *token*:
-
-=========================  ============================
-JSON value                 token
-=========================  ============================
-``"text"``                 ``:text``
-``2.0``, ``true``, null    ``2.0:``, ``true:``, ``null:``
-object, array              text opening with ``{``, ``[``
-absent key                 SQL null
-=========================  ============================
+long integers into decimals. So the text is marked up before it is parsed, and each value comes out as a *token* that
+still shows its spelling:
+
+* a string as a space and then its text;
+* a number, ``true``, ``false`` or ``null`` as written, perhaps with a space after it;
+* an object or array as text that opens with its bracket;
+* an absent key as SQL null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,31 +32,30 @@ def object_tokens(text: Column, keys: Sequence[str]) -> Column:
 
     Keys are case-sensitive, and the last of a repeated key counts.
     """
+    if any('"' in key for key in keys):
+        raise ValueError("Keys with a double quote in their name are not supported")
     # The parser ignores whatever follows the first value, so the object is parsed inside an envelope whose end marker
-    # must come right after it. The text cannot forge the marker, as all its own keys gain a colon.
-    envelope = StructType().add("items", _items([f":{key}" for key in keys])).add("corrupt", StringType())
-    wrapped = F.concat(F.lit('{"items":['), F.regexp_replace(text, _SCALAR, '"$2:$1"'), F.lit(',{"end":"end"}]}'))
+    # must come right after it. The text cannot forge the marker, as all its own keys gain a space.
+    wrapped = F.concat(F.lit('{"items":['), _mark_up(text), F.lit(',{"end":"end"}]}'))
+    envelope = StructType().add("items", _items([f" {key}" for key in keys])).add("corrupt", StringType())
 
     def unwrap(parsed: Column) -> Column:
         # Spark looks fields up without regard to case, so they are renamed by position first.
         slots = [f"key_{position}" for position in range(len(keys))]
-        record, marker = (F.get(parsed["items"].cast(_items(slots)), position) for position in (0, 1))
-        is_object = parsed["corrupt"].isNull() & record.isNotNull() & marker["end"].isNotNull()
-        return F.when(is_object, F.array(*[record[slot] for slot in slots]).cast("array<string>"))
+        items = F.when(parsed["corrupt"].isNull(), parsed["items"].cast(_items(slots)))
+        return _bind(items, lambda pair: _tokens(F.get(pair, 0), F.get(pair, 1), slots))
 
-    # Passing the parsed value through a lambda names it, so that it is parsed once however often it is used.
-    return F.transform(F.array(F.from_json(wrapped, envelope, _STRICT)), unwrap)[0]
+    return _bind(F.from_json(wrapped, envelope, _STRICT), unwrap)
 
 
 def token_kind(token: Column) -> Column:
     """One of string, object, array, boolean, null, float and integer; SQL null for an absent key."""
-    opening = F.substring(token, 1, 1)
     return (
-        F.when(opening == ":", "string")
-        .when(opening == "{", "object")
-        .when(opening == "[", "array")
-        .when(opening.isin("t", "f"), "boolean")
-        .when(opening == "n", "null")
+        F.when(token.startswith(" "), "string")
+        .when(token.startswith("{"), "object")
+        .when(token.startswith("["), "array")
+        .when(token.startswith("true") | token.startswith("false"), "boolean")
+        .when(token.startswith("null"), "null")
         .when(token.rlike("[.eE]"), "float")
         .when(token.isNotNull(), "integer")
     )
@@ -72,11 +67,20 @@ def token_whole_number(token: Column) -> Column:
     Numbers without a fractional value (``2``, ``2.0``, ``1e2``), booleans and strings of digits all qualify.
     """
     return (
-        F.when(token.rlike(r"\A-?[0-9]++:"), F.substring_index(token, ":", 1).try_cast("bigint"))
-        .when(token.startswith(":"), whole_number_from_text(F.substr(token, F.lit(2))))
-        .when(token == "true:", 1)
-        .when(token == "false:", 0)
-        .when(token.rlike(r"\A[-0-9]"), _whole_number_from_float(token))
+        F.when(token.rlike(r"\A-?[0-9]++ ?\z"), token.try_cast("bigint"))
+        .when(token.startswith(" "), whole_number_from_text(token))
+        .when(token.startswith("true"), 1)
+        .when(token.startswith("false"), 0)
+        .when(token.rlike(r"\A[-0-9]"), _bind(token, _whole_number_from_float))
+    )
+
+
+def _mark_up(text: Column) -> Column:
+    """Start every string with a space, and quote the nulls and floats, which the parser would drop or round."""
+    has_null_or_float = text.contains("null") | text.rlike("[0-9][.eE]")
+    # Most records have neither. A space after every quote then does it: behind a closing quote it is just white space.
+    return F.when(has_null_or_float, F.regexp_replace(text, _SCALAR, '"$2 $1"')).otherwise(
+        F.replace(text, F.lit('"'), F.lit('" '))
     )
 
 
@@ -84,6 +88,11 @@ def _items(fields: Sequence[str]) -> ArrayType:
     return ArrayType(StructType([StructField(name, StringType()) for name in [*fields, "end"]]))
 
 
+def _tokens(record: Column, marker: Column, slots: Sequence[str]) -> Column:
+    tokens = F.array(*[record[slot] for slot in slots]).cast("array<string>")
+    return F.when(record.isNotNull() & marker["end"].isNotNull(), tokens)
+
+
 def _whole_number_from_float(literal: Column) -> Column:
     """Works on the digits, because a double would round both long integers and tiny fractions."""
     integer, fraction, exponent = (F.regexp_extract(literal, _NUMBER_PARTS, part) for part in (1, 2, 3))
@@ -92,3 +101,8 @@ def _whole_number_from_float(literal: Column) -> Column:
     zeros = F.length(integer) + shift - F.length(digits)
     padded = F.concat(digits, F.repeat(F.lit("0"), zeros.cast("int")))
     return F.when(digits.isin("", "-"), 0).when(zeros.between(0, 18), padded.try_cast("bigint"))
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used, and with no Java generated for ``use``."""
+    return F.transform(F.array(value), use)[0]

@@ -15,7 +15,7 @@ from pricewright.functions.columns import col
 
 def nan_to_null(number: Column) -> Column:
     """``number`` with NaN replaced by null."""
-    return F.when(~F.isnan(number), number)
+    return F.nanvl(number, F.lit(None))
 
 
 def present_value(field: StructField) -> Column:
@@ -36,4 +36,6 @@ def is_finite(number: Column) -> Column:
 
 def finite(number: Column) -> Column:
     """``number`` as a double, null unless it is finite."""
-    return F.when(is_finite(number), number.cast("double"))
+    value = number.cast("double")
+    # Zero times an infinity is NaN. Spark generates far less code for this than for a condition.
+    return nan_to_null(value + value * 0.0)

@@ -5,9 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricewright.functions.columns import as_struct_type, cols
+from pricewright.operators.cleaning import drop_missing
 from pricewright.operators.ordering import row_index
 from pricewright.session import run_concurrently
-from pricewright.sources.csv_files import FILE, LINE, OK, ORDER, STATUS, scan_csv, scan_with_schema, write_csv
+from pricewright.sources.csv_files import (
+    BAD_VALUE,
+    FILE,
+    LINE,
+    OK,
+    ORDER,
+    STATUS,
+    SURPLUS_FIELDS,
+    rejected_lines,
+    scan_csv,
+    scan_with_schema,
+    write_csv,
+)
 from pricewright.sources.storage import materialise, require_apart, write_table
 
 
@@ -20,14 +33,16 @@ def preprocess_csv(spark: SparkSession, source: str, output: str, schema: Struct
     """
     require_apart(spark, source, output)
     records, schema = scan_with_schema(spark, source, schema)
+    typed = materialise(records.in_file_order().typed(schema))
+    surplus = rejected_lines(typed, SURPLUS_FIELDS)
 
     def keep_complete() -> DataFrame:
-        complete = records.in_file_order().complete(schema).select(ORDER, *cols(schema.names))
+        complete = drop_missing(typed, schema.names).select(ORDER, *cols(schema.names))
         numbered = row_index(complete, [ORDER]).drop(ORDER)
         write_csv(numbered.select(*cols(schema.names)), f"{output}/records")
         return numbered
 
-    kept, _ = run_concurrently(spark, [keep_complete, lambda: write_table(records.surplus(), f"{output}/quarantine")])
+    kept, _ = run_concurrently(spark, [keep_complete, lambda: write_table(surplus, f"{output}/quarantine")])
     return kept
 
 
@@ -42,12 +57,11 @@ def load_typed_csv(spark: SparkSession, source: str, output: str, schema: Struct
     typed = materialise(
         scan_csv(spark, source, schema.names, lines=True)
         .typed(schema)
-        .withColumn(LINE, F.when(F.col(STATUS) != OK, F.col(LINE))),
-        STATUS,
+        .withColumn(LINE, F.when(F.col(STATUS) != OK, F.col(LINE)))
     )
-    file_name, status, fits = F.col(FILE).alias("file_name"), F.col(STATUS).alias("status"), F.col(STATUS) == OK
-    accepted = typed.where(fits).select(file_name, *cols(schema.names))
-    rejected = typed.where(~fits).select(file_name, status, F.col(LINE).alias("line"))
+    file_name, status = F.col(FILE).alias("file_name"), F.col(STATUS).alias("status")
+    accepted = typed.where(F.col(STATUS) == OK).select(file_name, *cols(schema.names))
+    rejected = rejected_lines(typed, BAD_VALUE, SURPLUS_FIELDS)
     run_concurrently(
         spark,
         [lambda: write_table(accepted, f"{output}/records"), lambda: write_table(rejected, f"{output}/quarantine")],

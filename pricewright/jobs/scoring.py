@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from pricewright.functions.columns import cols
 from pricewright.models.scoring import TableModel, evaluate_classifier, predict
+from pricewright.operators.cleaning import drop_missing
 from pricewright.operators.frames import freeze_small
 from pricewright.operators.metrics import CLASSIFICATION_METRICS
 from pricewright.sources.csv_files import FILE, scan_with_schema, write_csv
@@ -32,7 +33,7 @@ def score_csv(
     """
     require_apart(spark, source, output)
     records, schema = scan_with_schema(spark, source, schema)
-    complete = records.complete(schema).select(F.col(FILE).alias("file_name"), *cols(schema.names))
+    complete = drop_missing(records.typed(schema).select(F.col(FILE).alias("file_name"), *cols(schema.names)))
     scored = materialise(predict(model, complete))
     write_csv(scored, output)
     return scored

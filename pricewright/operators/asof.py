@@ -6,15 +6,18 @@ moments. Each span is sorted on its own and starts from the best entry of the sp
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from pricewright.functions.columns import col, cols
-from pricewright.operators.frames import freeze_small
 from pricewright.session import shuffle_partitions
 
-_CUTS_PER_PARTITION = 8
+_CUTS_PER_PARTITION = 16
 
 
 def asof_join(
@@ -31,16 +34,14 @@ def asof_join(
         col(key).alias("_key"), col(entry_time).alias("_time"), F.struct(*cols(fields)).alias("_entry")
     ).dropna(subset=["_key", "_time"])
 
-    # Both broadcasts are bounded by the sample size, which depends on the number of partitions alone.
-    cuts = F.broadcast(_sample_cuts(probes.select("_key", "_time").union(known.select("_key", "_time"))))
-    known = known.join(cuts, "_key", "left").withColumn("_span", _cuts_passed(inclusive=False)).drop("_cuts")
-    probes = probes.join(cuts, "_key", "left").withColumn("_span", _cuts_passed(inclusive=True))
+    # The cuts and the opening entries are bounded by the sample size, which depends on the number of partitions alone.
+    cuts = _Cuts.sample(probes.select("_key", "_time").union(known.select("_key", "_time")))
+    known = cuts.with_span(known, inclusive=False).drop("_on_cut")
 
     # A row right on a cut needs only its span's opening entry, and one without key or time needs none. Such rows can
     # go to any task, which also splits a flood of rows that share one instant.
-    on_cut = F.get("_cuts", F.col("_span") - 1) == F.col("_time")
-    is_free = on_cut | F.col("_key").isNull() | F.col("_time").isNull()
-    probes = probes.withColumn("_salt", F.when(is_free, F.spark_partition_id())).drop("_cuts")
+    is_free = F.col("_on_cut") | F.col("_key").isNull() | F.col("_time").isNull()
+    probes = cuts.with_span(probes, inclusive=True).withColumn("_salt", F.when(is_free, F.spark_partition_id()))
 
     timeline = Window.partitionBy("_key", "_span", "_salt").orderBy("_time", F.col("_entry").isNull())
     best_in_span = F.max("_entry").over(timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -54,30 +55,53 @@ def asof_join(
     return matched.select(*cols(rows.columns), *[F.col("_best")[name].alias(name) for name in fields])
 
 
-def _sample_cuts(moments: DataFrame) -> DataFrame:
-    """The sorted cut times of each sampled key. A key gets cuts in proportion to its rows; most get none."""
-    wanted = _CUTS_PER_PARTITION * shuffle_partitions(moments.sparkSession)
-    sample = moments.sample(fraction=min(1.0, wanted / max(moments.count(), 1)), seed=0).dropna()
-    return freeze_small(sample.groupBy("_key").agg(F.sort_array(F.collect_set("_time")).alias("_cuts")))
-
-
-def _cuts_passed(inclusive: bool) -> Column:
-    """How many of the key's cuts lie before the row's time, or with ``inclusive`` also on it; by binary search."""
-
-    def advance(passed: Column, power: Column) -> Column:
-        further = passed + F.pow(2, power).cast("int")
-        cut = F.get("_cuts", further - 1)
-        return F.when(cut <= F.col("_time") if inclusive else cut < F.col("_time"), further).otherwise(passed)
-
-    powers = F.sequence(F.ceil(F.log2(F.array_size("_cuts"))), F.lit(0))
-    return F.coalesce(F.aggregate(powers, F.lit(0), advance), F.lit(0))
-
-
-def _opening_entries(known: DataFrame, cuts: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class _Cuts:
+    """Sampled moments. ``times`` is one constant array, in which each of ``keys`` has ``_count`` from ``_first`` on."""
+
+    keys: DataFrame
+    times: Column
+
+    @classmethod
+    def sample(cls, moments: DataFrame) -> "_Cuts":
+        """A key gets cuts in proportion to its rows, so most keys get none."""
+        spark = moments.sparkSession
+        wanted = _CUTS_PER_PARTITION * shuffle_partitions(spark)
+        sample = moments.sample(fraction=min(1.0, wanted / max(moments.count(), 1)), seed=0).dropna()
+        per_key = sample.groupBy("_key").agg(F.sort_array(F.collect_set("_time")).cast("array<string>")).toArrow()
+        counts = pc.list_value_length(per_key[1])
+        keys = pa.table({"_key": per_key[0], "_first": pc.subtract(pc.cumulative_sum(counts), counts), "_count": counts})
+        times = F.split(F.lit(",".join(pc.list_flatten(per_key[1]).to_pylist())), ",")
+        return cls(
+            spark.createDataFrame(keys, StructType([moments.schema["_key"]]).add("_first", "integer").add("_count", "integer")),
+            times.try_cast(ArrayType(moments.schema["_time"].dataType)),
+        )
+
+    def with_span(self, df: DataFrame, inclusive: bool) -> DataFrame:
+        """Add ``_span``: how many of the key's cuts lie before the row's time, or with ``inclusive`` also on it."""
+        time = F.col("_time")
+
+        def cut(number: Column) -> Column:
+            return F.when(number.between(1, F.col("_count")), F.get(self.times, F.col("_first") + number - 1))
+
+        def advance(passed: Column, power: Column) -> Column:
+            further = passed + F.call_function("shiftleft", F.lit(1), power)
+            return F.when(cut(further) <= time if inclusive else cut(further) < time, further).otherwise(passed)
+
+        binary_search = F.aggregate(F.sequence(F.ceil(F.log2("_count")).cast("int"), F.lit(0)), F.lit(0), advance)
+        return (
+            df.join(F.broadcast(self.keys), "_key", "left")
+            .withColumn("_span", F.coalesce(binary_search, F.lit(0)))
+            .withColumn("_on_cut", cut(F.col("_span")) == time)
+            .drop("_first", "_count")
+        )
+
+
+def _opening_entries(known: DataFrame, cuts: _Cuts) -> DataFrame:
     """For every span of a key with cuts, the best entry of all earlier spans."""
-    spans = cuts.select("_key", F.explode(F.sequence(F.lit(1), F.array_size("_cuts"))).alias("_span"))
+    spans = cuts.keys.select("_key", F.explode(F.sequence(F.lit(1), "_count")).alias("_span"))
     best = (
-        known.join(cuts, "_key", "left_semi")
+        known.join(F.broadcast(cuts.keys), "_key", "left_semi")
         .unionByName(spans, allowMissingColumns=True)
         .groupBy("_key", "_span")
         .agg(F.max("_entry").alias("_entry"))

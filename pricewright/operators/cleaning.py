@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricewright.functions import moments
 from pricewright.functions.columns import numeric_columns, quoted
 from pricewright.functions.missing import finite, is_missing, present_value
-from pricewright.operators.frames import melt, name_at, with_every_position
+from pricewright.operators.frames import melt, name_at
 
 
 def normalise_missing(df: DataFrame) -> DataFrame:
@@ -77,13 +77,12 @@ def missing_patterns(df: DataFrame) -> DataFrame:
 def cleaning_impact(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean and deviation of each column's finite values, before and after incomplete rows are dropped."""
     columns = columns or numeric_columns(df)
-    cells = melt(df.withColumn("_complete", missing_cells(df) == 0), columns, keep=["_complete"])
+    cells = melt(df.withColumn("_complete", missing_cells(df) == 0), columns, keep=["_complete"], pad=True)
     stages = {"before": finite(F.col("value")), "after": F.when(F.col("_complete"), finite(F.col("value")))}
     statistics = {"n": F.count, "mean": moments.mean, "std": moments.sample_deviation}
     figures = {f"{name}_{stage}": of(F.col(stage)) for name, of in statistics.items() for stage in stages}
     return (
-        with_every_position(cells, len(columns))
-        .withColumns(stages)
+        cells.withColumns(stages)
         .groupBy("position")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
         .select(name_at(columns).alias("column_name"), *figures)

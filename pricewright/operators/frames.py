@@ -13,13 +13,19 @@ from pyspark.sql.types import StructType
 from pricewright.functions.columns import as_struct_type, col, cols, quoted
 
 
-def melt(df: DataFrame, columns: Sequence[str], value_type: str = "double", keep: Sequence[str] = ()) -> DataFrame:
+def melt(
+    df: DataFrame, columns: Sequence[str], value_type: str = "double", keep: Sequence[str] = (), pad: bool = False
+) -> DataFrame:
     """One row per cell of ``columns``: the column's ``position`` in that list, and its ``value``.
 
     A statistic grouped by position covers any number of columns in one scan, with one small piece of generated code.
+    ``pad`` adds one null cell to every column, so that even an empty table gives a group for each.
     """
     if not columns:
         raise ValueError("At least one column is needed")
+    if pad:
+        df = df.select(*cols(dict.fromkeys([*keep, *columns])))
+        df = df.unionByName(df.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
     cells = ", ".join(f"cast({quoted(name)} as {value_type})" for name in columns)
     return df.select(*cols(keep), F.posexplode(F.expr(f"array({cells})")).alias("position", "value"))
 

@@ -2,51 +2,70 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from pricewright.functions import moments
 from pricewright.functions.columns import col, numeric_columns, text_columns
 from pricewright.functions.missing import finite
-from pricewright.operators.frames import melt, name_at, with_every_position
+from pricewright.operators.frames import melt, name_at
 from pricewright.operators.summaries import QUARTILES
 
 # Sketch sizes, with the error that each gives.
-_QUARTILE_ACCURACY = 2_500  # ranks within 0.04% of the count
+_QUARTILE_SKETCH = 8_192  # ranks within 0.04% of the count
 _HLL_BITS = 14  # distinct counts with a standard error of 0.8%
 _TRACKED_VALUES = 10_000  # frequencies within 0.03% of the count
-_KLL_SIZE = 800  # ranks within 0.4% of the count
+_DAILY_SKETCH = 800  # ranks within 0.4% of the count
+
+# A column's sketches are merged in two steps, this many at first, so that no task gets one from every partition.
+_MERGE_FAN_IN = 512
 
 
 def approx_describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact ``n, mean, std, min, max`` and approximate quartiles of each column's finite values, in one scan."""
     columns = columns or numeric_columns(df)
     value = F.col("value")
-    cells = with_every_position(melt(df, columns).withColumn("value", finite(value)), len(columns))
-    summary = cells.groupBy("position").agg(
+    cells = melt(df, columns, pad=True).withColumn("value", finite(value))
+    parts = _by_column_and_part(cells).agg(
         F.count(value).alias("n"),
-        moments.mean(value).alias("mean"),
-        moments.sample_deviation(value).alias("std"),
+        F.avg(value).alias("mean"),
+        F.var_pop(value).alias("variance"),
         F.min(value).alias("min"),
-        F.percentile_approx(value, list(QUARTILES.values()), _QUARTILE_ACCURACY).alias("quartiles"),
         F.max(value).alias("max"),
+        F.kll_sketch_agg_double(value, _QUARTILE_SKETCH).alias("sketch"),
+    )
+    n, column = F.col("n"), Window.partitionBy("position")
+    overall = F.try_divide(F.sum(n * F.col("mean")).over(column), F.sum(n).over(column))
+    squares = F.sum(n * (F.col("variance") + F.pow(F.col("mean") - F.col("overall"), 2)))
+    is_constant = F.min("min") == F.max("max")
+    summary = parts.withColumn("overall", overall).groupBy("position").agg(
+        F.sum(n).alias("n"),
+        F.when(is_constant, F.min("min")).otherwise(F.min("overall")).alias("mean"),
+        F.sqrt(F.try_divide(F.when(is_constant, 0.0).otherwise(squares), F.sum(n) - 1)).alias("std"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        F.kll_merge_agg_double("sketch", _QUARTILE_SKETCH).alias("sketch"),
     )
-    quartiles = [F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)]
+    quartiles = [
+        F.when(n > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(share))).alias(name)
+        for name, share in QUARTILES.items()
+    ]
     return summary.select(name_at(columns).alias("column_name"), "n", "mean", "std", "min", *quartiles, "max")
 
 
 def approx_describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact ``n`` and approximate ``n_distinct, top_value, top_count`` of each text column, in one scan."""
     columns = columns or text_columns(df)
-    summary = (
-        with_every_position(melt(df, columns, "string"), len(columns))
-        .groupBy("position")
-        .agg(
-            F.count("value").alias("n"),
-            F.hll_sketch_estimate(_distinct_sketch(F.col("value"))).alias("n_distinct"),
-            F.expr(f"approx_top_k(value, 1, {_TRACKED_VALUES}) FILTER (WHERE value IS NOT NULL)").alias("frequent"),
-            F.min("value").alias("any_value"),
-        )
+    parts = _by_column_and_part(melt(df, columns, "string", pad=True)).agg(
+        F.count("value").alias("n"),
+        _distinct_sketch(F.col("value")).alias("distinct"),
+        F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES}) FILTER (WHERE value IS NOT NULL)").alias("frequent"),
+        F.min("value").alias("any_value"),
+    )
+    summary = parts.groupBy("position").agg(
+        F.sum("n").alias("n"),
+        F.hll_sketch_estimate(F.hll_union_agg("distinct", allowDifferentLgConfigK=True)).alias("n_distinct"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(frequent, {_TRACKED_VALUES}), 1)").alias("frequent"),
+        F.min("any_value").alias("any_value"),
     )
     # The sketch names no value when none stands out from its error, and then any value is as good as another.
     top = F.get("frequent", 0)
@@ -66,7 +85,7 @@ def daily_summaries(df: DataFrame, time: str, price: str, customer: str) -> Data
         F.count("*").alias("n_rows"),
         F.count("price").alias("n_prices"),
         F.sum("price").alias("price_sum"),
-        F.kll_sketch_agg_double("price", _KLL_SIZE).alias("price_sketch"),
+        F.kll_sketch_agg_double("price", _DAILY_SKETCH).alias("price_sketch"),
         _distinct_sketch(col(customer)).alias("customer_sketch"),
     )
 
@@ -74,7 +93,7 @@ def daily_summaries(df: DataFrame, time: str, price: str, customer: str) -> Data
 def period_profiles(summaries: DataFrame) -> DataFrame:
     """Merge daily summaries into a profile per month, as ``YYYY-MM``, and one for the period ``all``."""
     n_prices = F.coalesce(F.sum("n_prices"), F.lit(0))
-    median = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("price_sketch", _KLL_SIZE), F.lit(0.5))
+    median = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("price_sketch", _DAILY_SKETCH), F.lit(0.5))
     profile = [
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
         n_prices.alias("n_prices"),
@@ -86,6 +105,10 @@ def period_profiles(summaries: DataFrame) -> DataFrame:
     return monthly.unionByName(summaries.agg(F.lit("all").alias("period"), *profile))
 
 
+def _by_column_and_part(cells: DataFrame) -> GroupedData:
+    return cells.withColumn("part", (F.spark_partition_id() / _MERGE_FAN_IN).cast("int")).groupBy("position", "part")
+
+
 def _distinct_sketch(value: Column) -> Column:
     """Aggregate: a distinct-count sketch. Values go in as hashes, because the sketch would skip the empty string."""
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_BITS)

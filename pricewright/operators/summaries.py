@@ -9,7 +9,7 @@ from pricewright.functions import moments
 from pricewright.functions.columns import col, cols, numeric_columns, text_columns
 from pricewright.functions.missing import finite, is_finite, nan_to_null
 from pricewright.operators.cleaning import normalise_missing
-from pricewright.operators.frames import melt, name_at, with_every_position
+from pricewright.operators.frames import melt, name_at
 from pricewright.operators.ordering import SLICE, sort_into_slices
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
@@ -25,15 +25,14 @@ def column_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     This is one mergeable aggregate with a row of state per column, so ``df`` may also be a stream.
     """
-    cells = melt(df, columns).withColumns(
+    pad = not df.isStreaming
+    cells = melt(df, columns, pad=pad).withColumns(
         {"missing": nan_to_null(F.col("value")).isNull(), "value": finite(F.col("value"))}
     )
-    if not df.isStreaming:
-        cells = with_every_position(cells, len(columns))
     value = F.col("value")
     statistics = cells.groupBy("position").agg(
         F.count(value).alias("n"),
-        F.count_if("missing").alias("n_missing"),
+        (F.count_if("missing") - int(pad)).alias("n_missing"),
         moments.mean(value).alias("mean"),
         moments.sample_deviation(value).alias("std"),
         moments.population_deviation(value).alias("std_pop"),
@@ -54,7 +53,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     Missing cells are skipped. Infinities are values, and a statistic that they leave undefined is null.
     """
     columns = columns or numeric_columns(df)
-    summary = describe_groups(with_every_position(melt(df, columns), len(columns)), "value", by=["position"])
+    summary = describe_groups(melt(df, columns, pad=True), "value", by=["position"])
     return summary.select(name_at(columns).alias("column_name"), *summary.columns[1:])
 
 
@@ -146,7 +145,7 @@ def describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) ->
     Of several most frequent values, the first in code point order is the top one.
     """
     columns = columns or text_columns(df)
-    cells = with_every_position(melt(normalise_missing(df), columns, "string"), len(columns))
+    cells = melt(normalise_missing(df), columns, "string", pad=True)
     counts = cells.groupBy("position", "value").agg(F.count("value").alias("copies"))
     candidate = F.when(F.col("copies") > 0, F.struct((-F.col("copies")).alias("rank"), "value"))
     summary = counts.groupBy("position").agg(

@@ -5,6 +5,7 @@ dates, and does not tell a short record from an overlong one. So every field is
 """
 
 import csv
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -16,9 +17,9 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 
 from pricewright.functions.columns import as_struct_type, col, cols, quoted
 from pricewright.functions.text_values import parse_text, token_to_null
-from pricewright.operators.cleaning import drop_missing, normalise_missing
+from pricewright.operators.cleaning import normalise_missing
 from pricewright.operators.frames import evaluate_once, name_at, with_every_position
-from pricewright.sources.storage import require_path
+from pricewright.sources.storage import data_files, require_path
 
 # Columns that describe a record. The underscore keeps them apart from the names in a header.
 FILE = "_file"
@@ -30,7 +31,7 @@ OK = "ok"
 BAD_VALUE = "bad_value"
 SURPLUS_FIELDS = "surplus_fields"
 
-SURPLUS_RECORD = "file_name string, first_field string, line string"
+REJECTED_LINE = "file_name string, status string, line string"
 
 _FIELDS = "_fields"
 _PARTS_FOLDER = "/file_name="
@@ -74,11 +75,15 @@ class CsvRecords:
             .when(all_are("boolean"), "boolean")
             .otherwise("string")
         )
-        kinds = cells.select("position", narrowest.otherwise("string").alias("kind"))
+
+        def count_where(applies: Column) -> Column:
+            return F.sum(F.when(applies, F.col("count")).otherwise(0))
+
+        kinds = cells.groupBy("position", narrowest.otherwise("string").alias("kind")).count()
         columns = with_every_position(kinds, len(self.names)).groupBy("position").agg(
             data_type.alias("data_type"),
-            F.count_if(kind != "missing").alias("n_values"),
-            F.count_if(kind == "missing").alias("n_missing"),
+            count_where(kind != "missing").alias("n_values"),
+            count_where(kind == "missing").alias("n_missing"),
         )
         return columns.select(name_at(self.names).alias("column_name"), "*")
 
@@ -93,24 +98,22 @@ class CsvRecords:
         misfits = [text.isNotNull() & col(name).isNull() for name, text in zip(schema.names, texts)]
         status = F.when(_has_surplus(), SURPLUS_FIELDS).when(F.greatest(F.lit(False), *misfits), BAD_VALUE)
         parsed = evaluate_once(self.rows, values)
-        return parsed.withColumn(STATUS, status.otherwise(OK)).drop(_FIELDS, "_first", "_path", "_block")
+        return parsed.withColumn(STATUS, status.otherwise(OK)).drop(_FIELDS, "_path", "_block")
 
-    def complete(self, schema: StructType) -> DataFrame:
-        """The records of :meth:`typed` that have a fitting value in every field."""
-        return drop_missing(self.typed(schema), schema.names).drop(LINE, STATUS)
 
-    def surplus(self) -> DataFrame:
-        """The records with more fields than the header, in the columns of ``SURPLUS_RECORD``."""
-        return self.rows.where(_has_surplus()).select(FILE, "_first", LINE).toDF("file_name", "first_field", "line")
+def rejected_lines(typed: DataFrame, *statuses: str) -> DataFrame:
+    """The typed records with one of ``statuses`` as a quarantine keeps them, in the columns of ``REJECTED_LINE``."""
+    return typed.where(F.col(STATUS).isin(*statuses)).select(FILE, STATUS, LINE).toDF("file_name", "status", "line")
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The fields of the first line of one of the files at ``path``."""
     require_path(spark, path)
-    first = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "").first()
-    if first is None:
-        raise ValueError(f"No CSV header found in {path}")
-    return next(csv.reader([first.value]))
+    for file in data_files(spark, path):
+        not_a_pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", file)
+        if first := spark.read.text(not_a_pattern).where(F.trim("value") != "").first():
+            return next(csv.reader([first.value]))
+    raise ValueError(f"No CSV header found in {path}")
 
 
 def scan_csv(
@@ -220,8 +223,7 @@ def _scan(reader: DataFrameReader | DataStreamReader, path: str, header: list[st
     separators = F.regexp_count(F.regexp_replace(LINE, _QUOTED_FIELD, ""), F.lit(","))
     fits = F.col(LINE).isNull() | (separators < len(names))
     fields = F.when(fits, F.array(*[token_to_null(text) for text in cols(names)]))
-    record = original.alias(LINE), col(names[0]).alias("_first"), fields.alias(_FIELDS)
-    return CsvRecords(parsed.select(FILE, "_path", "_block", *record), names)
+    return CsvRecords(parsed.select(FILE, "_path", "_block", original.alias(LINE), fields.alias(_FIELDS)), names)
 
 
 def _split_line(line: Column, text_schema: StructType) -> Column:

@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,21 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Input path not found: {path}")
 
 
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The files that Spark would read at ``path``. Folders are listed only as far as the caller iterates."""
+    file_system, target = _resolve(spark, path)
+
+    def below(statuses) -> Iterator[str]:
+        for status in statuses:
+            if status.isFile():
+                yield status.getPath().toString()
+            else:
+                children = file_system.listStatus(status.getPath())
+                yield from below(child for child in children if not child.getPath().getName().startswith(("_", ".")))
+
+    return below(file_system.globStatus(target) or [])
+
+
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output that lies in the input or holds it, since replacing one would damage the other."""
     first, second = (

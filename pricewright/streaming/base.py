@@ -28,6 +28,8 @@ class StreamJob(ABC):
 
     output_mode = "append"
     state_settings: Mapping[str, str] = {}
+    # Only a job without state may turn this off, and should where reading a micro-batch again is cheap.
+    cache_batches = True
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -53,7 +55,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self._publish_cached)
+            .foreachBatch(self._publish_cached if self.cache_batches else self.publish)
         )
         with session_settings(stream.sparkSession, self.state_settings):
             return writer.start()

@@ -8,11 +8,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from pricewright.functions.columns import as_struct_type
 from pricewright.models.scoring import TableModel, predict
-from pricewright.operators.cleaning import missing_cells
+from pricewright.operators.cleaning import drop_missing, missing_cells
 from pricewright.operators.frames import small_table
 from pricewright.operators.summaries import column_statistics
 from pricewright.sources.catalog import MODEL_FEATURES, SCHEMAS
-from pricewright.sources.csv_files import FILE, SURPLUS_RECORD, CsvRecords, stream_csv
+from pricewright.sources.csv_files import FILE, REJECTED_LINE, SURPLUS_FIELDS, rejected_lines, stream_csv
 from pricewright.sources.tables import AppendTable, SnapshotTable
 from pricewright.streaming.base import StreamJob
 
@@ -25,16 +25,15 @@ class CsvCleaner(StreamJob):
         self.schema = as_struct_type(schema)
         with_file = StructType([StructField("file_name", StringType()), *self.schema])
         self.records = AppendTable(spark, f"{output}/records", with_file)
-        self.quarantine = AppendTable(spark, f"{output}/quarantine", SURPLUS_RECORD)
+        self.quarantine = AppendTable(spark, f"{output}/quarantine", REJECTED_LINE)
 
     def watch(self, folder: str) -> DataFrame:
-        """The stream that this job expects: the records of the files that land in ``folder``."""
-        return stream_csv(self.spark, folder, self.schema.names).rows
+        """The stream that this job expects: the typed records of the files that land in ``folder``."""
+        return stream_csv(self.spark, folder, self.schema.names).typed(self.schema)
 
     def publish(self, rows: DataFrame, epoch: int) -> None:
-        arrived = CsvRecords(rows, self.schema.names)
-        complete = arrived.complete(self.schema).withColumnRenamed(FILE, "file_name")
-        self.append_all({self.records: complete, self.quarantine: arrived.surplus()}, epoch)
+        complete = drop_missing(rows, self.schema.names).withColumnRenamed(FILE, "file_name")
+        self.append_all({self.records: complete, self.quarantine: rejected_lines(rows, SURPLUS_FIELDS)}, epoch)
 
     def result(self) -> DataFrame:
         return self.records.read()
@@ -64,7 +63,9 @@ class ColumnProfiler(StreamJob):
 
 
 class ObservationScorer(StreamJob):
-    """Adds a predicted price and move to ``scored`` for each observation; those lacking a feature go to ``quarantine``."""
+    """Adds each observation's predicted price and move to ``scored``; those lacking a feature go to ``quarantine``."""
+
+    cache_batches = False
 
     def __init__(
         self,

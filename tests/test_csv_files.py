@@ -118,7 +118,7 @@ def test_file_completeness(spark, tmp_path):
 def test_preprocessing_cleans_quarantines_and_is_idempotent(spark, tmp_path):
     kept = preprocess_csv(spark, write_files(tmp_path / "raw", {"a.csv": DIRTY}), f"{tmp_path}/once", SCHEMA)
     assert_rows(kept, [(0, 1, 'a "big" box', 2.5), (1, 3, "tin, small", 1.5), (2, 8, " pad\\ ", 4.0)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/once/quarantine"), [("a.csv", "5", "5,long,1.0,")])
+    assert_rows(spark.read.parquet(f"{tmp_path}/once/quarantine"), [("a.csv", "surplus_fields", "5,long,1.0,")])
     assert_same_rows(preprocess_csv(spark, f"{tmp_path}/once/records", f"{tmp_path}/twice"), kept)
 
 

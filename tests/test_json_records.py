@@ -15,11 +15,11 @@ VALUES = [
     "2", "0", "-0", "-3", "2.0", "2.50", "1e2", "1E+2", "100e-2", "150e-2", "1e-30", "0.0e999", "1e999", "1e99999999999",
     "0.001e3", "-0.0", "9223372036854775807", "9223372036854775808", "-9223372036854775808", "9007199254740993.0",
     "9.223372036854775807e18", "2.000000000000000000000000001", "1" + "0" * 45, "true", "false", "null", '"2"',
-    '" +2.0 "', '"2."', '"2.5"', '"1e2"', '"007"', '""', '"true"', '"2:"', '":2"', '"\\u0032"', '"٢"', '"2\\n"',
+    '" +2.0 "', '"2."', '"2.5"', '"1e2"', '"007"', '""', '"true"', '"2 "', '"null"', '"\\u0032"', '"٢"', '"2\\n"',
     '"a \\"1\\", 2]"', '"\\\\"', "[]", "[2]", "{}", '{"quantity":1,"quantity":2}', "01", "+1", "1.", ".5", "NaN",
     "Infinity", "'2'", "tru", '"\\q"', '"\t"',
 ]
-KEYS = ["product_id", "quantity", "quantity", "Quantity", "\\u0071uantity", "end", ":quantity", "other"]
+KEYS = ["product_id", "quantity", "quantity", "Quantity", "\\u0071uantity", "end", " quantity", "null", "other"]
 WHOLE_BODIES = [
     None, "", " ", "null", "7", '"{}"', "[]", "{}", " {\n} ", "{} x", "{}{}", "{},{}", "{}]}", '{},{"end":"end"}]}',
     "[{}]", '{"a":1,}', "{a:1}", "{1:2}", '{"a":1 /* note */}', '{"a":[1', '{"a":"b',

@@ -88,7 +88,7 @@ def test_each_file_is_cleaned_once(spark, output, tmp_path):
     write_files(tmp_path / "inbox", {"a.csv": "id,price\n4,1e1\nx,1\n"})
     crash_after_publishing(job, job.watch(inbox))
     assert_rows(job.catch_up(job.watch(inbox)), [("b.csv", 1, 2.0), ("b.csv", 1, 2.0), ("a.csv", 4, 10.0)])
-    assert_rows(job.quarantine.read(), [("b.csv", "3", "3,4,5")])
+    assert_rows(job.quarantine.read(), [("b.csv", "surplus_fields", "3,4,5")])
 
 
 def test_the_profile_is_published_after_each_delivery(spark, output, deliver):
