@@ -32,11 +32,9 @@ def object_tokens(text: Column, keys: Sequence[str]) -> Column:
 
     Keys are case-sensitive, and the last of a repeated key counts.
     """
-    if any('"' in key for key in keys):
-        raise ValueError("Keys with a double quote in their name are not supported")
     # The parser ignores whatever follows the first value, so the object is parsed inside an envelope whose end marker
     # must come right after it. The text cannot forge the marker, as all its own keys gain a space.
-    wrapped = F.concat(F.lit('{"items":['), _mark_up(text), F.lit(',{"end":"end"}]}'))
+    wrapped = F.concat(F.lit('{"items":['), _mark_up(text, keys), F.lit(',{"end":"end"}]}'))
     envelope = StructType().add("items", _items([f" {key}" for key in keys])).add("corrupt", StringType())
 
     def unwrap(parsed: Column) -> Column:
@@ -75,13 +73,15 @@ def token_whole_number(token: Column) -> Column:
     )
 
 
-def _mark_up(text: Column) -> Column:
+def _mark_up(text: Column, keys: Sequence[str]) -> Column:
     """Start every string with a space, and quote the nulls and floats, which the parser would drop or round."""
+    rewritten = F.regexp_replace(text, _SCALAR, '"$2 $1"')
+    if any('"' in key for key in keys):
+        return rewritten
+    # Most records have neither, and for them a space after every quote is quicker. Behind a closing quote it is white
+    # space, and behind an escaped one it changes nothing that is looked at.
     has_null_or_float = text.contains("null") | text.rlike("[0-9][.eE]")
-    # Most records have neither. A space after every quote then does it: behind a closing quote it is just white space.
-    return F.when(has_null_or_float, F.regexp_replace(text, _SCALAR, '"$2 $1"')).otherwise(
-        F.replace(text, F.lit('"'), F.lit('" '))
-    )
+    return F.when(has_null_or_float, rewritten).otherwise(F.replace(text, F.lit('"'), F.lit('" ')))
 
 
 def _items(fields: Sequence[str]) -> ArrayType:

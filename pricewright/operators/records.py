@@ -4,7 +4,7 @@ A schema maps each key to a Python type or a tuple of types, with the meaning th
 decoded value: nothing is coerced, a boolean is an ``int``, and an integer is not a ``float``. Extra keys are ignored.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,42 +27,40 @@ JSON_TYPES = {
 }
 
 
-def with_violations(df: DataFrame, column: str, schema: RecordSchema) -> DataFrame:
-    """Add ``violations``, the list of ``(field, problem)`` that the JSON text in ``column`` has.
-
-    The problem is ``missing_key`` or ``wrong_type`` for a key, or ``not_object`` for the column as a whole.
-    """
-    tokens = F.col("_tokens")
-    per_key = [_key_violation(tokens[index], key, types) for index, (key, types) in enumerate(schema.items())]
-    violations = F.when(tokens.isNull(), F.array(_violation(column, "not_object"))).otherwise(
-        F.array_compact(F.array(*per_key))
-    )
-    parsed = evaluate_once(df, {"_tokens": object_tokens(col(column), list(schema))})
-    return evaluate_once(parsed, {"violations": violations}).drop("_tokens")
-
-
 def validate_records(df: DataFrame, column: str, schema: RecordSchema) -> DataFrame:
-    """Add ``is_valid``, which is never null. An empty schema accepts every JSON object."""
-    return with_violations(df, column, schema).withColumn("is_valid", F.size("violations") == 0).drop("violations")
+    """Add ``is_valid`` for the JSON text in ``column``; it is never null. An empty schema accepts every object."""
+    is_valid = F.coalesce(*[problem for _, problem in _problems(column, schema)]).isNull()
+    return _with_tokens(df, column, schema).withColumn("is_valid", is_valid).drop("_tokens")
 
 
 def count_violations(df: DataFrame, column: str, schema: RecordSchema, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """``n_records`` and the smallest key, ``first_key``, per group, field and problem. Each key counts once."""
-    checked = with_violations(df, column, schema)
+    """``n_records`` and the smallest key, ``first_key``, per group, ``field`` and ``problem``. Each key counts once.
+
+    The problem is ``missing_key`` or ``wrong_type`` for a key of the schema, or ``not_object`` for the whole column.
+    """
+    checks = [
+        F.struct(F.lit(field).alias("field"), problem.alias("problem")) for field, problem in _problems(column, schema)
+    ]
     return (
-        checked.select(col(key), *cols(by), F.inline("violations"))
+        _with_tokens(df, column, schema)
+        .select(col(key), *cols(by), F.inline(F.array(*checks)))
+        .where(F.col("problem").isNotNull())
         .distinct()
         .groupBy(*cols(by), "field", "problem")
         .agg(F.count("*").alias("n_records"), F.min(col(key)).alias("first_key"))
     )
 
 
-def _key_violation(token: Column, key: str, types: type | tuple[type, ...]) -> Column:
-    kinds = [kind for kind, decoded in JSON_TYPES.items() if issubclass(decoded, types)]
-    return F.when(token.isNull(), _violation(key, "missing_key")).when(
-        ~token_kind(token).isin(kinds), _violation(key, "wrong_type")
-    )
+def _with_tokens(df: DataFrame, column: str, schema: RecordSchema) -> DataFrame:
+    return evaluate_once(df, {"_tokens": object_tokens(col(column), list(schema))})
 
 
-def _violation(field: str, problem: str) -> Column:
-    return F.struct(F.lit(field).alias("field"), F.lit(problem).alias("problem"))
+def _problems(column: str, schema: RecordSchema) -> Iterator[tuple[str, Column]]:
+    """Each field that is checked, with its problem or null."""
+    tokens = F.col("_tokens")
+    yield column, F.when(tokens.isNull(), "not_object")
+    for position, (key, types) in enumerate(schema.items()):
+        kinds = [kind for kind, decoded in JSON_TYPES.items() if issubclass(decoded, types)]
+        token = tokens[position]
+        problem = F.when(token.isNull(), "missing_key").when(~token_kind(token).isin(kinds), "wrong_type")
+        yield key, F.when(tokens.isNotNull(), problem)

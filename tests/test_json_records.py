@@ -19,7 +19,7 @@ VALUES = [
     '"a \\"1\\", 2]"', '"\\\\"', "[]", "[2]", "{}", '{"quantity":1,"quantity":2}', "01", "+1", "1.", ".5", "NaN",
     "Infinity", "'2'", "tru", '"\\q"', '"\t"',
 ]
-KEYS = ["product_id", "quantity", "quantity", "Quantity", "\\u0071uantity", "end", " quantity", "null", "other"]
+KEYS = ["product_id", "quantity", "quantity", "Quantity", "\\u0071uantity", "end", " quantity", "null", 'a\\"b']
 WHOLE_BODIES = [
     None, "", " ", "null", "7", '"{}"', "[]", "{}", " {\n} ", "{} x", "{}{}", "{},{}", "{}]}", '{},{"end":"end"}]}',
     "[{}]", '{"a":1,}', "{a:1}", "{1:2}", '{"a":1 /* note */}', '{"a":[1', '{"a":"b',
@@ -90,6 +90,7 @@ def test_requests_are_answered_as_python_would(log):
         {"quantity": (list, dict), "product_id": object},
         {"quantity": object, "Quantity": object},
         {"end": int},
+        {'a"b': int},
         {"quantity": bytes},
     ],
     ids=str,
