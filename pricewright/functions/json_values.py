@@ -69,7 +69,7 @@ def token_whole_number(token: Column) -> Column:
         .when(token.startswith(" "), whole_number_from_text(token))
         .when(token.startswith("true"), 1)
         .when(token.startswith("false"), 0)
-        .when(token.rlike(r"\A[-0-9]"), _bind(token, _whole_number_from_float))
+        .when(token.rlike(r"\A[-0-9]"), _whole_number_from_float(token))
     )
 
 
@@ -104,5 +104,5 @@ def _whole_number_from_float(literal: Column) -> Column:
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is used, and with no Java generated for ``use``."""
+    """``use(value)``, with ``value`` computed once however often it is used."""
     return F.transform(F.array(value), use)[0]

@@ -96,24 +96,26 @@ class StoredForest:
         packed = [tuple(pack_tree(tree.values, self.features, self.classes)) for tree in nodes]
         return self.trees.sparkSession.sparkContext.broadcast(packed)
 
-    def _feature_row(self) -> Column:
-        return F.array(*([feature.cast("double") for feature in cols(self.features)] or [F.lit(0.0)]))
+    def _feature_values(self) -> list[Column]:
+        """The features as doubles. A forest of bare leaves has none, but its tasks still need a column of rows."""
+        values = [feature.cast("double") for feature in cols(self.features)] or [F.lit(0.0)]
+        return [value.alias(f"feature_{position}") for position, value in enumerate(values)]
 
     def _add_tally(self, df: DataFrame, trees: Broadcast) -> DataFrame:
         """Add the verdicts of ``trees`` to ``_tally``: the votes per class, or the sum of prices as its one element."""
         n_classes = len(self.classes)
 
         @F.arrow_udf("array<double>")
-        def tally(rows: pa.Array) -> pa.Array:
-            totals = np.zeros((len(rows), n_classes or 1))
-            for leaves in leaf_values(trees.value, rows):
+        def tally(*features: pa.Array) -> pa.Array:
+            totals = np.zeros((len(features[0]), n_classes or 1))
+            for leaves in leaf_values(trees.value, features):
                 if n_classes:
-                    totals[np.arange(len(rows)), leaves] += 1
+                    totals[np.arange(len(totals)), leaves] += 1
                 else:
                     totals[:, 0] += leaves
             return pa.ListArray.from_arrays(np.arange(0, totals.size + 1, totals.shape[1]), totals.ravel())
 
-        added = df.withColumn("_added", tally(self._feature_row()))
+        added = df.withColumn("_added", tally(*self._feature_values()))
         sums = [F.col("_tally")[index] + F.col("_added")[index] for index in range(n_classes or 1)]
         return added.withColumn("_tally", F.array(*sums)).drop("_added")
 
@@ -127,15 +129,15 @@ class StoredForest:
         def sum_squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             squares, n_rows = np.zeros(len(trees.value)), np.zeros(len(trees.value), np.int64)
             for batch in batches:
-                label, total = batch["label"].to_numpy(), batch["total"].to_numpy()
+                label, total = batch["_label"].to_numpy(), batch["_total"].to_numpy()
                 n_rows += len(batch)
-                for index, leaves in enumerate(leaf_values(trees.value, batch["row"])):
+                for index, leaves in enumerate(leaf_values(trees.value, batch.columns[2:])):
                     total = total + leaves
                     squares[index] += np.square(label - total / (trees_before + index + 1)).sum()
             position = np.arange(len(squares), dtype=np.int32) + trees_before
             yield pa.record_batch({"position": position, "n_rows": n_rows, "squares": squares})
 
-        inputs = rows.select(self._feature_row(), "_label", F.col("_tally")[0]).toDF("row", "label", "total")
+        inputs = rows.select("_label", F.col("_tally")[0].alias("_total"), *self._feature_values())
         return inputs.mapInArrow(sum_squares, "position int, n_rows bigint, squares double")
 
 

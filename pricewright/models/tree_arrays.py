@@ -1,6 +1,7 @@
 """The task-side half of :mod:`pricewright.models.stored`: trees as flat arrays that route a block of rows at once."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 class Tree(NamedTuple):
     """One entry per node. A leaf is its own child, so rows that reach it early just stay there."""
 
-    line: np.ndarray
+    slot: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
     leaf: np.ndarray
@@ -31,7 +32,7 @@ def pack_tree(nodes: pa.StructArray, features: Sequence[str], classes: Sequence[
     own = np.arange(len(nodes))
     children = np.stack([np.where(splits, values(nodes.field(side), -1), own) for side in ("right_pos", "left_pos")], 1)
     return Tree(
-        line=positions("feature", features) * 2 + values(nodes.field("missing_left"), False),
+        slot=positions("feature", features) * 2 + values(nodes.field("missing_left"), False),
         threshold=values(nodes.field("threshold"), 0.0),
         children=children.ravel(),
         leaf=positions("leaf_move", classes) if classes else values(nodes.field("leaf_price"), np.nan),
@@ -39,20 +40,20 @@ def pack_tree(nodes: pa.StructArray, features: Sequence[str], classes: Sequence[
     )
 
 
-def leaf_values(trees: Sequence[tuple], rows: pa.ListArray) -> Iterator[np.ndarray]:
-    """For each tree in turn, the leaf that every row of feature values reaches."""
-    n_rows = len(rows)
-    columns = rows.flatten().to_numpy(zero_copy_only=False).reshape(n_rows, -1).T
-    # Each feature gets two lines. A gap is NaN in the first, which goes right, and -inf in the second, which goes left.
-    lines = np.stack([columns, np.where(np.isnan(columns), -np.inf, columns)], axis=1).ravel()
-    row_numbers = np.arange(n_rows)
-    for line, threshold, children, leaf, depth in trees:
-        line_start = line * n_rows
-        node = np.zeros(n_rows, np.intp)
+def leaf_values(trees: Sequence[tuple], features: Sequence[pa.Array]) -> Iterator[np.ndarray]:
+    """For each tree in turn, the leaf that every row of the ``features`` columns reaches."""
+    rows = np.column_stack([feature.to_numpy(zero_copy_only=False) for feature in features])
+    # Each value gets two slots. A gap is NaN in the first, which goes right, and -inf in the second, which goes left.
+    slots = np.stack([rows, np.where(np.isnan(rows), -np.inf, rows)], axis=2).ravel()
+    row_starts = np.arange(len(rows)) * 2 * rows.shape[1]
+    # pack_tree has checked every position, and NumPy gathers twice as fast when it need not check them again.
+    take = partial(np.take, mode="wrap")
+    for slot, threshold, children, leaf, depth in trees:
+        node = 0
         for _ in range(depth):
-            goes_left = lines.take(line_start.take(node) + row_numbers) <= threshold.take(node)
-            node = children.take(2 * node + goes_left)
-        yield leaf.take(node)
+            goes_left = take(slots, row_starts + take(slot, node)) <= take(threshold, node)
+            node = take(children, node + node + goes_left)
+        yield np.broadcast_to(take(leaf, node), len(rows))
 
 
 def _depth(children: np.ndarray, splits: np.ndarray) -> int:

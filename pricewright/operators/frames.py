@@ -41,16 +41,13 @@ def name_at(columns: Sequence[str], position: str = "position") -> Column:
     return F.lit(list(columns))[F.col(position)]
 
 
-def evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for expressions that are expensive to compute.
+def evaluate_once(df: DataFrame, name: str, column: Column) -> DataFrame:
+    """Like ``withColumn``, for an expression that is expensive to compute.
 
-    The optimizer pushes a filter below a projection by copying the projected expressions into it, which would parse
-    the same text again for every condition. It leaves the output of a generator alone.
+    The optimizer pushes a filter below a projection by copying the projected expression into it, which would parse the
+    same text again for every condition. It leaves the output of a generator alone.
     """
-    slots = {name: f"_once_{index}" for index, name in enumerate(columns)}
-    row = F.struct(*[column.alias(slots[name]) for name, column in columns.items()])
-    names = dict.fromkeys([*df.columns, *columns])
-    return df.select("*", F.inline(F.array(row))).select(*[col(slots.get(name, name)).alias(name) for name in names])
+    return df.withColumn(name, F.explode(F.array(column)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

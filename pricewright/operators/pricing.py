@@ -51,9 +51,9 @@ def answer_json_requests(log: DataFrame, unit_price: float = FLAT_UNIT_PRICE, bo
 
     Only rejected requests keep their body, for the quarantine, so later shuffles move little more than the answers.
     """
-    parsed = evaluate_once(log, {"_tokens": object_tokens(col(body), _REQUEST_FIELDS)})
-    fields = {name: token_whole_number(F.col("_tokens")[index]) for index, name in enumerate(_REQUEST_FIELDS)}
-    priced = price_requests(evaluate_once(parsed, fields), unit_price).drop("_tokens", "quantity")
+    parsed = evaluate_once(log, "_numbers", F.transform(object_tokens(col(body), _REQUEST_FIELDS), token_whole_number))
+    fields = {name: F.col("_numbers")[index] for index, name in enumerate(_REQUEST_FIELDS)}
+    priced = price_requests(parsed.withColumns(fields), unit_price).drop("_numbers", "quantity")
     return priced.withColumns(
         {"product_id": F.when(is_accepted(), F.col("product_id")), body: F.when(~is_accepted(), col(body))}
     )

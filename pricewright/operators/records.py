@@ -52,7 +52,7 @@ def count_violations(df: DataFrame, column: str, schema: RecordSchema, key: str,
 
 
 def _with_tokens(df: DataFrame, column: str, schema: RecordSchema) -> DataFrame:
-    return evaluate_once(df, {"_tokens": object_tokens(col(column), list(schema))})
+    return evaluate_once(df, "_tokens", object_tokens(col(column), list(schema)))
 
 
 def _problems(column: str, schema: RecordSchema) -> Iterator[tuple[str, Column]]:

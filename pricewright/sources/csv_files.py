@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 from pricewright.functions.columns import as_struct_type, col, cols, quoted
 from pricewright.functions.text_values import parse_text, token_to_null
 from pricewright.operators.cleaning import normalise_missing
-from pricewright.operators.frames import evaluate_once, name_at, with_every_position
+from pricewright.operators.frames import evaluate_once, melt, name_at, with_every_position
 from pricewright.sources.storage import data_files, require_path
 
 # Columns that describe a record. The underscore keeps them apart from the names in a header.
@@ -33,7 +33,8 @@ SURPLUS_FIELDS = "surplus_fields"
 
 REJECTED_LINE = "file_name string, status string, line string"
 
-_FIELDS = "_fields"
+_SURPLUS = "_surplus"
+_SPLIT = "_split"
 _PARTS_FOLDER = "/file_name="
 _QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
 
@@ -44,14 +45,14 @@ _HEADED_FILES = {"header": "true", "recursiveFileLookup": "true"}
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """The records of some CSV files as text, with the ``names`` from their header. ``rows`` may be a stream."""
+    """The records of some CSV files, with a text column for each of the header's ``names``. ``rows`` may be a stream."""
 
     rows: DataFrame
     names: Sequence[str]
 
     def in_file_order(self) -> "CsvRecords":
         """Add ``ORDER``, which sorts records by file name and then by line, without reading a file in one task."""
-        order = F.struct(FILE, "_path", "_block", F.monotonically_increasing_id().alias("_row"))
+        order = F.struct(FILE, _SPLIT, F.monotonically_increasing_id().alias("row"))
         return replace(self, rows=self.rows.withColumn(ORDER, order))
 
     def column_types(self, infinities: bool = False) -> DataFrame:
@@ -60,8 +61,8 @@ class CsvRecords:
         The type is the first of bigint, double, boolean and string that fits every value; double if there is none.
         """
         value, kind = F.col("value"), F.col("kind")
-        cells = self.rows.select(F.posexplode(_FIELDS).alias("position", "value"))
-        narrowest = F.when(value.isNull(), "missing")
+        cells = melt(self.rows.where(~F.col(_SURPLUS)), self.names, "string")
+        narrowest = F.when(token_to_null(value).isNull(), "missing")
         for data_type in (LongType(), DoubleType(), BooleanType()):
             narrowest = narrowest.when(parse_text(value, data_type, infinities).isNotNull(), data_type.simpleString())
 
@@ -93,12 +94,22 @@ class CsvRecords:
         Missing tokens and the fields that a short record lacks are null. So is a value that does not fit its type,
         which makes the status ``bad_value``. A record with too many fields is all null and ``surplus_fields``.
         """
-        texts = [F.col(_FIELDS)[self.names.index(name)] for name in schema.names]
-        values = {field.name: parse_text(text, field.dataType, infinities) for field, text in zip(schema, texts)}
-        misfits = [text.isNotNull() & col(name).isNull() for name, text in zip(schema.names, texts)]
-        status = F.when(_has_surplus(), SURPLUS_FIELDS).when(F.greatest(F.lit(False), *misfits), BAD_VALUE)
-        parsed = evaluate_once(self.rows, values)
-        return parsed.withColumn(STATUS, status.otherwise(OK)).drop(_FIELDS, "_path", "_block")
+        values, misfits = {}, []
+        for field in schema:
+            text = col(field.name)
+            if isinstance(field.dataType, StringType):
+                values[field.name] = token_to_null(text)
+            else:
+                values[field.name] = parse_text(text, field.dataType, infinities)
+                misfits.append(F.col("_values")[field.name].isNull() & token_to_null(text).isNotNull())
+
+        record = F.when(~F.col(_SURPLUS), F.struct(*[value.alias(name) for name, value in values.items()]))
+        status = F.when(F.col(_SURPLUS), SURPLUS_FIELDS)
+        for misfit in misfits:
+            status = status.when(misfit, BAD_VALUE)
+        about = [name for name in (FILE, LINE, ORDER) if name in self.rows.columns]
+        parsed = evaluate_once(self.rows, "_values", record)
+        return parsed.select(*about, "_values.*", status.otherwise(OK).alias(STATUS))
 
 
 def rejected_lines(typed: DataFrame, *statuses: str) -> DataFrame:
@@ -186,10 +197,12 @@ def file_completeness(spark: SparkSession, path: str, names: Sequence[str] | Non
 
     Malformed records have surplus fields. Incomplete ones are short or hold a missing token. Types are not checked.
     """
-    records = scan_csv(spark, path, names).rows.select(
+    scanned = scan_csv(spark, path, names)
+    has_gap = F.exists(F.array(*cols(scanned.names)), lambda text: token_to_null(text).isNull())
+    records = scanned.rows.select(
         F.col(FILE).alias("file_name"),
-        _has_surplus().alias("malformed"),
-        F.exists(_FIELDS, F.isnull).alias("incomplete"),
+        F.col(_SURPLUS).alias("malformed"),
+        (~F.col(_SURPLUS) & has_gap).alias("incomplete"),
     )
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(_file_name().alias("file_name"))
     verdicts = records.unionByName(files, allowMissingColumns=True).groupBy("file_name").agg(
@@ -204,11 +217,7 @@ def _scan(reader: DataFrameReader | DataStreamReader, path: str, header: list[st
     names = _unique_names(header)
     text_schema = StructType([StructField(name, StringType()) for name in [*names, LINE]])
     reader = reader.options(**_HEADED_FILES, enforceSchema=names != header)
-    origin = [
-        _file_name().alias(FILE),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-    ]
+    origin = [_file_name().alias(FILE), F.struct("_metadata.file_path", "_metadata.file_block_start").alias(_SPLIT)]
     if lines:
         # With a separator and a quote that no line can hold, the reader skips headers but leaves each line whole.
         whole = reader.options(sep="\n", quote="\r").schema(StructType().add(",".join(names), "string")).csv(path)
@@ -221,19 +230,14 @@ def _scan(reader: DataFrameReader | DataStreamReader, path: str, header: list[st
 
     # The parser hands over a record's text when the number of fields is wrong; the commas tell in which direction.
     separators = F.regexp_count(F.regexp_replace(LINE, _QUOTED_FIELD, ""), F.lit(","))
-    fits = F.col(LINE).isNull() | (separators < len(names))
-    fields = F.when(fits, F.array(*[token_to_null(text) for text in cols(names)]))
-    return CsvRecords(parsed.select(FILE, "_path", "_block", original.alias(LINE), fields.alias(_FIELDS)), names)
+    surplus = F.col(LINE).isNotNull() & (separators >= len(names))
+    return CsvRecords(parsed.select(FILE, _SPLIT, original.alias(LINE), surplus.alias(_SURPLUS), *cols(names)), names)
 
 
 def _split_line(line: Column, text_schema: StructType) -> Column:
     return F.from_csv(line, ", ".join(f"{quoted(name)} string" for name in text_schema.names), _DIALECT)
 
 
-def _has_surplus() -> Column:
-    return F.col(_FIELDS).isNull()
-
-
 def _unique_names(header: Sequence[str]) -> list[str]:
     """Name blank and repeated header fields the way pandas does: ``Unnamed: 2``, ``price.1``."""
     seen = Counter()
@@ -247,12 +251,16 @@ def _unique_names(header: Sequence[str]) -> list[str]:
 
 def _file_name() -> Column:
     """The name of the delivered file. A large one may come as a folder ``file_name=<name>`` of headed parts."""
-    path = F.col("_metadata.file_path")
+    path, own_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    in_parts = path.contains(_PARTS_FOLDER)
     folder = F.substring_index(F.substring_index(path, _PARTS_FOLDER, -1), "/", 1)
-    own_name = _percent_decode(F.col("_metadata.file_name"))
-    return F.when(path.contains(_PARTS_FOLDER), _percent_decode(_percent_decode(folder))).otherwise(own_name)
+    # Spark escapes the whole path, and the name of a partition folder has been escaped once before.
+    return (
+        F.when(~path.contains("%"), F.when(in_parts, folder).otherwise(own_name))
+        .when(in_parts, _unescape(_unescape(folder)))
+        .otherwise(_unescape(own_name))
+    )
 
 
-def _percent_decode(text: Column) -> Column:
-    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.when(text.contains("%"), decoded), text)
+def _unescape(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
