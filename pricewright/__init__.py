@@ -1,10 +1,74 @@
-"""Pricing analytics on Apache Spark: clean, profile, train, score, price and monitor."""
+"""Pricing analytics on Apache Spark: clean, profile, train, score, price and monitor.
+
+The everyday operators can be imported from here. Whole jobs are in :mod:`pricewright.jobs` and
+:mod:`pricewright.streaming`, and ready-made reports in :mod:`pricewright.plans`.
+"""
 
 import sys
 
 from pyspark import cloudpickle
 
+from pricewright.models.persistence import load_model, save_model
+from pricewright.models.scoring import evaluate_classifier, predict
+from pricewright.models.training import BoostingSettings, ForestSettings, train_boosted, train_classifier, train_forest
+from pricewright.operators.cleaning import check_complete, drop_missing, missing_counts
+from pricewright.operators.correlation import correlation_matrix
+from pricewright.operators.distributions import histogram, kernel_density
+from pricewright.operators.drift import drift_history, prediction_drift
+from pricewright.operators.encoding import encode_categorical
+from pricewright.operators.features import fit_features
+from pricewright.operators.metrics import classification_metrics, mean_squared_error
+from pricewright.operators.ordering import head, row_index
+from pricewright.operators.pricing import price_requests, validate_requests
+from pricewright.operators.records import validate_records
+from pricewright.operators.scaling import standard_scale
+from pricewright.operators.splitting import split_sides, split_target, train_val_split
+from pricewright.operators.summaries import column_mean, describe
+from pricewright.session import build_session
+from pricewright.sources.csv_files import read_csv, write_csv
+from pricewright.sources.metric_files import log_metrics, write_metrics
+
 __version__ = "0.1.0"
 
+__all__ = [
+    "BoostingSettings",
+    "ForestSettings",
+    "build_session",
+    "check_complete",
+    "classification_metrics",
+    "column_mean",
+    "correlation_matrix",
+    "describe",
+    "drift_history",
+    "drop_missing",
+    "encode_categorical",
+    "evaluate_classifier",
+    "fit_features",
+    "head",
+    "histogram",
+    "kernel_density",
+    "load_model",
+    "log_metrics",
+    "mean_squared_error",
+    "missing_counts",
+    "predict",
+    "prediction_drift",
+    "price_requests",
+    "read_csv",
+    "row_index",
+    "save_model",
+    "split_sides",
+    "split_target",
+    "standard_scale",
+    "train_boosted",
+    "train_classifier",
+    "train_forest",
+    "train_val_split",
+    "validate_records",
+    "validate_requests",
+    "write_csv",
+    "write_metrics",
+]
+
 # The few functions that run in Python workers travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

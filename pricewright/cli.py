@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,9 @@ from pricewright.operators.pricing import FLAT_UNIT_PRICE
 from pricewright.plans.index import all_reports
 from pricewright.session import build_session
 from pricewright.sources.catalog import MEASURES, RAW_SALE, stream_table
-from pricewright.sources.storage import require_apart, require_path, write_table
+from pricewright.sources.csv_files import file_completeness, scan_csv
+from pricewright.sources.metric_files import log_metrics
+from pricewright.storage import checkpoint, require_apart, require_path, write_table
 from pricewright.streaming.base import StreamJob
 from pricewright.streaming.drift import DriftAlerts, DriftMonitor
 from pricewright.streaming.model_metrics import SlidingModelMetrics
@@ -42,6 +45,7 @@ _ARGUMENTS = {
     "--mean-of": {"help": "numeric column whose mean becomes a feature"},
     "--target": {"default": "unit_price", "help": "the price column"},
     "--label": {"default": "price_move", "help": "the column of true classes"},
+    "--log-as": {"nargs": 2, "metavar": ("HISTORY", "RUN_ID"), "help": "also add the metrics to a history table"},
     "--trees": {"type": int, "default": ForestSettings.n_trees, "help": "number of trees"},
     "--depth": {"type": int, "default": ForestSettings.max_depth, "help": "greatest depth of a tree"},
     "--unit-price": {"type": float, "default": FLAT_UNIT_PRICE, "help": "price of one unit"},
@@ -103,6 +107,20 @@ def report(spark, name, tables, save):
         all_reports()[name](spark, tables).show(40)
 
 
+@_command
+def check_files(spark, source):
+    """Show the CSV files that have incomplete or overlong records; exit with status 1 if there are any."""
+    failed = checkpoint(file_completeness(spark, source).where("NOT is_valid"))
+    failed.show(100, truncate=False)
+    return 0 if failed.isEmpty() else 1
+
+
+@_command
+def infer_schema(spark, source):
+    """Show the narrowest type that fits every value of each column of CSV files."""
+    scan_csv(spark, source).column_types().orderBy("position").show(1000, truncate=False)
+
+
 @_command
 def preprocess(spark, source, output, schema):
     """Drop the incomplete records of CSV files and write the rest as CSV."""
@@ -150,7 +168,8 @@ def train(spark, source, output, keys, schema, trees, depth):
 @_command
 def train_from_raw(spark, source, output, trees, depth):
     """Go from raw sales files to a saved model, resuming after the last finished stage."""
-    raw_to_model.raw_files_to_model(spark, source, output, raw_to_model.ModelRecipe(forest=ForestSettings(trees, depth)))
+    recipe = raw_to_model.ModelRecipe(forest=ForestSettings(trees, depth))
+    raw_to_model.raw_files_to_model(spark, source, output, recipe)
 
 
 @_command
@@ -167,9 +186,12 @@ def score_csv(spark, source, model, output, schema):
 
 
 @_command
-def evaluate(spark, source, model, output, label):
+def evaluate(spark, source, model, output, label, log_as):
     """Evaluate a classifier on a labelled Parquet table and save its metrics as JSON."""
-    scoring.evaluate_model(_model(spark, model), spark.read.parquet(source), label, output).show()
+    metrics = scoring.evaluate_model(_model(spark, model), spark.read.parquet(source), label, output)
+    if log_as:
+        log_metrics(metrics, *log_as)
+    metrics.show()
 
 
 @_command
@@ -258,6 +280,6 @@ def monitor(spark, source, model, output, threshold, interval):
 @_command
 def retrain(spark, source, observations, output, threshold, trees, depth, interval):
     """Watch arriving batches for drift and retrain the forest on each alarm."""
-    settings = ForestSettings(trees, depth)
-    job = DriftRetrainer(spark, output, lambda: spark.read.parquet(observations), threshold=threshold, settings=settings)
+    read_sales = partial(spark.read.parquet, observations)
+    job = DriftRetrainer(spark, output, read_sales, threshold=threshold, settings=ForestSettings(trees, depth))
     _follow(job, stream_table(spark, source, "scoring_batches"), interval)

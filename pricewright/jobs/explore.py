@@ -14,7 +14,7 @@ from pricewright.operators.ordering import head
 from pricewright.operators.summaries import describe_categorical, describe_numeric
 from pricewright.session import run_concurrently
 from pricewright.sources.csv_files import ORDER, STATUS, SURPLUS_FIELDS, scan_csv, schema_from_types
-from pricewright.sources.storage import materialise, require_apart, write_table
+from pricewright.storage import materialise, require_apart, write_table
 
 _OVERVIEW = """
     column_name string, n bigint, n_missing bigint, mean double, std double, min double, q25 double, median double,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.columns import cols
 from pricewright.functions.missing import present_value
 from pricewright.operators.features import FittedFeatures, fit_features
-from pricewright.sources.storage import write_table
+from pricewright.storage import write_table
 
 
 def build_features(

@@ -11,8 +11,8 @@ from pricewright.operators.metrics import (
     metric_entries,
 )
 from pricewright.operators.sketches import daily_summaries, period_profiles
-from pricewright.sources.storage import checkpoint
 from pricewright.sources.tables import AppendTable, SnapshotTable
+from pricewright.storage import checkpoint
 
 RESULT_METRICS = (*CLASSIFICATION_METRICS, "mse")
 

@@ -21,7 +21,7 @@ from pricewright.sources.csv_files import (
     scan_with_schema,
     write_csv,
 )
-from pricewright.sources.storage import materialise, require_apart, write_table
+from pricewright.storage import materialise, require_apart, write_table
 
 
 def preprocess_csv(spark: SparkSession, source: str, output: str, schema: StructType | str | None = None) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pricewright.functions.missing import is_finite
 from pricewright.operators.pricing import FLAT_UNIT_PRICE, answer_json_requests, is_accepted
 from pricewright.session import run_concurrently
-from pricewright.sources.storage import materialise, write_table
 from pricewright.sources.tables import SnapshotTable
+from pricewright.storage import materialise, write_table
 
 _CURRENT_PREDICTION = "product_id bigint, batch_id bigint, entry_id bigint, logged_at timestamp_ntz, prediction double"
 

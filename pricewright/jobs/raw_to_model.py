@@ -20,7 +20,7 @@ from pricewright.operators.splitting import TRAIN, VALIDATION, train_val_split
 from pricewright.sources.catalog import MODEL_FEATURES, RAW_SALE
 from pricewright.sources.csv_files import read_csv
 from pricewright.sources.metric_files import write_metrics
-from pricewright.sources.storage import folder_size, read_json, require_apart, require_path, write_json, write_table
+from pricewright.storage import folder_size, read_json, require_apart, require_path, write_json, write_table
 
 logger = logging.getLogger(__name__)
 

@@ -13,7 +13,7 @@ from pricewright.operators.frames import freeze_small
 from pricewright.operators.metrics import CLASSIFICATION_METRICS
 from pricewright.sources.csv_files import FILE, scan_with_schema, write_csv
 from pricewright.sources.metric_files import write_metrics
-from pricewright.sources.storage import materialise, require_apart, write_table
+from pricewright.storage import materialise, require_apart, write_table
 
 
 def score_table(model: TableModel, rows: DataFrame, output: str, keys: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from pricewright.operators.splitting import features_and_target, split_sides
 from pricewright.session import run_concurrently
 from pricewright.sources.csv_files import read_csv
 from pricewright.sources.metric_files import write_metrics
-from pricewright.sources.storage import materialise, require_apart
+from pricewright.storage import materialise, require_apart
 
 logger = logging.getLogger(__name__)
 

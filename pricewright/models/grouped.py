@@ -18,7 +18,7 @@ from pricewright.models.scoring import TableModel, predict
 from pricewright.models.training import ForestSettings, train_forest
 from pricewright.operators.splitting import TRAIN
 from pricewright.session import run_concurrently
-from pricewright.sources.storage import materialise, scratch_path, write_table
+from pricewright.storage import materialise, scratch_path, write_table
 
 
 def train_per_group(

@@ -16,7 +16,7 @@ from pricewright.operators.frames import small_table, union_all
 from pricewright.operators.metrics import mean_squared_error, squared_error
 from pricewright.operators.splitting import fold_number
 from pricewright.session import run_concurrently
-from pricewright.sources.storage import materialise
+from pricewright.storage import materialise
 
 _BASELINE = "n_train bigint, n_val bigint, baseline_mse double"
 

@@ -20,7 +20,7 @@ from pricewright.functions.columns import col, cols
 from pricewright.functions.missing import finite
 from pricewright.models.tree_arrays import leaf_values, pack_tree
 from pricewright.operators.frames import union_all, with_every_position
-from pricewright.sources.storage import checkpoint, write_table
+from pricewright.storage import checkpoint, write_table
 
 # The most nodes in one broadcast, about 40 MB. A larger forest is applied in several passes over the rows.
 BROADCAST_NODES = 1_000_000

@@ -1,23 +1,17 @@
 """Point-in-time join: give each row the best log entry that was known at its moment.
 
 Rows and entries are sorted together per key and a running maximum carries the best entry forward, so no row is ever
-paired with more than one entry. To keep a busy key off a single task, its timeline is cut into spans at sampled
-moments. Each span is sorted on its own and starts from the best entry of the spans before it.
+paired with more than one entry. To keep a busy key off a single task, its timeline is cut into spans. Each span is
+sorted on its own and starts from its *opening* entry, the best one up to and including its first instant.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from pricewright.functions.columns import col, cols
-from pricewright.session import shuffle_partitions
-
-_CUTS_PER_PARTITION = 16
+from pricewright.operators.spans import ON_CUT, SPAN, Cuts
 
 
 def asof_join(
@@ -33,78 +27,31 @@ def asof_join(
     known = entries.select(
         col(key).alias("_key"), col(entry_time).alias("_time"), F.struct(*cols(fields)).alias("_entry")
     ).dropna(subset=["_key", "_time"])
+    timeline = probes.unionByName(known, allowMissingColumns=True)
+    cuts = Cuts.sample(timeline, "_key", "_time")
 
-    # The cuts and the opening entries are bounded by the sample size, which depends on the number of partitions alone.
-    cuts = _Cuts.sample(probes.select("_key", "_time").union(known.select("_key", "_time")))
-    known = cuts.with_span(known, inclusive=False).drop("_on_cut")
-
-    # A row right on a cut needs only its span's opening entry, and one without key or time needs none. Such rows can
-    # go to any task, which also splits a flood of rows that share one instant.
-    is_free = F.col("_on_cut") | F.col("_key").isNull() | F.col("_time").isNull()
-    probes = cuts.with_span(probes, inclusive=True).withColumn("_salt", F.when(is_free, F.spark_partition_id()))
-
-    timeline = Window.partitionBy("_key", "_span", "_salt").orderBy("_time", F.col("_entry").isNull())
-    best_in_span = F.max("_entry").over(timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # The opening entry settles everything that lies right on a cut, and a row without key or time matches nothing.
+    # Those can go to any task, which splits a flood of rows or entries that share one instant.
+    is_free = F.col(ON_CUT) | F.col("_key").isNull() | F.col("_time").isNull()
+    span = Window.partitionBy("_key", SPAN, "_salt").orderBy("_time", F.col("_entry").isNull())
     matched = (
-        probes.unionByName(known, allowMissingColumns=True)
-        .withColumn("_best", best_in_span)
+        cuts.assign(timeline)
+        .withColumn("_salt", F.when(is_free, F.spark_partition_id()))
+        .withColumn("_best", F.max("_entry").over(span.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .where(F.col("_entry").isNull())
-        .join(F.broadcast(_opening_entries(known, cuts)), ["_key", "_span"], "left")
+        .join(F.broadcast(_opening_entries(known, cuts)), ["_key", SPAN], "left")
         .withColumn("_best", F.greatest("_best", "_opening"))
     )
     return matched.select(*cols(rows.columns), *[F.col("_best")[name].alias(name) for name in fields])
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """Sampled moments. ``times`` is one constant array, in which each of ``keys`` has ``_count`` from ``_first`` on."""
-
-    keys: DataFrame
-    times: Column
-
-    @classmethod
-    def sample(cls, moments: DataFrame) -> "_Cuts":
-        """A key gets cuts in proportion to its rows, so most keys get none."""
-        spark = moments.sparkSession
-        wanted = _CUTS_PER_PARTITION * shuffle_partitions(spark)
-        sample = moments.sample(fraction=min(1.0, wanted / max(moments.count(), 1)), seed=0).dropna()
-        per_key = sample.groupBy("_key").agg(F.sort_array(F.collect_set("_time")).cast("array<string>")).toArrow()
-        counts = pc.list_value_length(per_key[1])
-        keys = pa.table({"_key": per_key[0], "_first": pc.subtract(pc.cumulative_sum(counts), counts), "_count": counts})
-        times = F.split(F.lit(",".join(pc.list_flatten(per_key[1]).to_pylist())), ",")
-        return cls(
-            spark.createDataFrame(keys, StructType([moments.schema["_key"]]).add("_first", "integer").add("_count", "integer")),
-            times.try_cast(ArrayType(moments.schema["_time"].dataType)),
-        )
-
-    def with_span(self, df: DataFrame, inclusive: bool) -> DataFrame:
-        """Add ``_span``: how many of the key's cuts lie before the row's time, or with ``inclusive`` also on it."""
-        time = F.col("_time")
-
-        def cut(number: Column) -> Column:
-            return F.when(number.between(1, F.col("_count")), F.get(self.times, F.col("_first") + number - 1))
-
-        def advance(passed: Column, power: Column) -> Column:
-            further = passed + F.call_function("shiftleft", F.lit(1), power)
-            return F.when(cut(further) <= time if inclusive else cut(further) < time, further).otherwise(passed)
-
-        binary_search = F.aggregate(F.sequence(F.ceil(F.log2("_count")).cast("int"), F.lit(0)), F.lit(0), advance)
-        return (
-            df.join(F.broadcast(self.keys), "_key", "left")
-            .withColumn("_span", F.coalesce(binary_search, F.lit(0)))
-            .withColumn("_on_cut", cut(F.col("_span")) == time)
-            .drop("_first", "_count")
-        )
-
-
-def _opening_entries(known: DataFrame, cuts: _Cuts) -> DataFrame:
-    """For every span of a key with cuts, the best entry of all earlier spans."""
-    spans = cuts.keys.select("_key", F.explode(F.sequence(F.lit(1), "_count")).alias("_span"))
+def _opening_entries(known: DataFrame, cuts: Cuts) -> DataFrame:
+    """The opening entry of every span of the busy keys."""
     best = (
-        known.join(F.broadcast(cuts.keys), "_key", "left_semi")
-        .unionByName(spans, allowMissingColumns=True)
-        .groupBy("_key", "_span")
+        cuts.assign(cuts.in_large_groups(known))
+        .withColumn(SPAN, F.when(F.col(ON_CUT), F.col(SPAN)).otherwise(F.col(SPAN) + 1))
+        .unionByName(cuts.all_spans(), allowMissingColumns=True)
+        .groupBy("_key", SPAN)
         .agg(F.max("_entry").alias("_entry"))
     )
-    earlier = Window.partitionBy("_key").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
-    return best.select("_key", "_span", F.max("_entry").over(earlier).alias("_opening"))
+    return best.select("_key", SPAN, F.max("_entry").over(Window.partitionBy("_key").orderBy(SPAN)).alias("_opening"))

@@ -7,7 +7,7 @@ aggregate the values.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import numeric_columns
@@ -18,7 +18,10 @@ from pricewright.operators.summaries import column_statistics
 # Approximate curves merge values into cells this many to a bandwidth, and ignore a cell this many bandwidths away.
 # Together that stays within 1% of a curve's peak for up to 10**15 values, even if the grid only meets the tails.
 _CELLS_PER_BANDWIDTH = 32
-_KERNEL_REACH = 10
+_APPROXIMATE_REACH = 10
+
+# This many bandwidths away, a kernel is smaller than the least double and adds exactly nothing.
+_EXACT_REACH = 39
 
 
 def histograms(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 30) -> DataFrame:
@@ -61,8 +64,8 @@ def density_curves(
     """Gaussian kernel densities at evenly spaced points: ``column_name, point, x, density, scaled``.
 
     The bandwidth follows Scott's rule, and ``scaled`` is the curve's height over a histogram of ``bins`` bins. A column
-    needs two distinct values to have a curve. An exact curve costs a kernel per distinct value and point; otherwise
-    close values are merged first, and the cost after the scan no longer depends on the number of rows.
+    needs two distinct values to have a curve. An exact curve costs a kernel per distinct value and point within its
+    reach; otherwise close values are merged first, and the cost after the scan no longer depends on the row count.
     """
     if points < 2:
         raise ValueError(f"A curve needs at least two points, not {points}")
@@ -81,7 +84,6 @@ def density_curves(
     )
     value, lo, width, bandwidth = F.col("value"), F.col("lo"), F.col("width"), F.col("bandwidth")
     cells = _finite_cells(df, columns, shapes)
-    first, last = F.lit(0), F.lit(points - 1)
     if exact:
         masses = cells.groupBy("position", "value").count()
     else:
@@ -89,9 +91,10 @@ def density_curves(
         masses = cells.groupBy("position", cell.alias("cell")).agg(
             F.count("*").alias("count"), (F.min(lo) + F.avg(value - lo)).alias("value")
         )
-        centre, reach = (value - lo) / width * (points - 1), _KERNEL_REACH * bandwidth / width * (points - 1)
-        first, last = F.greatest(first, F.floor(centre - reach)), F.least(last, F.ceil(centre + reach))
 
+    reach = bandwidth * (_EXACT_REACH if exact else _APPROXIMATE_REACH)
+    first = F.greatest(F.floor((value - lo - reach) / width * (points - 1)), F.lit(0))
+    last = F.least(F.ceil((value - lo + reach) / width * (points - 1)), F.lit(points - 1))
     x = lo + F.col("point") * width / (points - 1)
     distance = (x - value) / bandwidth
     sums = (

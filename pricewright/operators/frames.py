@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pricewright.functions.columns import as_struct_type, col, cols, quoted
+from pricewright.functions.columns import as_struct_type, cols, quoted
 
 
 def melt(

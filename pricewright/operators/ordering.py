@@ -7,44 +7,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import col, cols
-from pricewright.sources.storage import checkpoint
-
-SLICE = "_slice"
-PLACE = "_place"
+from pricewright.storage import checkpoint
 
 # monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
 _PLACE_MASK = 2**33 - 1
 
 
-def sort_into_slices(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Sort ``df`` into consecutive slices of similar size, adding each row's ``SLICE`` and its ``PLACE`` there.
+def row_index(df: DataFrame, order_by: Sequence[str], name: str = "row_index") -> DataFrame:
+    """Number the rows from 0 without gaps, in ascending ``order_by``, as a new first column.
 
-    Ties are broken by source partition, so even a key that holds most of the rows is spread over many slices. The
-    result is checkpointed: slice bounds come from a sample and would differ if the sort ran again.
+    The table is sorted into slices, and a row's number is its place in its slice plus the sizes of the earlier ones.
+    Tied rows take consecutive numbers. The partitions come back in index order, so files written from them do too.
     """
     keys = cols(order_by)
+    # Ties are broken by source partition, so even a key that holds most of the rows is spread over many slices.
     spread = df.withColumn("_source", F.spark_partition_id()).repartitionByRange(*keys, "_source")
     ordered = spread.drop("_source").sortWithinPartitions(*keys)
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return checkpoint(ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: place}))
-
-
-def row_index(df: DataFrame, order_by: Sequence[str], name: str = "row_index") -> DataFrame:
-    """Number the rows from 0 without gaps, in ascending ``order_by``, as a new first column.
+    # The bounds of the slices come from a sample, and would differ if the sort ran again.
+    sliced = checkpoint(ordered.withColumns({"_slice": F.spark_partition_id(), "_place": place}))
 
-    Tied rows take consecutive numbers. The partitions come back in index order, so files written from them do too.
-    """
-    sliced = sort_into_slices(df, order_by)
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = np.cumsum([0, *(sizes.get(index, 0) for index in range(max(sizes, default=0)))], dtype=np.int64)
-    return sliced.select((F.lit(starts)[F.col(SLICE)] + F.col(PLACE)).alias(name), *cols(df.columns))
+    return sliced.select((F.lit(starts)[F.col("_slice")] + F.col("_place")).alias(name), *cols(df.columns))
 
 
 def head(df: DataFrame, order_by: Sequence[str], n: int = 5, name: str = "position") -> DataFrame:
-    """The first ``n`` rows in ascending ``order_by``, numbered from 0 in a new first column."""
+    """The first ``n`` rows in ascending ``order_by``, numbered from 0 in a new first column.
+
+    The leading key is read on its own first, which lets a columnar scan skip the other columns of nearly all rows.
+    """
     keys = cols(order_by)
-    position = F.row_number().over(Window.orderBy(*keys)) - 1
-    return df.orderBy(*keys).limit(n).select(position.alias(name), "*")
+    bound = df.select(keys[0]).orderBy(keys[0]).limit(n).agg(F.max(keys[0])).scalar()
+    first_rows = df.where(keys[0].isNull() | (keys[0] <= bound)).orderBy(*keys).limit(n)
+    return first_rows.select((F.row_number().over(Window.orderBy(*keys)) - 1).alias(name), "*")
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import col
+from pricewright.functions.columns import col, cols
 from pricewright.functions.json_values import object_tokens, token_whole_number
 from pricewright.functions.missing import is_finite
 from pricewright.functions.numbers import whole_number
@@ -101,4 +101,27 @@ def price_at_predictions(requests: DataFrame, log: DataFrame, fallback_price: fl
     quotes = with_prediction_in_force(orders, log, "requested_at").withColumns(
         {"unit_price": unit_price, "total_price": unit_price * F.col("quantity")}
     )
-    return quotes.select("request_id", "product_id", "batch_id", "unit_price", "total_price").distinct()
+    return quotes.select("request_id", "product_id", "quantity", "batch_id", "unit_price", "total_price").distinct()
+
+
+def revenue_against_flat_price(
+    quotes: DataFrame, segments: DataFrame, flat_price: float = FLAT_UNIT_PRICE
+) -> DataFrame:
+    """Per segment, the ``model_revenue`` of quotes from :func:`price_at_predictions` beside their ``flat_revenue``.
+
+    ``segments`` gives each ``product_id`` its segment in its other columns; unknown products fall in the null segment.
+    Quotes are summed per product before the join, so a best seller is one row by then.
+    """
+    figures = {
+        "n_requests": F.count("*"),
+        "n_predicted": F.count("batch_id"),
+        "flat_revenue": F.sum(F.col("quantity") * float(flat_price)),
+        "model_revenue": F.sum("total_price"),
+    }
+    return (
+        quotes.groupBy("product_id")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .join(segments, "product_id", "left")
+        .groupBy(*cols(segments.drop("product_id").columns))
+        .agg(*[F.sum(name).alias(name) for name in figures])
+    )

@@ -1,0 +1,85 @@
+"""Cutting large groups into ordered spans, so that a window over a group never has to fit one task.
+
+A window over key and span has a bounded share of the rows, and what the other spans contribute takes one row per span.
+The cuts come from a sample whose size depends on the number of partitions alone, so tables with a row per span may be
+broadcast. The sample only balances the work; any cuts give the same result.
+"""
+
+from dataclasses import dataclass
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from pricewright.session import shuffle_partitions
+
+SPAN = "_span"
+ON_CUT = "_on_cut"
+
+_SAMPLES_PER_PARTITION = 16
+
+# A key is cut once it shows up this often in the sample, which is when it would fill a quarter of a partition.
+_LARGE_FROM = 4
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Where the large groups of the column ``key`` are cut along the column ``order``.
+
+    ``points`` is one constant array, in which each of ``large_keys`` owns ``_count`` ascending cuts from ``_first`` on.
+    An array per key would be copied into every row that joins it.
+    """
+
+    key: str
+    order: str
+    large_keys: DataFrame
+    points: Column
+
+    @classmethod
+    def sample(cls, df: DataFrame, key: str, order: str) -> "Cuts":
+        """Give each key cuts in proportion to its rows, so that most get none. ``order`` is a number or a time."""
+        spark, pairs = df.sparkSession, df.select(key, order).where(F.col(key).isNotNull() & F.col(order).isNotNull())
+        fraction = min(1.0, _SAMPLES_PER_PARTITION * shuffle_partitions(spark) / max(pairs.count(), 1))
+        sampled = (
+            pairs.sample(fraction=fraction, seed=0)
+            .groupBy(key)
+            .agg(F.sort_array(F.collect_set(order)).cast("array<string>").alias("_cuts"), F.count("*").alias("_hits"))
+            .where(F.col("_hits") >= _LARGE_FROM)
+            .toArrow()
+        )
+        counts = pc.list_value_length(sampled["_cuts"])
+        extents = {key: sampled[key], "_first": pc.subtract(pc.cumulative_sum(counts), counts), "_count": counts}
+        schema = StructType([df.schema[key]]).add("_first", "integer").add("_count", "integer")
+        # As text the cuts reach the JVM in one call, and the optimizer folds them back into a constant.
+        points = F.split(F.lit(",".join(pc.list_flatten(sampled["_cuts"]).to_pylist())), ",")
+        large_keys = spark.createDataFrame(pa.table(extents), schema)
+        return cls(key, order, large_keys, points.try_cast(ArrayType(df.schema[order].dataType)))
+
+    def all_spans(self) -> DataFrame:
+        """One row with the key and ``SPAN`` for every span of the large groups."""
+        return self.large_keys.select(self.key, F.explode(F.sequence(F.lit(0), "_count")).alias(SPAN))
+
+    def in_large_groups(self, df: DataFrame) -> DataFrame:
+        """The rows whose key has cuts."""
+        return df.join(F.broadcast(self.large_keys), self.key, "left_semi")
+
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Add ``SPAN``, how many of its key's cuts lie at or before a row, and ``ON_CUT``, whether one lies at it."""
+        value = F.col(self.order)
+
+        def cut(number: Column) -> Column:
+            return F.when(number.between(1, F.col("_count")), F.get(self.points, F.col("_first") + number - 1))
+
+        def advance(passed: Column, power: Column) -> Column:
+            further = passed + F.call_function("shiftleft", F.lit(1), power)
+            return F.when(cut(further) <= value, further).otherwise(passed)
+
+        binary_search = F.aggregate(F.sequence(F.ceil(F.log2("_count")).cast("int"), F.lit(0)), F.lit(0), advance)
+        return (
+            df.join(F.broadcast(self.large_keys), self.key, "left")
+            .withColumn(SPAN, F.coalesce(binary_search, F.lit(0)))
+            .withColumn(ON_CUT, F.coalesce(cut(F.col(SPAN)) == value, F.lit(False)))
+            .drop("_first", "_count")
+        )

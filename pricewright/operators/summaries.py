@@ -10,7 +10,8 @@ from pricewright.functions.columns import col, cols, numeric_columns, text_colum
 from pricewright.functions.missing import finite, is_finite, nan_to_null
 from pricewright.operators.cleaning import normalise_missing
 from pricewright.operators.frames import melt, name_at
-from pricewright.operators.ordering import SLICE, sort_into_slices
+from pricewright.operators.spans import SPAN, Cuts
+from pricewright.storage import checkpoint
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
@@ -61,10 +62,10 @@ def describe_groups(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """The statistics of :func:`describe_numeric` for one column within each group.
 
     Spark's exact ``percentile`` holds a group's distinct values in the memory of one task. Here the table is scanned
-    once into value counts, and these are ranked in sorted slices, so a group of any size is spread over the cluster.
+    once into value counts, and these are ranked span by span, so a group of any size is spread over the cluster.
     """
     values = df.select(F.struct(*cols(by)).alias("group"), nan_to_null(col(column).cast("double")).alias("value"))
-    ranked = _rank_values(values.groupBy("group", "value").agg(F.count("value").alias("copies")))
+    ranked = _rank_values(checkpoint(values.groupBy("group", "value").agg(F.count("value").alias("copies"))))
 
     value, copies, first, n = F.col("value"), F.col("copies"), F.col("first_rank"), F.col("n")
 
@@ -99,29 +100,28 @@ def describe_groups(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
 
 def _rank_values(counts: DataFrame) -> DataFrame:
     """Add each value's ``first_rank`` in its group, from 0, and the group's size ``n`` and sum ``total``."""
-    sliced = sort_into_slices(counts, ["group", "value"])
+    cuts = Cuts.sample(counts, "group", "value")
     size, total = F.sum("copies"), F.sum(F.col("copies") * F.col("value"))
 
-    # Only the first and the last group of a slice can reach beyond it, so this has at most two rows per slice.
+    # A group without cuts has all that it needs within its one span.
     group = Window.partitionBy("group")
-    straddling = (
-        sliced.groupBy("group", SLICE)
+    across_spans = (
+        cuts.assign(cuts.in_large_groups(counts))
+        .groupBy("group", SPAN)
         .agg(size.alias("size"), total.alias("total"))
         .select(
             "group",
-            SLICE,
-            F.count("*").over(group).alias("slices"),
-            (F.sum("size").over(group.orderBy(SLICE)) - F.col("size")).alias("before"),
+            SPAN,
+            (F.sum("size").over(group.orderBy(SPAN)) - F.col("size")).alias("before"),
             F.sum("size").over(group).alias("n"),
             F.sum("total").over(group).alias("total"),
         )
-        .where(F.col("slices") > 1)
     )
 
-    piece = Window.partitionBy("group", SLICE).orderBy("value")
-    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(F.broadcast(straddling), ["group", SLICE], "left").withColumns(
+    span = Window.partitionBy("group", SPAN).orderBy("value")
+    whole = span.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = span.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return cuts.assign(counts).join(F.broadcast(across_spans), ["group", SPAN], "left").withColumns(
         {
             "first_rank": F.coalesce("before", F.lit(0)) + size.over(so_far) - F.col("copies"),
             "n": F.coalesce("n", size.over(whole)),

@@ -51,8 +51,8 @@ def cells(table: str, columns: Sequence[str], value_type: str = "DOUBLE") -> str
 def summary(value: str) -> str:
     """The aggregates of a numeric summary."""
     return f"""
-        count({value}) AS n, avg({value}) AS mean, stddev_samp({value}) AS std, min({value}) AS min,
-        quantile_cont({value}, 0.25) AS q25, quantile_cont({value}, 0.5) AS median,
+        count({value}) AS n, nullif(avg({value}), 'nan') AS mean, nullif(stddev_samp({value}), 'nan') AS std,
+        min({value}) AS min, quantile_cont({value}, 0.25) AS q25, quantile_cont({value}, 0.5) AS median,
         quantile_cont({value}, 0.75) AS q75, max({value}) AS max"""
 
 

@@ -1,4 +1,8 @@
-"""Reports on drift in the log of weekly price predictions."""
+"""Reports on drift between the weekly batches of price predictions.
+
+A product drifts when its prediction moves by more than 0.1, and a batch drifts when any of its products does. Where a
+product was logged more than once in a batch, only the last correction counts.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +10,7 @@ from pyspark.sql import functions as F
 from pricewright.operators import drift
 from pricewright.operators.frames import freeze_small
 from pricewright.operators.ordering import keep_latest
-from pricewright.sources.catalog import load_table
+from pricewright.sources.catalog import MODEL_FEATURES, load_table
 
 CANDIDATE_THRESHOLDS = (0.01, 0.05, 0.1, 0.25, 0.5, 1.0, 2.0)
 
@@ -20,7 +24,11 @@ def _entries(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drift_latest_batch(spark: SparkSession, tables: str) -> DataFrame:
-    """Which products drifted, appeared or vanished between the two newest batches."""
+    """Which products drifted, appeared or vanished between the two newest batches.
+
+    Each product of either batch has both predictions, their signed ``change`` and a ``status``: ``new``, ``gone``,
+    ``unusable`` if there is no difference to take, ``drifted`` or ``steady``.
+    """
     return drift.align_predictions(*drift.newest_batches(_entries(spark, tables)), _KEYS)
 
 
@@ -30,25 +38,48 @@ def drift_latest_verdict(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drift_history(spark: SparkSession, tables: str) -> DataFrame:
-    """The verdict that the drift monitor would have given on every batch."""
+    """The verdict that the drift monitor would have given on every batch, against the batch before it.
+
+    ``n_compared`` products are in both batches and ``n_unmatched`` in only one. The first batch never drifts.
+    """
     return drift.drift_history(_entries(spark, tables), _KEYS)
 
 
 def drift_threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:
-    """How many alarms each candidate threshold would have raised."""
+    """How many alarms each candidate threshold would have raised, to choose one that the team can keep up with.
+
+    Of all ``n_differences`` between neighbouring batches, ``n_drifted`` lie above the threshold; they concern
+    ``n_products`` products and ``n_batches`` batches.
+    """
     sweep = drift.threshold_sweep(_entries(spark, tables), _KEYS, CANDIDATE_THRESHOLDS)
     return sweep.withColumnRenamed("n_keys", "n_products")
 
 
 def drift_held_baseline(spark: SparkSession, tables: str) -> DataFrame:
-    """Verdicts against a baseline that is kept until drift is found, which catches slow creep."""
+    """Verdicts against a baseline that is kept until drift is found.
+
+    A monitor that moves its baseline every week misses prices that creep in small steps. Here the steps add up against
+    ``baseline_batch_id`` until they cross the threshold, and only then does the drifting batch take over.
+    """
     return drift.held_baseline_history(_entries(spark, tables), _KEYS)
 
 
 def top_drifting_products(spark: SparkSession, tables: str, limit: int = 100) -> DataFrame:
-    """The products whose predicted price drifts most often, with their title and category."""
+    """The ``limit`` products whose predicted price drifts most often, with their title and category.
+
+    Ties go to the greater ``max_change`` and then to the smaller id. Products that the catalog lacks are listed too.
+    """
     top = freeze_small(drift.top_drifting(_entries(spark, tables), _KEYS, limit))
     # Both broadcasts hold at most ``limit`` rows, so the catalog is scanned but never shuffled.
     listed = load_table(spark, tables, "products").join(F.broadcast(top), _KEYS, "left_semi")
     described = top.join(F.broadcast(listed), _KEYS, "left")
     return described.select("place", "product_id", "title", "category", "n_drifted", "max_change")
+
+
+def feature_changes_by_batch(spark: SparkSession, tables: str) -> DataFrame:
+    """Which model inputs moved in each scoring batch, to explain a drift alarm or to see one coming.
+
+    There is a row per feature for every batch that shares products with the batch before it.
+    """
+    snapshots = keep_latest(load_table(spark, tables, "scoring_batches"), ["batch_id", *_KEYS], ["row_id"])
+    return drift.feature_changes(snapshots, _KEYS, MODEL_FEATURES)

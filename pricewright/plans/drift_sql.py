@@ -1,10 +1,11 @@
 """The drift reports in DuckDB SQL."""
 
-from pricewright.plans.common_sql import not_nan
+from pricewright.plans.common_sql import finite, not_nan
+from pricewright.sources.catalog import MODEL_FEATURES
 
 
 def batch_changes(log: str = "prediction_log", version: str = "entry_id") -> str:
-    """Common table expressions: the ``entries`` that count, the sequence of ``batches`` and the ``changes`` along it."""
+    """Common table expressions: the ``entries`` that count, the ``batches`` in order and their ``changes``."""
     return f"""
         entries AS (
             SELECT batch_id, product_id, {not_nan("prediction")} AS prediction FROM {log}
@@ -77,3 +78,17 @@ TOP_DRIFTING_PRODUCTS = f"""
     FROM (SELECT product_id, count(*) FILTER (change > 0.1) AS n_drifted, max(change) AS max_change
           FROM changes GROUP BY product_id)
     LEFT JOIN products USING (product_id) WHERE n_drifted > 0 ORDER BY place LIMIT 100"""
+
+_SHIFTS = ", ".join(finite(f"later.{name}") + " - " + finite(f"earlier.{name}") for name in MODEL_FEATURES)
+
+FEATURE_CHANGES_BY_BATCH = f"""
+    WITH snapshots AS (
+        SELECT *, dense_rank() OVER (ORDER BY batch_id) AS place FROM scoring_batches
+        QUALIFY row_number() OVER (PARTITION BY batch_id, product_id ORDER BY row_id DESC) = 1),
+    shifts AS (
+        SELECT later.batch_id, unnest({list(MODEL_FEATURES)}) AS feature, unnest([{_SHIFTS}]) AS shift
+        FROM snapshots later
+        JOIN snapshots earlier ON earlier.product_id = later.product_id AND earlier.place = later.place - 1)
+    SELECT batch_id, feature, count(shift) AS n_compared, count(*) FILTER (shift <> 0) AS n_changed,
+           avg(shift) AS mean_shift, max(abs(shift)) AS max_change
+    FROM shifts GROUP BY batch_id, feature"""

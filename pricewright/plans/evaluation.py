@@ -1,4 +1,8 @@
-"""Reports that hold the live models' predictions against what really happened."""
+"""Reports that hold the live models' predictions against what really happened.
+
+A price counts where both the actual and the predicted one are finite, and a move where both are given. Names of models,
+moves and categories are compared exactly, so a stray space or capital shows up as a row of its own.
+"""
 
 from functools import partial
 
@@ -9,8 +13,8 @@ from pricewright.functions.missing import is_finite
 from pricewright.jobs.history import record_daily_metrics
 from pricewright.operators import metrics
 from pricewright.operators.pricing import with_prediction_in_force
-from pricewright.sources.catalog import load_table
-from pricewright.sources.storage import scratch_path
+from pricewright.sources.catalog import load_table, product_categories
+from pricewright.storage import scratch_path
 
 _cases = partial(load_table, name="scored_cases")
 
@@ -19,18 +23,25 @@ _MOVES = {"label": "actual_move", "prediction": "predicted_move", "by": ["model_
 
 
 def mse_by_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Each live model's mean squared price error."""
+    """Each live model's mean squared price error over its ``n_rows`` usable cases; ``n_skipped`` were not."""
     return metrics.mean_squared_error(_cases(spark, tables), **_PRICES)
 
 
 def model_error_by_category(spark: SparkSession, tables: str) -> DataFrame:
-    """The product categories in which each live model prices badly."""
-    categories = load_table(spark, tables, "products").select("product_id", "category")
+    """The product categories in which each live model prices badly.
+
+    ``error_share`` is a category's part of all the squared error of its model, which shows where a fix would pay most.
+    Products that the catalog lacks fall in the null category.
+    """
+    categories = product_categories(spark, tables)
     return metrics.error_by_segment(_cases(spark, tables), segments=categories, key="product_id", **_PRICES)
 
 
 def classification_metrics_by_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Each live model's accuracy and weighted precision, recall and F1 on price moves."""
+    """Each live model's accuracy on price moves, and its precision, recall and F1 weighted by the true moves.
+
+    A model that predicts no moves is listed with null metrics.
+    """
     return metrics.classification_metrics(_cases(spark, tables), **_MOVES)
 
 
@@ -40,17 +51,23 @@ def class_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    """Which price moves each live model mistakes for which."""
+    """Which price moves each live model mistakes for which, as a count and as a ``share`` of the true move."""
     return metrics.confusion_matrix(_cases(spark, tables), **_MOVES)
 
 
 def daily_metric_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Every live model's metrics for every day, stored as a metric history."""
+    """Every live model's ``mse`` and four classification metrics for every day, stored as a metric history.
+
+    Running again with the same ``output`` replaces the days that the table holds and keeps all others.
+    """
     return record_daily_metrics(_cases(spark, tables), output or scratch_path(spark, "daily_metrics"))
 
 
 def live_error_by_batch(spark: SparkSession, tables: str) -> DataFrame:
-    """The error of each batch of logged predictions against the prices charged while it was in force."""
+    """The error of each batch of logged predictions against the prices charged while it was in force.
+
+    A sale is held against its product's newest prediction that had been logged by then. Sales without one are left out.
+    """
     observations = load_table(spark, tables, "price_observations").select("product_id", "observed_at", "unit_price")
     sales = observations.where(is_finite(F.col("unit_price")) & F.col("product_id").isNotNull())
     return (

@@ -1,4 +1,8 @@
-"""Reports that prepare the tables for learning."""
+"""Reports that prepare the tables for learning.
+
+A code is a value's position among its column's sorted distinct values, or -1 for a gap. A standardised number is its
+distance from the column's mean in population deviations, or null unless it is finite.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +15,14 @@ from pricewright.operators.scaling import standard_scale
 from pricewright.operators.splitting import features_and_target, split_target, train_val_split
 from pricewright.operators.summaries import column_mean
 from pricewright.sources.catalog import CATEGORIES, MODEL_FEATURES, load_table
-from pricewright.sources.storage import scratch_path
+from pricewright.storage import materialise, scratch_path
 
 
 def feature_table(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The observations as model input: category codes, standardised numbers, the mean cost and the price last."""
+    """The observations as model input: category codes, standardised numbers, the mean cost and the price last.
+
+    The table goes to ``<output>/table``, and the codes and statistics to ``<output>/fitted`` for preparing later rows.
+    """
     return build_features(
         load_table(spark, tables, "price_observations"),
         output or scratch_path(spark, "features"),
@@ -33,20 +40,23 @@ def mean_unit_cost(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def category_dictionary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Fit and save the codes of every customer, market, channel and product, and list them as saved."""
+    """Fit and save the codes of every customer, market, channel and product, and list them as saved.
+
+    Each row has a ``column_name``, the ``category`` as text and its ``code``. ``Dictionaries.load`` reads ``output``.
+    """
     output = output or scratch_path(spark, "dictionaries")
     fit_categories(load_table(spark, tables, "price_observations"), [*CATEGORIES, "product_id"]).save(output)
     return Dictionaries.load(spark, output).as_text()
 
 
 def encode_product_columns(spark: SparkSession, tables: str) -> DataFrame:
-    """The product catalog with each attribute replaced by its code."""
+    """The product catalog with each attribute replaced by its code. Text, numbers and flags sort in their own way."""
     products = load_table(spark, tables, "products").drop("description")
     return encode_categorical(products, [name for name in products.columns if name != "product_id"])
 
 
 def standard_scale_columns(spark: SparkSession, tables: str) -> DataFrame:
-    """The training set with all features standardised."""
+    """The training set with all features standardised. A constant feature becomes 0, and the price is not scaled."""
     samples = load_table(spark, tables, "training_set")
     features, target = features_and_target(samples.columns, keys=["sample_id"])
     return standard_scale(samples, features).withColumn(target, nan_to_null(F.col(target)))
@@ -55,7 +65,10 @@ def standard_scale_columns(spark: SparkSession, tables: str) -> DataFrame:
 def apply_fitted_features(
     spark: SparkSession, tables: str, output: str | None = None, cutoff: str = "2025-05-01"
 ) -> DataFrame:
-    """The observations from ``cutoff`` on, prepared with the codes and statistics saved from the time before it."""
+    """The observations from ``cutoff`` on, prepared with the codes and statistics saved from the time before it.
+
+    This is how rows reach a model in production: nothing is learned from them, and an unseen category gets the code -1.
+    """
     observations, output = load_table(spark, tables, "price_observations"), output or scratch_path(spark, "fitted")
     is_earlier = F.col("observed_at") < F.lit(cutoff).cast("timestamp_ntz")
     fit_features(observations.where(is_earlier), CATEGORIES, MODEL_FEATURES).save(spark, output)
@@ -68,6 +81,9 @@ def split_features_target(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def train_validation_split(spark: SparkSession, tables: str, share: float = 0.2, seed: int = 42) -> DataFrame:
-    """The side of a repeatable, exactly sized split on which each observation falls."""
+    """The side of a repeatable, exactly sized split on which each observation falls.
+
+    The split is by ``obs_id``, so the copies of a row never end up on both sides.
+    """
     ids = load_table(spark, tables, "price_observations").select("obs_id").distinct()
-    return train_val_split(ids, ["obs_id"], share, seed)
+    return train_val_split(materialise(ids), ["obs_id"], share, seed)

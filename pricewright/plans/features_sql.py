@@ -38,7 +38,7 @@ FEATURE_TABLE = f"""
            {not_nan("unit_price")} AS unit_price
     FROM price_observations given"""
 
-MEAN_UNIT_COST = f"SELECT avg({not_nan('unit_cost')}) AS mean_column FROM price_observations"
+MEAN_UNIT_COST = f"SELECT nullif(avg({not_nan('unit_cost')}), 'nan') AS mean_column FROM price_observations"
 
 CATEGORY_DICTIONARY = " UNION ALL ".join(
     f"SELECT '{name}' AS column_name, v::VARCHAR AS category, code FROM {_dictionary(name, 'price_observations')}"

@@ -4,32 +4,56 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.jobs.pricing import price_request_log
 from pricewright.operators import pricing
-from pricewright.sources.catalog import load_table
-from pricewright.sources.storage import scratch_path
+from pricewright.sources.catalog import load_table, product_categories
+from pricewright.storage import scratch_path
 
 
 def answer_request_log(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The status and price of every logged JSON request, with responses and rejects stored apart."""
+    """The ``status`` and price of every logged JSON request, with responses and rejects stored apart.
+
+    A body must be a JSON object with a whole ``product_id`` and a whole, positive ``quantity``. Rejected requests have
+    no ``product_id`` and no ``total_price``. Copies of a request are answered once.
+    """
     return price_request_log(load_table(spark, tables, "request_log"), output or scratch_path(spark, "answers"))
 
 
 def price_bulk_requests(spark: SparkSession, tables: str) -> DataFrame:
-    """The status and price of every uploaded request."""
+    """The ``status`` and ``total_price`` of every uploaded request, at the flat unit price.
+
+    Copies of a request appear once. A rejected request keeps its ``product_id`` and has no price.
+    """
     priced = pricing.price_requests(load_table(spark, tables, "bulk_requests"))
     return priced.select("request_id", "product_id", "status", "total_price").distinct()
 
 
 def quoted_revenue_by_product(spark: SparkSession, tables: str) -> DataFrame:
-    """The number, quantity and quoted revenue of each product's valid requests."""
+    """The number, quantity and quoted revenue of each product's valid requests, to show where demand is."""
     return pricing.revenue_by_product(load_table(spark, tables, "bulk_requests"))
 
 
 def request_rejections_by_caller(spark: SparkSession, tables: str) -> DataFrame:
-    """Which callers send bad requests, and of which kind."""
+    """Which callers send bad requests, of which kind, and when they last did. Anonymous ones count as one."""
     return pricing.rejections_by_caller(load_table(spark, tables, "bulk_requests"))
 
 
 def price_requests_with_predictions(spark: SparkSession, tables: str) -> DataFrame:
-    """Each valid request at the live model's unit price of that moment, or at the flat price if there was none."""
+    """Each valid request at the live model's unit price of that moment, or at the flat price if there was none.
+
+    ``batch_id`` names the batch that the ``unit_price`` came from, and is null for the flat price. Predictions logged
+    after a request never affect it, so the report can be rerun at any later time with the same result.
+    """
+    return _model_quotes(spark, tables).drop("quantity")
+
+
+def model_revenue_by_category(spark: SparkSession, tables: str) -> DataFrame:
+    """What the live model's prices would earn in each product category, beside what the flat price earns.
+
+    ``n_predicted`` of the ``n_requests`` valid requests had a predicted price; the others count at the flat price in
+    both ``flat_revenue`` and ``model_revenue``. The quantities are taken as given, whatever the price.
+    """
+    return pricing.revenue_against_flat_price(_model_quotes(spark, tables), product_categories(spark, tables))
+
+
+def _model_quotes(spark: SparkSession, tables: str) -> DataFrame:
     requests, log = load_table(spark, tables, "bulk_requests"), load_table(spark, tables, "prediction_log")
     return pricing.price_at_predictions(requests, log)

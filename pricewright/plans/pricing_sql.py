@@ -51,3 +51,9 @@ PRICE_REQUESTS_WITH_PREDICTIONS = f"""
         ON entry.product_id = request.product_id AND logged_at <= requested_at
     WHERE status = 'ok'
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY batch_id DESC, entry_id DESC) = 1"""
+
+MODEL_REVENUE_BY_CATEGORY = f"""
+    SELECT category, count(*) AS n_requests, count(batch_id) AS n_predicted, sum(flat.total_price) AS flat_revenue,
+           sum(quote.total_price) AS model_revenue
+    FROM ({PRICE_REQUESTS_WITH_PREDICTIONS}) quote JOIN {CHECKED_BULK_REQUESTS} flat USING (request_id, product_id)
+    LEFT JOIN products USING (product_id) GROUP BY category"""

@@ -1,4 +1,8 @@
-"""Reports on how the values in the tables are distributed and how they move together."""
+"""Reports on how the values in the tables are distributed and how they move together.
+
+Repeated rows count as often as they occur, and each column skips its own gaps. The ``approx`` reports trade a small,
+stated error for memory and shuffles that do not grow with the table.
+"""
 
 from functools import partial
 
@@ -12,8 +16,8 @@ from pricewright.operators.cleaning import normalise_missing
 from pricewright.operators.frames import union_all
 from pricewright.operators.lookup import lookup
 from pricewright.operators.ordering import head
-from pricewright.sources.catalog import MEASURES, load_table
-from pricewright.sources.storage import scratch_path
+from pricewright.sources.catalog import MEASURES, load_table, product_categories
+from pricewright.storage import scratch_path
 
 _observations = partial(load_table, name="price_observations")
 
@@ -23,7 +27,7 @@ def _training_columns(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def preview_first_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """The five observations with the smallest ids."""
+    """The five observations with the smallest ids, numbered by ``position``, for a first look at the table."""
     return normalise_missing(head(_observations(spark, tables), ["obs_id"]))
 
 
@@ -33,7 +37,10 @@ def describe_numeric(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def describe_text(spark: SparkSession, tables: str) -> DataFrame:
-    """Count, distinct values and most frequent value of each text column of the observations and the products."""
+    """Count, distinct values and most frequent value of each text column of the observations and the products.
+
+    Values are compared exactly, and the empty string is one.
+    """
     return union_all(
         summaries.describe_categorical(load_table(spark, tables, name)).select(F.lit(name).alias("table_name"), "*")
         for name in ("price_observations", "products")
@@ -47,12 +54,12 @@ def describe_by_product(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def price_histogram(spark: SparkSession, tables: str) -> DataFrame:
-    """The observed prices in 30 bins of equal width."""
+    """The finite observed prices in 30 bins of equal width, empty bins included."""
     return distributions.histogram(_observations(spark, tables), "unit_price")
 
 
 def price_density(spark: SparkSession, tables: str) -> DataFrame:
-    """The smooth curve to draw over the price histogram."""
+    """The smooth curve to draw over the price histogram: a Gaussian kernel density at 200 points."""
     return distributions.kernel_density(_observations(spark, tables), "unit_price")
 
 
@@ -62,24 +69,32 @@ def column_histograms(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    """The correlation of every pair of columns of the training set."""
+    """The Pearson correlation of every pair of columns of the training set, to spot features that repeat others.
+
+    A pair uses the ``n`` rows in which both of its values are finite, and ``r`` is null if either is constant there.
+    """
     return correlation.correlation_matrix(_training_columns(spark, tables))
 
 
 def price_correlation_by_category(spark: SparkSession, tables: str) -> DataFrame:
-    """How strongly each measure moves with the price within each product category."""
-    categories = load_table(spark, tables, "products").select("product_id", "category")
-    sales = lookup(_observations(spark, tables), {"product_id": categories})
+    """How strongly each measure moves with the price within each product category.
+
+    Sales of products that the catalog lacks fall in the null category.
+    """
+    sales = lookup(_observations(spark, tables), {"product_id": product_categories(spark, tables)})
     return correlation.correlation_with_target(sales, MEASURES[:-1], "unit_price", by=["category"])
 
 
 def approx_describe_numeric(spark: SparkSession, tables: str) -> DataFrame:
-    """A one-scan summary of every column of the training set, with approximate quartiles."""
+    """A one-scan summary of every column of the training set, with quartiles whose ranks are within 0.1%."""
     return sketches.approx_describe_numeric(_training_columns(spark, tables))
 
 
 def approx_describe_text(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated distinct counts and most frequent values of the text columns of the observations."""
+    """A one-scan summary of the text columns of the observations.
+
+    ``n_distinct`` is within 5% of the truth, and ``top_count`` within 0.1% of the exact number of values ``n``.
+    """
     return sketches.approx_describe_categorical(_observations(spark, tables))
 
 
@@ -89,5 +104,8 @@ def approx_density_curves(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_monthly_profile(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Sales, prices and customers per month and overall, merged from stored daily summaries."""
+    """Sales, prices and customers per month and overall, merged from the daily summaries stored at ``output``.
+
+    Counts of rows and the mean price are exact. The median is within 2% in rank, and the number of customers within 5%.
+    """
     return record_daily_summaries(_observations(spark, tables), output or scratch_path(spark, "daily_summaries"))

@@ -45,7 +45,8 @@ PREVIEW_FIRST_ROWS = f"""
            * REPLACE ({", ".join(f"{not_nan(name)} AS {name}" for name in _DOUBLES)})
     FROM price_observations ORDER BY position LIMIT 5"""
 
-DESCRIBE_NUMERIC = f"SELECT column_name, {summary(not_nan('v'))} FROM {cells('price_observations', MEASURES)} GROUP BY 1"
+DESCRIBE_NUMERIC = f"""
+    SELECT column_name, {summary(not_nan("v"))} FROM {cells("price_observations", MEASURES)} GROUP BY column_name"""
 
 DESCRIBE_TEXT = " UNION ALL ".join(
     f"""

@@ -1,4 +1,7 @@
-"""Reports on gaps in the tables and on malformed records."""
+"""Reports on gaps in the tables and on malformed records.
+
+A gap is a null or NaN cell. Infinity, the empty string and text such as ``NA`` are values.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from pricewright.operators.frames import union_all
 from pricewright.operators.ordering import row_index
 from pricewright.sources.catalog import MEASURES, load_table
 from pricewright.sources.csv_files import read_csv, write_csv
-from pricewright.sources.storage import scratch_path
+from pricewright.storage import scratch_path
 
 MODEL_INPUTS = ("price_observations", "training_set", "scoring_batches")
 
@@ -17,7 +20,10 @@ REQUEST_RECORD = {"product_id": int, "quantity": (int, float), "currency": str,
 
 
 def model_input_completeness(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each table that feeds a model is free of missing cells, as given and after cleaning."""
+    """Whether each table that feeds a model is free of gaps, both ``raw`` and once it is ``cleaned``.
+
+    A failed check shows as a false ``is_valid`` beside the number of rows and cells at fault; it raises nothing.
+    """
     return union_all(
         cleaning.completeness_by_stage(load_table(spark, tables, name)).select(F.lit(name).alias("table_name"), "*")
         for name in MODEL_INPUTS
@@ -25,7 +31,7 @@ def model_input_completeness(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def complete_observations(spark: SparkSession, tables: str) -> DataFrame:
-    """The observations without a missing cell, numbered from 0 in order of their id."""
+    """The observations without a gap, numbered by ``row_index`` from 0 in order of their id."""
     return row_index(cleaning.drop_missing(load_table(spark, tables, "price_observations")), ["obs_id"])
 
 
@@ -35,7 +41,10 @@ def missing_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def missing_patterns(spark: SparkSession, tables: str) -> DataFrame:
-    """Which combinations of missing columns make cleaning drop observations."""
+    """Which combinations of missing columns make cleaning drop observations, and what ``share`` each costs.
+
+    Complete rows are listed too, with no ``missing_columns``.
+    """
     return cleaning.missing_patterns(load_table(spark, tables, "price_observations"))
 
 
@@ -45,20 +54,26 @@ def cleaning_impact(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def request_record_validity(spark: SparkSession, tables: str) -> DataFrame:
-    """For each logged request, whether its body has all the required keys in the right types."""
+    """For each logged request, whether its body has all the keys of ``REQUEST_RECORD`` in the right types."""
     checked = records.validate_records(load_table(spark, tables, "request_log"), "body", REQUEST_RECORD)
     return checked.select("request_id", "is_valid").distinct()
 
 
 def record_violation_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Per day and key, how many logged requests break their schema and why, with the first as an example."""
+    """Per day and key, how many logged requests break ``REQUEST_RECORD`` and why, with the first as an example.
+
+    The ``problem`` is ``missing_key`` or ``wrong_type``, or ``not_object`` for a body that is no JSON object at all.
+    """
     log = load_table(spark, tables, "request_log").withColumn("received_on", F.to_date("received_at"))
     counts = records.count_violations(log, "body", REQUEST_RECORD, key="request_id", by=["received_on"])
     return counts.withColumnsRenamed({"n_records": "n_requests", "first_key": "first_request_id"})
 
 
 def export_products(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Export the product catalog as CSV, and return it as a reader of those files will see it."""
+    """Export the product catalog as CSV, and return it as a reader of those files will see it.
+
+    Every value survives exactly, except that text which spells a missing token, such as ``N/A``, comes back null.
+    """
     products, output = load_table(spark, tables, "products"), output or scratch_path(spark, "products")
     write_csv(products, output)
     return read_csv(spark, output, products.schema, multiline=True)

@@ -1,7 +1,14 @@
 """The data quality reports in DuckDB SQL."""
 
 from pricewright.functions.text_values import MISSING_TOKENS
-from pricewright.plans.common_sql import OBSERVATION_COLUMNS, REQUEST_VALUES, TRAINING_COLUMNS, finite, is_missing, not_nan
+from pricewright.plans.common_sql import (
+    OBSERVATION_COLUMNS,
+    REQUEST_VALUES,
+    TRAINING_COLUMNS,
+    finite,
+    is_missing,
+    not_nan,
+)
 from pricewright.sources.catalog import MEASURES, MODEL_FEATURES
 
 _INPUT_COLUMNS = {

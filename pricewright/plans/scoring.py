@@ -6,7 +6,7 @@ from pricewright.jobs.scoring import evaluate_model, score_table
 from pricewright.models.scoring import BlockModel, LinearModel, compare_models, predict
 from pricewright.models.stored import StoredForest
 from pricewright.sources.catalog import load_table
-from pricewright.sources.storage import scratch_path
+from pricewright.storage import scratch_path
 
 # A hand-set rule of thumb for the price, and the features that its weights belong to.
 RULE_OF_THUMB = LinearModel(intercept=1.5, weights=(0.8, 0.4, 2.0, -4.0))
@@ -21,7 +21,10 @@ def stored_model(spark: SparkSession, tables: str, name: str) -> StoredForest:
 def score_stored_forest(
     spark: SparkSession, tables: str, output: str | None = None, model: str = "price_v2"
 ) -> DataFrame:
-    """A stored forest's price for every observation."""
+    """A stored forest's price for every observation, also written to ``output``.
+
+    Observations with missing features are scored too, since each split of a stored tree says where a gap goes.
+    """
     observations, output = load_table(spark, tables, "price_observations"), output or scratch_path(spark, "predictions")
     return score_table(stored_model(spark, tables, model), observations, output, keys=["obs_id"])
 
@@ -36,13 +39,17 @@ def score_custom_model(
 def evaluate_move_model(
     spark: SparkSession, tables: str, output: str | None = None, model: str = "move_v1"
 ) -> DataFrame:
-    """How well a stored classifier predicts the next price move, also saved as JSON."""
+    """How well a stored classifier predicts the next price move, in one row that is also saved as JSON."""
     observations, output = load_table(spark, tables, "price_observations"), output or scratch_path(spark, "metrics")
     return evaluate_model(stored_model(spark, tables, model), observations, "price_move", output)
 
 
 def compare_model_versions(spark: SparkSession, tables: str) -> DataFrame:
-    """Per channel, how far the second price model's prices and errors differ from those of the first."""
+    """Per channel, how far the second price model's prices and errors differ from those of the first.
+
+    Before a rollout, ``n_drifted`` tells how many prices would jump by more than the drift threshold, and the two
+    errors whether that is for the better.
+    """
     old, new = stored_model(spark, tables, "price_v1"), stored_model(spark, tables, "price_v2")
     comparison = compare_models(old, new, load_table(spark, tables, "price_observations"), "unit_price", ["channel"])
     return comparison.withColumnsRenamed({"mse_old": "mse_v1", "mse_new": "mse_v2"})

@@ -1,6 +1,13 @@
 """The scoring reports in DuckDB SQL."""
 
-from pricewright.plans.common_sql import WEIGHTED_SCORES, class_scores, finite, leaves, predicted_moves, predicted_prices
+from pricewright.plans.common_sql import (
+    WEIGHTED_SCORES,
+    class_scores,
+    finite,
+    leaves,
+    predicted_moves,
+    predicted_prices,
+)
 
 SCORE_STORED_FOREST = f"SELECT * FROM {predicted_prices('price_observations', 'obs_id', 'price_v2')}"
 

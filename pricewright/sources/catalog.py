@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.sources.storage import require_path
+from pricewright.storage import require_path
 
 MODEL_FEATURES = ("unit_cost", "rival_price", "demand_index", "stock_level", "discount")
 CATEGORIES = ("customer_ref", "market", "channel")
@@ -58,6 +58,11 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def product_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``category`` of each ``product_id`` in the catalog."""
+    return load_table(spark, folder, "products").select("product_id", "category")
+
+
 def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Follow the folder ``path``, into which Parquet files with the schema of table ``name`` are delivered."""
     require_path(spark, path)

@@ -19,7 +19,7 @@ from pricewright.functions.columns import as_struct_type, col, cols, quoted
 from pricewright.functions.text_values import parse_text, token_to_null
 from pricewright.operators.cleaning import normalise_missing
 from pricewright.operators.frames import evaluate_once, melt, name_at, with_every_position
-from pricewright.sources.storage import data_files, require_path
+from pricewright.storage import data_files, require_path
 
 # Columns that describe a record. The underscore keeps them apart from the names in a header.
 FILE = "_file"
@@ -45,7 +45,7 @@ _HEADED_FILES = {"header": "true", "recursiveFileLookup": "true"}
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """The records of some CSV files, with a text column for each of the header's ``names``. ``rows`` may be a stream."""
+    """A table or stream of CSV records, with a text column for each of the header's ``names``."""
 
     rows: DataFrame
     names: Sequence[str]

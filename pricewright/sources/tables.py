@@ -1,88 +1,76 @@
 """Tables that jobs add to or revise from run to run, laid out as plain folders of files.
 
-Each write goes to a numbered folder of its own and counts once its marker file exists. A job that dies halfway leaves
-the earlier contents readable, and repeating the write is harmless. A table must have one writer at a time.
+A job that dies halfway through a write leaves the earlier contents readable, and repeating the write is harmless. A
+table must have one writer at a time.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricewright.functions.columns import as_struct_type, col, cols
 from pricewright.operators.frames import small_table
 from pricewright.operators.ordering import keep_latest
-from pricewright.sources.storage import exists, glob, write_json, write_table
+from pricewright.storage import glob, write_json, write_table
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-_MARKER = "_COMMITTED"
+# A write counts once its folder has this file, whose name ends in the number of the write.
+_MARKER = "_COMMITTED-"
 
+# Besides the newest version of a snapshot, the one before it stays whole for readers that are still using it.
+_SNAPSHOT_SLOTS = 3
 
-class _NumberedFolders:
-    label: str
 
+class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
         self.schema = as_struct_type(schema)
 
-    def committed(self) -> list[int]:
-        """The numbers of the finished writes, ascending."""
-        markers = glob(self.spark, f"{self.path}/{self.label}=*/{_MARKER}")
-        return sorted(_folder_value(marker.removesuffix(f"/{_MARKER}")) for marker in markers)
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{self.label}={number}"
-
-    def _next_number(self) -> int:
-        return max(self.committed(), default=-1) + 1
-
-    def _commit(self, number: int) -> None:
-        write_json(self.spark, f"{self._folder(number)}/{_MARKER}", {})
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[col(field.name).cast(field.dataType) for field in self.schema])
 
+    def _read_folders(self, folders: Sequence[str], file_format: str = "parquet", **options: str) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        stored = self.spark.read.load(list(folders), file_format, self.schema, basePath=self.path, **options)
+        return stored.select(*cols(self.schema.names))
 
-class AppendTable(_NumberedFolders):
-    """A Parquet table that grows by one folder per load or micro-batch, called an epoch."""
+    def _commit(self, folder: str, number: int) -> None:
+        write_json(self.spark, f"{folder}/{_MARKER}{number}", {})
 
-    label = "epoch"
+    def _committed(self) -> list[int]:
+        return sorted(int(marker.rpartition(_MARKER)[2]) for marker in glob(self.spark, f"{self.path}/*/{_MARKER}*"))
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None):
-        super().__init__(spark, path, schema)
-        self.partition_by = partition_by
+
+class AppendTable(_Table):
+    """A Parquet table that grows by one folder per load or micro-batch, called an epoch."""
 
     def append(self, rows: DataFrame, epoch: int | None = None) -> None:
         """Add ``rows`` as the next epoch, or as the given one. Writing an epoch again replaces it."""
-        epoch = self._next_number() if epoch is None else epoch
-        write_table(self._conform(rows), self._folder(epoch), *filter(None, [self.partition_by]))
-        self._commit(epoch)
+        epoch = max(self._committed(), default=-1) + 1 if epoch is None else epoch
+        write_table(self._conform(rows), self._folder(epoch))
+        self._commit(self._folder(epoch), epoch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished epochs, or of those below ``before``."""
-        folders = [self._folder(epoch) for epoch in self.committed() if before is None or epoch < before]
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        return stored.select(*cols(self.schema.names))
+        epochs = [epoch for epoch in self._committed() if before is None or epoch < before]
+        return self._read_folders([self._folder(epoch) for epoch in epochs])
 
-    def partitions(self, epoch: int | str = "*") -> list[int]:
-        """The values of the integer partition column, ascending, in one epoch or in all. No data is read."""
-        folders = glob(self.spark, f"{self.path}/{self.label}={epoch}/{self.partition_by}=*")
-        return sorted({_folder_value(folder) for folder in folders})
+    def _folder(self, epoch: int) -> str:
+        return f"{self.path}/epoch={epoch}"
 
 
-class SnapshotTable(_NumberedFolders):
-    """A keyed table that is revised by writing its next version in full.
+class SnapshotTable(_Table):
+    """A keyed table that is revised by writing its next version in full, in place of the oldest one that it keeps.
 
     That suits tables of current state, with a row per product, model or hour, which stay far smaller than the logs
-    that feed them. Superseded versions stay in place for readers that still use them.
+    that feed them.
     """
 
-    label = "version"
-
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"):
         super().__init__(spark, path, schema)
         self.file_format = file_format
@@ -90,16 +78,14 @@ class SnapshotTable(_NumberedFolders):
 
     def read(self) -> DataFrame:
         """The newest finished version; empty before the first."""
-        versions = self.committed()
-        if not versions:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.load(self._folder(versions[-1]), self.file_format, self.schema, **self.options)
+        newest = [self._folder(version) for version in self._committed()[-1:]]
+        return self._read_folders(newest, self.file_format, **self.options)
 
     def publish(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        version = self._next_number()
+        version = max(self._committed(), default=-1) + 1
         self._conform(rows).write.save(self._folder(version), self.file_format, "overwrite", **self.options)
-        self._commit(version)
+        self._commit(self._folder(version), version)
 
     def replace(self, rows: DataFrame, outdated: DataFrame) -> None:
         """Add ``rows`` in place of the stored rows that match a row of ``outdated`` in all of its columns."""
@@ -109,21 +95,49 @@ class SnapshotTable(_NumberedFolders):
         """Keep for each key the stored or new row that is greatest in ``order_by``, whichever arrived first."""
         self.publish(keep_latest(self.read().unionByName(self._conform(rows)), keys, order_by))
 
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/slot={version % _SNAPSHOT_SLOTS}"
 
-def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence[int]) -> None:
-    """Make ``rows`` the contents of the partitions ``values`` of the Parquet table at ``path``, and touch no others."""
-    spark = rows.sparkSession
-    stored = [value for value in values if exists(spark, f"{path}/{column}={value}")]
-    rows = rows.persist()
-    try:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-        filled = {row[0] for row in rows.select(column).distinct().collect()} if stored else set()
-    finally:
-        rows.unpersist()
-    # A dynamic overwrite passes over a partition that has no rows left.
-    for value in set(stored) - filled:
-        write_table(small_table(spark, [], rows.drop(column).schema), f"{path}/{column}={value}")
 
+class BatchTable(_Table):
+    """A Parquet table with a folder per ``batch_id``. Work on some batches never lists or opens the others' files.
+
+    A table is either appended to or has its batches replaced. A write that dies while it moves its folders into place
+    leaves some batches done, so it has to be repeated; a streaming job does that by itself.
+    """
 
-def _folder_value(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+    def append(self, rows: DataFrame, epoch: int) -> list[int]:
+        """Add ``rows`` to their batches, and return those. Writing an epoch again replaces it."""
+        self._overwrite(self._conform(rows).withColumn("epoch", F.lit(epoch)), "batch_id", "epoch")
+        return self._batches_with(f"/epoch={epoch}")
+
+    def replace(self, rows: DataFrame, batches: Sequence[int]) -> None:
+        """Make ``rows`` the contents of ``batches``, and touch no others."""
+        stored = set(self.batches()).intersection(batches)
+        rows = self._conform(rows).persist()
+        try:
+            self._overwrite(rows, "batch_id")
+            filled = {row.batch_id for row in rows.select("batch_id").distinct().collect()} if stored else set()
+        finally:
+            rows.unpersist()
+        # A dynamic overwrite passes over a partition that has no rows left.
+        for batch in stored - filled:
+            write_table(self.read(batches=[]).drop("batch_id"), self._folder(batch))
+
+    def batches(self) -> list[int]:
+        """The ids of the stored batches, ascending."""
+        return self._batches_with("")
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given stored batches, by default of all."""
+        return self._read_folders([self._folder(batch) for batch in (self.batches() if batches is None else batches)])
+
+    def _folder(self, batch: int | str) -> str:
+        return f"{self.path}/batch_id={batch}"
+
+    def _batches_with(self, subfolder: str) -> list[int]:
+        found = glob(self.spark, self._folder("*") + subfolder)
+        return sorted(int(folder.removesuffix(subfolder).rpartition("=")[2]) for folder in found)
+
+    def _overwrite(self, rows: DataFrame, *partition_by: str) -> None:
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", list(partition_by))

@@ -1,6 +1,9 @@
 """Streams of pricing requests, in which a request may arrive late and more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.operators.pricing import FLAT_UNIT_PRICE, answer_json_requests, is_accepted, price_requests
@@ -26,6 +29,7 @@ class _RequestStream(StreamJob):
 
     def first_arrivals(self, requests: DataFrame, time: str) -> DataFrame:
         """The stream without the copies of requests that it has already delivered."""
+        requests = requests.where(is_first_in_block(F.col("request_id")))
         if self.max_delay is None:
             return requests.dropDuplicates(["request_id"])
         timed = requests.withColumn("_time", F.col(time).cast("timestamp")).withWatermark("_time", self.max_delay)
@@ -84,3 +88,17 @@ class HourlyRevenue(_RequestStream):
 
     def result(self) -> DataFrame:
         return self.totals.read()
+
+
+def is_first_in_block(key: Column) -> Column:
+    """False for a key that came earlier in the same block of a task's rows.
+
+    On a stream, ``dropDuplicates`` shuffles every copy to the task that owns its key. Thinning the copies out first
+    keeps a storm of retries off that one task.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, keys), np.arange(len(keys)))
+
+    return is_first.asNondeterministic()(key)

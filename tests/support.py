@@ -56,7 +56,7 @@ def run_sql(sql: str, tables: str) -> pa.Table:
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
-    """Assert that ``actual`` has exactly the ``expected`` rows, in any order, with floats compared within a tolerance."""
+    """Assert that ``actual`` has exactly the ``expected`` rows, in any order, with a tolerance for floats."""
     found, wanted = sorted(_tuples(actual), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
     for row, expected_row in zip(found, wanted):
         assert _same(row, expected_row, tolerance), f"{row} != {expected_row}"

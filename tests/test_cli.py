@@ -12,7 +12,8 @@ def tables(spark):
 
 
 def test_csv_files_go_through_cleaning_training_and_scoring(spark, tmp_path):
-    raw = write_files(tmp_path / "raw", {"a.csv": "id,cost,price\n1,NA,1\n" + "".join(f"{n},{n},{2 * n}\n" for n in range(60))})
+    text = "id,cost,price\n1,NA,1\n" + "".join(f"{n},{n},{2 * n}\n" for n in range(60))
+    raw = write_files(tmp_path / "raw", {"a.csv": text})
     clean, model, scored = (f"{tmp_path}/{name}" for name in ("clean", "model", "scored"))
     assert main(["preprocess", raw, clean]) == 0
     assert main(["train", f"{clean}/records", model, "--keys", "id", "--trees", "5", "--depth", "3"]) == 0
@@ -32,6 +33,22 @@ def test_a_stored_forest_is_picked_by_name(tables, tmp_path):
     assert saved["recall"] == pytest.approx(saved["accuracy"])
 
 
+def test_an_evaluation_can_be_logged(spark, tables, tmp_path):
+    inputs = [f"{tables}/price_observations.parquet", f"{tables}/model_trees.parquet#move_v1"]
+    main(["evaluate", *inputs, f"{tmp_path}/metrics", "--log-as", f"{tmp_path}/history", "nightly"])
+    assert spark.read.parquet(f"{tmp_path}/history").where("run_id = 'nightly'").count() == 5
+
+
+def test_delivered_files_are_checked_and_typed(spark, tmp_path, capsys):
+    raw = write_files(tmp_path, {"whole.csv": "id,price\n1,2\n"})
+    assert main(["check-files", raw]) == 0
+    write_files(tmp_path, {"gappy.csv": "id,price\n,2.5\n"})
+    assert main(["check-files", raw]) == 1
+    assert "gappy.csv" in capsys.readouterr().out
+    main(["infer-schema", raw])
+    assert "double" in capsys.readouterr().out
+
+
 def test_a_stream_runs_until_it_has_caught_up(spark, tables, tmp_path):
     spark.read.parquet(f"{tables}/scoring_batches.parquet").write.parquet(f"{tmp_path}/inbox")
     main(["monitor", f"{tmp_path}/inbox", f"{tables}/model_trees.parquet#price_v1", f"{tmp_path}/monitor"])

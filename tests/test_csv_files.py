@@ -37,9 +37,10 @@ def awkward_texts(alphabet: str, count: int) -> list[str]:
 
 
 def test_types_are_inferred_from_all_values(spark, tmp_path):
+    header = "n,x,flag,day,none,big,mixed,word\n"
     files = {
-        "a.csv": "n,x,flag,day,none,big,mixed,word\n1,1,true,2024-01-01,,1,1,1\n+06,2,FALSE,2024-01-02,NA,2,2,2\n",
-        "b.csv": 'n,x,flag,day,none,big,mixed,word\n"3",.5e1,null,,,9223372036854775808,true,1d\nx,x,x,x,x,x,x,x,x\n4\n',
+        "a.csv": header + "1,1,true,2024-01-01,,1,1,1\n+06,2,FALSE,2024-01-02,NA,2,2,2\n",
+        "b.csv": header + '"3",.5e1,null,,,9223372036854775808,true,1d\nx,x,x,x,x,x,x,x,x\n4\n',
     }
     types = scan_csv(spark, write_files(tmp_path, files)).column_types()
     assert column(types, "data_type", "position") == "bigint double boolean string double double string string".split()
@@ -70,7 +71,7 @@ def test_a_file_with_another_header_fails_the_scan(spark, tmp_path, lines):
 
 
 def test_windows_files_and_unusual_headers(spark, tmp_path):
-    table = read_csv(spark, write_files(tmp_path, {"a.csv": '﻿unit.price,"a, b",,x,x\r\n1.5,`,2,3,4\r\n'}))
+    table = read_csv(spark, write_files(tmp_path, {"a.csv": '\ufeffunit.price,"a, b",,x,x\r\n1.5,`,2,3,4\r\n'}))
     assert table.columns == ["unit.price", "a, b", "Unnamed: 2", "x", "x.1"]
     assert_rows(table, [(1.5, "`", 2, 3, 4)])
 
@@ -91,8 +92,8 @@ def test_round_trip_keeps_every_value(spark, tmp_path):
     rng = random.Random(3)
     texts = [*awkward_texts('a",\n\r \\\t#é𝐍', 3000), "x" * 2_000_000]
     numbers = [INF, -INF, 5e-324, 1.7976931348623157e308, *(rng.random() * 10 ** rng.randint(-20, 20) for _ in texts)]
-    moment = datetime(2025, 3, 9, 2, 30, 1, 123456)
-    rows = [(text, -(2**63) + n, numbers[n], n % 2 == 0, date(2025, 1, 2), moment, text) for n, text in enumerate(texts)]
+    day, moment = date(2025, 1, 2), datetime(2025, 3, 9, 2, 30, 1, 123456)
+    rows = [(text, -(2**63) + n, numbers[n], n % 2 == 0, day, moment, text) for n, text in enumerate(texts)]
     table = frame(spark, "a string, n bigint, x double, b boolean, d date, t timestamp_ntz, z string", rows)
     write_csv(table, str(tmp_path))
     assert_rows(read_csv(spark, str(tmp_path), table.schema, multiline=True), rows, tolerance=0)
@@ -139,7 +140,11 @@ def test_a_job_will_not_write_over_its_input(spark, tmp_path):
 
 def test_typed_load_quarantines_original_lines(spark, tmp_path):
     loaded = load_typed_csv(spark, write_files(tmp_path / "raw", {"a.csv": DIRTY}), f"{tmp_path}/out", SCHEMA)
-    misfits = [("surplus_fields", None, None, None), ("bad_value", None, "odd", 100.0), ("bad_value", None, "name", None)]
+    misfits = [
+        ("surplus_fields", None, None, None),
+        ("bad_value", None, "odd", 100.0),
+        ("bad_value", None, "name", None),
+    ]
     assert_rows(loaded.where("status != 'ok'").drop("file_name"), misfits)
     lines = [("surplus_fields", "5,long,1.0,"), ("bad_value", "7.5,odd,1e2"), ("bad_value", "id,name,price")]
     assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").drop("file_name"), lines)

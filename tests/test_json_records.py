@@ -1,4 +1,4 @@
-"""JSON validation and pricing, held against Python's own decoder. All bodies here are made up, many broken on purpose."""
+"""JSON validation and pricing, held against Python's own decoder. All bodies are made up, many broken on purpose."""
 
 import json
 import random
@@ -12,8 +12,8 @@ from pricewright.operators.records import count_violations, validate_records
 from tests.support import assert_rows, column, frame
 
 VALUES = [
-    "2", "0", "-0", "-3", "2.0", "2.50", "1e2", "1E+2", "100e-2", "150e-2", "1e-30", "0.0e999", "1e999", "1e99999999999",
-    "0.001e3", "-0.0", "9223372036854775807", "9223372036854775808", "-9223372036854775808", "9007199254740993.0",
+    "2", "0", "-0", "-3", "2.0", "2.50", "1e2", "1E+2", "100e-2", "150e-2", "1e-30", "0.0e999", "1e999", "0.001e3",
+    "1e99999999999", "-0.0", "9223372036854775807", "9223372036854775808", "-9223372036854775808", "9007199254740993.0",
     "9.223372036854775807e18", "2.000000000000000000000000001", "1" + "0" * 45, "true", "false", "null", '"2"',
     '" +2.0 "', '"2."', '"2.5"', '"1e2"', '"007"', '""', '"true"', '"2 "', '"null"', '"\\u0032"', '"٢"', '"2\\n"',
     '"a \\"1\\", 2]"', '"\\\\"', "[]", "[2]", "{}", '{"quantity":1,"quantity":2}', "01", "+1", "1.", ".5", "NaN",
@@ -31,14 +31,14 @@ def bodies() -> list[str | None]:
     rng = random.Random(1)
     single = [f'{{"product_id":5,"quantity":{value}}}' for value in VALUES]
     single += [f'{{ "quantity" : 1 ,\n"product_id" : {value} }}' for value in VALUES]
-    mixed = [
-        '{"product_id":1,' + ",".join(f'"{rng.choice(KEYS)}":{rng.choice(VALUES)}' for _ in range(rng.randint(1, 3))) + "}"
-        for _ in range(1500)
-    ]
-    damaged = []
+    mixed, damaged = [], []
+    for _ in range(1500):
+        members = [f'"{rng.choice(KEYS)}":{rng.choice(VALUES)}' for _ in range(rng.randint(1, 3))]
+        mixed.append('{"product_id":1,' + ",".join(members) + "}")
     for body in mixed * 2:
         cut = rng.randrange(len(body) + 1)
-        damaged.append(body[:cut] + rng.choice(["", '"', ",", ":", "}", "]", "{", "\\", " ", "1"]) + body[cut + rng.randint(0, 1) :])
+        stray = rng.choice(["", '"', ",", ":", "}", "]", "{", "\\", " ", "1"])
+        damaged.append(body[:cut] + stray + body[cut + rng.randint(0, 1) :])
     return [*WHOLE_BODIES, *single, *mixed, *damaged]
 
 
@@ -97,7 +97,9 @@ def test_requests_are_answered_as_python_would(log):
 )
 def test_records_are_checked_like_isinstance(log, schema):
     def is_valid(record) -> bool:
-        return isinstance(record, dict) and all(key in record and isinstance(record[key], kind) for key, kind in schema.items())
+        if not isinstance(record, dict):
+            return False
+        return all(key in record and isinstance(record[key], kind) for key, kind in schema.items())
 
     expected = [(index, body, is_valid(decode(body))) for index, body in enumerate(bodies())]
     assert_rows(validate_records(log, "body", schema), expected)

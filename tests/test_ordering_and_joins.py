@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricewright.operators.asof import asof_join
 from pricewright.operators.lookup import lookup
 from pricewright.operators.ordering import head, keep_latest, row_index
+from pricewright.operators.spans import ON_CUT, SPAN, Cuts
 from tests.support import assert_rows, assert_same_rows, column, frame, physical_plan
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -38,6 +39,12 @@ def test_head_gives_copies_a_place_each(spark):
     assert column(head(table, ["id"], 3), "id", "position") == [1, 1, 2]
 
 
+def test_head_puts_missing_keys_first_and_breaks_ties_by_later_keys(spark):
+    table = frame(spark, "a int, b int", [(1, 9), (None, 5), (1, 7), (2, 0), (1, 8)])
+    assert column(head(table, ["a", "b"], 3), "b", "position") == [5, 7, 8]
+    assert column(head(table, ["a", "b"], 1), "b", "position") == [5]
+
+
 def test_the_latest_row_wins_even_with_a_null_value(spark):
     table = frame(spark, "key int, version int, x double", [(1, 1, 5.0), (1, 2, None), (2, 1, 6.0)])
     assert_rows(keep_latest(table, ["key"], ["version"]), [(1, 2, None), (2, 1, 6.0)])
@@ -62,13 +69,15 @@ def test_asof_join_equals_brute_force(spark, seed):
     rng = random.Random(seed)
 
     def moment() -> tuple:
-        return rng.choice(["hot", "hot", None, f"k{rng.randrange(40)}"]), rng.choice([50, None, *rng.sample(range(99), 6)])
+        key = rng.choice(["hot", "hot", None, f"k{rng.randrange(40)}"])
+        return key, rng.choice([50, None, *rng.sample(range(99), 6)])
 
     rows = [(n, *moment()) for n in range(900)]
     entries = [(*moment(), rng.randrange(1000), n) for n in range(rng.choice([30, 600]))]
 
     def best(key, time) -> tuple:
-        known = [entry[2:] for entry in entries if None not in (key, time, entry[1]) and entry[0] == key and entry[1] <= time]
+        timed = [entry for entry in entries if None not in (key, time, entry[1])]
+        known = [entry[2:] for entry in timed if entry[0] == key and entry[1] <= time]
         return max(known, default=(None, None))
 
     joined = asof_join(
@@ -87,3 +96,19 @@ def test_asof_join_spreads_a_busy_key(spark, skewed, time):
     entries = spark.range(500).selectExpr("id AS key", "id AS since", "id AS rank")
     joined = asof_join(skewed.withColumn("at", F.expr(time).cast("bigint")), entries, "key", "at", "since", ["rank"])
     assert largest_partition_share(joined) < 0.3
+
+
+def test_spans_keep_order_and_split_only_large_groups(skewed):
+    spans = Cuts.sample(skewed, "key", "id").assign(skewed).toPandas().sort_values("id")
+    large, small = spans[spans.key == 7], spans[spans.key != 7]
+    assert large[SPAN].is_monotonic_increasing
+    assert large[SPAN].value_counts().max() < 0.1 * len(spans)
+    assert large[ON_CUT].sum() == large[SPAN].max()
+    assert (small[SPAN] == 0).all()
+
+
+def test_a_flood_of_copies_lies_on_a_cut_and_still_opens_its_span(spark):
+    entries = spark.range(0, 3000, 1, 8).selectExpr("7 AS key", "IF(id < 2000, 2500, id) AS since", "since AS rank")
+    assert Cuts.sample(entries, "key", "since").assign(entries).where(f"since = 2500 AND NOT {ON_CUT}").isEmpty()
+    rows = frame(spark, "key int, at bigint", [(7, at) for at in (1999, 2499, 2500, 2501)])
+    assert column(asof_join(rows, entries, "key", "at", "since", ["rank"]), "rank", "at") == [None, 2499, 2500, 2501]

@@ -51,7 +51,13 @@ def test_revenue_may_exceed_64_bits(spark):
     assert_rows(revenue, [(5, 3, 3 * 2.0**62, 30 * 2.0**62)])
 
 
-LOG = [(1, 1, 7, day(2), 3.0), (2, 2, 7, day(4), 4.0), (3, 1, 7, day(5), 9.0), (4, 2, 7, day(6), 5.0), (5, 3, 7, day(7), NAN)]
+LOG = [
+    (1, 1, 7, day(2), 3.0),
+    (2, 2, 7, day(4), 4.0),
+    (3, 1, 7, day(5), 9.0),
+    (4, 2, 7, day(6), 5.0),
+    (5, 3, 7, day(7), NAN),
+]
 
 
 def test_requests_get_the_price_known_at_their_moment(spark):

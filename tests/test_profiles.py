@@ -132,7 +132,9 @@ def test_approximate_quartiles_stay_within_their_rank_error(spark):
 
 def test_approximate_text_summary(spark):
     table = spark.range(0, 200_000, 1, 8).selectExpr(
-        "IF(id % 100 = 0, '', CAST(id AS STRING)) AS some", "CAST(id AS STRING) AS unique", "CAST(NULL AS STRING) AS unused"
+        "IF(id % 100 = 0, '', CAST(id AS STRING)) AS some",
+        "CAST(id AS STRING) AS unique",
+        "CAST(NULL AS STRING) AS unused",
     )
     some, unique, unused = sorted(sketches.approx_describe_categorical(table).collect())
     assert (some.n, some.top_value, some.top_count) == (200_000, "", pytest.approx(2000, abs=200))

@@ -18,7 +18,7 @@ from pricewright.sources.catalog import SCHEMAS, stream_table
 from pricewright.streaming.drift import DriftAlerts, DriftMonitor
 from pricewright.streaming.model_metrics import SlidingModelMetrics
 from pricewright.streaming.observations import ColumnProfiler, CsvCleaner, ObservationScorer
-from pricewright.streaming.requests import HourlyRevenue, RequestResponder
+from pricewright.streaming.requests import HourlyRevenue, RequestResponder, is_first_in_block
 from pricewright.streaming.retraining import DriftRetrainer
 from tests.support import INF, NAN, assert_rows, assert_same_rows, column, frame, write_files
 from tests.trees import stump, tree_table
@@ -69,6 +69,12 @@ def test_requests_are_answered_once_however_late(spark, output, deliver):
     assert_rows(job.quarantine.read().select("request_id", "status"), [(2, "invalid_quantity")])
 
 
+def test_a_storm_of_copies_is_thinned_out_before_the_shuffle(spark):
+    requests = spark.range(0, 6000, 1, 4).selectExpr("IF(id % 3 = 0, 4611686018427387904 + id, 7) AS request_id")
+    thinned = requests.where(is_first_in_block(requests.request_id))
+    assert (thinned.count(), thinned.distinct().count()) == (2000 + 4, 2000 + 1)
+
+
 @pytest.mark.parametrize("max_delay", [None, "200 days"])
 def test_late_requests_revise_their_hour(spark, output, deliver, max_delay):
     def request(number: int, at: datetime, quantity: float) -> dict:
@@ -112,37 +118,51 @@ def test_observations_without_features_are_quarantined(spark, output, deliver):
 def test_a_late_case_revises_all_its_windows(spark, output, deliver):
     def case(day: int, error: float, move: str | None) -> dict:
         prices = {"actual_price": 1.0, "predicted_price": 1.0 + error}
-        return {"model_name": "m", "scored_at": datetime(2025, 1, day), **prices, "actual_move": "cut", "predicted_move": move}
+        moves = {"actual_move": "cut", "predicted_move": move}
+        return {"model_name": "m", "scored_at": datetime(2025, 1, day), **prices, **moves}
 
     job = SlidingModelMetrics(spark, output, days=2)
     deliver(job, "scored_cases", [case(11, 1.0, "cut"), case(30, INF, "hold")])
-    expected = [(9, 1, 9.0, 0, None), (10, 2, 5.0, 1, 1.0), (11, 1, 1.0, 1, 1.0), (29, 0, None, 1, 0.0), (30, 0, None, 1, 0.0)]
+    expected = [
+        (9, 1, 9.0, 0, None),
+        (10, 2, 5.0, 1, 1.0),
+        (11, 1, 1.0, 1, 1.0),
+        (29, 0, None, 1, 0.0),
+        (30, 0, None, 1, 0.0),
+    ]
     windows = deliver(job, "scored_cases", [case(10, 3.0, None)], crash=True)
     assert_rows(windows, [("m", date(2025, 1, day), *figures) for day, *figures in expected])
 
 
 def snapshot(batch: int, cost: float, row: int = 0) -> dict:
-    return {"row_id": 10 * batch + row, "batch_id": batch, "product_id": 7, "sent_at": datetime(2025, 1, batch), "unit_cost": cost}
+    sent_at = datetime(2025, 1, batch)
+    return {"row_id": 10 * batch + row, "batch_id": batch, "product_id": 7, "sent_at": sent_at, "unit_cost": cost}
 
 
 def test_the_monitor_resumes_from_its_stored_baseline(spark, output, deliver, caplog):
     model = StoredForest(tree_table(spark, [stump("unit_cost", 5.0, 1.0, 2.0)]))
-    deliver(DriftMonitor(spark, output, model), "scoring_batches", [snapshot(1, 1.0), snapshot(2, 9.0), snapshot(2, 2.0, row=1)])
+    corrected = [snapshot(1, 1.0), snapshot(2, 9.0), snapshot(2, 2.0, row=1)]
+    deliver(DriftMonitor(spark, output, model), "scoring_batches", corrected)
     assert not caplog.records
 
     job = DriftMonitor(spark, output, model)
     verdicts = deliver(job, "scoring_batches", [snapshot(4, 9.0)], crash=True)
     assert_rows(verdicts, [(1, None, 0, 0, 0, None, False), (2, 1, 1, 0, 0, 0.0, False), (4, 2, 1, 0, 1, 1.0, True)])
-    assert_rows(job.history.read().where("metric = 'n_drifted'").select("batch_id", "value"), [(1, 0.0), (2, 0.0), (4, 1.0)])
+    logged = job.history.read().where("metric = 'n_drifted'")
+    assert_rows(logged.select("batch_id", "value"), [(1, 0.0), (2, 0.0), (4, 1.0)])
     warnings = {record.getMessage() for record in caplog.records if record.levelno == logging.WARNING}
     assert warnings == {"Drift in batch 4: 1 of 1 products moved beyond the threshold"}
 
 
+def log_entry(number: int, batch: int, product: int, price: float) -> dict:
+    return {"entry_id": number, "batch_id": batch, "product_id": product, "prediction": price}
+
+
 def test_alerts_are_raised_changed_and_withdrawn(spark, output, deliver):
     job = DriftAlerts(spark, output)
 
     def after(*entries: tuple, crash: bool = False):
-        rows = [{"entry_id": n, "batch_id": batch, "product_id": product, "prediction": price} for n, batch, product, price in entries]
+        rows = [log_entry(*entry) for entry in entries]
         return deliver(job, "prediction_log", rows, crash)
 
     assert_rows(after((1, 1, 7, 1.0)), [])
@@ -154,10 +174,7 @@ def test_alerts_are_raised_changed_and_withdrawn(spark, output, deliver):
 
 def test_streamed_alerts_equal_those_of_the_table_at_rest(spark, output, deliver):
     rng = random.Random(11)
-    log = [
-        {"entry_id": n, "batch_id": rng.randrange(12), "product_id": rng.randrange(3), "prediction": rng.choice([1.0, 2.0, NAN])}
-        for n in range(60)
-    ]
+    log = [log_entry(n, rng.randrange(12), rng.randrange(3), rng.choice([1.0, 2.0, NAN])) for n in range(60)]
     arrivals = rng.sample(log + log[:9], 69)
     for start, stop in [(0, 5), (5, 64), (64, 67), (67, 69)]:
         alerts = deliver(DriftAlerts(spark, output), "prediction_log", arrivals[start:stop])
@@ -169,7 +186,9 @@ def test_streamed_alerts_equal_those_of_the_table_at_rest(spark, output, deliver
 def test_drift_retrains_on_what_is_known_and_the_new_model_carries_on(spark, output, deliver):
     # Prices are twice the cost on 2 January, and ten times the cost on the 4th and the 20th.
     periods = [(2, 2), (4, 10), (20, 10)]
-    rows = [(100 * day + cost, datetime(2025, 1, day), cost, factor * cost) for day, factor in periods for cost in (1, 9)]
+    rows = [
+        (100 * day + cost, datetime(2025, 1, day), cost, factor * cost) for day, factor in periods for cost in (1, 9)
+    ]
     sales = frame(spark, "obs_id bigint, observed_at timestamp_ntz, unit_cost double, unit_price double", rows)
 
     def job() -> DriftRetrainer:

@@ -2,11 +2,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pricewright.sources.storage import scratch_path, shared_folder
-from pricewright.sources.tables import AppendTable, SnapshotTable, replace_partitions
+from pricewright.sources.tables import AppendTable, BatchTable, SnapshotTable
+from pricewright.storage import scratch_path, shared_folder
 from tests.support import assert_rows, frame
 
 SCHEMA = "key bigint, value bigint"
+BATCHED = "batch_id bigint, value bigint"
 
 
 def failing_rows(spark):
@@ -25,20 +26,41 @@ def test_a_failed_load_leaves_the_previous_snapshot_readable(spark, tmp_path):
 
 
 def test_a_failed_or_repeated_epoch_adds_nothing(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), SCHEMA, partition_by="key")
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
     for epoch, rows in [(0, [(1, 5)]), (1, []), (2, [(-2, 6)]), (2, [(-2, 6)])]:
         table.append(frame(spark, SCHEMA, rows), epoch)
     with pytest.raises(PySparkException):
         table.append(failing_rows(spark))
     assert_rows(table.read(), [(1, 5), (-2, 6)])
     assert_rows(table.read(before=2), [(1, 5)])
-    assert (table.partitions(), table.partitions(0)) == ([-2, 1], [1])
 
 
-def test_replaced_partitions_may_become_empty(spark, tmp_path):
-    replace_partitions(frame(spark, SCHEMA, [(1, 1), (2, 2), (3, 3)]), str(tmp_path), "key", [1, 2, 3])
-    replace_partitions(frame(spark, SCHEMA, [(2, 9)]), str(tmp_path), "key", [2, 3])
-    assert_rows(spark.read.parquet(str(tmp_path)).select("key", "value"), [(1, 1), (2, 9)])
+def test_a_snapshot_keeps_a_bounded_number_of_versions(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA)
+    for version in range(11):
+        earlier = table.read()
+        table.publish(frame(spark, SCHEMA, [(1, version)]))
+    assert_rows(table.read(), [(1, 10)])
+    assert_rows(earlier, [(1, 9)])
+    assert len(list(tmp_path.iterdir())) == 3
+
+
+def test_a_failed_or_repeated_epoch_adds_nothing_to_its_batches(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), BATCHED)
+    for epoch, rows in [(0, [(1, 5)]), (1, []), (2, [(-2, 6), (1, 7)]), (2, [(-2, 6), (1, 7)])]:
+        assert table.append(frame(spark, BATCHED, rows), epoch) == [batch for batch, _ in rows]
+    with pytest.raises(PySparkException):
+        table.append(failing_rows(spark).toDF("batch_id", "value"), 3)
+    assert table.batches() == [-2, 1]
+    assert_rows(table.read(), [(1, 5), (1, 7), (-2, 6)])
+    assert all("batch_id=-2" in file for file in table.read([-2]).inputFiles())
+
+
+def test_replaced_batches_may_become_empty(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), BATCHED)
+    table.replace(frame(spark, BATCHED, [(1, 1), (2, 2), (3, 3)]), [1, 2, 3])
+    table.replace(frame(spark, BATCHED, [(2, 9)]), [2, 3])
+    assert_rows(table.read(), [(1, 1), (2, 9)])
 
 
 def test_scratch_paths_are_fresh_and_lie_in_the_shared_folder(spark):

@@ -41,7 +41,14 @@ def model(sales):
 
 @pytest.mark.parametrize(
     "settings",
-    [{"n_trees": 0}, {"n_trees": 2.5}, {"learning_rate": 0}, {"learning_rate": 1.01}, {"max_depth": 31}, {"max_bins": 1}],
+    [
+        {"n_trees": 0},
+        {"n_trees": 2.5},
+        {"learning_rate": 0},
+        {"learning_rate": 1.01},
+        {"max_depth": 31},
+        {"max_bins": 1},
+    ],
 )
 def test_invalid_settings_are_refused(settings):
     with pytest.raises(ValueError, match=next(iter(settings))):
@@ -86,11 +93,12 @@ def test_the_best_forest_size_is_saved(spark, sales, tmp_path):
 
 def test_boosting_corrects_the_learning_rates_share_of_the_error(spark, tmp_path):
     # The first stump explains a; each later one explains a tenth of what is left of b.
-    table = spark.range(400).selectExpr("id % 2 AS a", "id DIV 2 % 2 AS b", "100.0D * (id % 2) + 2 * (id DIV 2 % 2) AS y")
+    table = spark.range(400).selectExpr("id % 2 AS a", "id DIV 2 % 2 AS b", "100.0D * a + 2 * b AS y")
     settings = BoostingSettings(n_trees=3, max_depth=1, learning_rate=0.1)
     curve = selection.boosting_curve(table, table, ["a", "b"], "y", str(tmp_path), settings)
     assert column(curve, "val_mse", "n_trees") == pytest.approx([1, 0.9**2, 0.9**4])
-    assert mean_squared_error(predict(load_model(spark, str(tmp_path)), table), "y").first().mse == pytest.approx(0.9**4)
+    reloaded = load_model(spark, str(tmp_path))
+    assert mean_squared_error(predict(reloaded, table), "y").first().mse == pytest.approx(0.9**4)
 
 
 def test_cross_validation_never_scores_a_row_with_a_model_that_saw_it(sales):
@@ -112,7 +120,8 @@ def test_a_backtest_learns_only_from_earlier_months(spark):
 def test_each_group_gets_its_own_model(spark, tmp_path):
     prices = {"a/b": 1.0, "A/b": 2.0, "": 3.0, None: 4.0}
     rows = [(group, 1.0, price, side) for group, price in prices.items() for side in ("train", "train", "validation")]
-    table = frame(spark, "shop string, cost double, price double, split string", [*rows, ("new", 1.0, 9.0, "validation")])
+    rows.append(("new", 1.0, 9.0, "validation"))
+    table = frame(spark, "shop string, cost double, price double, split string", rows)
     scored = train_per_group(table, "shop", ["cost"], "price", str(tmp_path), SETTINGS)
     expected = [(group, 2, price) for group, price in prices.items()] + [("new", 0, None)]
     assert_rows(scored.select("shop", "n_train", "prediction"), expected)
@@ -130,7 +139,8 @@ def test_the_classifier_is_saved_with_its_class_names(spark, sales, tmp_path):
 
 @pytest.mark.parametrize("keys", [["id"], []], ids=["keyed", "keyless"])
 def test_training_from_csv_takes_the_last_column_as_target(spark, sales, tmp_path, keys):
-    lines = ["id,unit.cost,noise,any name", *(",".join(map(str, sale)) for sale in made_up_sales()), "900,inf,1,1", "901,,1,1"]
+    records = [",".join(map(str, sale)) for sale in made_up_sales()]
+    lines = ["id,unit.cost,noise,any name", *records, "900,inf,1,1", "901,,1,1"]
     source = write_files(tmp_path / "data", {"a.csv": "\n".join(lines)})
     report = train_from_csv(spark, source, f"{tmp_path}/model", keys, settings=SETTINGS)
     assert (report.count(), report.first().n_train) == (100, 400)
@@ -138,14 +148,17 @@ def test_training_from_csv_takes_the_last_column_as_target(spark, sales, tmp_pat
     assert predict(load_model(spark, f"{tmp_path}/model"), sales.withColumnRenamed("cost", "unit.cost")).count() == 500
 
 
-@pytest.mark.parametrize(("text", "complaint"), [("x,y\n1,NA\n2,3\n", "No training row"), ("x,y\na,1\n", "not numeric")])
+@pytest.mark.parametrize(
+    ("text", "complaint"), [("x,y\n1,NA\n2,3\n", "No training row"), ("x,y\na,1\n", "not numeric")]
+)
 def test_training_fails_clearly_on_unusable_data(spark, tmp_path, text, complaint):
     with pytest.raises(ValueError, match=complaint):
         train_from_csv(spark, write_files(tmp_path / "data", {"a.csv": text}), f"{tmp_path}/model")
 
 
 def test_raw_files_become_a_model_and_a_restart_skips_finished_stages(spark, tmp_path, monkeypatch):
-    lines = ["id,shop,cost,price", *(f"{n},s{n % 3},{cost},{price}" for n, cost, _, price in made_up_sales()), "9,s,NA,1"]
+    records = [f"{n},s{n % 3},{cost},{price}" for n, cost, _, price in made_up_sales()]
+    lines = ["id,shop,cost,price", *records, "9,s,NA,1"]
     source, output = write_files(tmp_path / "raw", {"a.csv": "\n".join(lines)}), f"{tmp_path}/run"
     schema = "id bigint, shop string, cost double, price double"
     recipe = raw_to_model.ModelRecipe(schema, ["id"], ["shop"], ["cost"], "price", SETTINGS)
