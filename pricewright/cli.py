@@ -282,4 +282,4 @@ def retrain(spark, source, observations, output, threshold, trees, depth, interv
     """Watch arriving batches for drift and retrain the forest on each alarm."""
     read_sales = partial(spark.read.parquet, observations)
     job = DriftRetrainer(spark, output, read_sales, threshold=threshold, settings=ForestSettings(trees, depth))
-    _follow(job, stream_table(spark, source, "scoring_batches"), interval)
+    _follow(job, stream_table(spark, source, "scoring_batches", whole_deliveries=True), interval)

@@ -5,8 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from pricewright.functions.columns import cols
+from pricewright.functions.columns import col, cols, text_columns
+from pricewright.functions.text_values import parse_text
 from pricewright.operators.correlation import correlation_matrix
 from pricewright.operators.distributions import histogram, kernel_density
 from pricewright.operators.frames import freeze_small, small_table
@@ -26,44 +28,59 @@ def explore_dataset(spark: SparkSession, source: str, output: str, price: str =
 
     The report is a set of Parquet tables below ``output``: ``column_types``, ``preview``, ``summary``, ``missing``,
     ``correlations``, and the ``histogram`` and ``density`` of the ``price`` column. Parts that need numbers are left
-    out if there are none. Returned is an overview with a row per numeric column: its summary, its gaps and its
-    correlation with the price.
+    out if there are none, but a few words among the prices do not hide the rest of them. Returned is an overview with a
+    row per numeric column: its summary, its gaps and its correlation with the price.
     """
     require_apart(spark, source, output)
     records = scan_csv(spark, source)
     types = freeze_small(records.column_types())
     schema = schema_from_types(types)
-    has_numbers = F.col("data_type").isin("bigint", "double") & (F.col("n_values") > 0)
-    numeric = [row.column_name for row in types.where(has_numbers).collect()]
-
     # The text is parsed once more, into a columnar table from which each part reads only its own columns.
     typed = records.in_file_order().typed(schema).where(F.col(STATUS) != SURPLUS_FIELDS)
     table = materialise(typed.select(ORDER, *cols(schema.names)))
 
-    parts: dict[str, Callable[[], DataFrame]] = {
-        "summary": lambda: describe_numeric(table, numeric) if numeric else describe_categorical(table, schema.names),
+    def write_part(name: str, compute: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
+        part = freeze_small(compute())
+        write_table(part.coalesce(1), f"{output}/{name}")
+        return name, part
+
+    parts = _report_parts(table, types, price)
+    return _overview(dict(run_concurrently(spark, [partial(write_part, *part) for part in parts.items()])), price)
+
+
+def _report_parts(table: DataFrame, types: DataFrame, price: str) -> dict[str, Callable[[], DataFrame]]:
+    """How to compute each part. None of them grows with the number of rows."""
+    parts = {
+        "summary": partial(describe_categorical, table, table.drop(ORDER).columns),
         "preview": lambda: head(table, [ORDER], name="_position").drop(ORDER),
         "column_types": lambda: types,
         "missing": lambda: types.where(F.col("n_missing") > 0).select("column_name", "n_missing"),
     }
-    if numeric:
-        parts["correlations"] = lambda: correlation_matrix(table, numeric)
-    if price in numeric:
-        parts |= {"histogram": lambda: histogram(table, price), "density": lambda: kernel_density(table, price)}
+    has_numbers = F.col("data_type").isin("bigint", "double") & (F.col("n_values") > 0)
+    numeric = [row.column_name for row in types.where(has_numbers).collect()]
+    if not numeric:
+        return parts
 
-    def write_part(name: str) -> DataFrame:
-        part = freeze_small(parts[name]())
-        write_table(part.coalesce(1), f"{output}/{name}")
-        return part
+    numbers = table.select(*cols(numeric))
+    if price in text_columns(table):
+        numbers = table.select(*cols(numeric), parse_text(col(price), DoubleType()).alias(price))
+    parts |= {
+        "summary": partial(describe_numeric, table, numeric),
+        "correlations": partial(correlation_matrix, numbers),
+    }
+    if price in numbers.columns:
+        parts |= {"histogram": partial(histogram, numbers, price), "density": partial(kernel_density, numbers, price)}
+    return parts
 
-    report = dict(zip(parts, run_concurrently(spark, [partial(write_part, name) for name in parts])))
-    overview = small_table(spark, [], _OVERVIEW)
-    if not numeric:
-        return overview
+
+def _overview(report: dict[str, DataFrame], price: str) -> DataFrame:
+    blank = small_table(report["summary"].sparkSession, [], _OVERVIEW)
+    if "correlations" not in report:
+        return blank
     with_price = report["correlations"].where(F.col("column_b") == price).select("column_a", "r")
     return (
         report["summary"]
-        .join(types, "column_name")
+        .join(report["column_types"], "column_name")
         .join(with_price.toDF("column_name", "corr_price"), "column_name", "left")
-        .select(*overview.columns)
+        .select(*blank.columns)
     )

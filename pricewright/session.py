@@ -6,12 +6,15 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.util import inheritable_thread_target
 
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_STREAM_BYTES_PER_PARTITION = 128 * 2**20
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -36,6 +39,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bounded_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader for file streams that works off a backlog in micro-batches which fit the session's partitions."""
+    return spark.readStream.option("maxBytesPerTrigger", shuffle_partitions(spark) * _STREAM_BYTES_PER_PARTITION)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and put back what was there before."""

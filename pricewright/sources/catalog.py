@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewright.session import bounded_stream_reader
 from pricewright.storage import require_path
 
 MODEL_FEATURES = ("unit_cost", "rival_price", "demand_index", "stock_level", "discount")
@@ -63,7 +64,11 @@ def product_categories(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "products").select("product_id", "category")
 
 
-def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Follow the folder ``path``, into which Parquet files with the schema of table ``name`` are delivered."""
+def stream_table(spark: SparkSession, path: str, name: str, whole_deliveries: bool = False) -> DataFrame:
+    """Follow the folder ``path``, into which Parquet files with the schema of table ``name`` are delivered.
+
+    A large backlog is divided between micro-batches, unless ``whole_deliveries`` asks for all waiting files at once.
+    """
     require_path(spark, path)
-    return spark.readStream.schema(SCHEMAS[name]).parquet(path)
+    reader = spark.readStream if whole_deliveries else bounded_stream_reader(spark)
+    return reader.schema(SCHEMAS[name]).parquet(path)

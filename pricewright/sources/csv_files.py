@@ -19,6 +19,7 @@ from pricewright.functions.columns import as_struct_type, col, cols, quoted
 from pricewright.functions.text_values import parse_text, token_to_null
 from pricewright.operators.cleaning import normalise_missing
 from pricewright.operators.frames import evaluate_once, melt, name_at, with_every_position
+from pricewright.session import bounded_stream_reader
 from pricewright.storage import data_files, require_path
 
 # Columns that describe a record. The underscore keeps them apart from the names in a header.
@@ -144,7 +145,7 @@ def scan_csv(
 def stream_csv(spark: SparkSession, path: str, names: Sequence[str]) -> CsvRecords:
     """The records of the files that land in the folder ``path``, as a stream."""
     require_path(spark, path)
-    return _scan(spark.readStream, path, list(names), lines=False)
+    return _scan(bounded_stream_reader(spark), path, list(names), lines=False)
 
 
 def schema_from_types(column_types: DataFrame) -> StructType:

@@ -1,5 +1,6 @@
 """What all streaming jobs share: an output folder, a checkpoint inside it, and writes that can be replayed."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import partial
@@ -7,20 +8,27 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pricewright.session import run_concurrently, session_settings
+from pricewright.session import run_concurrently, session_settings, shuffle_partitions
 from pricewright.sources.tables import AppendTable
 
-# State that grows with the number of rows is kept on the executors' disks, and checkpointed as a log of changes.
-DISK_BACKED_STATE = {
+_ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
+
+# For state that grows with the number of rows: keep it on the executors' disks, and checkpoint a log of its changes.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_ROCKSDB}.changelogCheckpointing.enabled": "true",
     # Counting the rows in the state costs a second lookup for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    f"{_ROCKSDB}.trackTotalNumberOfRows": "false",
 }
 
 
+def small_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for a few rows of sums. Every state partition writes a file per micro-batch, even an empty one."""
+    return {"spark.sql.shuffle.partitions": str(math.ceil(shuffle_partitions(spark) / 100))}
+
+
 class StreamJob(ABC):
     """A streaming job whose tables and checkpoint live below ``output``.
 
@@ -29,13 +37,13 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    state_settings: Mapping[str, str] = {}
     # Only a job without state may turn this off, and should where reading a micro-batch again is cheap.
     cache_batches = True
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, state_settings: Mapping[str, str] | None = None):
         self.spark = spark
         self.output = output
+        self.state_settings = state_settings or {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan, including any state that Spark keeps for it."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricewright.operators.metrics import squared_error
 from pricewright.sources.tables import SnapshotTable
-from pricewright.streaming.base import StreamJob
+from pricewright.streaming.base import StreamJob, small_state
 
 
 class SlidingModelMetrics(StreamJob):
@@ -18,7 +18,7 @@ class SlidingModelMetrics(StreamJob):
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, output: str, days: int = 7):
-        super().__init__(spark, output)
+        super().__init__(spark, output, small_state(spark))
         self.days = days
         schema = "model_name string, window_start date, n_priced bigint, mse double, n_labelled bigint, accuracy double"
         self.metrics = SnapshotTable(spark, f"{output}/metrics", schema)

@@ -14,7 +14,7 @@ from pricewright.operators.summaries import column_statistics
 from pricewright.sources.catalog import MODEL_FEATURES, SCHEMAS
 from pricewright.sources.csv_files import FILE, REJECTED_LINE, SURPLUS_FIELDS, rejected_lines, stream_csv
 from pricewright.sources.tables import AppendTable, SnapshotTable
-from pricewright.streaming.base import StreamJob
+from pricewright.streaming.base import StreamJob, small_state
 
 
 class CsvCleaner(StreamJob):
@@ -45,7 +45,7 @@ class ColumnProfiler(StreamJob):
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, output: str, columns: Sequence[str]):
-        super().__init__(spark, output)
+        super().__init__(spark, output, small_state(spark))
         self.columns = columns
         schema = "column_name string, n bigint, n_missing bigint, mean double, std_pop double, min double, max double"
         self.profile = SnapshotTable(spark, f"{output}/profile", schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricewright.operators.pricing import FLAT_UNIT_PRICE, answer_json_requests, is_accepted, price_requests
 from pricewright.sources.tables import AppendTable, SnapshotTable
-from pricewright.streaming.base import DISK_BACKED_STATE, StreamJob
+from pricewright.streaming.base import LARGE_STATE, StreamJob
 
 
 class _RequestStream(StreamJob):
@@ -18,12 +18,10 @@ class _RequestStream(StreamJob):
     guarantees a ``max_delay`` such as ``"14 days"``, passing it bounds the state; requests later than that are lost.
     """
 
-    state_settings = DISK_BACKED_STATE
-
     def __init__(
         self, spark: SparkSession, output: str, unit_price: float = FLAT_UNIT_PRICE, max_delay: str | None = None
     ):
-        super().__init__(spark, output)
+        super().__init__(spark, output, LARGE_STATE)
         self.unit_price = unit_price
         self.max_delay = max_delay
 

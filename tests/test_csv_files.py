@@ -166,3 +166,10 @@ def test_exploration_of_text_alone_summarises_categories(spark, tmp_path):
     source = write_files(tmp_path / "raw", {"a.csv": "label\nb\na\nb\n"})
     assert explore_dataset(spark, source, f"{tmp_path}/report").isEmpty()
     assert_rows(spark.read.parquet(f"{tmp_path}/report/summary"), [("label", 3, 2, "b", 2)])
+
+
+def test_a_word_among_the_prices_does_not_hide_the_others(spark, tmp_path):
+    source = write_files(tmp_path / "raw", {"a.csv": "cost,unit_price\n1,6\n2,4\n3,2\n4,on request\n"})
+    overview = explore_dataset(spark, source, f"{tmp_path}/report")
+    assert_rows(overview.select("column_name", "n", "corr_price"), [("cost", 4, -1.0)])
+    assert sum(column(spark.read.parquet(f"{tmp_path}/report/histogram"), "n", "bin")) == 3

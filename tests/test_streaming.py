@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pricewright import session
 from pricewright.models.persistence import load_model
 from pricewright.models.scoring import predict
 from pricewright.models.stored import StoredForest
@@ -86,6 +87,13 @@ def test_late_requests_revise_their_hour(spark, output, deliver, max_delay):
     assert_rows(totals, [(JANUARY.replace(minute=0), 2, 0, 30.0), (JUNE.replace(minute=0), 1, 1, 0.0)])
 
 
+def test_a_backlog_is_worked_off_in_bounded_micro_batches(spark, output, deliver, monkeypatch):
+    monkeypatch.setattr(session, "_STREAM_BYTES_PER_PARTITION", 1)
+    job = RequestResponder(spark, output)
+    deliver(job, "request_log", [{"request_id": number % 3, "received_at": JUNE} for number in range(4)])
+    assert 0 < job.quarantine.read(before=1).count() < job.quarantine.read().count() == 3
+
+
 def test_each_file_is_cleaned_once(spark, output, tmp_path):
     job = CsvCleaner(spark, output, "id bigint, price double")
     # Made-up files with damaged records.
@@ -205,3 +213,11 @@ def test_drift_retrains_on_what_is_known_and_the_new_model_carries_on(spark, out
     ]
     assert_rows(decisions.select("batch_id", "model_batch_id", "max_change", "retrained", "n_train"), expected)
     assert set(column(predict(load_model(spark, job().model_path(4)), sales), "prediction", "obs_id")) == {6.0, 54.0}
+
+
+def test_a_gap_in_the_features_is_no_reason_to_retrain(spark, output, deliver):
+    schema = "obs_id bigint, observed_at timestamp_ntz, unit_cost double, unit_price double"
+    sales = frame(spark, schema, [(cost, datetime(2024, 12, 1), cost, 2 * cost) for cost in (1, 9)])
+    job = DriftRetrainer(spark, output, lambda: sales, ["unit_cost"], settings=ForestSettings(n_trees=2))
+    decisions = deliver(job, "scoring_batches", [snapshot(1, 1.0), snapshot(2, NAN)])
+    assert_rows(decisions.select("batch_id", "n_compared", "retrained"), [(1, 0, True), (2, 1, False)])

@@ -13,7 +13,13 @@ from pricewright.models import selection
 from pricewright.models.grouped import load_group_model, train_per_group
 from pricewright.models.persistence import export_forest, load_model, save_model
 from pricewright.models.scoring import predict
-from pricewright.models.training import BoostingSettings, ForestSettings, feature_importances, train_forest
+from pricewright.models.training import (
+    BoostingSettings,
+    ForestSettings,
+    feature_importances,
+    train_classifier,
+    train_forest,
+)
 from pricewright.operators.metrics import mean_squared_error
 from pricewright.operators.splitting import split_sides, train_val_split
 from tests.support import assert_rows, assert_same_rows, column, frame, write_files
@@ -137,6 +143,11 @@ def test_the_classifier_is_saved_with_its_class_names(spark, sales, tmp_path):
     assert set(column(predict(load_model(spark, f"{tmp_path}/model"), sales), "prediction", "id")) == {"raise ", "Cut"}
 
 
+def test_a_classifier_with_one_class_predicts_it(sales):
+    model = train_classifier(sales.withColumn("move", F.lit("hold")), FEATURES, "move", SETTINGS)
+    assert_rows(predict(model, sales).select("prediction").distinct(), [("hold",)])
+
+
 @pytest.mark.parametrize("keys", [["id"], []], ids=["keyed", "keyless"])
 def test_training_from_csv_takes_the_last_column_as_target(spark, sales, tmp_path, keys):
     records = [",".join(map(str, sale)) for sale in made_up_sales()]
