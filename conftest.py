@@ -1,20 +1,30 @@
-"""The Spark session that all tests share."""
+"""The Spark session and the tables that all tests share."""
 
 import pytest
 
 from pricewright.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.rough_tables import write_rough_tables
+from tests.support import tables_folder
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Tests run many tiny jobs, for which small pages and the JVM's quick compiler are fastest.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def rough_tables(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_tables(tables_folder("sf0.001"), folder)
+    return str(folder)

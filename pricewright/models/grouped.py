@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import col, cols
+from pricewright.functions.columns import col
 from pricewright.models.persistence import load_model, save_model
 from pricewright.models.scoring import TableModel, predict
 from pricewright.models.training import ForestSettings, train_forest
@@ -35,27 +35,27 @@ def train_per_group(
     ``n_train`` and ``prediction``, which is null for a group without training rows.
     """
     spark, is_train = df.sparkSession, F.col("split") == TRAIN
-    folder = F.coalesce(F.sha2(col(group).cast("string"), 256), F.lit(_group_folder(None)))
-    rows = materialise(df.withColumn("_folder", folder), "_folder")
-    sizes = dict(rows.groupBy("_folder").agg(F.count_if(is_train)).collect())
-    sizes = {name: n_train for name, n_train in sizes.items() if n_train}
+    # The folders are named by a hash, because not every value can be part of a path.
+    rows = materialise(df.withColumn("_hash", F.xxhash64(col(group))), "_hash")
+    sizes = rows.groupBy("_hash", col(group)).agg(F.count_if(is_train).alias("n_train")).collect()
+    if not sizes:
+        raise ValueError("No training row remains")
     scored_path = scratch_path(spark, "scored")
-    columns = cols(name for name in df.columns if name != "split")
 
-    def fit_and_score(name: str) -> None:
-        own = rows.where(F.col("_folder") == name)
-        model = train_forest(own.where(is_train), features, target, settings)
-        save_model(model, f"{models_path}/{name}")
-        validation = own.where(~is_train).select(*columns, F.lit(sizes[name]).cast("bigint").alias("n_train"))
-        write_table(predict(model, validation), f"{scored_path}/{name}")
+    def fit_and_score(value_hash: int, value: str | int | None, n_train: int) -> None:
+        own = rows.where((F.col("_hash") == value_hash) & col(group).eqNullSafe(value))
+        validation = own.where(~is_train).drop("_hash", "split").withColumn("n_train", F.lit(n_train).cast("bigint"))
+        if n_train:
+            model = train_forest(own.where(is_train), features, target, settings)
+            save_model(model, f"{models_path}/{_group_folder(value)}")
+            scored = predict(model, validation)
+        else:
+            scored = validation.withColumn("prediction", F.lit(None).cast("double"))
+        write_table(scored, f"{scored_path}/{_group_folder(value)}")
 
-    run_concurrently(spark, [partial(fit_and_score, name) for name in sorted(sizes, key=sizes.get, reverse=True)])
-    unscored = rows.where(~F.col("_folder").isin(list(sizes))).select(
-        *columns, F.lit(0).cast("bigint").alias("n_train"), F.lit(None).cast("double").alias("prediction")
-    )
-    if not sizes:
-        return unscored
-    return spark.read.schema(unscored.schema).parquet(scored_path, recursiveFileLookup=True).unionByName(unscored)
+    largest_first = sorted(sizes, key=lambda size: size.n_train, reverse=True)
+    run_concurrently(spark, [partial(fit_and_score, *size) for size in largest_first])
+    return spark.read.parquet(scored_path, recursiveFileLookup=True)
 
 
 def load_group_model(spark: SparkSession, models_path: str, value: str | int | None) -> TableModel:

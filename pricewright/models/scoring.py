@@ -6,7 +6,7 @@ from typing import Any, Protocol
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import col, cols
@@ -68,6 +68,8 @@ def predict(
     model: TableModel | BlockModel, df: DataFrame, features: Sequence[str] | None = None, output: str = "prediction"
 ) -> DataFrame:
     """``df`` with the model's prediction as the column ``output``. Name ``features`` for a :class:`BlockModel`."""
+    if not features and not hasattr(model, "transform"):
+        raise ValueError("Name the features that the model's predict method expects")
     scorer = BlockScorer(model, features) if features else model
     kept = [name for name in df.columns if name != output]
     # A model may rewrite its input columns or add working ones, so the caller's columns travel beside them.
@@ -92,7 +94,7 @@ def compare_models(
 ) -> DataFrame:
     """How far two price models disagree on the same rows, and how each does on the rows with a finite ``target``."""
     scored = predict(new, predict(old, df, output="_old"), output="_new")
-    change: Column = nan_to_null(F.abs(F.col("_new") - F.col("_old")))
+    change = nan_to_null(F.abs(F.col("_new") - F.col("_old")))
     return scored.groupBy(*cols(by)).agg(
         F.count("*").alias("n_rows"),
         F.count_if(change > threshold).alias("n_drifted"),

@@ -63,7 +63,8 @@ LOG = [
 def test_requests_get_the_price_known_at_their_moment(spark):
     requests = frame(spark, SCHEMAS["bulk_requests"], [(n, day(n), None, 7, 2.0) for n in (1, 2, 5, 5, 8)])
     quotes = price_at_predictions(requests, frame(spark, SCHEMAS["prediction_log"], LOG))
-    assert_rows(quotes, [(1, 7, None, 10.0, 20.0), (2, 7, 1, 3.0, 6.0), (5, 7, 2, 4.0, 8.0), (8, 7, 2, 5.0, 10.0)])
+    in_force = [(1, None, 10.0), (2, 1, 3.0), (5, 2, 4.0), (8, 2, 5.0)]
+    assert_rows(quotes, [(request, 7, 2, batch, price, 2 * price) for request, batch, price in in_force])
 
 
 def test_current_predictions_ignore_order_and_repeats_of_loads(spark, tmp_path):

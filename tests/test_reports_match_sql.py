@@ -18,6 +18,7 @@ from pricewright.plans import (
     scoring,
     scoring_sql,
 )
+from pricewright.session import session_settings
 from tests.support import assert_same_rows, run_sql, tables_folder
 
 MODULES = {
@@ -43,3 +44,10 @@ def test_report_matches_sql(spark, report, sql):
     expected = run_sql(sql, tables)
     assert expected.num_rows > 0
     assert_same_rows(report(spark, tables), expected)
+
+
+@pytest.mark.parametrize(("report", "sql"), CASES)
+def test_report_matches_sql_on_rough_tables(spark, rough_tables, report, sql):
+    # The tables hold a time that this zone skips when its clocks change.
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        assert_same_rows(report(spark, rough_tables), run_sql(sql, rough_tables))

@@ -108,6 +108,8 @@ def test_a_custom_model_sees_only_finite_rows_in_the_given_order(rows):
         return row["b"] - row["a"] if all(row[name] in VALUES[4:] for name in "ab") else None
 
     assert column(predict(Difference(), rows, ["b", "a"]), "prediction", "id") == list(map(expected, ROWS))
+    with pytest.raises(ValueError, match="features"):
+        predict(Difference(), rows)
 
 
 def test_a_custom_classifier_is_evaluated_and_its_metrics_saved(spark, tmp_path):
