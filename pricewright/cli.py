@@ -39,6 +39,7 @@ _ARGUMENTS = {
     "observations": {"help": "table of observations to retrain on"},
     "--save": {"help": "write the result to this folder as Parquet instead of showing its first rows"},
     "--schema": {"help": "columns and types as DDL, such as 'id bigint, price double'"},
+    "--multiline": {"action": "store_true", "help": "allow line breaks inside quotes; one task then reads each file"},
     "--keys": {"nargs": "+", "default": [], "help": "columns that identify a row"},
     "--categorical": {"nargs": "+", "default": [], "help": "columns to encode"},
     "--numeric": {"nargs": "+", "default": [], "help": "columns to standardise"},
@@ -122,9 +123,9 @@ def infer_schema(spark, source):
 
 
 @_command
-def preprocess(spark, source, output, schema):
+def preprocess(spark, source, output, schema, multiline):
     """Drop the incomplete records of CSV files and write the rest as CSV."""
-    ingest.preprocess_csv(spark, source, output, schema)
+    ingest.preprocess_csv(spark, source, output, schema, multiline)
 
 
 @_command
@@ -134,9 +135,9 @@ def load(spark, source, output, schema):
 
 
 @_command
-def profile(spark, source, output, target):
+def profile(spark, source, output, target, multiline):
     """Profile CSV files of unknown schema."""
-    explore.explore_dataset(spark, source, output, target).show(100)
+    explore.explore_dataset(spark, source, output, target, multiline).show(100)
 
 
 @_command
@@ -180,9 +181,9 @@ def score(spark, source, model, output, keys):
 
 
 @_command
-def score_csv(spark, source, model, output, schema):
+def score_csv(spark, source, model, output, schema, multiline):
     """Score the complete records of CSV files and write them as CSV."""
-    scoring.score_csv(spark, source, _model(spark, model), output, schema)
+    scoring.score_csv(spark, source, _model(spark, model), output, schema, multiline)
 
 
 @_command

@@ -1,6 +1,6 @@
 """Reading typed values out of CSV fields.
 
-Spark's casts are more forgiving than a data contract should be: they take ``1d`` for a number and ``y`` for true.
+Spark's casts are more forgiving than a schema check should be: they take ``1d`` for a number and ``y`` for true.
 Each field is therefore matched against the exact spelling of its type before it is cast.
 """
 

@@ -23,8 +23,10 @@ _OVERVIEW = """
     q75 double, max double, corr_price double"""
 
 
-def explore_dataset(spark: SparkSession, source: str, output: str, price: str = "unit_price") -> DataFrame:
-    """Profile raw CSV files in one run.
+def explore_dataset(
+    spark: SparkSession, source: str, output: str, price: str = "unit_price", multiline: bool = False
+) -> DataFrame:
+    """Profile raw CSV files in one run. ``multiline`` allows line breaks inside quotes.
 
     The report is a set of Parquet tables below ``output``: ``column_types``, ``preview``, ``summary``, ``missing``,
     ``correlations``, and the ``histogram`` and ``density`` of the ``price`` column. Parts that need numbers are left
@@ -32,7 +34,7 @@ def explore_dataset(spark: SparkSession, source: str, output: str, price: str =
     row per numeric column: its summary, its gaps and its correlation with the price.
     """
     require_apart(spark, source, output)
-    records = scan_csv(spark, source)
+    records = scan_csv(spark, source, multiline=multiline)
     types = freeze_small(records.column_types())
     schema = schema_from_types(types)
     # The text is parsed once more, into a columnar table from which each part reads only its own columns.

@@ -56,7 +56,8 @@ def upsert_model_results(reports: DataFrame, output: str) -> DataFrame:
 
 def record_daily_metrics(cases: DataFrame, output: str) -> DataFrame:
     """Evaluate every model on every day in ``cases``, replacing those days in the history and keeping all others."""
-    days, by = cases.withColumn("scored_on", F.to_date("scored_at")), ["model_name", "scored_on"]
+    days = cases.withColumn("scored_on", F.to_date("scored_at"))
+    by = ["model_name", "scored_on"]
     errors = mean_squared_error(days, "actual_price", "predicted_price", by).select(*by, "mse")
     scores = classification_metrics(days, "actual_move", "predicted_move", by).select(*by, *CLASSIFICATION_METRICS)
     entries = checkpoint(metric_entries(errors, by).unionByName(metric_entries(scores, by)))

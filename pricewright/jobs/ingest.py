@@ -24,15 +24,17 @@ from pricewright.sources.csv_files import (
 from pricewright.storage import materialise, require_apart, write_table
 
 
-def preprocess_csv(spark: SparkSession, source: str, output: str, schema: StructType | str | None = None) -> DataFrame:
+def preprocess_csv(
+    spark: SparkSession, source: str, output: str, schema: StructType | str | None = None, multiline: bool = False
+) -> DataFrame:
     """Drop the incomplete records of raw CSV files and renumber the rest.
 
     The kept records replace ``<output>/records`` as headed CSV, in order of file name and line, and are returned with
     that ``row_index``. Records with surplus fields replace ``<output>/quarantine``. A value that does not fit its type
-    counts as missing; without a ``schema`` the types are inferred.
+    counts as missing; without a ``schema`` the types are inferred. ``multiline`` allows line breaks inside quotes.
     """
     require_apart(spark, source, output)
-    records, schema = scan_with_schema(spark, source, schema)
+    records, schema = scan_with_schema(spark, source, schema, multiline)
     typed = materialise(records.in_file_order().typed(schema))
     surplus = rejected_lines(typed, SURPLUS_FIELDS)
 
@@ -59,7 +61,8 @@ def load_typed_csv(spark: SparkSession, source: str, output: str, schema: Struct
         .typed(schema)
         .withColumn(LINE, F.when(F.col(STATUS) != OK, F.col(LINE)))
     )
-    file_name, status = F.col(FILE).alias("file_name"), F.col(STATUS).alias("status")
+    file_name = F.col(FILE).alias("file_name")
+    status = F.col(STATUS).alias("status")
     accepted = typed.where(F.col(STATUS) == OK).select(file_name, *cols(schema.names))
     rejected = rejected_lines(typed, BAD_VALUE, SURPLUS_FIELDS)
     run_concurrently(

@@ -4,7 +4,6 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +39,9 @@ class ModelRecipe:
 def raw_files_to_model(spark: SparkSession, source: str, output: str, recipe: ModelRecipe = ModelRecipe()) -> DataFrame:
     """Clean and validate raw CSV files, fit codes, scaling and a forest on 80% of them, and evaluate on the rest.
 
-    Below ``output`` go the ``processed`` CSV files, the ``model`` with its codes and statistics, its ``metrics`` as
-    JSON and the scored ``validation`` rows, which are also returned. A run resumes after the last stage that finished
-    with the same recipe and the same amount of input.
+    Below ``output`` go the ``processed`` CSV files, the split ``examples``, the ``model`` with its codes and
+    statistics, its ``metrics`` as JSON and the scored ``validation`` rows, which are also returned. A run resumes after
+    the last stage that finished with the same recipe and the same amount of input.
     """
     require_path(spark, source)
     require_apart(spark, source, output)
@@ -63,38 +62,41 @@ class _Run:
     recipe: ModelRecipe
 
     def clean(self) -> None:
+        """Write the complete records as CSV, and store the columns to learn from with each row's side of the split."""
         recipe = self.recipe
         records = preprocess_csv(self.spark, self.source, f"{self.output}/processed", recipe.schema)
         needed = dict.fromkeys(["row_index", *recipe.ids, *recipe.categorical, *recipe.numeric, recipe.target])
-        write_table(records.select(*cols(needed)), f"{self.output}/examples")
+        write_table(train_val_split(records.select(*cols(needed)), ["row_index"]), f"{self.output}/examples", "split")
 
     def validate(self) -> None:
+        """Stop unless the processed files read back without a gap."""
         verdict = check_complete(read_csv(self.spark, f"{self.output}/processed/records", self.recipe.schema)).first()
         if not verdict.is_valid:
             raise ValueError(f"The processed data set still has {verdict.n_incomplete} incomplete records")
 
     def prepare(self) -> None:
+        """Fit codes and scaling on the training rows alone."""
         fitted = fit_features(self._side(TRAIN), self.recipe.categorical, self.recipe.numeric)
         fitted.save(self.spark, f"{self.output}/model/features")
 
     def train(self) -> None:
-        features, target = [*self.recipe.categorical, *self.recipe.numeric], self.recipe.target
+        """Fit the forest, and save it beside the codes and statistics."""
+        features = [*self.recipe.categorical, *self.recipe.numeric]
+        target = self.recipe.target
         prepared = FittedFeatures.load(self.spark, f"{self.output}/model/features").transform(self._side(TRAIN))
         forest = train_forest(finite_rows(prepared, [*features, target]), features, target, self.recipe.forest)
         save_model(forest, f"{self.output}/model/forest")
 
     def evaluate(self) -> None:
-        model, keys = load_model(self.spark, f"{self.output}/model"), ["row_index", *self.recipe.ids]
+        """Score the validation rows with the model as it was saved."""
+        model = load_model(self.spark, f"{self.output}/model")
+        keys = ["row_index", *self.recipe.ids]
         report = validation_report(model, self._side(TRAIN), self._side(VALIDATION), keys, self.recipe.target)
         write_table(report, f"{self.output}/validation")
         write_metrics(report.select("n_train", "mse").limit(1), f"{self.output}/metrics")
 
-    @cached_property
-    def _examples(self) -> DataFrame:
-        return train_val_split(self.spark.read.parquet(f"{self.output}/examples"), ["row_index"])
-
     def _side(self, side: str) -> DataFrame:
-        return self._examples.where(F.col("split") == side)
+        return self.spark.read.parquet(f"{self.output}/examples").where(F.col("split") == side)
 
 
 def _run_stages(spark: SparkSession, progress_path: str, inputs: str, stages: Sequence[Callable[[], None]]) -> None:

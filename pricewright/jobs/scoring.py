@@ -25,14 +25,19 @@ def score_table(model: TableModel, rows: DataFrame, output: str, keys: Sequence[
 
 
 def score_csv(
-    spark: SparkSession, source: str, model: TableModel, output: str, schema: StructType | str | None = None
+    spark: SparkSession,
+    source: str,
+    model: TableModel,
+    output: str,
+    schema: StructType | str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Score the complete records of raw CSV files.
+    """Score the complete records of raw CSV files, which are read as by ``preprocess_csv``.
 
     They replace ``output`` as headed CSV, with ``file_name`` before their fields and ``prediction`` after them.
     """
     require_apart(spark, source, output)
-    records, schema = scan_with_schema(spark, source, schema)
+    records, schema = scan_with_schema(spark, source, schema, multiline)
     complete = drop_missing(records.typed(schema).select(F.col(FILE).alias("file_name"), *cols(schema.names)))
     scored = materialise(predict(model, complete))
     write_csv(scored, output)

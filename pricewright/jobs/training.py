@@ -41,8 +41,9 @@ def train_from_csv(
     features, target = features_and_target(table.columns, keys)
     usable = finite_rows(table, [*features, target])
     if not keys:
-        usable, keys = usable.withColumn("row_id", F.monotonically_increasing_id()), ["row_id"]
-    train, validation = split_sides(materialise(usable), keys)
+        usable = usable.withColumn("row_id", F.monotonically_increasing_id())
+        keys = ["row_id"]
+    train, validation = split_sides(usable, keys)
     model = train_forest(train, features, target, settings)
     report, _ = run_concurrently(
         spark,
@@ -56,7 +57,8 @@ def validation_report(
 ) -> DataFrame:
     """The validation rows with their ``prediction``; all repeat the size ``n_train`` and the error ``mse``."""
     scored = materialise(predict(model, validation).select(*cols([*keys, target]), "prediction"))
-    n_train, error = train.count(), mean_squared_error(scored, target).first()
+    n_train = train.count()
+    error = mean_squared_error(scored, target).first()
     logger.info("Validation MSE is %s on %d rows, after training on %d", error.mse, error.n_rows, n_train)
     return scored.withColumns({"n_train": F.lit(n_train).cast("bigint"), "mse": F.lit(error.mse).cast("double")})
 
@@ -75,7 +77,7 @@ def train_move_model(
     Returns the validation rows with their ``prediction``, ``n_train`` and ``accuracy``.
     """
     labelled = finite_rows(rows, features).where(col(label).isNotNull())
-    train, validation = split_sides(materialise(labelled.select(*cols([*keys, *features, label])).distinct()), keys)
+    train, validation = split_sides(labelled.select(*cols([*keys, *features, label])).distinct(), keys)
     model = train_classifier(train, features, label, settings)
 
     def evaluate() -> DataFrame:

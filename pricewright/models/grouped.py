@@ -34,7 +34,8 @@ def train_per_group(
     ``df`` carries the ``split`` column of ``train_val_split``. Its validation rows come back with their group's
     ``n_train`` and ``prediction``, which is null for a group without training rows.
     """
-    spark, is_train = df.sparkSession, F.col("split") == TRAIN
+    spark = df.sparkSession
+    is_train = F.col("split") == TRAIN
     # The folders are named by a hash, because not every value can be part of a path.
     rows = materialise(df.withColumn("_hash", F.xxhash64(col(group))), "_hash")
     sizes = rows.groupBy("_hash", col(group)).agg(F.count_if(is_train).alias("n_train")).collect()

@@ -1,4 +1,4 @@
-"""Applying any fitted model to a table, and judging models by their predictions."""
+"""Applying any fitted model to a table, and measuring models by their predictions."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

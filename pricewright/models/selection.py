@@ -97,7 +97,7 @@ def cross_validate(
     """Every row's ``fold``, its ``prediction`` by a forest fitted on the other folds, and its fold's ``fold_mse``."""
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, not {folds}")
-    rows = df.withColumn("fold", fold_number(keys, folds, settings.seed))
+    rows = materialise(df.withColumn("fold", fold_number(keys, folds, settings.seed)), "fold")
 
     def hold_out(fold: int) -> DataFrame:
         model = train_forest(rows.where(F.col("fold") != fold), features, target, settings)
@@ -112,7 +112,8 @@ def monthly_backtest(
     df: DataFrame, time: str, features: Sequence[str], target: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """For every month but the first, the error of a forest fitted on all earlier months, beside that of their mean."""
-    spark, month = df.sparkSession, F.col("_month")
+    spark = df.sparkSession
+    month = F.col("_month")
     # Stored by month, so that each fit and each test reads only the months that it needs.
     rows = materialise(df.withColumn("_month", F.trunc(F.to_date(col(time)), "month")), "_month")
     months = sorted(row[0] for row in rows.select(month).dropna().distinct().collect())

@@ -69,11 +69,13 @@ class StoredForest:
             raise ValueError("A classifier has no squared error")
         rows = df.select(*cols(self.features), finite(col(target)).alias("_label"), F.lit([0.0]).alias("_tally"))
         rows = rows.where(F.col("_label").isNotNull())
-        sums, trees_before = [], 0
+        sums = []
+        trees_before = 0
         for group in self._groups[:-1]:
             trees = self._broadcast(group)
             sums.append(checkpoint(self._error_sums(rows, trees, trees_before)))
-            rows, trees_before = self._finish_pass(rows, trees), trees_before + len(group)
+            rows = self._finish_pass(rows, trees)
+            trees_before += len(group)
         sums.append(self._error_sums(rows, self._last_group, trees_before))
         return (
             with_every_position(union_all(sums), self.n_trees)
@@ -129,7 +131,8 @@ class StoredForest:
         def sum_squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             squares, n_rows = np.zeros(len(trees.value)), np.zeros(len(trees.value), np.int64)
             for batch in batches:
-                label, total = batch["_label"].to_numpy(), batch["_total"].to_numpy()
+                label = batch["_label"].to_numpy()
+                total = batch["_total"].to_numpy()
                 n_rows += len(batch)
                 for index, leaves in enumerate(leaf_values(trees.value, batch.columns[2:])):
                     total = total + leaves
@@ -143,7 +146,8 @@ class StoredForest:
 
 def _group_trees(sizes: Sequence[tuple[int, int]], limit: int) -> list[list[int]]:
     """Cut ``(tree_id, n_nodes)`` pairs into runs of ids that have at most ``limit`` nodes, or just one tree."""
-    groups, room = [], 0
+    groups = []
+    room = 0
     for tree_id, n_nodes in sizes:
         if not groups or n_nodes > room:
             groups.append([])

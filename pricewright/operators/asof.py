@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import col, cols
-from pricewright.operators.spans import ON_CUT, SPAN, Cuts
+from pricewright.operators.skew import ON_CUT, SPAN, Cuts
 
 
 def asof_join(

@@ -93,8 +93,11 @@ def _block_moments(values: np.ndarray) -> _Moments:
     """The moments of one block of rows; ``values`` has one line per column."""
     present = np.isfinite(values)
     origin = np.take_along_axis(np.where(present, values, 0.0), present.argmax(axis=1, keepdims=True), axis=1)
-    shifted, mask = np.where(present, values - origin, 0.0), present.astype(np.float64)
-    n, sums, raw_squares = mask @ mask.T, shifted @ mask.T, (shifted * shifted) @ mask.T
+    shifted = np.where(present, values - origin, 0.0)
+    mask = present.astype(np.float64)
+    n = mask @ mask.T
+    sums = shifted @ mask.T
+    raw_squares = (shifted * shifted) @ mask.T
     offset = sums / np.maximum(n, 1)
     moments = _Moments(n, origin + offset, raw_squares - sums * offset, shifted @ shifted.T - sums * offset.T)
 
@@ -113,7 +116,8 @@ def _block_moments(values: np.ndarray) -> _Moments:
 def _merge_moments(left: _Moments, right: _Moments) -> _Moments:
     """The pairwise update of Chan, Golub and LeVeque (1979)."""
     n = left.n + right.n
-    share, gap = right.n / np.maximum(n, 1), right.mean - left.mean
+    share = right.n / np.maximum(n, 1)
+    gap = right.mean - left.mean
     return _Moments(
         n,
         np.where(left.n > 0, left.mean + gap * share, right.mean),

@@ -39,7 +39,8 @@ def histograms(df: DataFrame, columns: Sequence[str] | None = None, bins: int =
         .where(F.col("n") > 0)
         .select("position", "column_name", (F.col("min") - margin).alias("lo"), (F.col("max") + margin).alias("hi"))
     )
-    lo, width = F.col("lo"), F.col("hi") - F.col("lo")
+    lo = F.col("lo")
+    width = F.col("hi") - F.col("lo")
     index = F.least(F.floor(F.try_divide(F.col("value") - lo, width) * bins), F.lit(bins - 1)).cast("int")
     counts = _finite_cells(df, columns, ranges).groupBy("position", index.alias("bin")).count()
     return _on_grid(ranges, counts, "bin", bins).select(

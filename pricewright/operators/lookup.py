@@ -1,20 +1,16 @@
 """Left joins from a large fact table to keyed tables of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from pricewright.functions.columns import col
-from pricewright.operators.frames import freeze_small
-from pricewright.session import shuffle_partitions
+from pricewright.operators.skew import plan_salts
 
 BROADCAST_BYTES = 32 * 2**20
 
-# A key is spread over several tasks once it would fill more than this share of an average shuffle partition.
-_HOT_SHARE = 0.25
-
 
 def lookup(
     facts: DataFrame,
@@ -30,11 +26,11 @@ def lookup(
     """
     sizes = sizes or {key: table.agg(F.sum(row_bytes(table.schema))).first()[0] or 0 for key, table in tables.items()}
     large = [key for key in tables if sizes[key] > broadcast_bytes]
-    hot = _hot_keys(facts, large) if large else None
+    hot_keys = plan_salts(facts, large) if large else {}
     for key, table in tables.items():
         table = table.withColumnRenamed(key, "_key")
         if key in large:
-            facts = _salted_join(facts, table, key, hot.where(F.col("position") == large.index(key)).drop("position"))
+            facts = _salted_join(facts, table, key, hot_keys[key])
         else:
             facts = facts.join(F.broadcast(table), col(key) == F.col("_key"), "left")
         facts = facts.drop("_key")
@@ -52,15 +48,6 @@ def row_bytes(schema: StructType) -> Column:
     return size
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hash of every frequent value and how many ways to split it: a few rows per shuffle partition at most."""
-    hashes = F.posexplode(F.array(*[F.xxhash64(col(key)) for key in keys])).alias("position", "_hash")
-    counts = facts.select(hashes).groupBy("position", "_hash").count()
-    n_facts = counts.agg(F.sum("count")).scalar() / len(keys)
-    salts = F.ceil(F.col("count") * shuffle_partitions(facts.sparkSession) / (n_facts * _HOT_SHARE))
-    return freeze_small(counts.select("position", "_hash", salts.alias("_salts")).where(F.col("_salts") > 1))
-
-
 def _salted_join(facts: DataFrame, table: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     def salted(df: DataFrame, value: Column, salt: Column, name: str) -> DataFrame:
         marked = df.join(F.broadcast(hot), F.xxhash64(value) == F.col("_hash"), "left")

@@ -105,7 +105,9 @@ def _confusion_counts(df: DataFrame, label: str, prediction: str, by: Sequence[s
 
 def _class_scores(df: DataFrame, label: str, prediction: str, by: Sequence[str]) -> DataFrame:
     """The class report, plus a null class that gathers the rows which lack either side."""
-    actual, predicted, is_actual = F.col("_actual"), F.col("_predicted"), F.col("_role") == 0
+    actual = F.col("_actual")
+    predicted = F.col("_predicted")
+    is_actual = F.col("_role") == 0
     roles = (
         _confusion_counts(df, label, prediction, by)
         .select("*", F.posexplode(F.array(actual, predicted)).alias("_role", "class"))

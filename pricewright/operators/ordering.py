@@ -48,6 +48,12 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
 
     This is an aggregate rather than a window, so a heavily repeated key shrinks to one row before the shuffle.
     """
-    rank = col(order_by[0]) if len(order_by) == 1 else F.struct(*cols(order_by))
-    latest = [F.max_by(col(name), rank).alias(name) for name in df.columns if name not in keys]
-    return df.groupBy(*cols(keys)).agg(*latest).select(*cols(df.columns))
+    groups = df.groupBy(*cols(keys))
+    values = [name for name in df.columns if name not in keys]
+    if len(order_by) == 1:
+        # Without structs, Spark can aggregate numbers by hashing instead of sorting.
+        latest = groups.agg(*[F.max_by(col(name), col(order_by[0])).alias(name) for name in values])
+    else:
+        row = F.max_by(F.struct(*cols(values)), F.struct(*cols(order_by)))
+        latest = groups.agg(row.alias("_row")).select(*cols(keys), "_row.*")
+    return latest.select(*cols(df.columns))

@@ -33,7 +33,8 @@ def approx_describe_numeric(df: DataFrame, columns: Sequence[str] | None = None)
         F.max(value).alias("max"),
         F.kll_sketch_agg_double(value, _QUARTILE_SKETCH).alias("sketch"),
     )
-    n, column = F.col("n"), Window.partitionBy("position")
+    n = F.col("n")
+    column = Window.partitionBy("position")
     overall = F.try_divide(F.sum(n * F.col("mean")).over(column), F.sum(n).over(column))
     squares = F.sum(n * (F.col("variance") + F.pow(F.col("mean") - F.col("overall"), 2)))
     is_constant = F.min("min") == F.max("max")

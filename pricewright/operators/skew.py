@@ -1,10 +1,11 @@
-"""Cutting large groups into ordered spans, so that a window over a group never has to fit one task.
+"""Finding the keys that have too many rows for one task, and splitting them.
 
-A window over key and span has a bounded share of the rows, and what the other spans contribute takes one row per span.
-The cuts come from a sample whose size depends on the number of partitions alone, so tables with a row per span may be
-broadcast. The sample only balances the work; any cuts give the same result.
+For a join, such a key is dealt out to several *salts*. For a window, its rows are cut into ordered *spans*, and what
+the other spans contribute takes one row per span. Both are planned from a sample whose size depends on the number of
+partitions alone, so the plans may be broadcast. The sample only balances the work; any plan gives the same result.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from pricewright.functions.columns import cols
+from pricewright.operators.frames import freeze_small
 from pricewright.session import shuffle_partitions
 
 SPAN = "_span"
@@ -20,10 +23,19 @@ ON_CUT = "_on_cut"
 
 _SAMPLES_PER_PARTITION = 16
 
-# A key is cut once it shows up this often in the sample, which is when it would fill a quarter of a partition.
+# A key is large once it shows up this often in the sample, which is when it would fill a quarter of a partition.
 _LARGE_FROM = 4
 
 
+def plan_salts(df: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+    """For each of the columns ``keys``, the ``_hash`` of every large value and the number of ``_salts`` it needs."""
+    hashes = F.posexplode(F.array(*map(F.xxhash64, cols(keys)))).alias("position", "_hash")
+    hits = _balancing_sample(df).select(hashes).groupBy("position", "_hash").count()
+    large = freeze_small(hits.where(F.col("count") > _LARGE_FROM))
+    salts = F.ceil(F.col("count") / _LARGE_FROM).alias("_salts")
+    return {key: large.where(F.col("position") == position).select("_hash", salts) for position, key in enumerate(keys)}
+
+
 @dataclass(frozen=True)
 class Cuts:
     """Where the large groups of the column ``key`` are cut along the column ``order``.
@@ -40,10 +52,9 @@ class Cuts:
     @classmethod
     def sample(cls, df: DataFrame, key: str, order: str) -> "Cuts":
         """Give each key cuts in proportion to its rows, so that most get none. ``order`` is a number or a time."""
-        spark, pairs = df.sparkSession, df.select(key, order).where(F.col(key).isNotNull() & F.col(order).isNotNull())
-        fraction = min(1.0, _SAMPLES_PER_PARTITION * shuffle_partitions(spark) / max(pairs.count(), 1))
+        pairs = df.select(key, order).where(F.col(key).isNotNull() & F.col(order).isNotNull())
         sampled = (
-            pairs.sample(fraction=fraction, seed=0)
+            _balancing_sample(pairs)
             .groupBy(key)
             .agg(F.sort_array(F.collect_set(order)).cast("array<string>").alias("_cuts"), F.count("*").alias("_hits"))
             .where(F.col("_hits") >= _LARGE_FROM)
@@ -54,7 +65,7 @@ class Cuts:
         schema = StructType([df.schema[key]]).add("_first", "integer").add("_count", "integer")
         # As text the cuts reach the JVM in one call, and the optimizer folds them back into a constant.
         points = F.split(F.lit(",".join(pc.list_flatten(sampled["_cuts"]).to_pylist())), ",")
-        large_keys = spark.createDataFrame(pa.table(extents), schema)
+        large_keys = df.sparkSession.createDataFrame(pa.table(extents), schema)
         return cls(key, order, large_keys, points.try_cast(ArrayType(df.schema[order].dataType)))
 
     def all_spans(self) -> DataFrame:
@@ -83,3 +94,8 @@ class Cuts:
             .withColumn(ON_CUT, F.coalesce(cut(F.col(SPAN)) == value, F.lit(False)))
             .drop("_first", "_count")
         )
+
+
+def _balancing_sample(df: DataFrame) -> DataFrame:
+    wanted = _SAMPLES_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    return df.sample(fraction=min(1.0, wanted / max(df.count(), 1)), seed=0)

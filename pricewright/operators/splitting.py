@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.columns import cols
 from pricewright.functions.missing import present_value
+from pricewright.storage import materialise
 
 TRAIN = "train"
 VALIDATION = "validation"
 
+_RANK_DIGITS = 32
+
+# The search for a rank counts rows by their next three hex digits, until few enough are left to list them.
 _PREFIX_DIGITS = 3
 _SORTABLE_ROWS = 100_000
 
@@ -50,20 +54,25 @@ def train_val_split(df: DataFrame, keys: Sequence[str], test_size: float = 0.2,
     """Add ``split``: ``validation`` for the first ``ceil(test_size * n)`` rows of the shuffle, else ``train``.
 
     The sizes are exact if ``keys`` are unique; rows that share a key always share a side. Nothing is sorted: the last
-    validation rank is looked up, and the split is a comparison with it. Raises ``ValueError`` if no training row
-    would remain.
+    validation rank is looked up, and the split is a comparison with it. ``df`` is computed once, into a scratch table
+    that also holds the first digits of each rank, so later scans seldom need the hash. Raises ``ValueError`` if no
+    training row would remain.
     """
     if not 0 < test_size < 1:
         raise ValueError(f"test_size must lie strictly between 0 and 1, not {test_size}")
     rank = shuffle_rank(keys, seed)
-    ranks = df.select(rank.alias("rank"))
-    buckets = _count_by_prefix(ranks, "")
-    n_rows = sum(buckets.values())
+    rows = materialise(df.withColumn("_prefix", rank.substr(1, _PREFIX_DIGITS)))
+    counts = dict(rows.groupBy("_prefix").count().collect())
+    n_rows = sum(counts.values())
     n_validation = math.ceil(Fraction(str(test_size)) * n_rows)
     if n_validation >= n_rows:
         raise ValueError(f"No training row remains after setting aside {test_size:.0%} of {n_rows} rows")
-    last = _nth_rank(ranks, buckets, n_validation)
-    return df.withColumn("split", F.when(rank <= last, VALIDATION).otherwise(TRAIN))
+
+    prefix, place = _locate(counts, n_validation)
+    is_borderline = F.col("_prefix") == prefix
+    last = _nth_rank(rows.where(is_borderline).select(rank.alias("rank")), prefix, counts[prefix], place)
+    is_validation = (F.col("_prefix") < prefix) | (is_borderline & (rank <= last))
+    return rows.withColumn("split", F.when(is_validation, VALIDATION).otherwise(TRAIN)).drop("_prefix")
 
 
 def split_sides(
@@ -75,21 +84,21 @@ def split_sides(
     return train, validation
 
 
-def _count_by_prefix(ranks: DataFrame, prefix: str) -> dict[str, int]:
-    """How many of the ranks that start with ``prefix`` go on with each of the 4,096 possible next digits."""
-    longer = F.substring("rank", 1, len(prefix) + _PREFIX_DIGITS)
-    within = ranks.where(F.col("rank").startswith(prefix)) if prefix else ranks
-    return dict(within.groupBy(longer).count().collect())
-
-
-def _nth_rank(ranks: DataFrame, buckets: dict[str, int], n: int) -> str:
-    """The ``n``-th smallest rank, from 1, found by narrowing its prefix until few enough ranks share it."""
-    for prefix in sorted(buckets):
-        if n <= buckets[prefix]:
-            break
-        n -= buckets[prefix]
-    if len(prefix) == 32:
-        return prefix
-    if buckets[prefix] > _SORTABLE_ROWS:
-        return _nth_rank(ranks, _count_by_prefix(ranks, prefix), n)
-    return sorted(row.rank for row in ranks.where(F.col("rank").startswith(prefix)).collect())[n - 1]
+def _locate(counts: dict[str, int], n: int) -> tuple[str, int]:
+    """The prefix of the ``n``-th smallest rank, from 1, and that rank's place among those which share the prefix."""
+    for prefix in sorted(counts):
+        if n <= counts[prefix]:
+            return prefix, n
+        n -= counts[prefix]
+    raise IndexError("There are fewer ranks than that")
+
+
+def _nth_rank(ranks: DataFrame, prefix: str, count: int, n: int) -> str:
+    """The ``n``-th smallest of ``count`` ranks that start with ``prefix``. Each pass settles some further digits."""
+    while len(prefix) < _RANK_DIGITS:
+        digits = _RANK_DIGITS if count <= _SORTABLE_ROWS else len(prefix) + _PREFIX_DIGITS
+        candidates = ranks.where(F.col("rank").startswith(prefix))
+        counts = dict(candidates.groupBy(F.substring("rank", 1, digits)).count().collect())
+        prefix, n = _locate(counts, n)
+        count = counts[prefix]
+    return prefix

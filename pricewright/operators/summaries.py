@@ -10,7 +10,7 @@ from pricewright.functions.columns import col, cols, numeric_columns, text_colum
 from pricewright.functions.missing import finite, is_finite, nan_to_null
 from pricewright.operators.cleaning import normalise_missing
 from pricewright.operators.frames import melt, name_at
-from pricewright.operators.spans import SPAN, Cuts
+from pricewright.operators.skew import SPAN, Cuts
 from pricewright.storage import checkpoint
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
@@ -44,8 +44,9 @@ def column_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe(df: DataFrame) -> DataFrame:
-    """Summarise the numeric columns or, if the table has none, all columns as categories."""
-    return describe_numeric(df) if numeric_columns(df) else describe_categorical(df, df.columns)
+    """Summarise the numeric columns or, if the table has none, all columns as categories, in table order."""
+    summary = describe_numeric(df) if numeric_columns(df) else describe_categorical(df, df.columns)
+    return summary.orderBy(F.array_position(F.lit(df.columns), F.col("column_name")))
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -64,24 +65,16 @@ def describe_groups(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     Spark's exact ``percentile`` holds a group's distinct values in the memory of one task. Here the table is scanned
     once into value counts, and these are ranked span by span, so a group of any size is spread over the cluster.
     """
-    values = df.select(F.struct(*cols(by)).alias("group"), nan_to_null(col(column).cast("double")).alias("value"))
-    ranked = _rank_values(checkpoint(values.groupBy("group", "value").agg(F.count("value").alias("copies"))))
-
-    value, copies, first, n = F.col("value"), F.col("copies"), F.col("first_rank"), F.col("n")
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when((first <= rank) & (rank < first + copies), value))
-
-    average = F.try_divide("total", n)
-    gathered = ranked.groupBy("group").agg(
-        F.max(n).alias("n"),
-        F.max(average).alias("mean"),
-        F.sum(copies * (value - average) * (value - average)).alias("squares"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-        *[value_at(F.floor((n - 1) * share)).alias(f"{name}_low") for name, share in QUARTILES.items()],
-        *[value_at(F.ceil((n - 1) * share)).alias(f"{name}_high") for name, share in QUARTILES.items()],
+    counts = (
+        df.withColumn("_value", nan_to_null(col(column).cast("double")))
+        .groupBy(*cols(by), "_value")
+        .agg(F.count("_value").alias("_copies"))
+        .select(F.struct(*cols(by)), "_value", "_copies")
+        .toDF("group", "value", "copies")
     )
+    gathered = _gather_groups(_rank_values(checkpoint(counts)))
+
+    n = F.col("n")
     is_constant = finite(F.col("min")) == F.col("max")
     deviation = F.when(is_constant, 0.0).otherwise(nan_to_null(F.sqrt(F.try_divide("squares", n - 1))))
     return gathered.select(
@@ -130,6 +123,25 @@ def _rank_values(counts: DataFrame) -> DataFrame:
     )
 
 
+def _gather_groups(ranked: DataFrame) -> DataFrame:
+    """Per group, its moments and extremes, and the values on either side of each quartile."""
+    value, copies, first, n = F.col("value"), F.col("copies"), F.col("first_rank"), F.col("n")
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((first <= rank) & (rank < first + copies), value))
+
+    average = F.try_divide("total", n)
+    return ranked.groupBy("group").agg(
+        F.max(n).alias("n"),
+        F.max(average).alias("mean"),
+        F.sum(copies * (value - average) * (value - average)).alias("squares"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+        *[value_at(F.floor((n - 1) * share)).alias(f"{name}_low") for name, share in QUARTILES.items()],
+        *[value_at(F.ceil((n - 1) * share)).alias(f"{name}_high") for name, share in QUARTILES.items()],
+    )
+
+
 def _interpolate(low: Column, high: Column, fraction: Column) -> Column:
     """The point ``fraction`` of the way between two neighbours. One infinite end wins; two opposite ones give null."""
     return (

@@ -54,7 +54,7 @@ DRIFT_THRESHOLD_SWEEP = f"""
 DRIFT_HELD_BASELINE = f"""
     WITH RECURSIVE {batch_changes()},
     tallies AS (
-        SELECT batch_id AS judged, baseline, count(*) AS compared, count(*) FILTER (change > 0.1) AS drifted,
+        SELECT batch_id AS tallied, baseline, count(*) AS compared, count(*) FILTER (change > 0.1) AS drifted,
                max(change) AS greatest_change
         FROM (SELECT later.batch_id, earlier.batch_id AS baseline,
                      {not_nan("abs(later.prediction - earlier.prediction)")} AS change
@@ -68,7 +68,7 @@ DRIFT_HELD_BASELINE = f"""
         SELECT batches.batch_id, held, coalesce(compared, 0), coalesce(drifted, 0), greatest_change,
                coalesce(drifted, 0) > 0, if(drifted > 0, batches.batch_id, held)
         FROM verdicts JOIN batches ON previous_batch_id = verdicts.batch_id
-        LEFT JOIN tallies ON judged = batches.batch_id AND baseline = held)
+        LEFT JOIN tallies ON tallied = batches.batch_id AND baseline = held)
     SELECT * EXCLUDE (held) FROM verdicts"""
 
 TOP_DRIFTING_PRODUCTS = f"""

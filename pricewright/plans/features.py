@@ -15,7 +15,7 @@ from pricewright.operators.scaling import standard_scale
 from pricewright.operators.splitting import features_and_target, split_target, train_val_split
 from pricewright.operators.summaries import column_mean
 from pricewright.sources.catalog import CATEGORIES, MODEL_FEATURES, load_table
-from pricewright.storage import materialise, scratch_path
+from pricewright.storage import scratch_path
 
 
 def feature_table(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -69,7 +69,8 @@ def apply_fitted_features(
 
     This is how rows reach a model in production: nothing is learned from them, and an unseen category gets the code -1.
     """
-    observations, output = load_table(spark, tables, "price_observations"), output or scratch_path(spark, "fitted")
+    observations = load_table(spark, tables, "price_observations")
+    output = output or scratch_path(spark, "fitted")
     is_earlier = F.col("observed_at") < F.lit(cutoff).cast("timestamp_ntz")
     fit_features(observations.where(is_earlier), CATEGORIES, MODEL_FEATURES).save(spark, output)
     return apply_features(observations.where(~is_earlier), output).select("obs_id", *CATEGORIES, *MODEL_FEATURES)
@@ -86,4 +87,4 @@ def train_validation_split(spark: SparkSession, tables: str, share: float = 0.2,
     The split is by ``obs_id``, so the copies of a row never end up on both sides.
     """
     ids = load_table(spark, tables, "price_observations").select("obs_id").distinct()
-    return train_val_split(materialise(ids), ["obs_id"], share, seed)
+    return train_val_split(ids, ["obs_id"], share, seed)

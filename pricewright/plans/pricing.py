@@ -55,5 +55,6 @@ def model_revenue_by_category(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _model_quotes(spark: SparkSession, tables: str) -> DataFrame:
-    requests, log = load_table(spark, tables, "bulk_requests"), load_table(spark, tables, "prediction_log")
+    requests = load_table(spark, tables, "bulk_requests")
+    log = load_table(spark, tables, "prediction_log")
     return pricing.price_at_predictions(requests, log)

@@ -74,6 +74,7 @@ def export_products(spark: SparkSession, tables: str, output: str | None = None)
 
     Every value survives exactly, except that text which spells a missing token, such as ``N/A``, comes back null.
     """
-    products, output = load_table(spark, tables, "products"), output or scratch_path(spark, "products")
+    products = load_table(spark, tables, "products")
+    output = output or scratch_path(spark, "products")
     write_csv(products, output)
     return read_csv(spark, output, products.schema, multiline=True)

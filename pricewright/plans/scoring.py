@@ -25,7 +25,8 @@ def score_stored_forest(
 
     Observations with missing features are scored too, since each split of a stored tree says where a gap goes.
     """
-    observations, output = load_table(spark, tables, "price_observations"), output or scratch_path(spark, "predictions")
+    observations = load_table(spark, tables, "price_observations")
+    output = output or scratch_path(spark, "predictions")
     return score_table(stored_model(spark, tables, model), observations, output, keys=["obs_id"])
 
 
@@ -40,7 +41,8 @@ def evaluate_move_model(
     spark: SparkSession, tables: str, output: str | None = None, model: str = "move_v1"
 ) -> DataFrame:
     """How well a stored classifier predicts the next price move, in one row that is also saved as JSON."""
-    observations, output = load_table(spark, tables, "price_observations"), output or scratch_path(spark, "metrics")
+    observations = load_table(spark, tables, "price_observations")
+    output = output or scratch_path(spark, "metrics")
     return evaluate_model(stored_model(spark, tables, model), observations, "price_move", output)
 
 
@@ -50,7 +52,8 @@ def compare_model_versions(spark: SparkSession, tables: str) -> DataFrame:
     Before a rollout, ``n_drifted`` tells how many prices would jump by more than the drift threshold, and the two
     errors whether that is for the better.
     """
-    old, new = stored_model(spark, tables, "price_v1"), stored_model(spark, tables, "price_v2")
+    old = stored_model(spark, tables, "price_v1")
+    new = stored_model(spark, tables, "price_v2")
     comparison = compare_models(old, new, load_table(spark, tables, "price_observations"), "unit_price", ["channel"])
     return comparison.withColumnsRenamed({"mse_old": "mse_v1", "mse_new": "mse_v2"})
 

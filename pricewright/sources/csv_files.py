@@ -95,19 +95,17 @@ class CsvRecords:
         Missing tokens and the fields that a short record lacks are null. So is a value that does not fit its type,
         which makes the status ``bad_value``. A record with too many fields is all null and ``surplus_fields``.
         """
-        values, misfits = {}, []
+        values = {}
+        status = F.when(F.col(_SURPLUS), SURPLUS_FIELDS)
         for field in schema:
             text = col(field.name)
             if isinstance(field.dataType, StringType):
                 values[field.name] = token_to_null(text)
             else:
                 values[field.name] = parse_text(text, field.dataType, infinities)
-                misfits.append(F.col("_values")[field.name].isNull() & token_to_null(text).isNotNull())
+                status = status.when(F.col("_values")[field.name].isNull() & token_to_null(text).isNotNull(), BAD_VALUE)
 
         record = F.when(~F.col(_SURPLUS), F.struct(*[value.alias(name) for name, value in values.items()]))
-        status = F.when(F.col(_SURPLUS), SURPLUS_FIELDS)
-        for misfit in misfits:
-            status = status.when(misfit, BAD_VALUE)
         about = [name for name in (FILE, LINE, ORDER) if name in self.rows.columns]
         parsed = evaluate_once(self.rows, "_values", record)
         return parsed.select(*about, "_values.*", status.otherwise(OK).alias(STATUS))

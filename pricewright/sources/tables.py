@@ -5,6 +5,7 @@ table must have one writer at a time.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from pricewright.functions.columns import as_struct_type, col, cols
 from pricewright.operators.frames import small_table
 from pricewright.operators.ordering import keep_latest
+from pricewright.session import run_concurrently
 from pricewright.storage import glob, write_json, write_table
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -121,8 +123,8 @@ class BatchTable(_Table):
         finally:
             rows.unpersist()
         # A dynamic overwrite passes over a partition that has no rows left.
-        for batch in stored - filled:
-            write_table(self.read(batches=[]).drop("batch_id"), self._folder(batch))
+        no_rows = self.read(batches=[]).drop("batch_id")
+        run_concurrently(self.spark, [partial(write_table, no_rows, self._folder(batch)) for batch in stored - filled])
 
     def batches(self) -> list[int]:
         """The ids of the stored batches, ascending."""

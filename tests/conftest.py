@@ -1,6 +1,30 @@
+"""The Spark session and the tables that all tests share."""
+
 import pytest
 
-from pricewright.session import session_settings
+from pricewright.session import build_session, session_settings
+from tests.rough_tables import write_rough_tables
+from tests.support import tables_folder
+
+
+@pytest.fixture(scope="session")
+def spark():
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def rough_tables(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_tables(tables_folder("sf0.001"), folder)
+    return str(folder)
 
 
 @pytest.fixture

@@ -123,6 +123,13 @@ def test_preprocessing_cleans_quarantines_and_is_idempotent(spark, tmp_path):
     assert_same_rows(preprocess_csv(spark, f"{tmp_path}/once/records", f"{tmp_path}/twice"), kept)
 
 
+def test_preprocessing_keeps_line_breaks_inside_quotes_on_request(spark, tmp_path):
+    source = write_files(tmp_path / "raw", {"a.csv": 'id,name,price\n2,"a,\nb",1\n3,"c\nd",\n4,"e\n",1,1\n1,f,2\n'})
+    kept = preprocess_csv(spark, source, f"{tmp_path}/out", multiline=True)
+    assert_rows(kept, [(0, 2, "a,\nb", 1), (1, 1, "f", 2)])
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 1
+
+
 def test_rows_keep_file_order_when_files_are_split_between_tasks(spark, tmp_path, spread_out):
     spans = {"B.csv": range(5), "a b.csv": range(5, 900), "a.csv": range(900, 1000), "é.csv": range(1000, 1300)}
     files = {name: "id,name\n" + "".join(f"{n},x\n" for n in span) for name, span in spans.items()}

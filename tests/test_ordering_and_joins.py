@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricewright.operators.asof import asof_join
 from pricewright.operators.lookup import lookup
 from pricewright.operators.ordering import head, keep_latest, row_index
-from pricewright.operators.spans import ON_CUT, SPAN, Cuts
+from pricewright.operators.skew import ON_CUT, SPAN, Cuts
 from tests.support import assert_rows, assert_same_rows, column, frame, physical_plan
 
 pytestmark = pytest.mark.usefixtures("spread_out")

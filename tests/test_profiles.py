@@ -44,6 +44,11 @@ def test_summary_edge_cases(spark, values, expected):
     assert_rows(summaries.describe_numeric(numbers(spark, values)), [("x", *expected)], tolerance=0)
 
 
+def test_columns_are_described_in_table_order(spark):
+    table = spark.range(3).selectExpr("id AS z", "'x' AS text", "id AS a", "id AS m")
+    assert [row.column_name for row in summaries.describe(table).collect()] == ["z", "a", "m"]
+
+
 def test_group_summaries_are_exact_when_groups_span_many_slices(spark):
     rng = np.random.default_rng(4)
     groups = np.where(rng.random(6000) < 0.5, 7, rng.integers(0, 60, 6000))

@@ -1,4 +1,4 @@
-"""Fitted models are judged on held-out rows of a made-up price that depends on cost alone."""
+"""Fitted models are measured on held-out rows of a made-up price that depends on cost alone."""
 
 import json
 import random
