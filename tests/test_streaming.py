@@ -16,6 +16,7 @@ from pricewright.operators.drift import batch_changes
 from pricewright.operators.frames import small_table
 from pricewright.operators.ordering import keep_latest
 from pricewright.sources.catalog import SCHEMAS, stream_table
+from pricewright.storage import exists
 from pricewright.streaming.drift import DriftAlerts, DriftMonitor
 from pricewright.streaming.model_metrics import SlidingModelMetrics
 from pricewright.streaming.observations import ColumnProfiler, CsvCleaner, ObservationScorer
@@ -221,3 +222,14 @@ def test_a_gap_in_the_features_is_no_reason_to_retrain(spark, output, deliver):
     job = DriftRetrainer(spark, output, lambda: sales, ["unit_cost"], settings=ForestSettings(n_trees=2))
     decisions = deliver(job, "scoring_batches", [snapshot(1, 1.0), snapshot(2, NAN)])
     assert_rows(decisions.select("batch_id", "n_compared", "retrained"), [(1, 0, True), (2, 1, False)])
+
+
+def test_a_forest_fitted_ahead_is_dropped_if_its_alarm_does_not_hold(spark, output, deliver):
+    # Once the second day's sales are known, both costs have the same mean price.
+    rows = [(1, 1, 1.0, 2.0), (2, 1, 9.0, 18.0), (3, 2, 1.0, 18.0), (4, 2, 9.0, 2.0)]
+    schema = "obs_id bigint, observed_at timestamp_ntz, unit_cost double, unit_price double"
+    sales = frame(spark, schema, [(number, datetime(2025, 1, day), *sale) for number, day, *sale in rows])
+    job = DriftRetrainer(spark, output, lambda: sales, ["unit_cost"], settings=ForestSettings(n_trees=2))
+    decisions = deliver(job, "scoring_batches", [snapshot(1, 1.0), snapshot(2, 9.0), snapshot(3, 1.0)])
+    assert column(decisions, "retrained", "batch_id") == [True, True, False]
+    assert [exists(spark, job.model_path(batch)) for batch in (1, 2, 3)] == [True, True, False]
