@@ -15,7 +15,7 @@ from pricewright.functions.columns import as_struct_type, col, cols
 from pricewright.operators.frames import small_table
 from pricewright.operators.ordering import keep_latest
 from pricewright.session import run_concurrently
-from pricewright.storage import glob, write_json, write_table
+from pricewright.storage import exists, glob, write_json, write_table
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -115,16 +115,12 @@ class BatchTable(_Table):
 
     def replace(self, rows: DataFrame, batches: Sequence[int]) -> None:
         """Make ``rows`` the contents of ``batches``, and touch no others."""
-        stored = set(self.batches()).intersection(batches)
-        rows = self._conform(rows).persist()
-        try:
-            self._overwrite(rows, "batch_id")
-            filled = {row.batch_id for row in rows.select("batch_id").distinct().collect()} if stored else set()
-        finally:
-            rows.unpersist()
-        # A dynamic overwrite passes over a partition that has no rows left.
+        before = {folder: glob(self.spark, f"{folder}/*") for folder in map(self._folder, batches)}
+        self._overwrite(self._conform(rows), "batch_id")
+        # A dynamic overwrite passes over a batch that has no rows left. It shows by still having its old files.
+        outdated = [folder for folder, files in before.items() if files and exists(self.spark, files[0])]
         no_rows = self.read(batches=[]).drop("batch_id")
-        run_concurrently(self.spark, [partial(write_table, no_rows, self._folder(batch)) for batch in stored - filled])
+        run_concurrently(self.spark, [partial(write_table, no_rows, folder) for folder in outdated])
 
     def batches(self) -> list[int]:
         """The ids of the stored batches, ascending."""

@@ -96,6 +96,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="pricewright-")
+        _make_temporary(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -104,10 +105,15 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path inside a folder made for this call, which is removed when the application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/pricewright-{uuid.uuid4().hex}"
+    _make_temporary(spark, folder)
+    return f"{folder}/{name}"
+
+
+def _make_temporary(spark: SparkSession, folder: str) -> None:
+    """Make a folder whose name this module has just chosen, and have it removed when the application ends."""
     file_system, target = _resolve(spark, folder)
     file_system.mkdirs(target)
     file_system.deleteOnExit(target)
-    return f"{folder}/{name}"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -11,17 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 from pricewright.session import run_concurrently, session_settings, shuffle_partitions
 from pricewright.sources.tables import AppendTable
 
-_ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
-
-# For state that grows with the number of rows: keep it on the executors' disks, and checkpoint a log of its changes.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_ROCKSDB}.changelogCheckpointing.enabled": "true",
-    # Counting the rows in the state costs a second lookup for every write.
-    f"{_ROCKSDB}.trackTotalNumberOfRows": "false",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that grows with the number of rows: on the executors' disks, in one partition per core.
+
+    The first run fixes the partitions for good. On a cluster that will grow, set ``spark.default.parallelism``.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the rows in the state costs a second lookup for every write.
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    }
 
 
 def small_state(spark: SparkSession) -> dict[str, str]:

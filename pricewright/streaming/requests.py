@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricewright.operators.pricing import FLAT_UNIT_PRICE, answer_json_requests, is_accepted, price_requests
 from pricewright.sources.tables import AppendTable, SnapshotTable
-from pricewright.streaming.base import LARGE_STATE, StreamJob
+from pricewright.streaming.base import StreamJob, large_state
 
 
 class _RequestStream(StreamJob):
@@ -21,7 +21,7 @@ class _RequestStream(StreamJob):
     def __init__(
         self, spark: SparkSession, output: str, unit_price: float = FLAT_UNIT_PRICE, max_delay: str | None = None
     ):
-        super().__init__(spark, output, LARGE_STATE)
+        super().__init__(spark, output, large_state(spark))
         self.unit_price = unit_price
         self.max_delay = max_delay
 

@@ -1,9 +1,10 @@
 import json
+import shutil
 
 import pytest
 
 from pricewright.cli import main
-from tests.support import tables_folder, write_files
+from tests.support import assert_same_rows, tables_folder, write_files
 
 
 @pytest.fixture
@@ -60,3 +61,37 @@ def test_a_report_is_shown_or_saved(spark, tables, tmp_path, capsys):
     assert "bin_lo" in capsys.readouterr().out
     main(["report", "price_histogram", tables, "--save", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path)).count() == 30
+
+
+def test_features_are_built_and_then_applied(spark, tables, tmp_path):
+    source = f"{tables}/price_observations.parquet"
+    columns = ["--categorical", "market", "--numeric", "unit_cost", "--keys", "obs_id"]
+    main(["build-features", source, f"{tmp_path}/built", *columns])
+    main(["apply-features", source, f"{tmp_path}/built/fitted", f"{tmp_path}/applied"])
+    built, applied = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("built/table", "applied"))
+    assert_same_rows(built.drop("unit_price"), applied.select("obs_id", "market", "unit_cost"))
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "models", "result"),
+    [
+        ("score", "price_observations", ["price_v1"], ""),
+        ("price", "request_log", [], "responses"),
+        ("merge-predictions", "prediction_log", [], ""),
+        ("log-reports", "metric_reports", [], "history"),
+        ("daily-metrics", "scored_cases", [], ""),
+        ("daily-summaries", "price_observations", [], ""),
+        ("stream-requests", "request_log", [], "responses"),
+        ("stream-revenue", "bulk_requests", [], "totals"),
+        ("stream-profile", "price_observations", [], "profile"),
+        ("stream-scores", "price_observations", ["price_v1", "move_v1"], "scored"),
+        ("stream-metrics", "scored_cases", [], "metrics"),
+        ("stream-alerts", "prediction_log", [], "alerts"),
+    ],
+)
+def test_a_command_stores_its_result(spark, tables, tmp_path, command, table, models, result):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{tables}/{table}.parquet", tmp_path / "inbox")
+    stored_models = [f"{tables}/model_trees.parquet#{name}" for name in models]
+    assert main([command, f"{tmp_path}/inbox", *stored_models, f"{tmp_path}/output"]) == 0
+    assert not spark.read.parquet(f"{tmp_path}/output/{result}").isEmpty()

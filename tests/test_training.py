@@ -77,6 +77,12 @@ def test_an_exported_forest_predicts_the_same(spark, sales, model):
     assert_same_rows(predict(export_forest(spark, model, "price"), sales), predict(model, sales))
 
 
+def test_an_exported_forest_sends_a_gap_the_way_of_most_rows(spark):
+    table = frame(spark, "cost double, price double", [(1.0, 5.0), (1.0, 5.0), (9.0, 50.0)])
+    exported = export_forest(spark, train_forest(table, ["cost"], "price", SETTINGS), "price")
+    assert predict(exported, frame(spark, "cost double", [(None,)])).first().prediction == 5.0
+
+
 def test_importance_goes_to_the_real_cause(spark, model):
     ranking = feature_importances(spark, model)
     assert column(ranking, "feature", "place") == FEATURES
@@ -143,9 +149,11 @@ def test_the_classifier_is_saved_with_its_class_names(spark, sales, tmp_path):
     assert set(column(predict(load_model(spark, f"{tmp_path}/model"), sales), "prediction", "id")) == {"raise ", "Cut"}
 
 
-def test_a_classifier_with_one_class_predicts_it(sales):
+def test_a_classifier_with_one_class_predicts_it(spark, sales):
     model = train_classifier(sales.withColumn("move", F.lit("hold")), FEATURES, "move", SETTINGS)
     assert_rows(predict(model, sales).select("prediction").distinct(), [("hold",)])
+    with pytest.raises(ValueError, match="regression forest"):
+        export_forest(spark, model, "move")
 
 
 @pytest.mark.parametrize("keys", [["id"], []], ids=["keyed", "keyless"])
