@@ -46,7 +46,7 @@ def leaf_values(trees: Sequence[tuple], features: Sequence[pa.Array]) -> Iterato
     # Each value gets two slots. A gap is NaN in the first, which goes right, and -inf in the second, which goes left.
     slots = np.stack([rows, np.where(np.isnan(rows), -np.inf, rows)], axis=2).ravel()
     row_starts = np.arange(len(rows)) * 2 * rows.shape[1]
-    # pack_tree has checked every position, and NumPy gathers twice as fast when it need not check them again.
+    # pack_tree has checked every position, and NumPy gathers much faster when it need not check them again.
     take = partial(np.take, mode="wrap")
     for slot, threshold, children, leaf, depth in trees:
         node = 0

@@ -1,6 +1,7 @@
 """What all streaming jobs share: an output folder, a checkpoint inside it, and writes that can be replayed."""
 
 import math
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import partial
@@ -13,6 +14,8 @@ from pricewright.sources.tables import AppendTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
+_STARTING = threading.Lock()
+
 
 def large_state(spark: SparkSession) -> dict[str, str]:
     """Settings for state that grows with the number of rows: on the executors' disks, in one partition per core.
@@ -71,7 +74,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._publish_cached if self.cache_batches else self.publish)
         )
-        with session_settings(stream.sparkSession, self.state_settings):
+        # A query copies the session's settings as it starts, so jobs that share a session start one at a time.
+        with _STARTING, session_settings(stream.sparkSession, self.state_settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
