@@ -50,8 +50,10 @@ def fold_number(keys: Sequence[str], folds: int, seed: int = 42) -> Column:
     return (F.conv(F.substring(shuffle_rank(keys, seed), 1, 8), 16, 10).cast("bigint") % folds).cast("int")
 
 
-def train_val_split(df: DataFrame, keys: Sequence[str], test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    """Add ``split``: ``validation`` for the first ``ceil(test_size * n)`` rows of the shuffle, else ``train``.
+def train_val_split(
+    df: DataFrame, keys: Sequence[str], test_size: float = 0.2, seed: int = 42, name: str = "split"
+) -> DataFrame:
+    """Add ``name``: ``validation`` for the first ``ceil(test_size * n)`` rows of the shuffle, else ``train``.
 
     The sizes are exact if ``keys`` are unique; rows that share a key always share a side. Nothing is sorted: the last
     validation rank is looked up, and the split is a comparison with it. ``df`` is computed once, into a scratch table
@@ -72,15 +74,15 @@ def train_val_split(df: DataFrame, keys: Sequence[str], test_size: float = 0.2,
     is_borderline = F.col("_prefix") == prefix
     last = _nth_rank(rows.where(is_borderline).select(rank.alias("rank")), prefix, counts[prefix], place)
     is_validation = (F.col("_prefix") < prefix) | (is_borderline & (rank <= last))
-    return rows.withColumn("split", F.when(is_validation, VALIDATION).otherwise(TRAIN)).drop("_prefix")
+    return rows.withColumn(name, F.when(is_validation, VALIDATION).otherwise(TRAIN)).drop("_prefix")
 
 
 def split_sides(
     df: DataFrame, keys: Sequence[str], test_size: float = 0.2, seed: int = 42
 ) -> tuple[DataFrame, DataFrame]:
     """The training rows and the validation rows of :func:`train_val_split`."""
-    marked = train_val_split(df, keys, test_size, seed)
-    train, validation = (marked.where(F.col("split") == side).drop("split") for side in (TRAIN, VALIDATION))
+    marked = train_val_split(df, keys, test_size, seed, name="_side")
+    train, validation = (marked.where(F.col("_side") == side).drop("_side") for side in (TRAIN, VALIDATION))
     return train, validation
 
 

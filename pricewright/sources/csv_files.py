@@ -6,9 +6,9 @@ dates, and does not tell a short record from an overlong one. So every field is
 
 import csv
 import re
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -239,13 +239,14 @@ def _split_line(line: Column, text_schema: StructType) -> Column:
 
 def _unique_names(header: Sequence[str]) -> list[str]:
     """Name blank and repeated header fields the way pandas does: ``Unnamed: 2``, ``price.1``."""
-    seen = Counter()
-    names = []
-    for position, field in enumerate(header):
-        name = field or f"Unnamed: {position}"
-        names.append(f"{name}.{seen[name.lower()]}" if seen[name.lower()] else name)
-        seen[name.lower()] += 1
-    return names
+    fields = [field or f"Unnamed: {position}" for position, field in enumerate(header)]
+    given = {field.lower() for field in fields}
+    names = {}
+    for field in fields:
+        suffixed = (name for number in count(1) if (name := f"{field}.{number}").lower() not in given)
+        free = next(candidate for candidate in chain([field], suffixed) if candidate.lower() not in names)
+        names[free.lower()] = free
+    return list(names.values())
 
 
 def _file_name() -> Column:

@@ -5,6 +5,7 @@ import io
 import random
 from datetime import date, datetime
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
@@ -76,6 +77,11 @@ def test_windows_files_and_unusual_headers(spark, tmp_path):
     assert_rows(table, [(1.5, "`", 2, 3, 4)])
 
 
+def test_a_repeated_header_field_does_not_take_the_name_of_another(spark, tmp_path):
+    path = write_files(tmp_path, {"a.csv": "x,x,x.1,x\n1,2,3,4\n"})
+    assert read_csv(spark, path).first().asDict() == pd.read_csv(f"{path}/a.csv").iloc[0].to_dict()
+
+
 @pytest.mark.parametrize("lines", [False, True])
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_fields_split_as_pythons_writer_joined_them(spark, tmp_path, quoting, lines):

@@ -36,6 +36,11 @@ def test_an_empty_side_is_an_error(spark, n, share):
         splitting.train_val_split(spark.range(n), ["id"], share)
 
 
+def test_the_sides_keep_all_columns_whatever_their_names(spark):
+    train, validation = splitting.split_sides(spark.range(5).selectExpr("id", "-id AS split"), ["id"])
+    assert_rows(train.union(validation), [(key, -key) for key in range(5)])
+
+
 def test_folds_follow_the_hash(spark):
     folds = spark.range(200).withColumn("fold", splitting.fold_number(["id"], 5))
     assert_rows(folds, [(key, int(digest(key)[:8], 16) % 5) for key in range(200)])
