@@ -3,11 +3,14 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewright.session import session_settings
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -20,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, so that it names the same place on every machine."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toUri().toASCIIString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, sorted."""
     file_system, target = _resolve(spark, pattern)
@@ -131,3 +140,19 @@ def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
 def materialise(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``df`` once into a scratch table. Unlike a checkpoint, later scans can skip columns and partitions."""
     return write_table(df, scratch_path(df.sparkSession, "table"), *partition_by)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Gives a function like :func:`materialise`, for the steps of a job that must be sparing with disk.
+
+    Its tables lie in a folder made for this block, and go with it when the block ends. The shuffle files of each action
+    in the block go as soon as that action is done.
+    """
+    folder = scratch_path(spark, "steps")
+    try:
+        with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            yield lambda df, *partition_by: write_table(df, f"{folder}/{uuid.uuid4().hex}", *partition_by)
+    finally:
+        file_system, target = _resolve(spark, folder)
+        file_system.delete(target, True)
