@@ -3,18 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.llm import bpe
-from pricewright.llm.corpus import load_table, tokenizer_file
+from pricewright.llm import bpe, personal_patterns, secret_scan
+from pricewright.llm.corpus import load_table, only_documents, tokenizer_file
+from pricewright.llm.decontamination import flag_contamination
 from pricewright.llm.language_id import identify_languages, learn_languages
+from pricewright.llm.near_duplicates import near_duplicate_classes
+from pricewright.llm.neighbours import build_index, search_index
+from pricewright.llm.personal_data import bootstrap_tagger, find_personal_data
+from pricewright.llm.quality import score_quality
+from pricewright.llm.spans import span_report
 from pricewright.llm.token_counts import count_tokens, read_pieces
 from pricewright.llm.token_shards import read_token_shards, write_token_shards
-from pricewright.storage import scratch_path
+from pricewright.storage import materialise, scratch_path
 
 SHARD_TOKENIZER = "byte_bpe_50k.json"
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 UNIGRAM_PIECES = "piece_bpe_32k.model"
 
 
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that a label marks as being of good quality."""
+    good = load_table(spark, folder, "labels").where((F.col("quality") == 1) & F.col("doc_id").isNotNull())
+    return only_documents(load_table(spark, folder, "documents"), good)
+
+
+def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one of its class to keep."""
+    return near_duplicate_classes(load_table(spark, folder, "documents")).drop("n_rows")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those that match a pattern, and the places of all."""
+    return span_report(secret_scan.scan_secrets(load_table(spark, folder, "documents")), list(secret_scan.PATTERNS))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted documents, and whether that is low enough to keep it."""
+    return score_quality(load_table(spark, folder, "documents"), trusted_documents(spark, folder))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, and if so, of which and where."""
+    return flag_contamination(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language. A quarter of them is ``held_out`` from learning, to measure accuracy on."""
     docs = load_table(spark, folder, "documents")
@@ -45,3 +77,15 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens under a unigram model, and the log-probability of that split."""
     return count_tokens(load_table(spark, folder, "documents"), read_pieces(tokenizer_file(UNIGRAM_PIECES)))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what matches a pattern, and the places of all of it."""
+    docs = load_table(spark, folder, "documents")
+    return span_report(find_personal_data(docs, bootstrap_tagger(docs)), list(personal_patterns.PATTERNS))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every embedding whose id is divisible by 50, the five nearest others that an index of all of them finds."""
+    vectors = load_table(spark, folder, "embeddings")
+    return search_index(materialise(build_index(vectors)), vectors.where(F.col("vec_id") % 50 == 0), k=5)

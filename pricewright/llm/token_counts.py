@@ -45,7 +45,7 @@ def read_pieces(path: str | Path) -> dict[str, float]:
 
 
 def count_tokens(docs: DataFrame, pieces: Mapping[str, float]) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, and ``n_tokens`` and ``log_prob`` of its likeliest split into ``pieces``.
+    """One row per row of ``docs``: ``doc_id``, and ``n_tokens`` and ``log_prob`` of its best split into ``pieces``.
 
     A text gains a leading space, and a pre-token is a word with the white space before it. A character that no piece
     covers falls back on one token per UTF-8 byte. Of equally likely splits, the one with the longest last piece wins.
