@@ -8,8 +8,8 @@ import sys
 
 from pyspark import cloudpickle
 
-from pricewright.models.persistence import load_model, save_model
-from pricewright.models.scoring import evaluate_classifier, predict
+from pricewright.models.persistence import PreparedModel, load_model, save_model
+from pricewright.models.scoring import BlockScorer, evaluate_classifier, predict
 from pricewright.models.training import BoostingSettings, ForestSettings, train_boosted, train_classifier, train_forest
 from pricewright.operators.cleaning import check_complete, drop_missing, missing_counts
 from pricewright.operators.correlation import correlation_matrix
@@ -27,12 +27,16 @@ from pricewright.operators.summaries import column_mean, describe
 from pricewright.session import build_session
 from pricewright.sources.csv_files import read_csv, write_csv
 from pricewright.sources.metric_files import log_metrics, write_metrics
+from pricewright.streaming.drift import DriftMonitor
 
 __version__ = "0.1.0"
 
 __all__ = [
+    "BlockScorer",
     "BoostingSettings",
+    "DriftMonitor",
     "ForestSettings",
+    "PreparedModel",
     "build_session",
     "check_complete",
     "classification_metrics",

@@ -39,7 +39,7 @@ _ARGUMENTS = {
     "observations": {"help": "table of observations to retrain on"},
     "--save": {"help": "write the result to this folder as Parquet instead of showing its first rows"},
     "--schema": {"help": "columns and types as DDL, such as 'id bigint, price double'"},
-    "--multiline": {"action": "store_true", "help": "allow line breaks inside quotes; one task then reads each file"},
+    "--multiline": {"action": "store_true", "help": "allow line feeds inside quotes; one task then reads each file"},
     "--keys": {"nargs": "+", "default": [], "help": "columns that identify a row"},
     "--categorical": {"nargs": "+", "default": [], "help": "columns to encode"},
     "--numeric": {"nargs": "+", "default": [], "help": "columns to standardise"},
@@ -51,7 +51,7 @@ _ARGUMENTS = {
     "--depth": {"type": int, "default": ForestSettings.max_depth, "help": "greatest depth of a tree"},
     "--unit-price": {"type": float, "default": FLAT_UNIT_PRICE, "help": "price of one unit"},
     "--threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "change beyond which a prediction drifts"},
-    "--max-delay": {"help": "forget request ids after this long, such as '14 days'; later requests are lost"},
+    "--state-partitions": {"type": int, "help": "partitions for the remembered request ids; the first run fixes them"},
     "--interval": {"help": "keep running and look for input this often, such as '1 minute'"},
 }
 
@@ -234,16 +234,17 @@ def stream_files(spark, source, output, schema, interval):
 
 
 @_command
-def stream_requests(spark, source, output, unit_price, max_delay, interval):
+def stream_requests(spark, source, output, unit_price, state_partitions, interval):
     """Answer a stream of JSON pricing requests, each once."""
-    job = RequestResponder(spark, output, unit_price, max_delay)
+    job = RequestResponder(spark, output, unit_price, state_partitions)
     _follow(job, stream_table(spark, source, "request_log"), interval)
 
 
 @_command
-def stream_revenue(spark, source, output, unit_price, max_delay, interval):
+def stream_revenue(spark, source, output, unit_price, state_partitions, interval):
     """Keep hourly totals of a stream of typed requests."""
-    _follow(HourlyRevenue(spark, output, unit_price, max_delay), stream_table(spark, source, "bulk_requests"), interval)
+    job = HourlyRevenue(spark, output, unit_price, state_partitions)
+    _follow(job, stream_table(spark, source, "bulk_requests"), interval)
 
 
 @_command
@@ -283,4 +284,4 @@ def retrain(spark, source, observations, output, threshold, trees, depth, interv
     """Watch arriving batches for drift and retrain the forest on each alarm."""
     read_sales = partial(spark.read.parquet, observations)
     job = DriftRetrainer(spark, output, read_sales, threshold=threshold, settings=ForestSettings(trees, depth))
-    _follow(job, stream_table(spark, source, "scoring_batches", whole_deliveries=True), interval)
+    _follow(job, stream_table(spark, source, "scoring_batches"), interval)

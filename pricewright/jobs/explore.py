@@ -16,7 +16,9 @@ from pricewright.operators.ordering import head
 from pricewright.operators.summaries import describe_categorical, describe_numeric
 from pricewright.session import run_concurrently
 from pricewright.sources.csv_files import ORDER, STATUS, SURPLUS_FIELDS, scan_csv, schema_from_types
-from pricewright.storage import materialise, require_apart, write_table
+from pricewright.storage import exists, materialise, require_apart, write_table
+
+_NUMERIC_PARTS = ("correlations", "histogram", "density")
 
 _OVERVIEW = """
     column_name string, n bigint, n_missing bigint, mean double, std double, min double, q25 double, median double,
@@ -30,8 +32,8 @@ def explore_dataset(
 
     The report is a set of Parquet tables below ``output``: ``column_types``, ``preview``, ``summary``, ``missing``,
     ``correlations``, and the ``histogram`` and ``density`` of the ``price`` column. Parts that need numbers are left
-    out if there are none, but a few words among the prices do not hide the rest of them. Returned is an overview with a
-    row per numeric column: its summary, its gaps and its correlation with the price.
+    out if there are none, or emptied if an earlier run wrote them, but a few words among the prices do not hide the
+    rest. Returned is an overview with a row per numeric column: its summary, gaps and correlation with the price.
     """
     require_apart(spark, source, output)
     records = scan_csv(spark, source, multiline=multiline)
@@ -47,6 +49,9 @@ def explore_dataset(
         return name, part
 
     parts = _report_parts(table, types, price)
+    for path in (f"{output}/{name}" for name in _NUMERIC_PARTS if name not in parts):
+        if exists(spark, path):
+            write_table(small_table(spark, [], spark.read.parquet(path).schema), path)
     return _overview(dict(run_concurrently(spark, [partial(write_part, *part) for part in parts.items()])), price)
 
 

@@ -1,19 +1,20 @@
 """Jobs that turn delivered CSV files into data sets that the other jobs can rely on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricewright.functions.columns import as_struct_type, cols
-from pricewright.operators.cleaning import drop_missing
-from pricewright.operators.ordering import row_index
+from pricewright.functions.runs import place_in_run
+from pricewright.operators.cleaning import missing_cells
+from pricewright.operators.lookup import lookup
 from pricewright.session import run_concurrently
 from pricewright.sources.csv_files import (
     BAD_VALUE,
     FILE,
     LINE,
     OK,
-    ORDER,
+    SPLIT,
     STATUS,
     SURPLUS_FIELDS,
     rejected_lines,
@@ -21,7 +22,10 @@ from pricewright.sources.csv_files import (
     scan_with_schema,
     write_csv,
 )
-from pricewright.storage import materialise, require_apart, write_table
+from pricewright.storage import checkpoint, materialise, require_apart, write_table
+
+# The scan takes what follows "file_name=" in a folder's name for the name of the file that the folder holds.
+_OUTPUT_FILE = "processed_file_name"
 
 
 def preprocess_csv(
@@ -29,21 +33,36 @@ def preprocess_csv(
 ) -> DataFrame:
     """Drop the incomplete records of raw CSV files and renumber the rest.
 
-    The kept records replace ``<output>/records`` as headed CSV, in order of file name and line, and are returned with
-    that ``row_index``. Records with surplus fields replace ``<output>/quarantine``. A value that does not fit its type
-    counts as missing; without a ``schema`` the types are inferred. ``multiline`` allows line breaks inside quotes.
+    The kept records are returned with their ``row_index``, in order of file name and line. They replace
+    ``<output>/records`` as headed CSV, in a folder for each split of the input, whose names sort in the same order.
+    Records with surplus fields replace ``<output>/quarantine``. A value that does not fit its type counts as missing;
+    without a ``schema`` the types are inferred. ``multiline`` allows line feeds inside quotes.
+
+    A split is already in order, so no record is shuffled: its index is its place among the kept records of its split,
+    plus the number of those in the earlier splits.
     """
     require_apart(spark, source, output)
     records, schema = scan_with_schema(spark, source, schema, multiline)
-    typed = materialise(records.in_file_order().typed(schema))
-    surplus = rejected_lines(typed, SURPLUS_FIELDS)
+    typed = records.typed(schema).withColumn("_split_id", F.xxhash64(SPLIT))
+    is_complete = missing_cells(typed, schema.names) == 0
+    # A checkpoint keeps each split in one task, and so in one file of the output.
+    typed = checkpoint(typed.withColumn("_place", place_in_run(F.when(is_complete, F.col("_split_id")))))
 
     def keep_complete() -> DataFrame:
-        complete = drop_missing(typed, schema.names).select(ORDER, *cols(schema.names))
-        numbered = row_index(complete, [ORDER]).drop(ORDER)
-        write_csv(numbered.select(*cols(schema.names)), f"{output}/records")
-        return numbered
+        complete = typed.where(F.col("_place").isNotNull())
+        splits = complete.groupBy(FILE, SPLIT, "_split_id").agg(F.count("*").alias("_size"))
+        first = F.sum("_size").over(Window.orderBy(FILE, SPLIT)) - F.col("_size")
+        offsets = checkpoint(splits.select("_split_id", first.alias("_first")))
+        numbered = lookup(complete, {"_split_id": offsets})
+        if offsets.isEmpty():
+            write_csv(numbered.select(*cols(schema.names)), f"{output}/records")
+        else:
+            name = F.format_string("rows-from-%019d", "_first").alias(_OUTPUT_FILE)
+            files = numbered.withColumn(_OUTPUT_FILE, name).sortWithinPartitions(_OUTPUT_FILE, "_place")
+            write_csv(files.select(_OUTPUT_FILE, *cols(schema.names)), f"{output}/records", _OUTPUT_FILE)
+        return numbered.select((F.col("_first") + F.col("_place")).alias("row_index"), *cols(schema.names))
 
+    surplus = rejected_lines(typed, SURPLUS_FIELDS)
     kept, _ = run_concurrently(spark, [keep_complete, lambda: write_table(surplus, f"{output}/quarantine")])
     return kept
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.columns import cols
 from pricewright.jobs.ingest import preprocess_csv
 from pricewright.jobs.training import validation_report
-from pricewright.models.persistence import load_model, save_model
+from pricewright.models.persistence import PreparedModel, load_model, save_model
 from pricewright.models.training import ForestSettings, finite_rows, train_forest
 from pricewright.operators.cleaning import check_complete
 from pricewright.operators.features import FittedFeatures, fit_features
@@ -19,7 +19,7 @@ from pricewright.operators.splitting import TRAIN, VALIDATION, train_val_split
 from pricewright.sources.catalog import MODEL_FEATURES, RAW_SALE
 from pricewright.sources.csv_files import read_csv
 from pricewright.sources.metric_files import write_metrics
-from pricewright.storage import folder_size, read_json, require_apart, require_path, write_json, write_table
+from pricewright.storage import fingerprint, read_json, require_apart, require_path, write_json, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -39,14 +39,15 @@ class ModelRecipe:
 def raw_files_to_model(spark: SparkSession, source: str, output: str, recipe: ModelRecipe = ModelRecipe()) -> DataFrame:
     """Clean and validate raw CSV files, fit codes, scaling and a forest on 80% of them, and evaluate on the rest.
 
-    Below ``output`` go the ``processed`` CSV files, the split ``examples``, the ``model`` with its codes and
-    statistics, its ``metrics`` as JSON and the scored ``validation`` rows, which are also returned. A run resumes after
-    the last stage that finished with the same recipe and the same amount of input.
+    Below ``output`` go the ``processed`` CSV files, the split ``examples``, the codes and statistics of the
+    ``features``, the ``model`` with a copy of those, its ``metrics`` as JSON and the scored ``validation`` rows, which
+    are also returned. A run resumes after the last stage that finished with the same recipe, unless a file has been
+    added, removed or changed since.
     """
     require_path(spark, source)
     require_apart(spark, source, output)
     run = _Run(spark, source, output, recipe)
-    inputs = json.dumps({"source": source, **folder_size(spark, source), **asdict(recipe)})
+    inputs = json.dumps({"source": source, "files": fingerprint(spark, source), **asdict(recipe)})
     stages = [run.clean, run.validate, run.prepare, run.train, run.evaluate]
     _run_stages(spark, f"{output}/progress.json", inputs, stages)
     return spark.read.parquet(f"{output}/validation")
@@ -66,7 +67,8 @@ class _Run:
         recipe = self.recipe
         records = preprocess_csv(self.spark, self.source, f"{self.output}/processed", recipe.schema)
         needed = dict.fromkeys(["row_index", *recipe.ids, *recipe.categorical, *recipe.numeric, recipe.target])
-        write_table(train_val_split(records.select(*cols(needed)), ["row_index"]), f"{self.output}/examples", "split")
+        sides = train_val_split(records.select(*cols(needed)), ["row_index"], is_stored=True)
+        write_table(sides, f"{self.output}/examples", "split")
 
     def validate(self) -> None:
         """Stop unless the processed files read back without a gap."""
@@ -77,15 +79,16 @@ class _Run:
     def prepare(self) -> None:
         """Fit codes and scaling on the training rows alone."""
         fitted = fit_features(self._side(TRAIN), self.recipe.categorical, self.recipe.numeric)
-        fitted.save(self.spark, f"{self.output}/model/features")
+        fitted.save(self.spark, f"{self.output}/features")
 
     def train(self) -> None:
-        """Fit the forest, and save it beside the codes and statistics."""
+        """Fit the forest, and save it together with the codes and statistics."""
         features = [*self.recipe.categorical, *self.recipe.numeric]
         target = self.recipe.target
-        prepared = FittedFeatures.load(self.spark, f"{self.output}/model/features").transform(self._side(TRAIN))
-        forest = train_forest(finite_rows(prepared, [*features, target]), features, target, self.recipe.forest)
-        save_model(forest, f"{self.output}/model/forest")
+        fitted = FittedFeatures.load(self.spark, f"{self.output}/features")
+        prepared = finite_rows(fitted.transform(self._side(TRAIN)), [*features, target])
+        forest = train_forest(prepared, features, target, self.recipe.forest)
+        save_model(PreparedModel(fitted, forest), f"{self.output}/model")
 
     def evaluate(self) -> None:
         """Score the validation rows with the model as it was saved."""

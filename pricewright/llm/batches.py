@@ -31,6 +31,9 @@ def map_batches(df: DataFrame, work: Callable[[Batches], Iterable[Columns]], sch
         for columns in work(batch for batch in batches if len(batch)):
             if len(columns[0]):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on, and would otherwise hold the most memory that any of its tasks has needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return df.mapInArrow(run, struct)
 

@@ -19,18 +19,25 @@ _MEMO_BYTES = 32 * 2**20
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 
-def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The chunks of texts, and the bounds of the texts among them.
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 bytes, their end included, whether a chunk may be cut off there.
 
-    Cuts come before each space or line feed that certainly follows something other than white space. Leaving out a
-    doubtful cut only makes a chunk longer.
+    That is before a space or line feed which certainly follows something other than white space. Leaving out a doubtful
+    place only makes a chunk longer.
     """
-    data, bounds = utf8_bytes(texts)
     gaps = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) + 1
     last = data[gaps - 1]
     doubtful = (last <= ord(" ")) | ((last >= 0x80) & np.isin(data[gaps - 2], _WIDE_SPACE_BYTES))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps[~doubtful]] = is_cut[bounds] = True
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[gaps[~doubtful]] = True
+    return is_end
+
+
+def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of texts, and the bounds of the texts among them."""
+    data, bounds = utf8_bytes(texts)
+    is_cut = word_ends(data)
+    is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return byte_strings(data, cuts, pa.string()), np.searchsorted(cuts, bounds)
 

@@ -6,6 +6,7 @@ the shards through PyArrow, so the folder must be on a file system that it suppo
 
 import json
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import chain
@@ -18,8 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from pricewright.llm.arrays import bounds_of, byte_strings, run_bounds
+from pricewright.llm.arrays import bounds_of, byte_strings, run_bounds, utf8_bytes
 from pricewright.llm.batches import Batches, Columns, map_batches, text_blocks
 from pricewright.llm.chunks import CHUNKED_BLOCK_BYTES, ChunkMemo, join_lists
 from pricewright.llm.corpus import keyed_texts
@@ -29,7 +31,7 @@ from pricewright.storage import exists, scratch_tables, uri, write_table
 
 _SHARD_FIELDS = "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, start bigint"
 
-_TEXTS_PER_CALL = 2048
+_CHUNKS_PER_RUN = 64
 _IDS_PER_READ = 2**20
 
 
@@ -50,7 +52,7 @@ def write_token_shards(
         raise FileExistsError(f"Token shards need a new folder: {folder}")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     width = bits_needed(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
-    by_chunks = _splits_at_white_space(json.loads(definition))
+    by_chunks = _is_plain_byte_level(json.loads(definition))
     shipped, location = spark.sparkContext.broadcast(definition), uri(spark, folder)
 
     def write(batches: Batches) -> Iterator[Columns]:
@@ -116,16 +118,16 @@ def read_token_shards(spark: SparkSession, folder: str, raw: bool = False) -> Da
     return map_batches(files, read, f"doc_id bigint, start bigint, n_tokens bigint, ids {ids_type}")
 
 
-def _splits_at_white_space(definition: dict) -> bool:
-    """Whether a tokenizer is of the byte-level kind, whose tokens never cross the end of a chunk."""
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens", [])
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer's tokens spell out the bytes of a text exactly, and never cross the end of a chunk."""
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
+        and not (splitter.get("add_prefix_space") or definition["normalizer"])
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] or re.search("[^!-~]", token["content"]) for token in added)
     )
 
 
@@ -137,12 +139,18 @@ def _tokenizer(definition: str, by_chunks: bool) -> Callable[[pa.Array], pa.List
     tokenizer.no_padding()
 
     def tokenize(texts: pa.Array) -> pa.ListArray:
-        parts = []
-        for start in range(0, len(texts) + 1, _TEXTS_PER_CALL):
-            strings = texts[start : start + _TEXTS_PER_CALL].to_pylist()
-            encoded = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32())))
-        return pa.concat_arrays(parts)
-
-    memo = ChunkMemo(tokenize)
+        encoded = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array((encoding.ids for (encoding,) in encoded), pa.list_(pa.int32()), size=len(texts))
+
+    def tokenize_chunks(chunks: pa.Array) -> pa.ListArray:
+        """The library's cost is mostly per text, so it gets runs of chunks, and the tokens' bytes tell them apart."""
+        data, bounds = utf8_bytes(chunks)
+        starts_run = ~word_ends(data)[bounds] | (np.arange(len(bounds)) % _CHUNKS_PER_RUN == 0)
+        ids = tokenize(byte_strings(data, bounds[starts_run], pa.string())).flatten()
+        coded = ids.dictionary_encode()
+        widths = np.array([len(tokenizer.id_to_token(token)) for token in coded.dictionary.to_pylist()], np.int32)
+        firsts = bounds_of(widths[coded.indices.to_numpy()]).searchsorted(bounds)
+        return pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), ids)
+
+    memo = ChunkMemo(tokenize_chunks)
     return (lambda texts: join_lists(*memo.apply(texts))) if by_chunks else tokenize

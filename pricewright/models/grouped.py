@@ -1,24 +1,35 @@
-"""One forest per group, for groups such as product categories: few in number, but each of any size.
+"""One forest per group, for groups such as product categories, each of which may have any size.
 
 Fitting a group inside one task would not survive a category with a third of all sales. Instead the rows are stored by
 group once, and every group gets a distributed fit that reads only its own files and takes as many tasks as its size
-calls for. The fits run side by side, the largest first.
+calls for. The fits run side by side, the largest first. Everything else is done for all groups at once.
 """
 
 import hashlib
 from collections.abc import Sequence
 from functools import partial
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import col
-from pricewright.models.persistence import load_model, save_model
-from pricewright.models.scoring import TableModel, predict
+from pricewright.functions.columns import col, cols
+from pricewright.models.examples import Summary, summary_columns
+from pricewright.models.persistence import load_model
+from pricewright.models.scoring import TableModel
+from pricewright.models.stored import BROADCAST_NODES, StoredForest
 from pricewright.models.training import ForestSettings, train_forest
+from pricewright.models.tree_arrays import leaf_values, pack_tree
+from pricewright.operators.frames import small_table
+from pricewright.operators.lookup import lookup
 from pricewright.operators.splitting import TRAIN
 from pricewright.session import run_concurrently
-from pricewright.storage import materialise, scratch_path, write_table
+from pricewright.sources.catalog import SCHEMAS
+from pricewright.storage import checkpoint, materialise, scratch_path
+
+_UNGROUPED = "ungrouped"
 
 
 def train_per_group(
@@ -28,42 +39,65 @@ def train_per_group(
     target: str,
     models_path: str,
     settings: ForestSettings = ForestSettings(),
+    broadcast_nodes: int = BROADCAST_NODES,
 ) -> DataFrame:
-    """Fit and save a forest on the training rows of each ``group``; null is a group like any other.
+    """Fit a forest on the training rows of each ``group``; null is a group like any other.
 
-    ``df`` carries the ``split`` column of ``train_val_split``. Its validation rows come back with their group's
-    ``n_train`` and ``prediction``, which is null for a group without training rows.
+    The forests replace ``models_path`` as one table of trees. ``df`` carries the ``split`` column of
+    ``train_val_split``. Its validation rows come back with their group's ``n_train`` and ``prediction``, which is null
+    for a group without training rows. One job saves, and one scores, as many groups as fit into ``broadcast_nodes``.
     """
-    spark = df.sparkSession
-    is_train = F.col("split") == TRAIN
-    # The folders are named by a hash, because not every value can be part of a path.
-    rows = materialise(df.withColumn("_hash", F.xxhash64(col(group))), "_hash")
-    sizes = rows.groupBy("_hash", col(group)).agg(F.count_if(is_train).alias("n_train")).collect()
-    if not sizes:
+    spark, name, is_train = df.sparkSession, F.col("_model"), F.col("split") == TRAIN
+    named = df.withColumn("_model", F.coalesce(F.sha2(col(group).cast("string"), 256), F.lit(_UNGROUPED)))
+    rows = materialise(named.hint("rebalance", "_model"), "_model")
+    summaries = checkpoint(rows.where(is_train).groupBy(name).agg(*summary_columns(features, target)))
+    if summaries.isEmpty():
         raise ValueError("No training row remains")
-    scored_path = scratch_path(spark, "scored")
-
-    def fit_and_score(value_hash: int, value: str | int | None, n_train: int) -> None:
-        own = rows.where((F.col("_hash") == value_hash) & col(group).eqNullSafe(value))
-        validation = own.where(~is_train).drop("_hash", "split").withColumn("n_train", F.lit(n_train).cast("bigint"))
-        if n_train:
-            model = train_forest(own.where(is_train), features, target, settings)
-            save_model(model, f"{models_path}/{_group_folder(value)}")
-            scored = predict(model, validation)
+    validation = lookup(rows.where(~is_train), {"_model": summaries.select(name, F.col("n_rows").alias("n_train"))})
+
+    def fit(row: Row) -> list[dict]:
+        model = train_forest(rows.where(is_train & (name == row[0])), features, target, settings, Summary(*row[1:]))
+        return [{"tree_id": at, "model_name": row[0], "nodes": nodes} for at, nodes in enumerate(model.stored_trees())]
+
+    waiting = summaries.orderBy(F.desc("n_rows")).toLocalIterator()
+    groups_at_once = max(broadcast_nodes // (settings.n_trees * 2 ** (settings.max_depth + 1)), 1)
+    scored_path, mode = scratch_path(spark, "scored"), "overwrite"
+    while wave := list(islice(waiting, groups_at_once)):
+        forests = run_concurrently(spark, [partial(fit, row) for row in wave])
+        trees = small_table(spark, [tree for forest in forests for tree in forest], SCHEMAS["model_trees"])
+        own = validation.where(name.isin([row[0] for row in wave]))
+        if len(wave) > 1:
+            scored = _score(own, trees, features)
         else:
-            scored = validation.withColumn("prediction", F.lit(None).cast("double"))
-        write_table(scored, f"{scored_path}/{_group_folder(value)}")
+            scored = StoredForest(trees, broadcast_nodes=broadcast_nodes).transform(own)
+        trees.write.parquet(models_path, mode)
+        scored.write.parquet(scored_path, mode)
+        mode = "append"
 
-    largest_first = sorted(sizes, key=lambda size: size.n_train, reverse=True)
-    run_concurrently(spark, [partial(fit_and_score, *size) for size in largest_first])
-    return spark.read.parquet(scored_path, recursiveFileLookup=True)
+    unfitted = validation.where(F.col("n_train").isNull()).fillna(0, ["n_train"])
+    return spark.read.parquet(scored_path).unionByName(unfitted, allowMissingColumns=True).drop("_model", "split")
 
 
 def load_group_model(spark: SparkSession, models_path: str, value: str | int | None) -> TableModel:
-    """The forest that :func:`train_per_group` saved for one group."""
-    return load_model(spark, f"{models_path}/{_group_folder(value)}")
+    """The forest that :func:`train_per_group` saved for one group, under a digest that can be part of a path."""
+    name = _UNGROUPED if value is None else hashlib.sha256(str(value).encode()).hexdigest()
+    return load_model(spark, models_path, name)
+
+
+def _score(rows: DataFrame, trees: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add to each row the ``prediction`` of the forest that its column ``_model`` names."""
+    stored, packed = trees.toArrow(), {}
+    for name, nodes in zip(stored["model_name"].to_pylist(), stored["nodes"]):
+        packed.setdefault(name, []).append(tuple(pack_tree(nodes.values, features, [])))
+    forests = rows.sparkSession.sparkContext.broadcast(packed)
 
+    @F.arrow_udf("double")
+    def score(names: pa.Array, *values: pa.Array) -> pa.Array:
+        coded, predictions = names.dictionary_encode(), np.empty(len(names))
+        for code, name in enumerate(coded.dictionary.to_pylist()):
+            own = np.flatnonzero(coded.indices.to_numpy() == code)
+            leaves = np.array(list(leaf_values(forests.value[name], [column.take(own) for column in values])))
+            predictions[own] = leaves.mean(axis=0).clip(leaves.min(axis=0), leaves.max(axis=0))
+        return pa.array(predictions)
 
-def _group_folder(value: str | int | None) -> str:
-    """A digest, because group names may differ only in case or hold characters that a path cannot."""
-    return "ungrouped" if value is None else hashlib.sha256(str(value).encode()).hexdigest()
+    return rows.withColumn("prediction", score("_model", *[feature.cast("double") for feature in cols(features)]))

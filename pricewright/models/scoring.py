@@ -64,13 +64,20 @@ class BlockScorer:
         return df.withColumn("prediction", score(inputs))
 
 
+def as_table_model(
+    model: TableModel | BlockModel, features: Sequence[str] | None, prediction_type: str = "double"
+) -> TableModel:
+    """``model`` itself, or if ``features`` are named, a :class:`BlockScorer` that gives them to it."""
+    if not features and not hasattr(model, "transform"):
+        raise ValueError("Name the features that the model's predict method expects")
+    return BlockScorer(model, features, prediction_type) if features else model
+
+
 def predict(
     model: TableModel | BlockModel, df: DataFrame, features: Sequence[str] | None = None, output: str = "prediction"
 ) -> DataFrame:
     """``df`` with the model's prediction as the column ``output``. Name ``features`` for a :class:`BlockModel`."""
-    if not features and not hasattr(model, "transform"):
-        raise ValueError("Name the features that the model's predict method expects")
-    scorer = BlockScorer(model, features) if features else model
+    scorer = as_table_model(model, features)
     kept = [name for name in df.columns if name != output]
     # A model may rewrite its input columns or add working ones, so the caller's columns travel beside them.
     copies = {f"_kept_{index}": col(name) for index, name in enumerate(kept)}
@@ -78,9 +85,15 @@ def predict(
     return scored.select(*copies, "prediction").toDF(*kept, output)
 
 
-def evaluate_classifier(model: TableModel, df: DataFrame, label: str) -> DataFrame:
-    """Score the rows that have a ``label``; return ``n_rows``, accuracy and weighted precision, recall and F1."""
-    scored = predict(model, df.where(~is_missing(df.schema[label])), output="_class")
+def evaluate_classifier(
+    model: TableModel | BlockModel, df: DataFrame, label: str, features: Sequence[str] | None = None
+) -> DataFrame:
+    """Score the rows that have a ``label``; return ``n_rows``, accuracy and weighted precision, recall and F1.
+
+    Name ``features`` for a :class:`BlockModel`, which must predict values of the label's type.
+    """
+    scorer = as_table_model(model, features, df.schema[label].dataType.simpleString())
+    scored = predict(scorer, df.where(~is_missing(df.schema[label])), output="_class")
     return classification_metrics(scored, label, "_class").drop("n_skipped")
 
 

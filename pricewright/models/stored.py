@@ -20,7 +20,7 @@ from pricewright.functions.columns import col, cols
 from pricewright.functions.missing import finite
 from pricewright.models.tree_arrays import leaf_values, pack_tree
 from pricewright.operators.frames import union_all, with_every_position
-from pricewright.storage import checkpoint, write_table
+from pricewright.storage import checkpoint, rewrite_table
 
 # The most nodes in one broadcast, about 40 MB. A larger forest is applied in several passes over the rows.
 BROADCAST_NODES = 1_000_000
@@ -89,7 +89,7 @@ class StoredForest:
     def save(self, path: str, n_trees: int | None = None) -> None:
         """Replace ``path`` with a table of this forest's trees, or of its first ``n_trees``."""
         ids = [tree_id for group in self._groups for tree_id in group][:n_trees]
-        write_table(self.trees.where(F.col("tree_id") <= ids[-1]), path)
+        rewrite_table(self.trees.where(F.col("tree_id") <= ids[-1]), path)
 
     def _broadcast(self, group: Sequence[int]) -> Broadcast:
         stored = self.trees.where(F.col("tree_id").between(group[0], group[-1])).select("tree_id", "nodes").toArrow()

@@ -51,19 +51,25 @@ def fold_number(keys: Sequence[str], folds: int, seed: int = 42) -> Column:
 
 
 def train_val_split(
-    df: DataFrame, keys: Sequence[str], test_size: float = 0.2, seed: int = 42, name: str = "split"
+    df: DataFrame,
+    keys: Sequence[str],
+    test_size: float = 0.2,
+    seed: int = 42,
+    name: str = "split",
+    is_stored: bool = False,
 ) -> DataFrame:
     """Add ``name``: ``validation`` for the first ``ceil(test_size * n)`` rows of the shuffle, else ``train``.
 
     The sizes are exact if ``keys`` are unique; rows that share a key always share a side. Nothing is sorted: the last
     validation rank is looked up, and the split is a comparison with it. ``df`` is computed once, into a scratch table
-    that also holds the first digits of each rank, so later scans seldom need the hash. Raises ``ValueError`` if no
-    training row would remain.
+    that also holds the first digits of each rank, so later scans seldom need the hash. One that ``is_stored``
+    already is scanned in its place. Raises ``ValueError`` if no training row would remain.
     """
     if not 0 < test_size < 1:
         raise ValueError(f"test_size must lie strictly between 0 and 1, not {test_size}")
     rank = shuffle_rank(keys, seed)
-    rows = materialise(df.withColumn("_prefix", rank.substr(1, _PREFIX_DIGITS)))
+    rows = df.withColumn("_prefix", rank.substr(1, _PREFIX_DIGITS))
+    rows = rows if is_stored else materialise(rows)
     counts = dict(rows.groupBy("_prefix").count().collect())
     n_rows = sum(counts.values())
     n_validation = math.ceil(Fraction(str(test_size)) * n_rows)

@@ -33,8 +33,13 @@ def drift_latest_batch(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drift_latest_verdict(spark: SparkSession, tables: str) -> DataFrame:
-    """The one-row answer to whether the newest batch drifted, for a scheduler or an alert to act on."""
-    return drift.prediction_drift(*drift.newest_batches(_entries(spark, tables)), _KEYS)
+    """The one-row answer to whether the newest batch drifted, for a scheduler or an alert to act on.
+
+    It is that batch's row of :func:`drift_history`, so ``batch_id`` tells a new alarm from the last. Only the two
+    newest batches are compared, and an empty log has no row.
+    """
+    current, previous = drift.newest_batches(_entries(spark, tables))
+    return drift.drift_history(current.union(previous), _KEYS).orderBy(F.desc("batch_id")).limit(1)
 
 
 def drift_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -79,7 +84,8 @@ def top_drifting_products(spark: SparkSession, tables: str, limit: int = 100) ->
 def feature_changes_by_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Which model inputs moved in each scoring batch, to explain a drift alarm or to see one coming.
 
-    There is a row per feature for every batch that shares products with the batch before it.
+    There is a row per feature for every batch that shares products with the batch before it. A value that goes
+    missing or comes back counts as a change, since it moves a prediction too.
     """
     snapshots = keep_latest(load_table(spark, tables, "scoring_batches"), ["batch_id", *_KEYS], ["row_id"])
     return drift.feature_changes(snapshots, _KEYS, MODEL_FEATURES)

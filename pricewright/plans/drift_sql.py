@@ -39,10 +39,7 @@ DRIFT_LATEST_BATCH = f"""
     FROM (SELECT * FROM entries WHERE batch_id = (SELECT previous_batch_id FROM newest)) earlier
     FULL JOIN (SELECT * FROM entries WHERE batch_id = (SELECT batch_id FROM newest)) later USING (product_id)"""
 
-DRIFT_LATEST_VERDICT = f"""
-    SELECT count(*) FILTER (status NOT IN ('new', 'gone')) AS n_compared, count(*) - n_compared AS n_unmatched,
-           count(*) FILTER (status = 'drifted') AS n_drifted, max(abs(change)) AS max_change, n_drifted > 0 AS drift
-    FROM ({DRIFT_LATEST_BATCH})"""
+DRIFT_LATEST_VERDICT = f"{DRIFT_HISTORY} ORDER BY batch_id DESC LIMIT 1"
 
 DRIFT_THRESHOLD_SWEEP = f"""
     WITH {batch_changes()}
@@ -79,16 +76,19 @@ TOP_DRIFTING_PRODUCTS = f"""
           FROM changes GROUP BY product_id)
     LEFT JOIN products USING (product_id) WHERE n_drifted > 0 ORDER BY place LIMIT 100"""
 
-_SHIFTS = ", ".join(finite(f"later.{name}") + " - " + finite(f"earlier.{name}") for name in MODEL_FEATURES)
+_BEFORE = ", ".join(not_nan(f"earlier.{name}") for name in MODEL_FEATURES)
+_AFTER = ", ".join(not_nan(f"later.{name}") for name in MODEL_FEATURES)
 
 FEATURE_CHANGES_BY_BATCH = f"""
     WITH snapshots AS (
         SELECT *, dense_rank() OVER (ORDER BY batch_id) AS place FROM scoring_batches
         QUALIFY row_number() OVER (PARTITION BY batch_id, product_id ORDER BY row_id DESC) = 1),
-    shifts AS (
-        SELECT later.batch_id, unnest({list(MODEL_FEATURES)}) AS feature, unnest([{_SHIFTS}]) AS shift
+    moves AS (
+        SELECT later.batch_id, unnest({list(MODEL_FEATURES)}) AS feature, unnest([{_BEFORE}]) AS was,
+               unnest([{_AFTER}]) AS now
         FROM snapshots later
         JOIN snapshots earlier ON earlier.product_id = later.product_id AND earlier.place = later.place - 1)
-    SELECT batch_id, feature, count(shift) AS n_compared, count(*) FILTER (shift <> 0) AS n_changed,
+    SELECT batch_id, feature, count(shift) AS n_compared, count(*) FILTER (now IS DISTINCT FROM was) AS n_changed,
+           count(was) FILTER (now IS NULL) AS n_lost, count(now) FILTER (was IS NULL) AS n_regained,
            avg(shift) AS mean_shift, max(abs(shift)) AS max_change
-    FROM shifts GROUP BY batch_id, feature"""
+    FROM (SELECT *, {finite("now")} - {finite("was")} AS shift FROM moves) GROUP BY batch_id, feature"""

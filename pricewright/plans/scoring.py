@@ -1,17 +1,36 @@
 """Reports that apply ready-made models to the observations."""
 
+from functools import partial
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewright.jobs.scoring import evaluate_model, score_table
-from pricewright.models.scoring import BlockModel, LinearModel, compare_models, predict
+from pricewright.models.persistence import PreparedModel, load_model, save_model
+from pricewright.models.scoring import BlockModel, BlockScorer, LinearModel, TableModel, compare_models, predict
 from pricewright.models.stored import StoredForest
-from pricewright.sources.catalog import load_table
-from pricewright.storage import scratch_path
+from pricewright.operators.features import fit_features
+from pricewright.session import run_concurrently
+from pricewright.sources.catalog import MODEL_FEATURES, load_table
+from pricewright.storage import materialise, scratch_path
 
 # A hand-set rule of thumb for the price, and the features that its weights belong to.
 RULE_OF_THUMB = LinearModel(intercept=1.5, weights=(0.8, 0.4, 2.0, -4.0))
 RULE_FEATURES = ("unit_cost", "rival_price", "demand_index", "discount")
 
+# The least price that the shop asks, as a multiple of the cost.
+MARKUP = 1.25
+
+
+class RivalMatcher:
+    """A :class:`BlockModel` that asks the rival's price less our discount, but never less than the ``MARKUP``."""
+
+    FEATURES = ("unit_cost", "rival_price", "discount")
+
+    def predict(self, features: pd.DataFrame) -> pd.Series:
+        return (features.rival_price * (1 - features.discount)).clip(lower=MARKUP * features.unit_cost)
+
 
 def stored_model(spark: SparkSession, tables: str, name: str) -> StoredForest:
     """One of the forests in the table ``model_trees``."""
@@ -37,6 +56,38 @@ def score_custom_model(
     return predict(model, load_table(spark, tables, "price_observations"), features).select("obs_id", "prediction")
 
 
+def score_saved_models(
+    spark: SparkSession, tables: str, output: str | None = None, cutoff: str = "2025-05-01"
+) -> DataFrame:
+    """Each observation as scored by four kinds of model after their release to ``output``.
+
+    A release saves a model to ``staging``, and copies what it loads from there to ``live``; the copies loaded from
+    ``live`` score. They are two stored forests, a markup on the cost, and a linear rule on the standardised cost and
+    the channel's code, saved with the statistics and codes of the time before ``cutoff``.
+    """
+    output = output or scratch_path(spark, "models")
+    columns = ["obs_id", "observed_at", "channel", *MODEL_FEATURES]
+    rows = materialise(load_table(spark, tables, "price_observations").select(*columns).distinct())
+    earlier = rows.where(F.col("observed_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    rule = BlockScorer(LinearModel(24.0, (10.0, 1.0)), ["unit_cost", "channel"])
+    makers = {
+        "forest_price": lambda: stored_model(spark, tables, "price_v1"),
+        "predicted_move": lambda: stored_model(spark, tables, "move_v1"),
+        "custom_price": lambda: BlockScorer(LinearModel(0.0, (MARKUP,)), ["unit_cost"]),
+        "prepared_price": lambda: PreparedModel(fit_features(earlier, ["channel"], ["unit_cost"]), rule),
+    }
+
+    def release(name: str) -> TableModel:
+        save_model(makers[name](), f"{output}/staging/{name}")
+        save_model(load_model(spark, f"{output}/staging/{name}"), f"{output}/live/{name}")
+        return load_model(spark, f"{output}/live/{name}")
+
+    scored = rows
+    for name, model in zip(makers, run_concurrently(spark, [partial(release, name) for name in makers])):
+        scored = predict(model, scored, output=name)
+    return scored.select("obs_id", *makers)
+
+
 def evaluate_move_model(
     spark: SparkSession, tables: str, output: str | None = None, model: str = "move_v1"
 ) -> DataFrame:

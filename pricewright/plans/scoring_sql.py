@@ -16,6 +16,19 @@ SCORE_CUSTOM_MODEL = f"""
                    + 2 * {finite("demand_index")} - 4 * {finite("discount")} AS prediction
     FROM price_observations"""
 
+SCORE_SAVED_MODELS = f"""
+    WITH sales AS (SELECT DISTINCT obs_id, observed_at, channel, {finite("unit_cost")} AS cost FROM price_observations),
+    earlier AS (SELECT * FROM sales WHERE observed_at < '2025-05-01'),
+    codes AS (
+        SELECT channel, row_number() OVER (ORDER BY channel) - 1 AS code
+        FROM earlier WHERE channel IS NOT NULL GROUP BY channel),
+    costs AS (SELECT avg(cost) AS mean, if(min(cost) = max(cost), 1, stddev_pop(cost)) AS deviation FROM earlier)
+    SELECT obs_id, prediction AS forest_price, predicted_move, 1.25 * cost AS custom_price,
+           24 + 10 * (cost - mean) / deviation + coalesce(code, -1) AS prepared_price
+    FROM costs, sales LEFT JOIN codes USING (channel)
+    JOIN {predicted_prices("price_observations", "obs_id", "price_v1")} USING (obs_id)
+    JOIN {predicted_moves("price_observations", "obs_id", "move_v1")} USING (obs_id)"""
+
 EVALUATE_MOVE_MODEL = f"""
     WITH cases AS (
         SELECT 'move_v1' AS model_name, price_move AS actual_move, predicted_move

@@ -64,11 +64,10 @@ def product_categories(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "products").select("product_id", "category")
 
 
-def stream_table(spark: SparkSession, path: str, name: str, whole_deliveries: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Follow the folder ``path``, into which Parquet files with the schema of table ``name`` are delivered.
 
-    A large backlog is divided between micro-batches, unless ``whole_deliveries`` asks for all waiting files at once.
+    A large backlog is divided between micro-batches.
     """
     require_path(spark, path)
-    reader = spark.readStream if whole_deliveries else bounded_stream_reader(spark)
-    return reader.schema(SCHEMAS[name]).parquet(path)
+    return bounded_stream_reader(spark).schema(SCHEMAS[name]).parquet(path)

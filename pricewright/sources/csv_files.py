@@ -1,7 +1,9 @@
 """Headed CSV files, read and written with the conventions that pandas users expect.
 
-Spark's reader splits the fields, but its typing does not fit: it knows one missing token, infers 32-bit integers and
-dates, and does not tell a short record from an overlong one. So every field is read as text and typed here.
+Spark's parser splits the fields, but its typing does not fit: it knows one missing token, infers 32-bit integers and
+dates, and does not tell a short record from an overlong one. So every field is read as text and typed here. Nor do its
+lines fit, since it ends one at any carriage return and skips those of only white space. Here a line ends at a line
+feed, with or without a carriage return before it, and only headers and empty lines are not records.
 """
 
 import csv
@@ -16,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from pricewright.functions.columns import as_struct_type, col, cols, quoted
+from pricewright.functions.runs import place_in_run
 from pricewright.functions.text_values import parse_text, token_to_null
 from pricewright.operators.cleaning import normalise_missing
 from pricewright.operators.frames import evaluate_once, melt, name_at, with_every_position
@@ -27,6 +30,7 @@ FILE = "_file"
 ORDER = "_order"
 LINE = "_line"
 STATUS = "_status"
+SPLIT = "_split"
 
 OK = "ok"
 BAD_VALUE = "bad_value"
@@ -35,13 +39,11 @@ SURPLUS_FIELDS = "surplus_fields"
 REJECTED_LINE = "file_name string, status string, line string"
 
 _SURPLUS = "_surplus"
-_SPLIT = "_split"
-_PARTS_FOLDER = "/file_name="
+_PARTS_FOLDER = "file_name="
 _QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
 
 # Column pruning is off because the parser can only count a record's fields if it reads them all.
 _DIALECT = {"escape": '"', "columnNameOfCorruptRecord": LINE, "columnPruning": "false"}
-_HEADED_FILES = {"header": "true", "recursiveFileLookup": "true"}
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class CsvRecords:
 
     def in_file_order(self) -> "CsvRecords":
         """Add ``ORDER``, which sorts records by file name and then by line, without reading a file in one task."""
-        order = F.struct(FILE, _SPLIT, F.monotonically_increasing_id().alias("row"))
+        order = F.struct(FILE, SPLIT, F.monotonically_increasing_id().alias("row"))
         return replace(self, rows=self.rows.withColumn(ORDER, order))
 
     def column_types(self, infinities: bool = False) -> DataFrame:
@@ -90,7 +92,7 @@ class CsvRecords:
         return columns.select(name_at(self.names).alias("column_name"), "*")
 
     def typed(self, schema: StructType, infinities: bool = False) -> DataFrame:
-        """Every record in the types of ``schema``, with its ``FILE``, ``LINE`` and ``STATUS``.
+        """Every record in the types of ``schema``, with its ``FILE``, ``SPLIT``, ``LINE`` and ``STATUS``.
 
         Missing tokens and the fields that a short record lacks are null. So is a value that does not fit its type,
         which makes the status ``bad_value``. A record with too many fields is all null and ``surplus_fields``.
@@ -106,7 +108,7 @@ class CsvRecords:
                 status = status.when(F.col("_values")[field.name].isNull() & token_to_null(text).isNotNull(), BAD_VALUE)
 
         record = F.when(~F.col(_SURPLUS), F.struct(*[value.alias(name) for name, value in values.items()]))
-        about = [name for name in (FILE, LINE, ORDER) if name in self.rows.columns]
+        about = [name for name in (FILE, SPLIT, LINE, ORDER) if name in self.rows.columns]
         parsed = evaluate_once(self.rows, "_values", record)
         return parsed.select(*about, "_values.*", status.otherwise(OK).alias(STATUS))
 
@@ -121,7 +123,7 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     require_path(spark, path)
     for file in data_files(spark, path):
         not_a_pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", file)
-        if first := spark.read.text(not_a_pattern).where(F.trim("value") != "").first():
+        if first := _filled_lines(spark.read, not_a_pattern).first():
             return next(csv.reader([first.value]))
     raise ValueError(f"No CSV header found in {path}")
 
@@ -131,19 +133,19 @@ def scan_csv(
 ) -> CsvRecords:
     """The records of the file or folder ``path``. A file whose header differs from ``names`` fails the scan.
 
-    ``multiline`` allows line breaks inside quotes, at the price that a file cannot be split between tasks. ``lines``
+    ``multiline`` allows line feeds inside quotes, at the price that a file cannot be split between tasks. ``lines``
     keeps the original text of every record, not only of those with the wrong number of fields.
     """
     require_path(spark, path)
     if multiline and lines:
         raise ValueError("Original lines are only available for single-line records")
-    return _scan(spark.read.option("multiLine", multiline), path, list(names or read_header(spark, path)), lines)
+    return _scan(spark.read, path, list(names or read_header(spark, path)), multiline, lines)
 
 
 def stream_csv(spark: SparkSession, path: str, names: Sequence[str]) -> CsvRecords:
     """The records of the files that land in the folder ``path``, as a stream."""
     require_path(spark, path)
-    return _scan(bounded_stream_reader(spark), path, list(names), lines=False)
+    return _scan(bounded_stream_reader(spark), path, list(names), multiline=False, lines=False)
 
 
 def schema_from_types(column_types: DataFrame) -> StructType:
@@ -175,13 +177,14 @@ def read_csv(
     return records.typed(schema, infinities=True).where(fits).select(*cols(schema.names))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, *partition_by: str) -> None:
     """Replace ``path`` with headed CSV files that keep every value exactly. Missing values are empty fields."""
-    rows = normalise_missing(df)
-    if len(df.columns) == 1:
+    rows, fields = normalise_missing(df), df.drop(*partition_by).columns
+    if len(fields) == 1:
         # A lone empty field would make an empty line, which is no record. The empty string is written in quotes.
-        rows = rows.select(F.coalesce(col(df.columns[0]).cast("string"), F.lit("")).alias(df.columns[0]))
-    rows.write.mode("overwrite").options(
+        rows = rows.withColumn(fields[0], F.coalesce(col(fields[0]).cast("string"), F.lit("")))
+    rows.write.mode("overwrite").partitionBy(*partition_by).options(
+        partitionOverwriteMode="static",
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
@@ -212,25 +215,40 @@ def file_completeness(spark: SparkSession, path: str, names: Sequence[str] | Non
     return verdicts.withColumn("is_valid", F.col("n_malformed") + F.col("n_incomplete") == 0)
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, path: str, header: list[str], lines: bool) -> CsvRecords:
+def _filled_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    text = F.col("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    whole = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    return whole.where(~text.isin("", "\r")).select(line.alias("value"), *_origin())
+
+
+def _origin() -> list[Column]:
+    return [_file_name().alias(FILE), F.struct("_metadata.file_path", "_metadata.file_block_start").alias(SPLIT)]
+
+
+def _scan(
+    reader: DataFrameReader | DataStreamReader, path: str, header: list[str], multiline: bool, lines: bool
+) -> CsvRecords:
     names = _unique_names(header)
     text_schema = StructType([StructField(name, StringType()) for name in [*names, LINE]])
-    reader = reader.options(**_HEADED_FILES, enforceSchema=names != header)
-    origin = [_file_name().alias(FILE), F.struct("_metadata.file_path", "_metadata.file_block_start").alias(_SPLIT)]
-    if lines:
-        # With a separator and a quote that no line can hold, the reader skips headers but leaves each line whole.
-        whole = reader.options(sep="\n", quote="\r").schema(StructType().add(",".join(names), "string")).csv(path)
-        line = col(whole.columns[0])
-        parsed = whole.select(*origin, line.alias("_text"), F.inline(F.array(_split_line(line, text_schema))))
-        original = F.col("_text")
+    if multiline:
+        options = {"header": True, "multiLine": True, "recursiveFileLookup": True, "enforceSchema": names != header}
+        parsed = reader.options(**_DIALECT, **options).schema(text_schema).csv(path).select(*_origin(), "*")
     else:
-        parsed = reader.options(**_DIALECT).schema(text_schema).csv(path).select(*origin, "*")
-        original = F.col(LINE)
+        numbered = _filled_lines(reader, path).withColumnRenamed("value", "_text")
+        numbered = numbered.withColumn("_place", place_in_run(F.xxhash64(SPLIT)))
+        is_header = (F.col("_place") == 0) & (F.col(SPLIT)["file_block_start"] == 0)
+        fields = F.array(*[F.lower(F.coalesce(field, F.lit(""))) for field in cols(names)])
+        is_expected = F.col(LINE).isNull() & (fields == F.array(*[F.lower(F.lit(field)) for field in header]))
+        checked = F.assert_true(is_expected, F.concat(F.lit("Unexpected CSV header in "), FILE)).isNotNull()
+        split = numbered.select("*", F.inline(F.array(_split_line(F.col("_text"), text_schema))))
+        parsed = split.where(F.when(is_header, checked).otherwise(True))
 
     # The parser hands over a record's text when the number of fields is wrong; the commas tell in which direction.
     separators = F.regexp_count(F.regexp_replace(LINE, _QUOTED_FIELD, ""), F.lit(","))
     surplus = F.col(LINE).isNotNull() & (separators >= len(names))
-    return CsvRecords(parsed.select(FILE, _SPLIT, original.alias(LINE), surplus.alias(_SURPLUS), *cols(names)), names)
+    original = F.col("_text" if lines else LINE).alias(LINE)
+    return CsvRecords(parsed.select(FILE, SPLIT, original, surplus.alias(_SURPLUS), *cols(names)), names)
 
 
 def _split_line(line: Column, text_schema: StructType) -> Column:

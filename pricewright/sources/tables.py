@@ -105,7 +105,8 @@ class BatchTable(_Table):
     """A Parquet table with a folder per ``batch_id``. Work on some batches never lists or opens the others' files.
 
     A table is either appended to or has its batches replaced. A write that dies while it moves its folders into place
-    leaves some batches done, so it has to be repeated; a streaming job does that by itself.
+    leaves some batches done, so it has to be repeated; a streaming job does that by itself. Rows with a null ``batch_id``
+    are stored in a folder of their own, and belong to no batch.
     """
 
     def append(self, rows: DataFrame, epoch: int) -> list[int]:
@@ -134,7 +135,7 @@ class BatchTable(_Table):
         return f"{self.path}/batch_id={batch}"
 
     def _batches_with(self, subfolder: str) -> list[int]:
-        found = glob(self.spark, self._folder("*") + subfolder)
+        found = glob(self.spark, self._folder("*[0-9]") + subfolder)
         return sorted(int(folder.removesuffix(subfolder).rpartition("=")[2]) for folder in found)
 
     def _overwrite(self, rows: DataFrame, *partition_by: str) -> None:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewright.session import session_settings
 
@@ -66,34 +67,44 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         raise ValueError(f"The output {output} overlaps the input {source}")
 
 
-def folder_size(spark: SparkSession, path: str) -> dict[str, int]:
-    """The number of files and of bytes below ``path``."""
-    file_system, target = _resolve(spark, path)
-    summary = file_system.getContentSummary(target)
-    return {"files": summary.getFileCount(), "bytes": summary.getLength()}
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the path, length and modification time of every file at ``path``. No file is opened."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    n_files, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{n_files}:{digest}"
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one small JSON document, such as settings or a completion marker."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     file_system, target = _resolve(spark, path)
     stream = file_system.create(target, True)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a document written by :func:`write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
     require_path(spark, path)
     file_system, target = _resolve(spark, path)
     stream = file_system.open(target)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write one small JSON document, such as settings or a completion marker."""
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a document written by :func:`write_json`."""
+    return json.loads(read_bytes(spark, path))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach and which outlives any of them.
 
@@ -137,6 +148,11 @@ def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rewrite_table(df: DataFrame, path: str) -> DataFrame:
+    """Like :func:`write_table`, for rows that may themselves have been read from ``path``."""
+    return write_table(checkpoint(df) if exists(df.sparkSession, path) else df, path)
+
+
 def materialise(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``df`` once into a scratch table. Unlike a checkpoint, later scans can skip columns and partitions."""
     return write_table(df, scratch_path(df.sparkSession, "table"), *partition_by)

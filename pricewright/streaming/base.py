@@ -17,13 +17,13 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 _STARTING = threading.Lock()
 
 
-def large_state(spark: SparkSession) -> dict[str, str]:
-    """Settings for state that grows with the number of rows: on the executors' disks, in one partition per core.
+def large_state(spark: SparkSession, partitions: int | None = None) -> dict[str, str]:
+    """Settings for state that grows with the number of rows, which goes to the executors' disks.
 
-    The first run fixes the partitions for good. On a cluster that will grow, set ``spark.default.parallelism``.
+    The first run fixes the number of ``partitions`` for good. By default it is that of the session's shuffles.
     """
     return {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(partitions or shuffle_partitions(spark)),
         f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         # Counting the rows in the state costs a second lookup for every write.

@@ -14,24 +14,19 @@ from pricewright.streaming.base import StreamJob, large_state
 class _RequestStream(StreamJob):
     """Counts each ``request_id`` once.
 
-    By default every id is remembered, so the result is exact however late a request or a copy comes. Where the source
-    guarantees a ``max_delay`` such as ``"14 days"``, passing it bounds the state; requests later than that are lost.
+    Every id is remembered, so the result is exact however late a request or a copy comes. Give ``state_partitions`` the
+    number that the ids will need in the end, because it cannot change after the first run.
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, unit_price: float = FLAT_UNIT_PRICE, max_delay: str | None = None
+        self, spark: SparkSession, output: str, unit_price: float = FLAT_UNIT_PRICE, state_partitions: int | None = None
     ):
-        super().__init__(spark, output, large_state(spark))
+        super().__init__(spark, output, large_state(spark, state_partitions))
         self.unit_price = unit_price
-        self.max_delay = max_delay
 
-    def first_arrivals(self, requests: DataFrame, time: str) -> DataFrame:
+    def first_arrivals(self, requests: DataFrame) -> DataFrame:
         """The stream without the copies of requests that it has already delivered."""
-        requests = requests.where(is_first_in_block(F.col("request_id")))
-        if self.max_delay is None:
-            return requests.dropDuplicates(["request_id"])
-        timed = requests.withColumn("_time", F.col(time).cast("timestamp")).withWatermark("_time", self.max_delay)
-        return timed.dropDuplicates(["request_id", "_time"]).drop("_time")
+        return requests.where(is_first_in_block(F.col("request_id"))).dropDuplicates(["request_id"])
 
 
 class RequestResponder(_RequestStream):
@@ -49,7 +44,7 @@ class RequestResponder(_RequestStream):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         answers = answer_json_requests(stream.select("request_id", "received_at", "body"), self.unit_price)
-        return self.first_arrivals(answers, "received_at")
+        return self.first_arrivals(answers)
 
     def publish(self, rows: DataFrame, epoch: int) -> None:
         self.append_all({self.responses: rows.where(is_accepted()), self.quarantine: rows.where(~is_accepted())}, epoch)
@@ -71,7 +66,7 @@ class HourlyRevenue(_RequestStream):
     def prepare(self, stream: DataFrame) -> DataFrame:
         priced = price_requests(stream, self.unit_price).select("request_id", "requested_at", "status", "total_price")
         return (
-            self.first_arrivals(priced, "requested_at")
+            self.first_arrivals(priced)
             .groupBy(F.window("requested_at", "1 hour"))
             .agg(
                 F.count("*").alias("n_requests"),

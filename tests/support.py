@@ -18,6 +18,8 @@ NAN, INF = math.nan, math.inf
 
 def tables_folder(size: str) -> str:
     """The sample tables of one size, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 

@@ -4,7 +4,7 @@ import shutil
 import pytest
 
 from pricewright.cli import main
-from tests.support import assert_same_rows, tables_folder, write_files
+from tests.support import assert_same_rows, column, tables_folder, write_files
 
 
 @pytest.fixture
@@ -22,6 +22,15 @@ def test_csv_files_go_through_cleaning_training_and_scoring(spark, tmp_path):
     assert spark.read.csv(scored, header=True).where("abs(double(price) - double(prediction)) < 25").count() == 60
 
 
+def test_a_trained_forest_scores_a_gap_like_an_average_row(spark, tmp_path):
+    text = "id,cost,price\n" + "".join(f"{n},{n},{2 * n}\n" for n in range(200))
+    raw = write_files(tmp_path / "raw", {"a.csv": text})
+    main(["train", raw, f"{tmp_path}/model", "--keys", "id", "--trees", "5", "--depth", "4"])
+    spark.sql("VALUES (1, NULL), (2, double('NaN')) AS gaps(id, cost)").write.parquet(f"{tmp_path}/gaps")
+    main(["score", f"{tmp_path}/gaps", f"{tmp_path}/model", f"{tmp_path}/scored"])
+    assert column(spark.read.parquet(f"{tmp_path}/scored"), "prediction", "id") == [pytest.approx(100, 0.2)] * 2
+
+
 def test_a_failed_validation_is_an_exit_status(tables, capsys):
     assert main(["validate", f"{tables}/price_observations.parquet"]) == 1
     assert "'is_valid': False" in capsys.readouterr().out

@@ -9,12 +9,14 @@ import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
+from pricewright.functions.runs import place_in_run
 from pricewright.functions.text_values import MISSING_TOKENS
+from pricewright.jobs import ingest
 from pricewright.jobs.explore import explore_dataset
 from pricewright.jobs.ingest import load_typed_csv, preprocess_csv
 from pricewright.session import session_settings
 from pricewright.sources.csv_files import file_completeness, read_csv, scan_csv, write_csv
-from tests.support import INF, NAN, assert_rows, assert_same_rows, column, frame, write_files
+from tests.support import INF, NAN, assert_rows, assert_same_rows, column, frame, physical_plan, write_files
 
 SCHEMA = "id bigint, name string, price double"
 DIRTY = """id,name,price
@@ -77,6 +79,26 @@ def test_windows_files_and_unusual_headers(spark, tmp_path):
     assert_rows(table, [(1.5, "`", 2, 3, 4)])
 
 
+@pytest.mark.parametrize("split_bytes", ["7", "1m"])
+def test_carriage_returns_and_lines_of_white_space_are_data(spark, tmp_path, split_bytes):
+    text = '\nid,name,price\n1,"a\rb",2\n2,c\rd,3\r\n  \n\t\n\n\r\nid,name,price\n3,"e\r",4'
+    path = write_files(tmp_path, {"a.csv": text, "b.csv": "id,name,price\n1,x,1\n \n"})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        rows = scan_csv(spark, f"{path}/a.csv").rows
+        assert (rows.select("_split").distinct().count() > 3) == (split_bytes == "7")
+        whole = [("1", "a\rb", "2"), ("2", "c\rd", "3"), ("id", "name", "price"), ("3", "e\r", "4")]
+        assert_rows(rows.select("id", "name", "price"), [*whole, ("  ", None, None), ("\t", None, None)])
+        assert_rows(file_completeness(spark, path), [("a.csv", 6, 0, 2, False), ("b.csv", 2, 0, 1, False)])
+
+
+def test_lines_are_counted_across_batches_and_around_rows_that_do_not_count(spark):
+    keys = [0, 0, None, 0, 5, None, None, None, 5, 5, 0, 7]
+    table = frame(spark, "n int, key bigint", enumerate(keys)).coalesce(1)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        places = column(table.withColumn("place", place_in_run(table.key)), "place", "n")
+    assert places == [0, 1, None, 2, 0, None, None, None, 1, 2, 0, 0]
+
+
 def test_a_repeated_header_field_does_not_take_the_name_of_another(spark, tmp_path):
     path = write_files(tmp_path, {"a.csv": "x,x,x.1,x\n1,2,3,4\n"})
     assert read_csv(spark, path).first().asDict() == pd.read_csv(f"{path}/a.csv").iloc[0].to_dict()
@@ -145,6 +167,25 @@ def test_rows_keep_file_order_when_files_are_split_between_tasks(spark, tmp_path
     assert column(once, "id", "row_index") == column(twice, "id", "row_index") == list(range(1300))
 
 
+def test_preprocessing_numbers_and_writes_the_records_without_shuffling_them(spark, tmp_path, spread_out, monkeypatch):
+    plans = []
+
+    def recording(action):
+        return lambda df, *arguments: plans.append((df.columns, physical_plan(df))) or action(df, *arguments)
+
+    for name in ("checkpoint", "write_csv"):
+        monkeypatch.setattr(ingest, name, recording(getattr(ingest, name)))
+    kept = preprocess_csv(spark, write_files(tmp_path / "raw", {"a.csv": DIRTY}), f"{tmp_path}/out", SCHEMA)
+    with_records = [physical_plan(kept), *(plan for columns, plan in plans if "price" in columns)]
+    assert len(with_records) == 3 and not any(" Exchange " in plan for plan in with_records)
+
+
+def test_preprocessing_that_keeps_nothing_still_writes_a_header(spark, tmp_path):
+    source = write_files(tmp_path / "raw", {"a.csv": "id,name,price\n1,NA,2\n"})
+    assert preprocess_csv(spark, source, f"{tmp_path}/out", SCHEMA).isEmpty()
+    assert read_csv(spark, f"{tmp_path}/out/records").columns == ["id", "name", "price"]
+
+
 def test_a_job_will_not_write_over_its_input(spark, tmp_path):
     source = write_files(tmp_path / "records", {"a.csv": DIRTY})
     with pytest.raises(ValueError, match="overlaps"):
@@ -175,10 +216,12 @@ def test_exploration_writes_every_part(spark, tmp_path):
     assert column(parts["preview"], "net.cost", "_position") == [9, 8, 7, 6, 5]
 
 
-def test_exploration_of_text_alone_summarises_categories(spark, tmp_path):
+def test_exploration_of_text_alone_summarises_categories_and_empties_old_parts(spark, tmp_path):
+    spark.range(30).write.parquet(f"{tmp_path}/report/histogram")
     source = write_files(tmp_path / "raw", {"a.csv": "label\nb\na\nb\n"})
     assert explore_dataset(spark, source, f"{tmp_path}/report").isEmpty()
     assert_rows(spark.read.parquet(f"{tmp_path}/report/summary"), [("label", 3, 2, "b", 2)])
+    assert spark.read.parquet(f"{tmp_path}/report/histogram").isEmpty()
 
 
 def test_a_word_among_the_prices_does_not_hide_the_others(spark, tmp_path):

@@ -74,3 +74,9 @@ def test_only_the_needed_columns_are_read(plan_of, name, columns):
 
 def test_the_newest_batches_are_picked_in_the_scan(plan_of):
     assert len(re.findall(r"PushedFilters: \[[^]]*EqualTo\(batch_id", plan_of("drift_latest_batch"))) == 2
+
+
+@pytest.mark.parametrize("name", ["drift_threshold_sweep", "feature_changes_by_batch"])
+def test_pairs_are_not_shuffled_by_batch(plan_of, name):
+    plan = plan_of(name)
+    assert "BroadcastHashJoin" in plan and not re.search("SortMergeJoin|ShuffledHashJoin", plan)

@@ -9,15 +9,15 @@ from pyspark.errors import StreamingQueryException
 
 from pricewright import session
 from pricewright.models.persistence import load_model
-from pricewright.models.scoring import predict
+from pricewright.models.scoring import LinearModel, predict
 from pricewright.models.stored import StoredForest
 from pricewright.models.training import ForestSettings
 from pricewright.operators.drift import batch_changes
 from pricewright.operators.frames import small_table
 from pricewright.operators.ordering import keep_latest
 from pricewright.sources.catalog import SCHEMAS, stream_table
-from pricewright.storage import exists
-from pricewright.streaming.drift import DriftAlerts, DriftMonitor
+from pricewright.storage import exists, glob
+from pricewright.streaming.drift import DriftAlerts, DriftMonitor, WeeklySalesMonitor
 from pricewright.streaming.model_metrics import SlidingModelMetrics
 from pricewright.streaming.observations import ColumnProfiler, CsvCleaner, ObservationScorer
 from pricewright.streaming.requests import HourlyRevenue, RequestResponder, is_first_in_block
@@ -77,15 +77,16 @@ def test_a_storm_of_copies_is_thinned_out_before_the_shuffle(spark):
     assert (thinned.count(), thinned.distinct().count()) == (2000 + 4, 2000 + 1)
 
 
-@pytest.mark.parametrize("max_delay", [None, "200 days"])
-def test_late_requests_revise_their_hour(spark, output, deliver, max_delay):
+@pytest.mark.parametrize("state_partitions", [None, 3])
+def test_late_requests_revise_their_hour(spark, output, deliver, state_partitions):
     def request(number: int, at: datetime, quantity: float) -> dict:
         return {"request_id": number, "requested_at": at, "product_id": 7, "quantity": quantity}
 
-    job = HourlyRevenue(spark, output, max_delay=max_delay)
+    job = HourlyRevenue(spark, output, state_partitions=state_partitions)
     deliver(job, "bulk_requests", [request(1, JANUARY, 2), request(2, JUNE, NAN)])
     totals = deliver(job, "bulk_requests", [request(1, JANUARY, 2), request(3, JANUARY, 1)], crash=True)
     assert_rows(totals, [(JANUARY.replace(minute=0), 2, 0, 30.0), (JUNE.replace(minute=0), 1, 1, 0.0)])
+    assert len(glob(spark, f"{output}/checkpoint/state/0/[0-9]")) == (state_partitions or 8)
 
 
 def test_a_backlog_is_worked_off_in_bounded_micro_batches(spark, output, deliver, monkeypatch):
@@ -106,6 +107,13 @@ def test_each_file_is_cleaned_once(spark, output, tmp_path):
     assert_rows(job.quarantine.read(), [("b.csv", "surplus_fields", "3,4,5")])
 
 
+def test_arriving_files_keep_carriage_returns_and_lines_of_white_space(spark, output, tmp_path):
+    job = CsvCleaner(spark, output, "name string")
+    inbox = write_files(tmp_path / "inbox", {"a.csv": 'name\n"a\rb"\nc\rd\n  \n\n\t\nname\n', "b.csv": "name\r\ne\r\n"})
+    names = job.catch_up(job.watch(inbox)).select("name")
+    assert_rows(names, [(name,) for name in ("a\rb", "c\rd", "  ", "\t", "name", "e")])
+
+
 def test_the_profile_is_published_after_each_delivery(spark, output, deliver):
     job = ColumnProfiler(spark, output, ["unit_cost"])
     assert_rows(deliver(job, "price_observations", []), [("unit_cost", 0, 0, None, None, None, None)])
@@ -160,7 +168,27 @@ def test_the_monitor_resumes_from_its_stored_baseline(spark, output, deliver, ca
     logged = job.history.read().where("metric = 'n_drifted'")
     assert_rows(logged.select("batch_id", "value"), [(1, 0.0), (2, 0.0), (4, 1.0)])
     warnings = {record.getMessage() for record in caplog.records if record.levelno == logging.WARNING}
-    assert warnings == {"Drift in batch 4: 1 of 1 products moved beyond the threshold"}
+    assert warnings == {"Drift in batch 4: 1 of 1 predictions moved beyond the threshold"}
+
+
+def test_the_monitor_takes_any_keys_batches_and_model(spark, output, deliver, caplog):
+    def sale(number: int, day: int, channel: str | None, cost: float) -> dict:
+        return {"obs_id": number, "observed_at": datetime(2025, 1, day), "channel": channel, "unit_cost": cost}
+
+    job = WeeklySalesMonitor(spark, output, LinearModel(0.0, (2.0,)), ["unit_cost"])
+    first, second, third = date(2025, 1, 6), date(2025, 1, 13), date(2025, 1, 20)
+    start = (first, None, 0, 0, 0, None, False)
+    early = [sale(5, 12, None, 1.0), sale(6, 6, "web", 1.0), sale(9, 20, None, 4.0), {"obs_id": 2, "unit_cost": 7.0}]
+    verdicts = deliver(job, "price_observations", early)
+    assert verdicts.columns[:2] == ["week_start", "previous_week_start"]
+    assert_rows(verdicts, [start, (third, first, 1, 1, 1, 6.0, True)])
+    assert "Drift in batch 2025-01-20" in caplog.text
+
+    late = [sale(1, 7, None, 9.0), sale(7, 13, None, NAN), sale(8, 19, "web", 1.0)]
+    revised = [start, (second, first, 2, 0, 0, 0.0, False), (third, second, 1, 1, 0, None, False)]
+    assert_rows(deliver(job, "price_observations", late, crash=True), revised)
+    with pytest.raises(ValueError, match="integers or dates"):
+        DriftMonitor(spark, output, job.model, batch="sent_at")
 
 
 def log_entry(number: int, batch: int, product: int, price: float) -> dict:
@@ -192,44 +220,58 @@ def test_streamed_alerts_equal_those_of_the_table_at_rest(spark, output, deliver
     assert_same_rows(alerts, batch_changes(entries, ["product_id"]).where("change > 0.1").select(*alerts.columns))
 
 
+def retrainer(spark, output: str, *prices: tuple[datetime, float, float]) -> DriftRetrainer:
+    """A job that knows of 30 sales for each time, cost and price, so that every bootstrap sample has some of each."""
+    rows = [(30 * kind + copy, *sale) for kind, sale in enumerate(prices) for copy in range(30)]
+    sales = frame(spark, "obs_id bigint, observed_at timestamp_ntz, unit_cost double, unit_price double", rows * 2)
+    return DriftRetrainer(spark, output, lambda: sales, ["unit_cost"], settings=ForestSettings(n_trees=2))
+
+
+OLD_PRICES = [(datetime(2024, 12, 1), 1.0, 2.0), (datetime(2024, 12, 1), 9.0, 18.0)]
+
+
 def test_drift_retrains_on_what_is_known_and_the_new_model_carries_on(spark, output, deliver):
-    # Prices are twice the cost on 2 January, and ten times the cost on the 4th and the 20th.
-    periods = [(2, 2), (4, 10), (20, 10)]
-    rows = [
-        (100 * day + cost, datetime(2025, 1, day), cost, factor * cost) for day, factor in periods for cost in (1, 9)
-    ]
-    sales = frame(spark, "obs_id bigint, observed_at timestamp_ntz, unit_cost double, unit_price double", rows)
+    sales = [(2, 1.0, 2.0), (2, 9.0, 18.0), (4, 20.0, 70.0), (20, 30.0, 500.0)]
 
     def job() -> DriftRetrainer:
-        return DriftRetrainer(spark, output, lambda: sales, ["unit_cost"], settings=ForestSettings(n_trees=2))
+        return retrainer(spark, output, *[(datetime(2025, 1, day), *sale) for day, *sale in sales])
 
     deliver(job(), "scoring_batches", [snapshot(1, 1.0), snapshot(2, 1.0), snapshot(3, 1.0)])
     decisions = deliver(job(), "scoring_batches", [snapshot(4, 9.0), snapshot(5, 9.0)], crash=True)
     expected = [
         (1, None, None, False, None),
-        (2, None, None, True, 2),
+        (2, None, None, True, 60),
         (3, 2, 0.0, False, None),
-        (4, 2, 16.0, True, 4),
+        (4, 2, 16.0, True, 90),
         (5, 4, 0.0, False, None),
     ]
     assert_rows(decisions.select("batch_id", "model_batch_id", "max_change", "retrained", "n_train"), expected)
-    assert set(column(predict(load_model(spark, job().model_path(4)), sales), "prediction", "obs_id")) == {6.0, 54.0}
+    costs = frame(spark, "unit_cost double", [(1.0,), (30.0,)])
+    assert_rows(predict(load_model(spark, job().model_path(4)), costs), [(1.0, 2.0), (30.0, 70.0)])
 
 
 def test_a_gap_in_the_features_is_no_reason_to_retrain(spark, output, deliver):
-    schema = "obs_id bigint, observed_at timestamp_ntz, unit_cost double, unit_price double"
-    sales = frame(spark, schema, [(cost, datetime(2024, 12, 1), cost, 2 * cost) for cost in (1, 9)])
-    job = DriftRetrainer(spark, output, lambda: sales, ["unit_cost"], settings=ForestSettings(n_trees=2))
-    decisions = deliver(job, "scoring_batches", [snapshot(1, 1.0), snapshot(2, NAN)])
+    decisions = deliver(retrainer(spark, output, *OLD_PRICES), "scoring_batches", [snapshot(1, 1.0), snapshot(2, NAN)])
     assert_rows(decisions.select("batch_id", "n_compared", "retrained"), [(1, 0, True), (2, 1, False)])
 
 
-def test_a_forest_fitted_ahead_is_dropped_if_its_alarm_does_not_hold(spark, output, deliver):
-    # Once the second day's sales are known, both costs have the same mean price.
-    rows = [(1, 1, 1.0, 2.0), (2, 1, 9.0, 18.0), (3, 2, 1.0, 18.0), (4, 2, 9.0, 2.0)]
-    schema = "obs_id bigint, observed_at timestamp_ntz, unit_cost double, unit_price double"
-    sales = frame(spark, schema, [(number, datetime(2025, 1, day), *sale) for number, day, *sale in rows])
-    job = DriftRetrainer(spark, output, lambda: sales, ["unit_cost"], settings=ForestSettings(n_trees=2))
-    decisions = deliver(job, "scoring_batches", [snapshot(1, 1.0), snapshot(2, 9.0), snapshot(3, 1.0)])
+def test_no_forest_is_fitted_for_an_alarm_that_only_the_old_model_would_raise(spark, output, deliver, monkeypatch):
+    fits = []
+    monkeypatch.setattr(retraining, "train_forest", lambda *arguments: fits.append(1) or train_forest(*arguments))
+    # Once the second day's sales are known, the costs 4 and 9 have the same price.
+    job = retrainer(spark, output, *OLD_PRICES, (datetime(2025, 1, 2), 4.0, 18.0))
+    decisions = deliver(job, "scoring_batches", [snapshot(1, 1.0), snapshot(2, 9.0), snapshot(3, 4.0)])
     assert column(decisions, "retrained", "batch_id") == [True, True, False]
     assert [exists(spark, job.model_path(batch)) for batch in (1, 2, 3)] == [True, True, False]
+    assert len(fits) == 2
+
+
+def test_a_late_batch_gets_its_row_and_a_late_correction_raises_an_alarm(spark, output, deliver):
+    job = retrainer(spark, output, *OLD_PRICES)
+    deliver(job, "scoring_batches", [snapshot(1, 1.0), snapshot(3, 1.0)])
+    others = [snapshot(batch, 1.0, row=2) | {"product_id": 8} for batch in (1, 2)]
+    deliver(job, "scoring_batches", [snapshot(2, 1.0), snapshot(3, 9.0, row=1), *others], crash=True)
+    decisions = deliver(job, "scoring_batches", [snapshot(3, 9.0, row=1), snapshot(4, 9.0)])
+    figures = ["batch_id", "previous_batch_id", "n_compared", "n_unmatched", "drift", "model_batch_id", "generation"]
+    expected = [(2, 1, 2, 0, False, 1, None), (3, 2, 1, 1, True, 1, 2), (4, 3, 1, 0, False, 3, None)]
+    assert_rows(decisions.select(*figures), [(1, None, 0, 0, False, None, 1), *expected])

@@ -22,7 +22,7 @@ from pricewright.models.training import (
 )
 from pricewright.operators.metrics import mean_squared_error
 from pricewright.operators.splitting import split_sides, train_val_split
-from tests.support import assert_rows, assert_same_rows, column, frame, write_files
+from tests.support import NAN, assert_rows, assert_same_rows, column, frame, write_files
 
 FEATURES = ["cost", "noise"]
 SETTINGS = ForestSettings(n_trees=8, max_depth=4)
@@ -77,10 +77,14 @@ def test_an_exported_forest_predicts_the_same(spark, sales, model):
     assert_same_rows(predict(export_forest(spark, model, "price"), sales), predict(model, sales))
 
 
-def test_an_exported_forest_sends_a_gap_the_way_of_most_rows(spark):
-    table = frame(spark, "cost double, price double", [(1.0, 5.0), (1.0, 5.0), (9.0, 50.0)])
-    exported = export_forest(spark, train_forest(table, ["cost"], "price", SETTINGS), "price")
-    assert predict(exported, frame(spark, "cost double", [(None,)])).first().prediction == 5.0
+def test_a_fitted_a_reloaded_and_an_exported_forest_take_a_gap_for_the_mean(spark, sales, model, tmp_path):
+    mean_cost = sales.agg(F.avg("cost")).first()[0]
+    gaps = frame(spark, "id int, cost double, noise double", [(0, mean_cost, 0.5), (1, None, 0.5), (2, NAN, NAN)])
+    save_model(model, str(tmp_path))
+    expected = column(predict(model, gaps), "prediction", "id")
+    assert expected[0] == expected[1] and expected == pytest.approx([2 * mean_cost] * 3, abs=8)
+    for form in (load_model(spark, str(tmp_path)), export_forest(spark, model, "price")):
+        assert column(predict(form, gaps), "prediction", "id") == pytest.approx(expected)
 
 
 def test_importance_goes_to_the_real_cause(spark, model):
@@ -123,18 +127,22 @@ def test_cross_validation_never_scores_a_row_with_a_model_that_saw_it(sales):
 
 
 def test_a_backtest_learns_only_from_earlier_months(spark):
-    rows = [(datetime(2025, month, 9), 1.0, price) for month, price in [(1, 10.0), (3, 20.0), (3, 20.0), (4, 0.0)]]
-    table = frame(spark, "at timestamp_ntz, cost double, price double", rows)
-    expected = [(date(2025, 3, 1), 1, 2, 100.0, 100.0), (date(2025, 4, 1), 3, 1, (50 / 3) ** 2, (50 / 3) ** 2)]
+    rows = [(datetime(2025, month, 9), price, price) for month, price in [(1, 10.0), (3, 20.0), (3, 20.0), (4, 0.0)]]
+    table = frame(spark, "at timestamp_ntz, cost double, price double", rows * 30)
+    expected = [(date(2025, 3, 1), 30, 60, 100.0, 100.0), (date(2025, 4, 1), 90, 30, (50 / 3) ** 2, 100.0)]
     assert_rows(selection.monthly_backtest(table, "at", ["cost"], "price", SETTINGS), expected)
 
 
-def test_each_group_gets_its_own_model(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_nodes", [10**6, 800], ids=["all at once", "three at a time"])
+def test_each_group_gets_its_own_model_and_a_rerun_leaves_no_old_one(spark, tmp_path, broadcast_nodes):
     prices = {"a/b": 1.0, "A/b": 2.0, "": 3.0, None: 4.0}
     rows = [(group, 1.0, price, side) for group, price in prices.items() for side in ("train", "train", "validation")]
     rows.append(("new", 1.0, 9.0, "validation"))
     table = frame(spark, "shop string, cost double, price double, split string", rows)
-    scored = train_per_group(table, "shop", ["cost"], "price", str(tmp_path), SETTINGS)
+    train_per_group(table.withColumn("shop", F.lit("closed")), "shop", ["cost"], "price", str(tmp_path), SETTINGS)
+    scored = train_per_group(table, "shop", ["cost"], "price", str(tmp_path), SETTINGS, broadcast_nodes)
+    with pytest.raises(ValueError, match="No trees"):
+        load_group_model(spark, str(tmp_path), "closed")
     expected = [(group, 2, price) for group, price in prices.items()] + [("new", 0, None)]
     assert_rows(scored.select("shop", "n_train", "prediction"), expected)
     for group, price in prices.items():
@@ -198,6 +206,7 @@ def test_raw_files_become_a_model_and_a_restart_skips_finished_stages(spark, tmp
     scored = predict(load_model(spark, f"{output}/model"), frame(spark, "shop string, cost double", [("unseen", 50.0)]))
     assert tuple(scored.first()) == ("unseen", 50.0, pytest.approx(100, abs=15))
 
-    write_files(tmp_path / "raw", {"b.csv": "\n".join(lines[:3])})
+    # An edit that leaves the number of files and bytes as it was.
+    write_files(tmp_path / "raw", {"a.csv": "\n".join(lines).replace(",s1,", ",s7,")})
     with pytest.raises(RuntimeError, match="stopped"):
         raw_to_model.raw_files_to_model(spark, source, output, recipe)
