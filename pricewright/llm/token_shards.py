@@ -23,7 +23,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from pricewright.llm.arrays import bounds_of, byte_strings, run_bounds, utf8_bytes
 from pricewright.llm.batches import Batches, Columns, map_batches, text_blocks
-from pricewright.llm.chunks import CHUNKED_BLOCK_BYTES, ChunkMemo, join_lists
+from pricewright.llm.chunks import CHUNKED_BLOCK_BYTES, ChunkMemo, join_lists, word_ends
 from pricewright.llm.corpus import keyed_texts
 from pricewright.llm.shard_format import ShardReader, ShardWriter, bits_needed
 from pricewright.session import shuffle_partitions
