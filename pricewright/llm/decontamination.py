@@ -71,11 +71,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, settings: MatchSetting
         index = store(_seed_index(targets, settings))
         passages = store(_seeded(corpus, information, settings, spark.sparkContext.broadcast(_seed_filter(index))))
 
-        hits = lookup(passages.select("key", F.inline("seeds")), {"seed": index})
-        pairs = hits.select("key", "place", F.explode("item_keys").alias("item_key")).groupBy("key", "item_key")
-        pairs = pairs.agg(F.min("place").alias("first_seed"), F.max("place").alias("last_seed"))
+        hits = lookup(passages.select("key", F.inline("seeds")), {"seed": index}).dropna(subset="item_key")
+        extent = F.min("place").alias("first_seed"), F.max("place").alias("last_seed")
+        pairs = store(hits.groupBy("key", "item_key").agg(*extent))
         wanted = targets.select("key", "id", "words").toDF("item_key", "item_id", "item_words")
-        candidates = lookup(store(pairs), {"item_key": wanted}).join(passages.drop("seeds"), "key")
+        candidates = lookup(pairs, {"item_key": wanted}).join(passages.drop("seeds").dropDuplicates(["key"]), "key")
 
         best = F.min(F.struct(-F.col("score"), "end_word", "start_word", "score", "similarity")).alias("best")
         copies = _aligned(candidates, settings).groupBy("doc_id", "item_id").agg(best)
@@ -182,12 +182,12 @@ def _seeded(
 
 
 def _seed_index(targets: DataFrame, settings: MatchSettings) -> DataFrame:
-    """Each ``seed`` with the ``item_keys`` that it stands for."""
+    """A row for each ``seed`` and each ``item_key`` that it stands for."""
     entries = targets.select("key", F.explode(F.array_distinct("seeds.seed")).alias("seed"))
     shared = entries.join(entries.groupBy("seed").count().hint("rebalance"), "seed")
     allowed = F.greatest(F.min("count").over(Window.partitionBy("key")), F.lit(settings.max_seed_items))
     rare = shared.withColumn("allowed", allowed).where(F.col("count") <= F.col("allowed"))
-    return rare.groupBy("seed").agg(F.collect_list("key").alias("item_keys"))
+    return rare.select("seed", F.col("key").alias("item_key"))
 
 
 def _filter_bits(seeds: np.ndarray, probe: int, n_cells: int) -> tuple[np.ndarray, np.ndarray]:

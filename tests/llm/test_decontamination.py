@@ -70,6 +70,15 @@ def test_odd_rows_ties_floods_and_very_long_texts(spark, monkeypatch):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_items_that_share_all_their_seeds_are_each_found_and_a_template_alone_is_no_copy(spark):
+    common, template = (" ".join(invented_words(12, seed)) for seed in (1, 2))
+    items = [(key, common) for key in range(100)]
+    items += [(100 + key, " ".join([template, *invented_words(20, 10 + key)])) for key in range(100)]
+    docs = documents(spark, [(1, common), (2, template), (3, items[150][1])])
+    found = find_contamination(docs, benchmark(spark, items)).select("doc_id", "item_id")
+    assert_rows(found, [*((1, key) for key in range(100)), (3, 150)])
+
+
 def test_no_items_and_no_documents(spark):
     rows = [(1, " ".join(invented_words(20)))]
     assert drop_contaminated(documents(spark, rows), benchmark(spark, [])).count() == 1
