@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 from pricewright.llm.arrays import bounds_of, classify, code_points, list_sums, mix, owners_of, span_hashes, true_runs
 from pricewright.llm.personal_patterns import PATTERNS, Span
-from pricewright.llm.skip_chain import TokenGraph
+from pricewright.llm.skip_chain import Edges, TokenGraph
 
 _SMALL, _CAPITAL, _DIGIT, _AT, _DOT, _DASH, _OTHER_JOINER = (1 << bit for bit in range(7))
 _JOINERS = {"@": _AT, ".": _DOT, "-": _DASH, "_": _OTHER_JOINER, "%": _OTHER_JOINER, "+": _OTHER_JOINER}
@@ -43,67 +43,107 @@ class Mentions(NamedTuple):
 
 
 def find_mentions(strings: pa.Array, matched: Sequence[Sequence[Span]]) -> Mentions:
-    """The graph of texts in which ``PATTERNS`` have ``matched`` these spans.
+    """The graph of texts in which ``PATTERNS`` have ``matched`` these spans."""
+    tokens = _Tokens(strings)
+    offsets = tokens.text_bounds[tokens.owners[tokens.nodes]]
+    mentions = Mentions(tokens.nodes.searchsorted(tokens.bounds), tokens.starts - offsets, tokens.ends - offsets, None)
+    chain = tokens.chain_edges()
+    features = tokens.features(mentions.labels(matched, list(PATTERNS)))
+    return mentions._replace(graph=TokenGraph(features, [chain, tokens.skip_edges(chain)]))
 
-    Tokens are alike if they differ only in case and joining marks, and a skip edge joins each to the next that is like
-    it. The features are a token's shape and identity, the words and marks around it, the pattern that covers it,
-    whether its text also has it as an ordinary word, and whether it merely repeats a word or a phrase.
+
+class _Tokens:
+    """All tokens of some texts, with the ``nodes`` among them and where those have their ``starts`` and ``ends``.
+
+    Tokens that differ only in case and joining marks have the same hash in ``words``, and if they are nodes of the same
+    text, the same ``identities``.
     """
-    codes, text_bounds = code_points(strings)
-    traits = classify(codes, _traits)
-    is_core = traits & (_SMALL | _CAPITAL | _DIGIT) != 0
-    in_token = is_core | ((traits != 0) & np.roll(is_core, 1) & np.roll(is_core, -1))
-    starts, ends = true_runs(in_token)
-    stretches, token_bounds = np.append(starts, len(codes)), starts.searchsorted(text_bounds)
-    owners, shapes = owners_of(token_bounds), np.bitwise_or.reduceat(traits * in_token, starts).astype(np.int64)
-    folded, letters = code_points(pc.utf8_lower(strings))[0][is_core], bounds_of(list_sums(is_core, stretches))
-    words = span_hashes(folded, letters[:-1], letters[1:])
-    is_node = (traits[starts] == _CAPITAL) | (shapes & (_DIGIT | _AT) != 0)
-    nodes, own_words = np.flatnonzero(is_node), words + owners.view(np.uint64)
-    forms = shapes | is_node << 7 | list_sums(traits == _DIGIT, stretches).clip(max=20) << 8
-
-    def beside(values: np.ndarray, distance: int) -> np.ndarray:
-        others = (nodes + distance).clip(0, len(values) - 1)
-        return values[others] * ((others - nodes == distance) & (owners[others] == owners[nodes]))
-
-    def mark(places: np.ndarray) -> np.ndarray:
-        return np.where(is_core.take(places, mode="wrap"), 0, codes.take(places, mode="wrap")).astype(np.int64)
-
-    begins, finishes = starts[nodes], ends[nodes]
-    offsets = text_bounds[owners[nodes]]
-    mentions = Mentions(nodes.searchsorted(token_bounds), begins - offsets, finishes - offsets, None)
-    opening = mark(begins - 1) | np.where(codes[begins - 1] == ord("\n"), 0, mark(begins - 2)) << 32
-    inner = [ord(character) for character in _INNER_GAPS]
-    is_close = (np.diff(nodes) == 1) & (begins[1:] - finishes[:-1] <= 2)
-    chained = np.flatnonzero(is_close & np.isin(codes[finishes[:-1]], inner) & np.isin(codes[begins[1:] - 1], inner))
-    order = own_words[nodes].argsort(kind="stable")
-    earlier, later = order[:-1], order[1:]
-    is_repeat = (own_words[nodes[earlier]] == own_words[nodes[later]]) & (nodes[later] - nodes[earlier] > 1)
-    edges = [(chained, chained + 1), (earlier[is_repeat], later[is_repeat])]
-
-    is_ordinary = pd.Index(own_words[nodes]).isin(own_words[~is_node])
-    repeats_word = pd.Index(own_words[nodes]).duplicated()
-    repeats_phrase = pd.Index(mix(mix(mix(own_words[nodes]) + beside(words, -1)) + beside(words, 1))).duplicated()
-    is_number = shapes[nodes] & _DIGIT != 0
-    columns = [
-        is_number,
-        forms[nodes],
-        words[nodes],
-        beside(words, -1),
-        mix(beside(words, -1)) + beside(words, -2),
-        beside(words, -2) * beside(is_node, -1),
-        beside(forms, -1) << 16 | forms[nodes],
-        beside(forms, 1) << 16 | forms[nodes],
-        opening,
-        mark(finishes),
-        mentions.labels(matched, list(PATTERNS)),
-        is_ordinary,
-        repeats_phrase,
-        (beside(words, -1) == words[nodes]) | (beside(words, 1) == words[nodes]),
-        opening << 3 | is_ordinary << 2 | repeats_word << 1 | repeats_phrase,
-    ]
-    salted = (mix(mix(column) + np.uint64(2 * place) + is_number) for place, column in enumerate(columns))
-    return mentions._replace(graph=TokenGraph(np.column_stack(list(salted)), edges))
+
+    def __init__(self, strings: pa.Array):
+        self.codes, self.text_bounds = code_points(strings)
+        traits = classify(self.codes, _traits)
+        self.is_core = is_core = traits & (_SMALL | _CAPITAL | _DIGIT) != 0
+        in_token = is_core | ((traits != 0) & np.roll(is_core, 1) & np.roll(is_core, -1))
+        starts, ends = true_runs(in_token)
+        stretches = np.append(starts, len(self.codes))
+        self.bounds = starts.searchsorted(self.text_bounds)
+        self.owners = owners_of(self.bounds)
+
+        folded, letters = code_points(pc.utf8_lower(strings))[0][is_core], bounds_of(list_sums(is_core, stretches))
+        self.words = span_hashes(folded, letters[:-1], letters[1:])
+        shapes = np.bitwise_or.reduceat(traits * in_token, starts).astype(np.int64)
+        self.is_node = (traits[starts] == _CAPITAL) | (shapes & (_DIGIT | _AT) != 0)
+        self.forms = shapes | self.is_node << 7 | list_sums(traits == _DIGIT, stretches).clip(max=20) << 8
+
+        self.nodes = nodes = np.flatnonzero(self.is_node)
+        self.starts, self.ends = starts[nodes], ends[nodes]
+        own_words = self.words + self.owners.view(np.uint64)
+        self.identities, self.ordinary_words = own_words[nodes], own_words[~self.is_node]
+
+    def chain_edges(self) -> Edges:
+        """Join neighbouring nodes that could be parts of one name or number."""
+        inner, starts, ends = [ord(character) for character in _INNER_GAPS], self.starts[1:], self.ends[:-1]
+        is_close = (np.diff(self.nodes) == 1) & (starts - ends <= 2)
+        earlier = np.flatnonzero(is_close & np.isin(self.codes[ends], inner) & np.isin(self.codes[starts - 1], inner))
+        return earlier, earlier + 1
+
+    def skip_edges(self, chain: Edges) -> Edges:
+        """Join each node to the next with its identity, unless that is its neighbour.
+
+        A repeated phrase is joined at its first token only. An edge for every token would make tight loops, around
+        which message passing counts the same evidence over and over.
+        """
+        order = self.identities.argsort(kind="stable")
+        earlier, later = order[:-1], order[1:]
+        is_repeat = (self.identities[earlier] == self.identities[later]) & (self.nodes[later] - self.nodes[earlier] > 1)
+        earlier, later = earlier[is_repeat], later[is_repeat]
+        next_mention, continues = np.full(len(order), -1), np.zeros(len(order), bool)
+        next_mention[earlier], continues[chain[1]] = later, True
+        is_parallel = continues[earlier] & continues[later] & (next_mention[earlier - 1] == later - 1)
+        return earlier[~is_parallel], later[~is_parallel]
+
+    def features(self, pattern_labels: np.ndarray) -> np.ndarray:
+        """A row of hashed features per node, which has separate ones for numbers and for words.
+
+        They are its shape and word, the words and marks around it, the pattern that covers it, whether its text also
+        has it as an ordinary word, and whether it merely repeats a word or a phrase.
+        """
+        word, form, beside = self.words[self.nodes], self.forms[self.nodes], self._beside
+        before, second_before, after = (beside(self.words, distance) for distance in (-1, -2, 1))
+        starts_line = self.codes[self.starts - 1] == ord("\n")
+        opening = self._mark(self.starts - 1) | np.where(starts_line, 0, self._mark(self.starts - 2)) << 32
+        is_number, is_ordinary = form & _DIGIT != 0, pd.Index(self.identities).isin(self.ordinary_words)
+        # That a number has come before says nothing about it. What it was then is for the skip edges to tell.
+        repeats_word = pd.Index(self.identities).duplicated() & ~is_number
+        repeats_phrase = pd.Index(mix(mix(mix(self.identities) + before) + after)).duplicated()
+        columns = [
+            is_number,
+            form,
+            word,
+            before,
+            mix(before) + second_before,
+            second_before * beside(self.is_node, -1),
+            beside(self.forms, -1) << 16 | form,
+            beside(self.forms, 1) << 16 | form,
+            opening,
+            self._mark(self.ends),
+            pattern_labels,
+            is_ordinary,
+            repeats_phrase,
+            (before == word) | (after == word),
+            opening << 3 | is_ordinary << 2 | repeats_word << 1 | repeats_phrase,
+        ]
+        salted = (mix(mix(column) + np.uint64(2 * place) + is_number) for place, column in enumerate(columns))
+        return np.column_stack(list(salted))
+
+    def _beside(self, values: np.ndarray, distance: int) -> np.ndarray:
+        """For each node, the value of the token at ``distance`` from it, and 0 where its text has none."""
+        others = (self.nodes + distance).clip(0, len(values) - 1)
+        return values[others] * ((others - self.nodes == distance) & (self.owners[others] == self.owners[self.nodes]))
+
+    def _mark(self, places: np.ndarray) -> np.ndarray:
+        """The characters at ``places``, and 0 for letters and digits."""
+        return self.codes.take(places, mode="wrap").astype(np.int64) * ~self.is_core.take(places, mode="wrap")
 
 
 def _traits(characters: np.ndarray) -> np.ndarray:

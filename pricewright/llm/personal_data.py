@@ -29,13 +29,15 @@ LABELS = (*PATTERNS, "name")
 _INFERRED_KINDS = (*(f"likely_{kind}" for kind in PATTERNS), "name")
 
 _MIN_TEXTS_PER_FEATURE = 3
+_OVERSAMPLING = 16
 _FALLBACK_TEXT = "This is what we were told when we came back. Nobody had seen it, and so we wrote it all down.\n" * 4
 
 
 def train_tagger(labelled: DataFrame, max_texts: int = 2000, max_chars: int = 5000) -> Weights:
     """Fit the model on rows of ``text`` and ``spans``, whose kinds are ``LABELS``.
 
-    It learns from a sample by hash of at most ``max_texts`` texts of up to ``max_chars``. Null spans mean none.
+    It learns from a sample by hash of at most ``max_texts`` distinct texts of up to ``max_chars``. Null spans mean
+    none.
     """
     rows = _sample(labelled.select(whole_text(labelled).alias("text"), "spans"), max_texts, max_chars)
     return _fit([(row.text, [Span(span.kind, span.start, span.end) for span in row.spans or []]) for row in rows])
@@ -71,8 +73,18 @@ def find_personal_data(docs: DataFrame, tagger: Weights, min_probability: float
 
 
 def _sample(rows: DataFrame, max_texts: int, max_chars: int) -> list:
-    fitting = rows.where(F.length("text").between(1, max_chars))
-    return fitting.orderBy(F.xxhash64("text")).limit(max_texts).collect()
+    """The distinct rows with the least hashes.
+
+    Only rows below a cutoff leave their tasks, so what is gathered does not grow with the table. The cutoff rises if
+    too few of the texts fit.
+    """
+    lot, cutoff = F.xxhash64("text") / 2.0**64 + 0.5, _OVERSAMPLING * max_texts / max(rows.count(), 1)
+    while True:
+        offered = rows.where((lot <= cutoff) & F.length("text").between(1, max_chars)).distinct()
+        drawn = offered.orderBy(lot).limit(max_texts).collect()
+        if len(drawn) == max_texts or cutoff >= 1:
+            return drawn
+        cutoff *= _OVERSAMPLING
 
 
 def _fit(examples: Sequence[tuple[str, list[Span]]]) -> Weights:

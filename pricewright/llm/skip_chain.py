@@ -14,15 +14,18 @@ MAX_ROUNDS = 60
 
 _TOLERANCE = 0.01
 
+# The earlier and the later node of each edge.
+Edges = tuple[np.ndarray, np.ndarray]
+
 
 class TokenGraph(NamedTuple):
-    """A row of hashed ``features`` per node, and for each kind of edge, its earlier and its later nodes.
+    """A row of hashed ``features`` per node, and the ``edges`` of each kind.
 
     A node has at most one edge of each kind in each direction.
     """
 
     features: np.ndarray
-    edges: list[tuple[np.ndarray, np.ndarray]]
+    edges: list[Edges]
 
 
 class Weights(NamedTuple):

@@ -94,6 +94,13 @@ def test_a_tagger_learns_the_cues_of_hand_labels(spark):
     assert tagged(spark, learned, "the patient Quill took the drug Zorbex today") == [[("name", "Quill")]]
 
 
+def test_the_training_sample_is_the_same_however_many_rows_are_too_long_or_repeated(spark):
+    short = [" ".join(invented_words(8, seed)) for seed in range(12)]
+    padded = [*short, *[short[0]] * 500, *(f"{'long ' * 30}{number}" for number in range(1500))]
+    first, second = (bootstrap_tagger(documents(spark, enumerate(texts)), 10, 100) for texts in (short, padded))
+    assert all(map(np.array_equal, first, second))
+
+
 def test_odd_rows_and_no_rows(spark, tagger):
     rows = [*enumerate(ODD_TEXTS), *[(None, "😀 a@example.org")] * 2, (20, "The end. Word Word " * 40_000 + "192.0.2.1")]
     found = find_personal_data(with_clashing_columns(documents(spark, rows)), tagger)
