@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.llm.arrays import bounds_of, mix, run_bounds, split_words
+from pricewright.llm.arrays import bounds_of, list_sums, mix, run_bounds, split_words
 from pricewright.llm.batches import Batches, Columns, groups, map_batches, map_blocks, text_blocks
 from pricewright.llm.corpus import keyed_texts, whole_text
 from pricewright.llm.packed import deal, deliver, pack_sorted, sum_by_key, unpack_sorted
@@ -38,31 +38,58 @@ _ID_MASK = 2**_ID_BITS - 1
 # Surprisals are added as whole multiples of this, which makes the sums independent of their order.
 _BIT_STEPS = 1024
 
-_WORDS_PER_SHARD = 1_000_000
+# Every block of text sends a payload to every shard, so beyond this many, only the size of the model adds shards.
+_ENOUGH_SHARDS = 256
+_WORDS_PER_SHARD = 4_000_000
+
+# A further copy of a shard's counts pays off for this many questions.
+_QUESTIONS_PER_TASK = 4 * _WORDS_PER_SHARD
+
 _BLOCK_BYTES = 2 * 2**20
 _BALANCING_FRACTION = 0.01
 
 _PAYLOADS = "destination int, payload binary"
 
 
+class Trigrams(NamedTuple):
+    """The ``keys`` for each word and each end of some texts, and the texts that are their ``owners``.
+
+    Per text, ``spelling`` is the cost of its unknown words' characters, and ``stutters`` counts the words that are the
+    same as both words before them.
+    """
+
+    keys: np.ndarray
+    owners: np.ndarray
+    spelling: np.ndarray
+    stutters: np.ndarray
+
+
 class Lexicon(NamedTuple):
     """The hashes of the known words in order of id, and the cost of each character, by its lower 16 bits."""
 
     words: np.ndarray
     character_costs: np.ndarray
 
-    def trigrams(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word and each end of a text: its trigram key, the cost of its spelling, and the text's number."""
+    def trigrams(self, strings: pa.Array) -> Trigrams:
+        """Look up the words of ``strings``."""
         words = split_words(strings)
         found = pd.Index(self.words).get_indexer(words.hashes)
-        running = bounds_of(self.character_costs.take(words.codes, mode="wrap"))
-        spelling = (running[words.stops] - running[words.starts] + self.character_costs[ord(" ")]) * (found < 0)
         last = np.insert(np.where(found < 0, UNKNOWN, found + FIRST_WORD), words.bounds[1:], END)
         middle = np.roll(last, 1)
         middle[middle == END] = START
         first = np.where(middle == START, START, np.roll(middle, 1))
-        owners = np.repeat(np.arange(len(strings)), np.diff(words.bounds) + 1)
-        return (middle << _ID_BITS | first) << _ID_BITS | last, np.insert(spelling, words.bounds[1:], 0), owners
+
+        running = bounds_of(self.character_costs.take(words.codes, mode="wrap"))
+        spelling = (running[words.stops] - running[words.starts] + self.character_costs[ord(" ")]) * (found < 0)
+        repeats = words.hashes[1:] == words.hashes[:-1]
+        thrice = np.flatnonzero(repeats[1:] & repeats[:-1])
+        texts = words.bounds.searchsorted(thrice, "right") - 1
+        return Trigrams(
+            keys=(middle << _ID_BITS | first) << _ID_BITS | last,
+            owners=np.repeat(np.arange(len(strings)), np.diff(words.bounds) + 1),
+            spelling=list_sums(spelling, words.bounds),
+            stutters=np.bincount(texts[thrice + 2 < words.bounds[texts + 1]], minlength=len(strings)),
+        )
 
 
 @dataclass(frozen=True)
@@ -90,13 +117,13 @@ def train_model(
     texts = trusted.select(whole_text(trusted).alias("text"))
     lexicon, frequencies = _learn_lexicon(texts, vocabulary_size, store)
     n_words = int(frequencies[UNKNOWN:].sum())
-    n_ranges = max(shuffle_partitions(texts.sparkSession), n_words // _WORDS_PER_SHARD)
+    n_ranges = max(min(shuffle_partitions(texts.sparkSession), _ENOUGH_SHARDS), n_words // _WORDS_PER_SHARD)
     range_starts = _even_ranges(frequencies, n_ranges)
     shard_starts = np.unique(range_starts >> _ID_BITS)
 
     def count_trigrams(batches: Batches) -> Iterator[Columns]:
         for block in text_blocks(batches, _BLOCK_BYTES):
-            yield _count_by_range(lexicon.trigrams(block["text"])[0], range_starts)
+            yield _count_by_range(lexicon.trigrams(block["text"]).keys, range_starts)
 
     def count_continuations(batches: Batches) -> Iterator[Columns]:
         for keys, _ in unpack_sorted(batches):
@@ -119,57 +146,72 @@ def train_model(
 
 
 def surprisals(docs: DataFrame, model: TrigramModel) -> DataFrame:
-    """Per ``doc_id``: ``n_words``, ``n_tokens``, which includes the end of the text, and their surprisal ``bits``.
+    """Per ``doc_id``: ``n_words``, ``n_tokens``, which includes the end, their surprisal ``bits``, and ``n_stutters``.
 
     The perplexity is 2 to the power of ``bits / n_tokens``. A null text is empty, a row without ``doc_id`` has its
     negative key, and rows with one id add up. A shard that a sample shows to be in high demand is served by several
     tasks; the sample has no effect on the result.
     """
-    texts, partitions = keyed_texts(docs), shuffle_partitions(docs.sparkSession)
-    lexicon, shard_starts, discounts, unigrams = model.lexicon, model.shard_starts, model.discounts, model.unigrams
-    replicas = _replicas(texts, model, partitions)
-    first_task = bounds_of(replicas)
+    texts = keyed_texts(docs)
+    first_task = bounds_of(_replicas(texts, model))
+    n_tasks = int(first_task[-1])
+    task_at = F.lit(first_task.astype(np.int32))
+    serving = F.sequence(task_at[F.col("first_shard")], task_at[F.col("last_shard") + 1] - 1)
+    counts = model.counts.select(F.explode(serving).alias("destination"), "payload", "order")
+    # An order above those of the model sorts the questions behind the counts.
+    questions = _questions(texts, model, first_task).withColumn("order", F.lit(max(model.discounts) + 1))
+    answers = _answers(deliver(counts.union(questions), n_tasks, "order"), model, n_tasks)
+
+    def total(batches: Batches) -> Iterator[Columns]:
+        for _, rows in groups(batches, "destination"):
+            doc_ids, n_ends, n_tokens, costs, n_stutters = sum_by_key(rows)
+            yield [doc_ids, n_tokens - n_ends, n_tokens, costs / _BIT_STEPS, n_stutters]
+
+    schema = "doc_id bigint, n_words bigint, n_tokens bigint, bits double, n_stutters bigint"
+    return map_batches(deliver(answers, n_tasks), total, schema)
+
+
+def _questions(texts: DataFrame, model: TrigramModel, first_task: np.ndarray) -> DataFrame:
+    """Each document's trigrams, for a task of their shard. What is known of a whole text travels with its end."""
+    lexicon, shard_starts = model.lexicon, model.shard_starts
 
     def ask(batches: Batches) -> Iterator[Columns]:
-        tasks = first_task[:-1] + TaskContext.get().partitionId() % replicas
+        tasks = first_task[:-1] + TaskContext.get().partitionId() % np.diff(first_task)
         for block in text_blocks(batches, _BLOCK_BYTES):
-            keys, spelling, owners = lexicon.trigrams(block["text"])
+            keys, owners, spelling, stutters = lexicon.trigrams(block["text"])
             doc_ids, payloads = block["doc_id"].to_numpy(), {}
             for task, chosen in deal(tasks[shard_starts.searchsorted(keys >> _ID_BITS, "right")]):
                 runs = run_bounds(owners[chosen])
-                spelled = np.add.reduceat(spelling[chosen], runs[:-1])
-                payloads[task] = pack_sorted(doc_ids[owners[chosen[runs[:-1]]]], np.diff(runs), spelled, keys[chosen])
+                lasts = chosen[runs[1:] - 1]
+                askers, has_end = owners[lasts], keys[lasts] & _ID_MASK == END
+                totals = spelling[askers] * has_end, stutters[askers] * has_end
+                payloads[task] = pack_sorted(doc_ids[askers], np.diff(runs), *totals, keys[chosen])
             yield [list(payloads), list(payloads.values())]
 
+    return map_batches(texts, ask, _PAYLOADS)
+
+
+def _answers(joined: DataFrame, model: TrigramModel, n_destinations: int) -> DataFrame:
+    """Each task's sums per document, from its counts and the questions behind them."""
+    discounts, unigrams = model.discounts, model.unigrams
+
     def answer(batches: Batches) -> Iterator[Columns]:
         levels = {}
         for order, rows in groups(batches, "order"):
             if order in discounts:
                 levels[order] = _Level(*sum_by_key(rows), discounts[order])
                 continue
-            for doc_ids, n_tokens, spelled, keys in unpack_sorted(rows):
+            for doc_ids, n_tokens, spelling, stutters, keys in unpack_sorted(rows):
                 probabilities = unigrams[keys & _ID_MASK]
                 for known_order, level in levels.items():
                     probabilities = level.interpolate(keys if known_order == 3 else _last_two(keys), probabilities)
                 firsts = bounds_of(n_tokens)[:-1]
                 n_ends = np.add.reduceat(keys & _ID_MASK == END, firsts, dtype=np.int64)
-                sums = (doc_ids, n_ends, n_tokens, spelled + np.add.reduceat(_cost(probabilities), firsts))
-                dealt = dict(deal(mix(doc_ids) % partitions))
+                sums = (doc_ids, n_ends, n_tokens, spelling + np.add.reduceat(_cost(probabilities), firsts), stutters)
+                dealt = dict(deal(mix(doc_ids) % n_destinations))
                 yield [list(dealt), [pack_sorted(*(column[chosen] for column in sums)) for chosen in dealt.values()]]
 
-    def total(batches: Batches) -> Iterator[Columns]:
-        for _, rows in groups(batches, "destination"):
-            doc_ids, n_ends, n_tokens, costs = sum_by_key(rows)
-            yield [doc_ids, n_tokens - n_ends, n_tokens, costs / _BIT_STEPS]
-
-    task_at = F.lit(first_task.astype(np.int32))
-    serving = F.sequence(task_at[F.col("first_shard")], task_at[F.col("last_shard") + 1] - 1)
-    counts = model.counts.select(F.explode(serving).alias("destination"), "payload", "order")
-    # An order above those of the model sorts the questions behind the counts.
-    questions = map_batches(texts, ask, _PAYLOADS).withColumn("order", F.lit(max(discounts) + 1))
-    answers = map_batches(deliver(counts.union(questions), int(first_task[-1]), "order"), answer, _PAYLOADS)
-    schema = "doc_id bigint, n_words bigint, n_tokens bigint, bits double"
-    return map_batches(deliver(answers, partitions), total, schema)
+    return map_batches(joined, answer, _PAYLOADS)
 
 
 class _Level:
@@ -208,7 +250,7 @@ def _discounts(tally: np.ndarray) -> np.ndarray:
 
 def _learn_lexicon(texts: DataFrame, size: int, store: Callable[[DataFrame], DataFrame]) -> tuple[Lexicon, np.ndarray]:
     """The lexicon, and how often each of its ids occurs."""
-    word, character, marker = range(3)
+    word, character, marker, magnitude = range(4)
 
     def count(batches: Batches) -> Iterator[Columns]:
         for block in text_blocks(batches, _BLOCK_BYTES):
@@ -220,8 +262,12 @@ def _learn_lexicon(texts: DataFrame, size: int, store: Callable[[DataFrame], Dat
 
     partial = map_batches(texts, count, "kind int, key bigint, count bigint")
     counts = store(partial.groupBy("kind", "key").agg(F.sum("count").alias("count")).where("kind > 0 OR count > 1"))
-    frequent = counts.where(F.col("kind") == word).orderBy(F.desc("count"), "key").limit(size).toPandas()
-    others = _collect_counts(counts.where(F.col("kind") != word), (character, marker))
+    words = counts.where(F.col("kind") == word).withColumn("magnitude", F.floor(F.log2("count")))
+    magnitudes = words.select(F.lit(magnitude), "magnitude", F.lit(1))
+    others = _collect_counts(counts.where(F.col("kind") != word).union(magnitudes), (character, marker, magnitude))
+    # Every task sends its own most frequent words, so those that are too rare to have a chance stay behind.
+    least = np.count_nonzero(others[magnitude][::-1].cumsum() >= size) - 1
+    frequent = words.where(F.col("magnitude") >= int(least)).orderBy(F.desc("count"), "key").limit(size).toPandas()
     frequencies = np.append(others[marker][:FIRST_WORD], frequent["count"]).astype(np.int64)
     frequencies[UNKNOWN] -= frequent["count"].sum()
     smoothed = others[character] + 1 / 256
@@ -289,14 +335,15 @@ def _tallies(counts: DataFrame) -> dict[int, np.ndarray]:
     return _collect_counts(map_batches(counts, tally, "kind int, key bigint, count bigint"), (1, 2, 3))
 
 
-def _replicas(texts: DataFrame, model: TrigramModel, partitions: int) -> np.ndarray:
+def _replicas(texts: DataFrame, model: TrigramModel) -> np.ndarray:
     """How many tasks each shard needs, so that none answers much more than an even share of the questions."""
     lexicon, shard_starts, n_shards = model.lexicon, model.shard_starts, len(model.shard_starts) + 1
 
     def demand(block: pa.RecordBatch) -> Columns:
-        contexts = lexicon.trigrams(block["text"])[0] >> _ID_BITS
+        contexts = lexicon.trigrams(block["text"]).keys >> _ID_BITS
         return _nonzero_counts(0, np.bincount(shard_starts.searchsorted(contexts, "right")))
 
     sampled = map_blocks(texts.sample(_BALANCING_FRACTION, seed=0), demand, "kind int, key bigint, count bigint")
-    asked = _collect_counts(sampled, (0,), n_shards)[0]
-    return np.rint(asked * max(partitions, n_shards) / max(asked.sum(), 1)).astype(np.int64).clip(min=1)
+    asked = _collect_counts(sampled, (0,), n_shards)[0] / _BALANCING_FRACTION
+    n_tasks = max(n_shards, min(shuffle_partitions(texts.sparkSession), asked.sum() / _QUESTIONS_PER_TASK))
+    return np.rint(asked * n_tasks / max(asked.sum(), 1)).astype(np.int64).clip(min=1)

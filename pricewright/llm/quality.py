@@ -12,6 +12,9 @@ from pricewright.storage import materialise, scratch_tables
 # Quantiles are exact on a grid with this many steps per doubling, which bounds what a language's aggregate holds.
 _GRID_STEPS = 1024
 
+# The spread counts as at least this share of the median, lest a flood of similar documents leave no margin at all.
+_LEAST_SPREAD = 0.1
+
 
 def score_quality(docs: DataFrame, trusted: DataFrame, fence: float = 1.5, vocabulary_size: int = 32_000) -> DataFrame:
     """Per ``doc_id``: ``lang``, ``n_words``, ``perplexity``, its ``max_perplexity``, its ``quartile`` and ``keep``.
@@ -19,10 +22,12 @@ def score_quality(docs: DataFrame, trusted: DataFrame, fence: float = 1.5, vocab
     All texts of ``trusted`` are dealt by their hash into two halves, and each half trains a Kneser-Ney model. Every
     document is scored by the half that its text does not fall into, so being trusted gives a document no advantage.
 
-    The limit comes from the quartiles of log-perplexity over all documents of the same language: it lies ``fence``
-    interquartile ranges above the third. A clean corpus therefore loses next to nothing, and the limit holds while less
-    than a quarter of a language is junk. A mean over fewer words scatters more, so for documents shorter than their
-    language's median the margin widens with the square root of the ratio. A document at the limit is kept.
+    The limit comes from the quartiles of log-perplexity over all documents of the same language, where copies count
+    once: it lies ``fence`` interquartile ranges above the third. A clean corpus therefore loses next to nothing, and
+    the limit holds while less than a quarter of a language is junk. A mean over fewer words scatters more, so for
+    documents shorter than their language's median the margin widens with the square root of the ratio. One word over
+    and over is likely enough but says nothing, so the limit shrinks by the share of such words. A document at the limit
+    is kept.
 
     Null is a language like any other. Null texts and those without words have no perplexity and are rejected. Where a
     half has no trusted word, its documents have no perplexity and are kept. A row without ``doc_id`` has its negative
@@ -43,9 +48,10 @@ def score_quality(docs: DataFrame, trusted: DataFrame, fence: float = 1.5, vocab
         languages = docs.select(document_key(docs).alias("doc_id"), "lang")
         rows = union_all(parts).unionByName(languages, allowMissingColumns=True).groupBy("doc_id")
         entropy = F.when(F.sum("n_words") > 0, F.sum("bits") / F.sum("n_tokens")).alias("entropy")
-        scores = store(rows.agg(F.min("lang").alias("lang"), F.sum("n_words").alias("n_words"), entropy))
+        sizes = (F.sum(name).alias(name) for name in ("n_words", "n_stutters"))
+        scores = store(rows.agg(F.min("lang").alias("lang"), *sizes, entropy))
         scores = scores.withColumn("language", F.xxhash64("lang"))
-        norms = scores.where(F.col("entropy").isNotNull()).groupBy("language")
+        norms = scores.select("language", "entropy", "n_words").dropna().distinct().groupBy("language")
         norms = store(norms.agg(_quartiles("entropy").alias("entropies"), _quartiles("n_words").alias("lengths")))
         return materialise(_judge(lookup(scores, {"language": norms}), fence))
 
@@ -62,9 +68,10 @@ def _quartiles(name: str) -> Column:
 
 def _judge(scores: DataFrame, fence: float) -> DataFrame:
     entropy, quartiles = F.col("entropy"), F.col("entropies")
-    spread = quartiles[2] - quartiles[0]
+    spread = F.greatest(quartiles[2] - quartiles[0], _LEAST_SPREAD * quartiles[1])
     scatter = F.sqrt(F.greatest(F.try_divide(F.col("lengths")[1], "n_words"), F.lit(1)))
-    limit = (quartiles[2] + 1) * 2 ** (1 / _GRID_STEPS) - 1 + fence * spread * scatter
+    third_quartile = (quartiles[2] + 1) * 2 ** (1 / _GRID_STEPS) - 1
+    limit = (third_quartile + fence * spread * scatter) * (1 - F.try_divide("n_stutters", "n_words"))
     return scores.select(
         "doc_id",
         "lang",

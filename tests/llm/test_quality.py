@@ -5,10 +5,12 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pricewright.llm import kneser_ney, queries
+from pricewright.llm.arrays import split_words
 from pricewright.llm.corpus import load_table
 from pricewright.llm.kneser_ney import FALLBACK_DISCOUNTS, surprisals, train_model
 from pricewright.llm.quality import drop_low_quality, score_quality
@@ -71,6 +73,16 @@ def test_sharded_scores_match_the_textbook_model_even_where_one_trigram_floods_a
     for key, text in enumerate(strings):
         assert (found[key].n_words, found[key].n_tokens) == (len(text.split()), len(text.split()) + 1)
         assert found[key].bits == pytest.approx(textbook.bits(text), rel=2e-4)
+        words = text.split()
+        assert found[key].n_stutters == sum(u == v == w for u, v, w in zip(words, words[1:], words[2:]))
+
+
+@pytest.mark.parametrize("size", [0, 1, 50, 10_000])
+def test_the_vocabulary_is_the_most_frequent_words_that_occur_twice(spark, size):
+    trusted = zipf_prose(20, 0)
+    counts = Counter(split_words(pa.array(trusted)).hashes.tolist())
+    chosen = train_model(documents(spark, enumerate(trusted)), size).lexicon.words.tolist()
+    assert [counts[word] for word in chosen] == [count for _, count in counts.most_common(size) if count > 1]
 
 
 def test_each_language_has_its_own_limit_and_odd_rows_have_defined_results(spark):
@@ -85,6 +97,15 @@ def test_each_language_has_its_own_limit_and_odd_rows_have_defined_results(spark
     assert_rows(kept.select("doc_id", "text", "lang"), good)
 
 
+def test_a_flood_of_copies_costs_no_clean_document_and_one_word_over_and_over_goes(spark):
+    prose = zipf_prose(100, 0)
+    near_copies = [f"{prose[40]} {word}" for word in prose[41].split()]
+    good = list(enumerate([*prose[40:], *[prose[40]] * 300, *near_copies]))
+    stuttering = (-1, f"{Counter(prose[0].split()).most_common(1)[0][0]} " * 150)
+    kept = drop_low_quality(documents(spark, [*good, stuttering]), documents(spark, enumerate(prose[:40])), fence=3)
+    assert_rows(kept.select("doc_id", "text"), good)
+
+
 def test_no_trusted_text_and_no_rows(spark):
     docs, nothing = documents(spark, [(1, "some words"), (2, "")]), documents(spark, [])
     untrained = score_quality(docs, nothing).select("doc_id", "perplexity", "keep")
@@ -99,4 +120,4 @@ def test_held_out_labels_of_the_sample_corpus(spark):
     held_out = [label for label in sample_rows("labels") if label["doc_id"] % 2 or not label["quality"]]
     kept = {value: [found[row["doc_id"]].keep for row in held_out if row["quality"] == value] for value in (0, 1)}
     assert len(found) == len(sample_rows("documents"))
-    assert np.mean(kept[1]) > 0.97 and np.mean(kept[0]) < 0.25
+    assert np.mean(kept[1]) > 0.97 and np.mean(kept[0]) < 0.1
