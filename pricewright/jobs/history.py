@@ -11,7 +11,8 @@ from pricewright.operators.metrics import (
     metric_entries,
 )
 from pricewright.operators.sketches import daily_summaries, period_profiles
-from pricewright.sources.tables import AppendTable, SnapshotTable
+from pricewright.session import shuffle_partitions
+from pricewright.sources.tables import AppendTable, PartitionedTable, SnapshotTable
 from pricewright.storage import checkpoint
 
 RESULT_METRICS = (*CLASSIFICATION_METRICS, "mse")
@@ -61,14 +62,19 @@ def record_daily_metrics(cases: DataFrame, output: str) -> DataFrame:
     errors = mean_squared_error(days, "actual_price", "predicted_price", by).select(*by, "mse")
     scores = classification_metrics(days, "actual_move", "predicted_move", by).select(*by, *CLASSIFICATION_METRICS)
     entries = checkpoint(metric_entries(errors, by).unionByName(metric_entries(scores, by)))
-    history = SnapshotTable(cases.sparkSession, output, _DAILY_METRIC)
-    history.replace(entries.dropna(subset=["value"]), outdated=entries.select("scored_on"))
-    return history.read()
+    history = PartitionedTable(cases.sparkSession, output, _DAILY_METRIC, "scored_on")
+    return _replace_days(history, entries.dropna(subset=["value"]), days_of=entries)
 
 
 def record_daily_summaries(observations: DataFrame, output: str) -> DataFrame:
     """Store a small summary of each day in ``observations``, and derive monthly profiles from all stored days."""
     summaries = checkpoint(daily_summaries(observations, "observed_at", "unit_price", "customer_ref"))
-    store = SnapshotTable(observations.sparkSession, output, summaries.schema)
-    store.replace(summaries, outdated=summaries.select("day"))
-    return period_profiles(store.read())
+    store = PartitionedTable(observations.sparkSession, output, summaries.schema, "day")
+    return period_profiles(_replace_days(store, summaries, days_of=summaries))
+
+
+def _replace_days(table: PartitionedTable, rows: DataFrame, days_of: DataFrame) -> DataFrame:
+    """Write one file for each day that ``days_of`` has, leave the other days' files alone, and return all days."""
+    days = [day for (day,) in days_of.select(table.key).dropna().distinct().collect()]
+    table.replace(rows.repartition(shuffle_partitions(rows.sparkSession), table.key), days)
+    return table.read()

@@ -5,7 +5,9 @@ table must have one writer at a time.
 """
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
+from json import JSONDecodeError
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +17,11 @@ from pricewright.functions.columns import as_struct_type, col, cols
 from pricewright.operators.frames import small_table
 from pricewright.operators.ordering import keep_latest
 from pricewright.session import run_concurrently
-from pricewright.storage import exists, glob, write_json, write_table
+from pricewright.storage import exists, glob, read_json, write_json, write_table
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-# A write counts once its folder has this file, whose name ends in the number of the write.
+# A version of a snapshot counts once its folder has this file, whose name ends in the number of the version.
 _MARKER = "_COMMITTED-"
 
 # Besides the newest version of a snapshot, the one before it stays whole for readers that are still using it.
@@ -41,29 +43,38 @@ class _Table:
         stored = self.spark.read.load(list(folders), file_format, self.schema, basePath=self.path, **options)
         return stored.select(*cols(self.schema.names))
 
-    def _commit(self, folder: str, number: int) -> None:
-        write_json(self.spark, f"{folder}/{_MARKER}{number}", {})
-
-    def _committed(self) -> list[int]:
-        return sorted(int(marker.rpartition(_MARKER)[2]) for marker in glob(self.spark, f"{self.path}/*/{_MARKER}*"))
-
 
 class AppendTable(_Table):
-    """A Parquet table that grows by one folder per load or micro-batch, called an epoch."""
+    """A Parquet table that grows by one folder per load or micro-batch, called an epoch.
+
+    Epochs ascend, so the number of the newest finished one is all that a reader or writer has to look up. Two files
+    take turns at holding it, and a crash can damage only the one with the older number.
+    """
 
     def append(self, rows: DataFrame, epoch: int | None = None) -> None:
         """Add ``rows`` as the next epoch, or as the given one. Writing an epoch again replaces it."""
-        epoch = max(self._committed(), default=-1) + 1 if epoch is None else epoch
-        write_table(self._conform(rows), self._folder(epoch))
-        self._commit(self._folder(epoch), epoch)
+        (_, older_file), (newest, _) = self._finished()
+        epoch = newest + 1 if epoch is None else epoch
+        write_table(self._conform(rows), f"{self.path}/epoch={epoch}")
+        write_json(self.spark, older_file, max(epoch, newest))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished epochs, or of those below ``before``."""
-        epochs = [epoch for epoch in self._committed() if before is None or epoch < before]
-        return self._read_folders([self._folder(epoch) for epoch in epochs])
+        _, (newest, _) = self._finished()
+        last = newest if before is None else min(newest, before - 1)
+        if last < 0:
+            return self._read_folders([])
+        stored = self.spark.read.schema(StructType([*self.schema]).add("epoch", "long")).parquet(self.path)
+        return stored.where(F.col("epoch") <= last).select(*cols(self.schema.names))
+
+    def _finished(self) -> list[tuple[int, str]]:
+        def epoch_in(file: str) -> int:
+            try:
+                return read_json(self.spark, file)
+            except (FileNotFoundError, JSONDecodeError):
+                return -1
 
-    def _folder(self, epoch: int) -> str:
-        return f"{self.path}/epoch={epoch}"
+        return sorted((epoch_in(file), file) for file in (f"{self.path}/_finished-{turn}.json" for turn in range(2)))
 
 
 class SnapshotTable(_Table):
@@ -87,7 +98,7 @@ class SnapshotTable(_Table):
         """Make ``rows`` the whole table."""
         version = max(self._committed(), default=-1) + 1
         self._conform(rows).write.save(self._folder(version), self.file_format, "overwrite", **self.options)
-        self._commit(self._folder(version), version)
+        write_json(self.spark, f"{self._folder(version)}/{_MARKER}{version}", {})
 
     def replace(self, rows: DataFrame, outdated: DataFrame) -> None:
         """Add ``rows`` in place of the stored rows that match a row of ``outdated`` in all of its columns."""
@@ -100,43 +111,61 @@ class SnapshotTable(_Table):
     def _folder(self, version: int) -> str:
         return f"{self.path}/slot={version % _SNAPSHOT_SLOTS}"
 
+    def _committed(self) -> list[int]:
+        return sorted(int(marker.rpartition(_MARKER)[2]) for marker in glob(self.spark, f"{self.path}/*/{_MARKER}*"))
+
+
+class PartitionedTable(_Table):
+    """A Parquet table with a folder for each value of ``key``, an integer or a date.
+
+    Work on some values never lists or opens the others' files. A write that dies while it moves its folders into place
+    leaves some of them done, so it has to be repeated; a streaming job does that by itself.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str):
+        super().__init__(spark, path, schema)
+        self.key = key
+
+    def replace(self, rows: DataFrame, values: Sequence[int | date]) -> None:
+        """Make ``rows`` the contents of the folders of ``values``, and touch no others."""
+        before = {folder: glob(self.spark, f"{folder}/*") for folder in map(self._folder, values)}
+        self._overwrite(self._conform(rows), self.key)
+        # A dynamic overwrite passes over a folder that has no rows left. It shows by still having its old files.
+        outdated = [folder for folder, files in before.items() if files and exists(self.spark, files[0])]
+        no_rows = self.read([]).drop(self.key)
+        run_concurrently(self.spark, [partial(write_table, no_rows, folder) for folder in outdated])
+
+    def read(self, values: Sequence[int | date] | None = None) -> DataFrame:
+        """The rows of the given stored values, by default of all."""
+        if values is None:
+            return self._read_folders([self.path] if exists(self.spark, self.path) else [])
+        return self._read_folders([self._folder(value) for value in values])
+
+    def _folder(self, value: int | date | str) -> str:
+        return f"{self.path}/{self.key}={value}"
 
-class BatchTable(_Table):
-    """A Parquet table with a folder per ``batch_id``. Work on some batches never lists or opens the others' files.
+    def _overwrite(self, rows: DataFrame, *partition_by: str) -> None:
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", list(partition_by))
 
-    A table is either appended to or has its batches replaced. A write that dies while it moves its folders into place
-    leaves some batches done, so it has to be repeated; a streaming job does that by itself. Rows with a null ``batch_id``
-    are stored in a folder of their own, and belong to no batch.
+
+class BatchTable(PartitionedTable):
+    """A table partitioned by ``batch_id``, which is either appended to or has its batches replaced.
+
+    Rows with a null ``batch_id`` are stored in a folder of their own, and belong to no batch.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        super().__init__(spark, path, schema, "batch_id")
+
     def append(self, rows: DataFrame, epoch: int) -> list[int]:
         """Add ``rows`` to their batches, and return those. Writing an epoch again replaces it."""
         self._overwrite(self._conform(rows).withColumn("epoch", F.lit(epoch)), "batch_id", "epoch")
         return self._batches_with(f"/epoch={epoch}")
 
-    def replace(self, rows: DataFrame, batches: Sequence[int]) -> None:
-        """Make ``rows`` the contents of ``batches``, and touch no others."""
-        before = {folder: glob(self.spark, f"{folder}/*") for folder in map(self._folder, batches)}
-        self._overwrite(self._conform(rows), "batch_id")
-        # A dynamic overwrite passes over a batch that has no rows left. It shows by still having its old files.
-        outdated = [folder for folder, files in before.items() if files and exists(self.spark, files[0])]
-        no_rows = self.read(batches=[]).drop("batch_id")
-        run_concurrently(self.spark, [partial(write_table, no_rows, folder) for folder in outdated])
-
     def batches(self) -> list[int]:
         """The ids of the stored batches, ascending."""
         return self._batches_with("")
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given stored batches, by default of all."""
-        return self._read_folders([self._folder(batch) for batch in (self.batches() if batches is None else batches)])
-
-    def _folder(self, batch: int | str) -> str:
-        return f"{self.path}/batch_id={batch}"
-
     def _batches_with(self, subfolder: str) -> list[int]:
         found = glob(self.spark, self._folder("*[0-9]") + subfolder)
         return sorted(int(folder.removesuffix(subfolder).rpartition("=")[2]) for folder in found)
-
-    def _overwrite(self, rows: DataFrame, *partition_by: str) -> None:
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", list(partition_by))

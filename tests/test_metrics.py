@@ -82,5 +82,7 @@ def test_the_newest_report_replaces_a_models_whole_result(spark, tmp_path):
 def test_rerunning_a_day_replaces_only_that_day(spark, tmp_path):
     first = [(1, "m", EARLY, 1, 1.0, 2.0, None, None), (2, "m", LATE, 1, 1.0, 3.0, "cut", "cut")]
     assert record_daily_metrics(frame(spark, SCHEMAS["scored_cases"], first), str(tmp_path)).count() == 6
+    other_day = {file: file.stat().st_mtime_ns for file in (tmp_path / "scored_on=2025-01-01").iterdir()}
     rerun = frame(spark, SCHEMAS["scored_cases"], [(2, "m", LATE, 1, None, 3.0, None, "cut")])
     assert_rows(record_daily_metrics(rerun, str(tmp_path)), [("m", date(2025, 1, 1), "mse", 1.0)])
+    assert other_day and all(file.stat().st_mtime_ns == written for file, written in other_day.items())

@@ -2,8 +2,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pricewright.sources import tables
 from pricewright.sources.tables import AppendTable, BatchTable, SnapshotTable
-from pricewright.storage import scratch_path, shared_folder
+from pricewright.storage import scratch_path, shared_folder, write_bytes
 from tests.support import assert_rows, frame
 
 SCHEMA = "key bigint, value bigint"
@@ -35,6 +36,18 @@ def test_a_failed_or_repeated_epoch_adds_nothing(spark, tmp_path):
     assert_rows(table.read(before=2), [(1, 5)])
 
 
+def test_a_crash_while_an_epoch_is_recorded_leaves_the_earlier_ones(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    for value in range(3):
+        table.append(frame(spark, SCHEMA, [(1, value)]))
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "write_json", lambda session, path, _: write_bytes(session, path, b""))
+        table.append(frame(spark, SCHEMA, [(1, 3)]))
+    assert_rows(table.read(), [(1, 0), (1, 1), (1, 2)])
+    table.append(frame(spark, SCHEMA, [(1, 3)]))
+    assert_rows(table.read(), [(1, 0), (1, 1), (1, 2), (1, 3)])
+
+
 def test_a_snapshot_keeps_a_bounded_number_of_versions(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), SCHEMA)
     for version in range(11):
