@@ -20,9 +20,10 @@ def lookup(
 ) -> DataFrame:
     """Add to each fact the other columns of ``tables``, null where its key is null or unknown.
 
-    ``tables`` maps a column of ``facts`` to a table with a unique key of that name. A table is broadcast only if it
-    measures at most ``broadcast_bytes``; pass ``sizes`` where they are already known. Larger tables are joined by
-    shuffle, with the frequent keys salted so that a best seller, or null, does not land on one task.
+    ``tables`` maps a column of ``facts`` to a table with a key of that name; a fact comes once for each row that its
+    key has there. A table is broadcast only if it measures at most ``broadcast_bytes``; pass ``sizes`` where they are
+    already known. Larger tables are joined by shuffle, with the frequent keys salted so that a best seller, or null,
+    does not land on one task.
     """
     sizes = sizes or {key: table.agg(F.sum(row_bytes(table.schema))).first()[0] or 0 for key, table in tables.items()}
     large = [key for key in tables if sizes[key] > broadcast_bytes]

@@ -17,20 +17,24 @@ from pyspark.sql.types import ArrayType, StructType
 from pricewright.functions.columns import cols
 from pricewright.operators.frames import freeze_small
 from pricewright.session import shuffle_partitions
+from pricewright.storage import checkpoint
 
 SPAN = "_span"
 ON_CUT = "_on_cut"
 
 _SAMPLES_PER_PARTITION = 16
 
+# A task offers this many of its first rows for the sample, and ever fewer of the later ones.
+_OFFERED_IN_FULL = 1024
+
 # A key is large once it shows up this often in the sample, which is when it would fill a quarter of a partition.
 _LARGE_FROM = 4
 
 
 def plan_salts(df: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
     """For each of the columns ``keys``, the ``_hash`` of every large value and the number of ``_salts`` it needs."""
-    hashes = F.posexplode(F.array(*map(F.xxhash64, cols(keys)))).alias("position", "_hash")
-    hits = _balancing_sample(df).select(hashes).groupBy("position", "_hash").count()
+    hashes = _balancing_sample(df.select(F.array(*map(F.xxhash64, cols(keys))).alias("hashes")))
+    hits = hashes.select(F.posexplode("hashes").alias("position", "_hash")).groupBy("position", "_hash").count()
     large = freeze_small(hits.where(F.col("count") > _LARGE_FROM))
     salts = F.ceil(F.col("count") / _LARGE_FROM).alias("_salts")
     return {key: large.where(F.col("position") == position).select("_hash", salts) for position, key in enumerate(keys)}
@@ -97,5 +101,15 @@ class Cuts:
 
 
 def _balancing_sample(df: DataFrame) -> DataFrame:
+    """A few rows per shuffle partition, from one scan and without knowing the number of rows beforehand.
+
+    Every row draws a lot, and is offered if that lies below a chance which falls with its place in its task. The offers
+    grow only with the logarithm of a task's rows, their chances tell how many rows there were, and they hold the rows
+    with the lowest lots.
+    """
+    lot, chance, place = F.col("_lot"), F.col("_chance"), F.monotonically_increasing_id() % 2**33 + 1
+    drawn = df.withColumns({"_lot": F.rand(0), "_chance": F.least(_OFFERED_IN_FULL / place, F.lit(1.0))})
+    offers = checkpoint(drawn.where(lot < chance))
+    n_rows = offers.agg(F.sum(1 / chance)).first()[0] or 1
     wanted = _SAMPLES_PER_PARTITION * shuffle_partitions(df.sparkSession)
-    return df.sample(fraction=min(1.0, wanted / max(df.count(), 1)), seed=0)
+    return offers.where(lot < wanted / n_rows).drop("_lot", "_chance")

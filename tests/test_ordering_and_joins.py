@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricewright.operators.asof import asof_join
 from pricewright.operators.lookup import lookup
 from pricewright.operators.ordering import head, keep_latest, row_index
-from pricewright.operators.skew import ON_CUT, SPAN, Cuts
+from pricewright.operators.skew import ON_CUT, SPAN, Cuts, plan_salts
 from tests.support import assert_rows, assert_same_rows, column, frame, physical_plan
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -112,3 +112,18 @@ def test_a_flood_of_copies_lies_on_a_cut_and_still_opens_its_span(spark):
     assert Cuts.sample(entries, "key", "since").assign(entries).where(f"since = 2500 AND NOT {ON_CUT}").isEmpty()
     rows = frame(spark, "key int, at bigint", [(7, at) for at in (1999, 2499, 2500, 2501)])
     assert column(asof_join(rows, entries, "key", "at", "since", ["rank"]), "rank", "at") == [None, 2499, 2500, 2501]
+
+
+def test_one_scan_finds_a_frequent_key_that_comes_only_at_the_end_of_each_task(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    key = F.when(F.col("id") % 30_000 >= 20_000, -1).otherwise(F.col("id")).alias("key")
+    facts = spark.range(0, 90_000, 1, 3).mapInArrow(counted, "id bigint").select(key)
+    (found,) = plan_salts(facts, ["key"])["key"].collect()
+    assert scanned.value == 90_000
+    assert 6 <= found._salts <= 16
