@@ -11,12 +11,13 @@ from pricewright import session
 from pricewright.models.persistence import load_model
 from pricewright.models.scoring import LinearModel, predict
 from pricewright.models.stored import StoredForest
-from pricewright.models.training import ForestSettings
+from pricewright.models.training import ForestSettings, train_forest
 from pricewright.operators.drift import batch_changes
 from pricewright.operators.frames import small_table
 from pricewright.operators.ordering import keep_latest
 from pricewright.sources.catalog import SCHEMAS, stream_table
 from pricewright.storage import exists, glob
+from pricewright.streaming import retraining
 from pricewright.streaming.drift import DriftAlerts, DriftMonitor, WeeklySalesMonitor
 from pricewright.streaming.model_metrics import SlidingModelMetrics
 from pricewright.streaming.observations import ColumnProfiler, CsvCleaner, ObservationScorer
