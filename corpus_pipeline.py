@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before has kept, and th
 the last return the columns that they were given, extra ones included, and an empty table stays empty throughout.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from pricewright.llm.near_duplicates import drop_near_duplicates
 from pricewright.llm.quality import drop_low_quality
 from pricewright.llm.queries import BPE_RANKS, trusted_documents
 from pricewright.llm.secret_scan import redact_secrets
-from pricewright.storage import materialise
+from pricewright.storage import materialise, scratch_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +55,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the table ``documents``. Each result is written to the shared folder and read from there."""
-    docs = load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
-    return docs
+    """Apply ``STAGES`` to the table ``documents``.
+
+    Each result is written to the shared folder as Parquet and read from there. It is removed as soon as the next one is
+    written, so the folder never holds more than two versions of the corpus.
+    """
+
+    def result_after(n_stages: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if not n_stages:
+            return load_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        with scratch_tables(spark) as store_input:
+            return store(stage(spark, result_after(n_stages - 1, store_input), sf_dir))
+
+    return result_after(len(STAGES), materialise)

@@ -53,6 +53,13 @@ def invented_words(count: int, seed: int = 0, letters: str = "abcdefghijklmnopqr
     return ["".join(chance.choices(letters, k=chance.randint(4, 9))) for _ in range(count)]
 
 
+def zipf_prose(count: int, seed: int, letters: str = "abcdefgh", length: int = 150) -> list[str]:
+    """Texts of ``length`` words from one vocabulary, in which the n-th word is 1/n as frequent as the first."""
+    chance, words = random.Random(seed), invented_words(900, letters=letters)
+    shares = [1 / rank for rank in range(1, len(words) + 1)]
+    return [" ".join(chance.choices(words, shares, k=length)) for _ in range(count)]
+
+
 def by_id(df: DataFrame, key: str = "doc_id") -> dict:
     """The rows of ``df`` by their unique ``key``."""
     rows = df.collect()

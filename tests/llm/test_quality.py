@@ -1,7 +1,6 @@
 """The Kneser-Ney model against its textbook form, and the quality filter against labels that it has not seen."""
 
 import math
-import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,16 +13,10 @@ from pricewright.llm.arrays import split_words
 from pricewright.llm.corpus import load_table
 from pricewright.llm.kneser_ney import FALLBACK_DISCOUNTS, surprisals, train_model
 from pricewright.llm.quality import drop_low_quality, score_quality
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, invented_words, sample_rows, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, sample_rows, with_clashing_columns, zipf_prose
 from tests.support import assert_rows, tables_folder
 
 
-def zipf_prose(count: int, seed: int, letters: str = "abcdefgh", length: int = 150) -> list[str]:
-    chance, words = random.Random(seed), invented_words(900, letters=letters)
-    shares = [1 / rank for rank in range(1, len(words) + 1)]
-    return [" ".join(chance.choices(words, shares, k=length)) for _ in range(count)]
-
-
 class TextbookModel:
     def __init__(self, texts: list[str]):
         self.vocabulary = {word for word, count in Counter(" ".join(texts).split()).items() if count > 1}
