@@ -55,9 +55,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def token_shard_checksums(spark: SparkSession, folder: str) -> DataFrame:
+def token_shard_checksums(spark: SparkSession, folder: str, shards: str | None = None) -> DataFrame:
     """Write the corpus as token shards, and give each document's place, length and checksum as read back from them."""
-    shards = scratch_path(spark, "tokens")
+    shards = shards or scratch_path(spark, "tokens")
     write_token_shards(load_table(spark, folder, "documents"), tokenizer_file(SHARD_TOKENIZER), shards)
     stored = read_token_shards(spark, shards, raw=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
