@@ -53,7 +53,7 @@ def write_token_shards(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     width = bits_needed(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
     by_chunks = _is_plain_byte_level(json.loads(definition))
-    shipped, location = spark.sparkContext.broadcast(definition), uri(spark, folder)
+    shipped, location = spark.sparkContext.broadcast(definition), _arrow_uri(spark, folder)
 
     def write(batches: Batches) -> Iterator[Columns]:
         partition, written = TaskContext.get().partitionId(), 0
@@ -95,7 +95,7 @@ def read_token_shards(spark: SparkSession, folder: str, raw: bool = False) -> Da
 
     ``ids`` is an array, or with ``raw`` the bytes of little-endian unsigned 32-bit integers.
     """
-    location = uri(spark, folder)
+    location = _arrow_uri(spark, folder)
 
     def read(batches: Batches) -> Iterator[Columns]:
         file_system, root = FileSystem.from_uri(location)
@@ -118,6 +118,10 @@ def read_token_shards(spark: SparkSession, folder: str, raw: bool = False) -> Da
     return map_batches(files, read, f"doc_id bigint, start bigint, n_tokens bigint, ids {ids_type}")
 
 
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return re.sub("^s3[an]:", "s3:", uri(spark, folder))
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether a tokenizer's tokens spell out the bytes of a text exactly, and never cross the end of a chunk."""
     splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
