@@ -3,11 +3,12 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricewright.functions.columns import as_struct_type
@@ -15,6 +16,7 @@ from pricewright.llm.arrays import run_bounds
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[Sequence]
+Tool = TypeVar("Tool")
 
 # Kernels hold a few dozen bytes per character, so this keeps a task within some tens of megabytes.
 BLOCK_BYTES = 2**20
@@ -45,6 +47,21 @@ def map_blocks(
     return map_batches(df, lambda batches: map(work, text_blocks(batches, block_bytes)), schema)
 
 
+def per_worker(spark: SparkSession, make: Callable[..., Tool], *arguments) -> Callable[[], Tool]:
+    """Broadcast ``arguments``, and give tasks a function that returns their worker's own ``make(*arguments)``.
+
+    A Python worker makes it for its first task, and keeps it as long as its next tasks use the broadcast too.
+    """
+    shipped = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def tool() -> Tool:
+        if "tool" not in shipped.value:
+            shipped.value["tool"] = make(*shipped.value["arguments"])
+        return shipped.value["tool"]
+
+    return tool
+
+
 def text_blocks(batches: Batches, block_bytes: int = BLOCK_BYTES) -> Batches:
     """Cut batches into blocks of whole rows, with about ``block_bytes`` in their column ``text``."""
     for batch in batches:

@@ -1,4 +1,4 @@
-"""Tokenizing each distinct word once per task, rather than once per occurrence.
+"""Tokenizing each distinct word once per worker, rather than once per occurrence.
 
 A *chunk* is a word with the white space before it. Tokenizers that split at white space never form a token across the
 end of a word, so the tokens of a text are those of its chunks, end to end.
@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pricewright.llm.arrays import byte_strings, utf8_bytes
 
@@ -43,7 +44,10 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class ChunkMemo:
-    """Applies ``compute`` to the chunks that it has not seen yet. It forgets all of them when its memory is full."""
+    """Applies ``compute`` to the chunks that it has not seen yet.
+
+    When its memory is full it forgets the later half, since the frequent chunks are among the first to turn up.
+    """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array]):
         self._compute = compute
@@ -52,15 +56,19 @@ class ChunkMemo:
 
     def apply(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for every chunk of ``texts``, and the bounds of the texts among them."""
-        if self._chunks.nbytes + self._results.nbytes > _MEMO_BYTES:
-            self._chunks, self._results = self._chunks[:0], self._results[:0]
+        known, results = self._chunks, self._results
+        while len(known) and known.nbytes + results.nbytes > _MEMO_BYTES:
+            known, results = known[: len(known) // 2], results[: len(known) // 2]
         chunks, bounds = split_chunks(texts)
-        known = len(self._chunks)
-        # A dictionary lists values in order of first appearance, so the known chunks keep their places.
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        self._chunks = coded.dictionary
-        self._results = pa.concat_arrays([self._results, self._compute(self._chunks[known:])])
-        return self._results.take(coded.indices[known:]), bounds
+        coded = chunks.dictionary_encode()
+        # Looking up the known chunks among those of the block needs a smaller hash table than the reverse.
+        met = pc.index_in(known, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        self._chunks, self._results = pa.concat_arrays([known, new]), pa.concat_arrays([results, self._compute(new)])
+        return self._results.take(places).take(coded.indices), bounds
 
 
 def join_lists(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:

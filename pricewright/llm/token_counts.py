@@ -1,7 +1,7 @@
 """Counting the tokens of texts under a unigram model, without producing the tokens."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from pricewright.llm.arrays import code_points, list_sums, ranges
-from pricewright.llm.batches import Batches, Columns, map_batches, text_blocks
+from pricewright.llm.batches import Columns, map_blocks, per_worker
 from pricewright.llm.chunks import ChunkMemo
 from pricewright.llm.corpus import texts
 
@@ -51,20 +51,21 @@ def count_tokens(docs: DataFrame, pieces: Mapping[str, float]) -> DataFrame:
     covers falls back on one token per UTF-8 byte. Of equally likely splits, the one with the longest last piece wins.
     Null and empty texts have no tokens, null ``doc_id``s stay null and repeated rows stay repeated.
 
-    Each task scores the distinct pre-tokens of its own texts, so nothing is shuffled and no word is a hot key.
+    Each worker scores the distinct pre-tokens of its own texts, so nothing is shuffled and no word is a hot key.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(dict(pieces))
-    unknown_score = min(pieces.values(), default=0.0) - UNKNOWN_PENALTY
-
-    def work(batches: Batches) -> Iterator[Columns]:
-        root = _piece_trie(shipped.value)
-        memo = ChunkMemo(lambda pre_tokens: _terminal_counts(pre_tokens, root, unknown_score))
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            terminals, bounds = memo.apply(block["text"])
-            yield [block["doc_id"], *(list_sums(field.to_numpy(), bounds) for field in terminals.flatten())]
-
-    spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise("")
-    return map_batches(texts(docs).withColumn("text", spaced), work, "doc_id bigint, n_tokens bigint, log_prob double")
+    counter = per_worker(docs.sparkSession, _counter, dict(pieces))
+
+    def count(block: pa.RecordBatch) -> Columns:
+        terminals, bounds = counter().apply(block["text"])
+        return [block["doc_id"], *(list_sums(field.to_numpy(), bounds) for field in terminals.flatten())]
+
+    spaced = texts(docs).withColumn("text", F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise(""))
+    return map_blocks(spaced, count, "doc_id bigint, n_tokens bigint, log_prob double", _BLOCK_BYTES)
+
+
+def _counter(pieces: Mapping[str, float]) -> ChunkMemo:
+    root, unknown_score = _piece_trie(pieces), min(pieces.values(), default=0.0) - UNKNOWN_PENALTY
+    return ChunkMemo(lambda pre_tokens: _terminal_counts(pre_tokens, root, unknown_score))
 
 
 def _piece_trie(pieces: Mapping[str, float]) -> dict[str, _PieceNode]:

@@ -92,11 +92,14 @@ def test_unknown_ids_and_incomplete_vocabularies_are_errors(ranks):
         bpe.Ranks.of(BYTES[1:])
 
 
-def test_a_full_memo_starts_afresh_with_the_same_results(monkeypatch):
-    monkeypatch.setattr(chunks, "_MEMO_BYTES", 40)
-    memo = chunks.ChunkMemo(lambda unseen: unseen)
+@pytest.mark.parametrize("memo_bytes", [0, 40, 1000])
+def test_a_memo_gives_the_same_results_and_computes_a_chunk_again_only_if_it_was_full(monkeypatch, memo_bytes):
+    monkeypatch.setattr(chunks, "_MEMO_BYTES", memo_bytes)
+    computed = []
+    memo = chunks.ChunkMemo(lambda unseen: computed.extend(unseen.to_pylist()) or unseen)
     for text in ["one two  three\nfour", "four two five", "", "one one"] * 2:
         assert "".join(memo.apply(pa.array([text]))[0].to_pylist()) == text
+    assert (len(computed) == len(set(computed))) == (memo_bytes == 1000)
 
 
 def test_digests_of_the_sample_corpus(spark, library):
