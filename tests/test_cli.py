@@ -28,7 +28,8 @@ def test_a_trained_forest_scores_a_gap_like_an_average_row(spark, tmp_path):
     main(["train", raw, f"{tmp_path}/model", "--keys", "id", "--trees", "5", "--depth", "4"])
     spark.sql("VALUES (1, NULL), (2, double('NaN')) AS gaps(id, cost)").write.parquet(f"{tmp_path}/gaps")
     main(["score", f"{tmp_path}/gaps", f"{tmp_path}/model", f"{tmp_path}/scored"])
-    assert column(spark.read.parquet(f"{tmp_path}/scored"), "prediction", "id") == [pytest.approx(100, 0.2)] * 2
+    price_at_mean_cost = pytest.approx(2 * 99.5, abs=15)
+    assert column(spark.read.parquet(f"{tmp_path}/scored"), "prediction", "id") == [price_at_mean_cost] * 2
 
 
 def test_a_failed_validation_is_an_exit_status(tables, capsys):
