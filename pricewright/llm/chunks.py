@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 
 from pricewright.llm.arrays import byte_strings, utf8_bytes
 
+ChunkEnds = Callable[[np.ndarray], np.ndarray]
+
 CHUNKED_BLOCK_BYTES = 6 * 2**20
 
 _MEMO_BYTES = 32 * 2**20
@@ -34,10 +36,22 @@ def word_ends(data: np.ndarray) -> np.ndarray:
     return is_end
 
 
-def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def byte_level_ends(data: np.ndarray) -> np.ndarray:
+    """The :func:`word_ends`, and the places between an ASCII letter and a comma or full stop.
+
+    Byte-level tokenizers split there too, so a word is tokenized once whichever of them follows it.
+    """
+    is_end = word_ends(data)
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    lowered = data[marks - 1] | 0x20
+    is_end[marks[(lowered >= ord("a")) & (lowered <= ord("z"))]] = True
+    return is_end
+
+
+def split_chunks(texts: pa.Array, ends: ChunkEnds = word_ends) -> tuple[pa.Array, np.ndarray]:
     """The chunks of texts, and the bounds of the texts among them."""
     data, bounds = utf8_bytes(texts)
-    is_cut = word_ends(data)
+    is_cut = ends(data)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return byte_strings(data, cuts, pa.string()), np.searchsorted(cuts, bounds)
@@ -49,8 +63,8 @@ class ChunkMemo:
     When its memory is full it forgets the later half, since the frequent chunks are among the first to turn up.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
-        self._compute = compute
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], ends: ChunkEnds = word_ends):
+        self._compute, self._ends = compute, ends
         self._chunks = pa.array([], pa.string())
         self._results = compute(self._chunks)
 
@@ -59,7 +73,7 @@ class ChunkMemo:
         known, results = self._chunks, self._results
         while len(known) and known.nbytes + results.nbytes > _MEMO_BYTES:
             known, results = known[: len(known) // 2], results[: len(known) // 2]
-        chunks, bounds = split_chunks(texts)
+        chunks, bounds = split_chunks(texts, self._ends)
         coded = chunks.dictionary_encode()
         # Looking up the known chunks among those of the block needs a smaller hash table than the reverse.
         met = pc.index_in(known, coded.dictionary).fill_null(-1).to_numpy()

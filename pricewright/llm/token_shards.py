@@ -22,8 +22,8 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from pricewright.llm.arrays import bounds_of, byte_strings, run_bounds, utf8_bytes
-from pricewright.llm.batches import Batches, Columns, map_batches, text_blocks
-from pricewright.llm.chunks import CHUNKED_BLOCK_BYTES, ChunkMemo, join_lists, word_ends
+from pricewright.llm.batches import Batches, Columns, map_batches, per_worker, text_blocks
+from pricewright.llm.chunks import CHUNKED_BLOCK_BYTES, ChunkMemo, byte_level_ends, join_lists
 from pricewright.llm.corpus import keyed_texts
 from pricewright.llm.shard_format import ShardReader, ShardWriter, bits_needed
 from pricewright.session import shuffle_partitions
@@ -52,13 +52,13 @@ def write_token_shards(
         raise FileExistsError(f"Token shards need a new folder: {folder}")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     width = bits_needed(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
-    by_chunks = _is_plain_byte_level(json.loads(definition))
-    shipped, location = spark.sparkContext.broadcast(definition), _arrow_uri(spark, folder)
+    tokenizer = per_worker(spark, _tokenizer, definition, _is_plain_byte_level(json.loads(definition)))
+    location = _arrow_uri(spark, folder)
 
     def write(batches: Batches) -> Iterator[Columns]:
         partition, written = TaskContext.get().partitionId(), 0
         file_system, root = FileSystem.from_uri(location)
-        tokenize = _tokenizer(shipped.value, by_chunks)
+        tokenize = tokenizer()
         blocks = text_blocks(batches, min(CHUNKED_BLOCK_BYTES, shard_tokens))
         for number, first_block in enumerate(blocks):
             name, unfinished = f"tokens-{partition:07d}-{number:07d}.bin", f"{root}/.{uuid.uuid4().hex}.part"
@@ -131,7 +131,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not (splitter.get("add_prefix_space") or definition["normalizer"])
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
-        and not any(token["lstrip"] or token["rstrip"] or re.search("[^!-~]", token["content"]) for token in added)
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and not any(re.search("[^!-~]|[,.]", token["content"]) for token in added)
     )
 
 
@@ -149,12 +150,12 @@ def _tokenizer(definition: str, by_chunks: bool) -> Callable[[pa.Array], pa.List
     def tokenize_chunks(chunks: pa.Array) -> pa.ListArray:
         """The library's cost is mostly per text, so it gets runs of chunks, and the tokens' bytes tell them apart."""
         data, bounds = utf8_bytes(chunks)
-        starts_run = ~word_ends(data)[bounds] | (np.arange(len(bounds)) % _CHUNKS_PER_RUN == 0)
+        starts_run = ~byte_level_ends(data)[bounds] | (np.arange(len(bounds)) % _CHUNKS_PER_RUN == 0)
         ids = tokenize(byte_strings(data, bounds[starts_run], pa.string())).flatten()
         coded = ids.dictionary_encode()
         widths = np.array([len(tokenizer.id_to_token(token)) for token in coded.dictionary.to_pylist()], np.int32)
         firsts = bounds_of(widths[coded.indices.to_numpy()]).searchsorted(bounds)
         return pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), ids)
 
-    memo = ChunkMemo(tokenize_chunks)
+    memo = ChunkMemo(tokenize_chunks, byte_level_ends)
     return (lambda texts: join_lists(*memo.apply(texts))) if by_chunks else tokenize

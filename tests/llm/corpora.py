@@ -26,7 +26,7 @@ ODD_TEXTS = [
     "it's  they'll\t've 'S ''d \n end  ",
     "  leading, trailing   wide　  \nspaces\u0085 \x1c \x00 here \r\n",
     "naïve café Straße İstanbul ǅ 中文没有空格 한국어 😀👩‍👩‍👧 é \U0010ffff",
-    "a <|endoftext|> b<|endoftext|>",
+    "a <|endoftext|> b<|endoftext|>, e.g.,x it's. z.'s a... é, 3.5 @. [, .a\n,b.\n",
     "a" * 1001 + " " * 300 + "=" * 777 + "\n" * 65,
 ]
 
