@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import bounds_of, byte_strings, run_bounds, utf8_bytes
-from pricewright.llm.batches import Batches, Columns, map_batches, text_blocks
-from pricewright.llm.chunks import CHUNKED_BLOCK_BYTES, ChunkMemo, join_lists
+from pricewright.llm.batches import Batches, Columns, map_batches, per_worker, text_blocks
+from pricewright.llm.chunks import CHUNKED_BLOCK_BYTES, ChunkMemo, byte_level_ends, join_lists
 from pricewright.llm.corpus import texts
 from pricewright.llm.rank_queue import RankQueue
 
@@ -79,11 +79,10 @@ def encode(docs: DataFrame, ranks: Ranks, round_trip: bool = False) -> DataFrame
     ``doc_id``s stay null and repeated rows stay repeated. Of equally ranked pairs the leftmost merges first. Nothing is
     shuffled, and a pre-token of any length takes time about in proportion to it.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(tuple(ranks))
+    encoder = per_worker(docs.sparkSession, _encoder, *ranks)
 
     def work(batches: Batches) -> Iterator[Columns]:
-        table = Ranks(*shipped.value)
-        memo = ChunkMemo(lambda chunks: _encode_chunks(chunks, table))
+        table, memo = encoder()
         for block in text_blocks(batches, CHUNKED_BLOCK_BYTES):
             ids = join_lists(*memo.apply(block["text"]))
             yield [block["doc_id"], ids, table.decode(ids)] if round_trip else [block["doc_id"], ids]
@@ -107,6 +106,11 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     return map_batches(lists, work, "doc_id bigint, decoded binary")
 
 
+def _encoder(*fields) -> tuple[Ranks, ChunkMemo]:
+    ranks = Ranks(*fields)
+    return ranks, ChunkMemo(lambda chunks: _encode_chunks(chunks, ranks), byte_level_ends)
+
+
 def _encode_chunks(chunks: pa.Array, ranks: Ranks) -> pa.ListArray:
     matches = list(map(regex.compile(SPLIT_PATTERN).findall, chunks.to_pylist()))
     bounds = bounds_of(list(map(len, matches)))
