@@ -1,39 +1,40 @@
-"""An interpolated modified Kneser-Ney trigram model whose counts stay in a sharded table.
+"""An interpolated modified Kneser-Ney trigram model whose vocabulary and counts stay in sharded tables.
 
 The smoothing is that of Chen and Goodman, 1998. Words are split at white space. One outside the vocabulary counts as
 the unknown word and then pays for its spelling, character by character, so gibberish never looks likely.
 
-The trigram "u v w" has the key ``v, u, w`` and the bigram "v w" the key ``v, w``, in 16 bits each. Shards are ranges of
-keys that are expected to occur equally often, so a frequent word spans many shards. A shard has every count that the
-trigrams in its range need; scoring sends it those trigrams and gets back one sum per document.
+An n-gram is a *context* and a word. The context of "u v w" is the ids ``v, u`` in one integer, and that of "v w" is
+``v, 0``. Shards are ranges of contexts that occur about equally often, so a frequent word spans many shards. Scoring
+first takes each word's unigram cost from the vocabulary. It then sends each shard the trigrams in its range, and gets
+back per document by how much their contexts change that cost.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.llm.arrays import bounds_of, list_sums, mix, run_bounds, split_words
-from pricewright.llm.batches import Batches, Columns, groups, map_batches, map_blocks, text_blocks
+from pricewright.llm.arrays import bounds_of, mix, owners_of, run_bounds, split_words
+from pricewright.llm.batches import Batches, Columns, groups, map_batches, text_blocks
 from pricewright.llm.corpus import keyed_texts, whole_text
-from pricewright.llm.packed import deal, deliver, pack_sorted, sum_by_key, unpack_sorted
+from pricewright.llm.packed import deal, deliver, pack, pack_sorted, sum_by_key, unpack, unpack_sorted
+from pricewright.llm.vocabulary import END, FIRST_WORD, ID_BITS, START, Vocabulary, encode, number_words
 from pricewright.session import shuffle_partitions
-from pricewright.storage import materialise
+from pricewright.storage import materialise, scratch_tables
 
-START, END, UNKNOWN, FIRST_WORD = range(4)
+Store = Callable[[DataFrame], DataFrame]
 
 # The discounts for counts of 0, 1, 2 and more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-_ID_BITS = 16
-_ID_MASK = 2**_ID_BITS - 1
+_ID_MASK = 2**ID_BITS - 1
+_N_CHARACTERS = 2**16
 
 # Surprisals are added as whole multiples of this, which makes the sums independent of their order.
 _BIT_STEPS = 1024
@@ -47,119 +48,77 @@ _QUESTIONS_PER_TASK = 4 * _WORDS_PER_SHARD
 
 _BLOCK_BYTES = 2 * 2**20
 _BALANCING_FRACTION = 0.01
+_SAMPLES_PER_RANGE = 100
 
 _PAYLOADS = "destination int, payload binary"
+_COUNTS = "order int, first_shard int, last_shard int, payload binary"
+_TALLIES = "kind int, key bigint, count bigint"
 
 
-class Trigrams(NamedTuple):
-    """The ``keys`` for each word and each end of some texts, and the texts that are their ``owners``.
+class Unigrams(NamedTuple):
+    """What turns a word's continuation count into its probability: the ``total`` of all, and each word's ``floor``."""
 
-    Per text, ``spelling`` is the cost of its unknown words' characters, and ``stutters`` counts the words that are the
-    same as both words before them.
-    """
-
-    keys: np.ndarray
-    owners: np.ndarray
-    spelling: np.ndarray
-    stutters: np.ndarray
-
-
-class Lexicon(NamedTuple):
-    """The hashes of the known words in order of id, and the cost of each character, by its lower 16 bits."""
-
-    words: np.ndarray
-    character_costs: np.ndarray
+    discounts: np.ndarray
+    total: int
+    floor: float
 
-    def trigrams(self, strings: pa.Array) -> Trigrams:
-        """Look up the words of ``strings``."""
-        words = split_words(strings)
-        found = pd.Index(self.words).get_indexer(words.hashes)
-        last = np.insert(np.where(found < 0, UNKNOWN, found + FIRST_WORD), words.bounds[1:], END)
-        middle = np.roll(last, 1)
-        middle[middle == END] = START
-        first = np.where(middle == START, START, np.roll(middle, 1))
-
-        running = bounds_of(self.character_costs.take(words.codes, mode="wrap"))
-        spelling = (running[words.stops] - running[words.starts] + self.character_costs[ord(" ")]) * (found < 0)
-        repeats = words.hashes[1:] == words.hashes[:-1]
-        thrice = np.flatnonzero(repeats[1:] & repeats[:-1])
-        texts = words.bounds.searchsorted(thrice, "right") - 1
-        return Trigrams(
-            keys=(middle << _ID_BITS | first) << _ID_BITS | last,
-            owners=np.repeat(np.arange(len(strings)), np.diff(words.bounds) + 1),
-            spelling=list_sums(spelling, words.bounds),
-            stutters=np.bincount(texts[thrice + 2 < words.bounds[texts + 1]], minlength=len(strings)),
-        )
+    def probabilities(self, continuations: np.ndarray) -> np.ndarray:
+        """The probabilities of words that follow these numbers of different words."""
+        return (continuations - self.discounts[continuations.clip(max=3)]) / max(self.total, 1) + self.floor
 
 
 @dataclass(frozen=True)
 class TrigramModel:
     """``counts`` holds packed n-grams of each ``order``, for the shards from ``first_shard`` to ``last_shard``.
 
-    The sizes of the other parts depend only on the vocabulary size and the number of shards, which begin at the
-    contexts in ``shard_starts``.
+    What is not in a table grows only with the number of shards, which begin at the contexts in ``shard_starts``.
     """
 
     n_words: int
-    lexicon: Lexicon
+    vocabulary: Vocabulary
     shard_starts: np.ndarray
     counts: DataFrame
     discounts: dict[int, np.ndarray]
-    unigrams: np.ndarray
-
-
-def train_model(
-    trusted: DataFrame, vocabulary_size: int = 32_000, store: Callable[[DataFrame], DataFrame] = materialise
-) -> TrigramModel:
-    """Count all n-grams in the column ``text``. The vocabulary is the most frequent words that occur twice or more."""
-    if not 0 <= vocabulary_size <= 2**_ID_BITS - FIRST_WORD:
-        raise ValueError(f"The vocabulary can have at most {2**_ID_BITS - FIRST_WORD} words")
-    texts = trusted.select(whole_text(trusted).alias("text"))
-    lexicon, frequencies = _learn_lexicon(texts, vocabulary_size, store)
-    n_words = int(frequencies[UNKNOWN:].sum())
-    n_ranges = max(min(shuffle_partitions(texts.sparkSession), _ENOUGH_SHARDS), n_words // _WORDS_PER_SHARD)
-    range_starts = _even_ranges(frequencies, n_ranges)
-    shard_starts = np.unique(range_starts >> _ID_BITS)
-
-    def count_trigrams(batches: Batches) -> Iterator[Columns]:
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            yield _count_by_range(lexicon.trigrams(block["text"]).keys, range_starts)
-
-    def count_continuations(batches: Batches) -> Iterator[Columns]:
-        for keys, _ in unpack_sorted(batches):
-            yield _count_by_range(_last_two(keys), shard_starts)
-
-    trigrams = store(_add_up(map_batches(texts, count_trigrams, _PAYLOADS), n_ranges, 3, shard_starts))
-    bigrams = store(_add_up(map_batches(trigrams, count_continuations, _PAYLOADS), n_ranges, 2, shard_starts))
-    counts = trigrams.union(bigrams)
-
-    tallies = _tallies(counts)
-    continuations = tallies[1][: len(frequencies)]
-    tallies[1] = np.bincount(continuations.clip(max=5), minlength=6)
-    discounts = {order: _discounts(tally) for order, tally in tallies.items()}
-    taken, uniform = discounts[1][continuations.clip(max=3)], 1 / (len(continuations) - 1)
-    if continuations.any():
-        unigrams = (continuations - taken + taken.sum() * uniform) / continuations.sum()
-    else:
-        unigrams = np.full(len(continuations), uniform)
-    return TrigramModel(n_words, lexicon, shard_starts, counts, discounts, unigrams)
-
-
-def surprisals(docs: DataFrame, model: TrigramModel) -> DataFrame:
+    unigrams: Unigrams
+
+
+def train_model(trusted: DataFrame, store: Store = materialise) -> TrigramModel:
+    """Count all n-grams in the column ``text``. The vocabulary is every word that occurs twice or more."""
+    spark = trusted.sparkSession
+    with scratch_tables(spark) as store_step:
+        texts = store_step(trusted.select(F.lit(0).cast("bigint").alias("doc_id"), whole_text(trusted).alias("text")))
+        vocabulary, n_texts, n_words, n_known = _learn_vocabulary(texts, store_step)
+        encoded = store_step(encode(texts, vocabulary))
+        range_starts = _even_ranges(encoded, n_texts + n_words, _n_shards(shuffle_partitions(spark), n_words))
+        shard_starts = np.unique(range_starts)
+        trigrams = store(_count_trigrams(encoded, range_starts, shard_starts))
+        lower = store(_count_continuations(trigrams, vocabulary.n_shards, shard_starts))
+        counts = trigrams.union(lower)
+
+        markers, *tallies = _tallies(counts)
+        discounts = {order: _discounts(tally) for order, tally in enumerate(tallies, 1)}
+        n_bigrams, taken = int(tallies[1].sum()), tallies[0] @ discounts[1].take(range(6), mode="clip")
+        unigrams = Unigrams(discounts[1], n_bigrams, (taken / n_bigrams if n_bigrams else 1) / (n_known + 2))
+        entries = store(_with_costs(vocabulary, lower.where(F.col("order") == 1), unigrams))
+    vocabulary = vocabulary._replace(entries=entries, marker_costs=_cost(unigrams.probabilities(markers[:FIRST_WORD])))
+    return TrigramModel(n_words, vocabulary, shard_starts, counts.where(F.col("order") > 1), discounts, unigrams)
+
+
+def surprisals(docs: DataFrame, model: TrigramModel, store: Store = materialise) -> DataFrame:
     """Per ``doc_id``: ``n_words``, ``n_tokens``, which includes the end, their surprisal ``bits``, and ``n_stutters``.
 
     The perplexity is 2 to the power of ``bits / n_tokens``. A null text is empty, a row without ``doc_id`` has its
     negative key, and rows with one id add up. A shard that a sample shows to be in high demand is served by several
     tasks; the sample has no effect on the result.
     """
-    texts = keyed_texts(docs)
-    first_task = bounds_of(_replicas(texts, model))
+    encoded = store(encode(keyed_texts(docs), model.vocabulary))
+    first_task = bounds_of(_replicas(encoded, model))
     n_tasks = int(first_task[-1])
     task_at = F.lit(first_task.astype(np.int32))
     serving = F.sequence(task_at[F.col("first_shard")], task_at[F.col("last_shard") + 1] - 1)
     counts = model.counts.select(F.explode(serving).alias("destination"), "payload", "order")
     # An order above those of the model sorts the questions behind the counts.
-    questions = _questions(texts, model, first_task).withColumn("order", F.lit(max(model.discounts) + 1))
+    questions = _questions(encoded, model, first_task).withColumn("order", F.lit(max(model.discounts) + 1))
     answers = _answers(deliver(counts.union(questions), n_tasks, "order"), model, n_tasks)
 
     def total(batches: Batches) -> Iterator[Columns]:
@@ -171,24 +130,24 @@ def surprisals(docs: DataFrame, model: TrigramModel) -> DataFrame:
     return map_batches(deliver(answers, n_tasks), total, schema)
 
 
-def _questions(texts: DataFrame, model: TrigramModel, first_task: np.ndarray) -> DataFrame:
+def _questions(encoded: DataFrame, model: TrigramModel, first_task: np.ndarray) -> DataFrame:
     """Each document's trigrams, for a task of their shard. What is known of a whole text travels with its end."""
-    lexicon, shard_starts = model.lexicon, model.shard_starts
+    shard_starts = model.shard_starts
 
     def ask(batches: Batches) -> Iterator[Columns]:
-        tasks = first_task[:-1] + TaskContext.get().partitionId() % np.diff(first_task)
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            keys, owners, spelling, stutters = lexicon.trigrams(block["text"])
-            doc_ids, payloads = block["doc_id"].to_numpy(), {}
-            for task, chosen in deal(tasks[shard_starts.searchsorted(keys >> _ID_BITS, "right")]):
+        pieces = enumerate(unpack_sorted(batches), TaskContext.get().partitionId())
+        for turn, (doc_ids, n_tokens, costs, stutters, words) in pieces:
+            tasks = first_task[:-1] + turn % np.diff(first_task)
+            contexts, owners, payloads = _contexts(words), owners_of(bounds_of(n_tokens)), {}
+            for task, chosen in deal(tasks[shard_starts.searchsorted(contexts, "right")]):
                 runs = run_bounds(owners[chosen])
                 lasts = chosen[runs[1:] - 1]
-                askers, has_end = owners[lasts], keys[lasts] & _ID_MASK == END
-                totals = spelling[askers] * has_end, stutters[askers] * has_end
-                payloads[task] = pack_sorted(doc_ids[askers], np.diff(runs), *totals, keys[chosen])
+                askers, has_end = owners[lasts], words[lasts] == END
+                totals = costs[askers] * has_end, stutters[askers] * has_end
+                payloads[task] = pack_sorted(doc_ids[askers], np.diff(runs), *totals, contexts[chosen], words[chosen])
             yield [list(payloads), list(payloads.values())]
 
-    return map_batches(texts, ask, _PAYLOADS)
+    return map_batches(encoded, ask, _PAYLOADS)
 
 
 def _answers(joined: DataFrame, model: TrigramModel, n_destinations: int) -> DataFrame:
@@ -196,18 +155,24 @@ def _answers(joined: DataFrame, model: TrigramModel, n_destinations: int) -> Dat
     discounts, unigrams = model.discounts, model.unigrams
 
     def answer(batches: Batches) -> Iterator[Columns]:
-        levels = {}
+        levels = {order: _Level(*np.zeros((3, 0), np.int64), discounts[order]) for order in (2, 3)}
+        # Without its bigram, a word's probability is a multiple of its unigram's, for which 1 can then stand in.
+        lowest = np.ones(1)
         for order, rows in groups(batches, "order"):
-            if order in discounts:
-                levels[order] = _Level(*sum_by_key(rows), discounts[order])
+            if order in levels:
+                contexts, words, counts, *continuations = _add_up(unpack_sorted(rows))
+                levels[order] = _Level(contexts, words, counts, discounts[order])
+                if continuations:
+                    lowest = np.append(unigrams.probabilities(*continuations), 1)
                 continue
-            for doc_ids, n_tokens, spelling, stutters, keys in unpack_sorted(rows):
-                probabilities = unigrams[keys & _ID_MASK]
-                for known_order, level in levels.items():
-                    probabilities = level.interpolate(keys if known_order == 3 else _last_two(keys), probabilities)
+            for doc_ids, n_tokens, costs, stutters, contexts, words in unpack_sorted(rows):
+                found, kept, backoffs = levels[2].find(contexts & ~_ID_MASK, words)
+                probabilities = kept + backoffs * lowest[found]
+                _, kept, backoffs = levels[3].find(contexts, words)
+                changes = _cost(kept + backoffs * probabilities) - _cost(lowest[found])
                 firsts = bounds_of(n_tokens)[:-1]
-                n_ends = np.add.reduceat(keys & _ID_MASK == END, firsts, dtype=np.int64)
-                sums = (doc_ids, n_ends, n_tokens, spelling + np.add.reduceat(_cost(probabilities), firsts), stutters)
+                n_ends = np.add.reduceat(words == END, firsts, dtype=np.int64)
+                sums = (doc_ids, n_ends, n_tokens, costs + np.add.reduceat(changes, firsts), stutters)
                 dealt = dict(deal(mix(doc_ids) % n_destinations))
                 yield [list(dealt), [pack_sorted(*(column[chosen] for column in sums)) for chosen in dealt.values()]]
 
@@ -217,25 +182,36 @@ def _answers(joined: DataFrame, model: TrigramModel, n_destinations: int) -> Dat
 class _Level:
     """The n-grams of one order in one shard, as discounted probabilities and as weights of the order below."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        runs, taken = run_bounds(keys >> _ID_BITS), discounts[counts.clip(max=3)]
-        totals = np.add.reduceat(counts, runs[:-1])
-        self._ngrams, self._contexts = pd.Index(keys), pd.Index(keys[runs[:-1]] >> _ID_BITS)
+    def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
+        runs, taken = run_bounds(contexts), discounts[counts.clip(max=3)]
+        totals, owners = np.add.reduceat(counts, runs[:-1]), owners_of(runs)
+        self._ngrams, self._contexts = pd.Index(mix(owners << ID_BITS | words)), pd.Index(mix(contexts[runs[:-1]]))
         # What is not found has the index -1, and so gets the values appended here.
-        self._kept = np.append((counts - taken) / np.repeat(totals, np.diff(runs)), 0)
+        self._kept = np.append((counts - taken) / totals[owners], 0)
         self._backoffs = np.append(np.add.reduceat(taken, runs[:-1]) / totals, 1)
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        backoffs = self._backoffs[self._contexts.get_indexer(keys >> _ID_BITS)]
-        return self._kept[self._ngrams.get_indexer(keys)] + backoffs * lower
+    def find(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The index of each n-gram, its discounted probability, and the weight of the order below."""
+        owners = self._contexts.get_indexer(mix(contexts))
+        found = self._ngrams.get_indexer(mix(owners << ID_BITS | words))
+        return found, self._kept[found], self._backoffs[owners]
 
 
 def _cost(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(-np.log2(probabilities) * _BIT_STEPS).astype(np.int64)
 
 
-def _last_two(trigram_keys: np.ndarray) -> np.ndarray:
-    return trigram_keys >> 2 * _ID_BITS << _ID_BITS | trigram_keys & _ID_MASK
+def _contexts(words: np.ndarray) -> np.ndarray:
+    """The context of each token of some whole texts."""
+    middle = np.roll(words, 1)
+    middle[middle == END] = START
+    return middle << ID_BITS | np.where(middle == START, START, np.roll(middle, 1))
+
+
+def _sampled_contexts(batches: Batches, fraction: float) -> Iterator[np.ndarray]:
+    chance = np.random.default_rng(TaskContext.get().partitionId())
+    for *_, words in unpack_sorted(batches):
+        yield _contexts(words)[chance.random(len(words)) < fraction]
 
 
 def _discounts(tally: np.ndarray) -> np.ndarray:
@@ -248,31 +224,47 @@ def _discounts(tally: np.ndarray) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-def _learn_lexicon(texts: DataFrame, size: int, store: Callable[[DataFrame], DataFrame]) -> tuple[Lexicon, np.ndarray]:
-    """The lexicon, and how often each of its ids occurs."""
-    word, character, marker, magnitude = range(4)
+def _n_shards(parallelism: int, n_words: int) -> int:
+    return max(min(parallelism, _ENOUGH_SHARDS), n_words // _WORDS_PER_SHARD)
+
+
+def _learn_vocabulary(texts: DataFrame, store: Store) -> tuple[Vocabulary, int, int, int]:
+    """The vocabulary, as yet without unigram costs, and the numbers of texts, of their words and of its words."""
+    character, total, word = range(3)
 
     def count(batches: Batches) -> Iterator[Columns]:
         for block in text_blocks(batches, _BLOCK_BYTES):
             words = split_words(block["text"])
             hashes, counts = np.unique_counts(words.hashes.view(np.int64))
             yield [np.full(len(hashes), word), hashes, counts]
-            yield _nonzero_counts(character, np.bincount(words.codes & _ID_MASK))
-            yield [[marker] * 2, [START, UNKNOWN], [len(block), len(words.hashes)]]
-
-    partial = map_batches(texts, count, "kind int, key bigint, count bigint")
-    counts = store(partial.groupBy("kind", "key").agg(F.sum("count").alias("count")).where("kind > 0 OR count > 1"))
-    words = counts.where(F.col("kind") == word).withColumn("magnitude", F.floor(F.log2("count")))
-    magnitudes = words.select(F.lit(magnitude), "magnitude", F.lit(1))
-    others = _collect_counts(counts.where(F.col("kind") != word).union(magnitudes), (character, marker, magnitude))
-    # Every task sends its own most frequent words, so those that are too rare to have a chance stay behind.
-    least = np.count_nonzero(others[magnitude][::-1].cumsum() >= size) - 1
-    frequent = words.where(F.col("magnitude") >= int(least)).orderBy(F.desc("count"), "key").limit(size).toPandas()
-    frequencies = np.append(others[marker][:FIRST_WORD], frequent["count"]).astype(np.int64)
-    frequencies[UNKNOWN] -= frequent["count"].sum()
-    smoothed = others[character] + 1 / 256
-    hashes = frequent["key"].to_numpy(np.int64).view(np.uint64)
-    return Lexicon(hashes, _cost(smoothed / smoothed.sum()).astype(np.int32)), frequencies
+            yield _nonzero_counts(character, np.bincount(words.codes % _N_CHARACTERS))
+            yield _nonzero_counts(total, np.array([len(block), len(words.hashes)]))
+
+    is_word = F.col("kind") == word
+    counts = map_batches(texts, count, _TALLIES).groupBy("kind", "key").agg(F.sum("count").alias("count"))
+    counts = store(counts.where(~is_word | (F.col("count") > 1)))
+    known = counts.where(is_word).select(F.lit(total), F.lit(2), F.lit(1))
+    characters, totals = _collect_counts(counts.where(~is_word).union(known), 2, _N_CHARACTERS)
+    n_texts, n_words, n_known = totals[:3].tolist()
+    n_shards = _n_shards(texts.sparkSession.sparkContext.defaultParallelism, n_words)
+    entries, smoothed = store(number_words(counts.where(is_word), n_shards)), characters + 1 / 256
+    character_costs = _cost(smoothed / smoothed.sum()).astype(np.int32)
+    return Vocabulary(entries, n_shards, np.zeros(FIRST_WORD, np.int64), character_costs), n_texts, n_words, n_known
+
+
+def _with_costs(vocabulary: Vocabulary, continuations: DataFrame, unigrams: Unigrams) -> DataFrame:
+    """The entries of ``vocabulary``, with the unigram cost of each word."""
+
+    def price(batches: Batches) -> Iterator[Columns]:
+        for shard, rows in groups(batches, "destination"):
+            *own_entries, (steps, counts) = (unpack(row.as_py()) for batch in rows for row in batch["payload"])
+            for hashes, ids, _ in own_entries:
+                costs = _cost(unigrams.probabilities(counts[steps.cumsum().searchsorted(ids)]))
+                yield [[shard], [pack(hashes, ids, costs)]]
+
+    entries = vocabulary.entries.withColumn("order", F.lit(0))
+    both = entries.union(continuations.select("first_shard", "payload", "order"))
+    return map_batches(deliver(both, vocabulary.n_shards, "order"), price, _PAYLOADS)
 
 
 def _nonzero_counts(kind: int, counts: np.ndarray) -> Columns:
@@ -280,70 +272,109 @@ def _nonzero_counts(kind: int, counts: np.ndarray) -> Columns:
     return [np.full(len(keys), kind), keys, counts[keys]]
 
 
-def _collect_counts(partial: DataFrame, kinds: tuple[int, ...], size: int = 2**_ID_BITS) -> dict[int, np.ndarray]:
+def _collect_counts(partial: DataFrame, n_kinds: int, size: int) -> np.ndarray:
     """Add up rows of :func:`_nonzero_counts`, whose keys lie below ``size``, into an array per kind."""
     table = partial.groupBy("kind", "key").agg(F.sum("count").alias("count")).toArrow()
-    arrays = np.zeros((max(kinds) + 1, size), np.int64)
+    arrays = np.zeros((n_kinds, size), np.int64)
     arrays[table["kind"].to_numpy(), table["key"].to_numpy()] = table["count"].to_numpy()
-    return {kind: arrays[kind] for kind in kinds}
+    return arrays
+
+
+def _even_ranges(encoded: DataFrame, n_tokens: int, n_ranges: int) -> np.ndarray:
+    """The contexts that cut a sample of the trigrams into equal parts. They have no effect on the model."""
+    fraction = _SAMPLES_PER_RANGE * n_ranges / max(n_tokens, 1)
+    sampled = map_batches(encoded, lambda batches: zip(_sampled_contexts(batches, fraction)), "context bigint")
+    contexts = np.sort(np.append(sampled.toArrow()["context"].to_numpy(), START))
+    return contexts[np.arange(1, n_ranges) * len(contexts) // n_ranges]
 
 
-def _even_ranges(frequencies: np.ndarray, n_ranges: int) -> np.ndarray:
-    """The trigram keys that would cut a text into equal parts if its words were independent."""
-    shares = (frequencies + 1e-9) / (frequencies + 1e-9).sum()
-    below = np.cumsum(shares) - shares
-    rest, keys = np.arange(1, n_ranges) / n_ranges, np.zeros(n_ranges - 1, np.int64)
-    for _ in range(3):
-        ids = below.searchsorted(rest, "right") - 1
-        rest, keys = (rest - below[ids]) / shares[ids], keys << _ID_BITS | ids
-    return np.sort(keys)
+def _add_up(pieces: Iterable[list[np.ndarray]]) -> list[np.ndarray]:
+    """The distinct n-grams in columns of contexts, words and values, ascending, and the sums of their values."""
+    totals: list[np.ndarray] = []
+    for piece in pieces:
+        contexts, words, *values = map(np.concatenate, zip(totals, piece)) if totals else piece
+        keys = np.unique(contexts, return_inverse=True)[1] << ID_BITS | words
+        order = keys.argsort()
+        firsts = run_bounds(keys[order])[:-1]
+        sums = (np.add.reduceat(column[order], firsts) for column in values)
+        totals = [contexts[order[firsts]], words[order[firsts]], *sums]
+    return totals
 
 
-def _count_by_range(keys: np.ndarray, range_starts: np.ndarray) -> Columns:
-    keys = np.sort(keys)
-    runs = run_bounds(keys)
-    keys, counts = keys[runs[:-1]], np.diff(runs)
-    dealt = dict(deal(range_starts.searchsorted(keys, "right")))
-    return [list(dealt), [pack_sorted(keys[chosen], counts[chosen]) for chosen in dealt.values()]]
+def _dealt(destinations: np.ndarray, columns: list[np.ndarray]) -> Columns:
+    dealt = dict(deal(destinations))
+    return [list(dealt), [pack_sorted(*(column[chosen] for column in columns)) for chosen in dealt.values()]]
 
 
-def _add_up(partial: DataFrame, n_ranges: int, order: int, shard_starts: np.ndarray) -> DataFrame:
-    """Sum counts within their ranges, and label them with the shards whose contexts they serve."""
+def _by_shard(order: int, columns: list[np.ndarray], shard_starts: np.ndarray) -> Columns:
+    """Pack ascending n-grams, and label them with the shards whose contexts they serve."""
+    ends = columns[0], columns[0] | (_ID_MASK if order == 2 else 0)
+    first, last = (shard_starts.searchsorted(contexts, "right") for contexts in ends)
+    runs = run_bounds(first, last)
+    payloads = [pack_sorted(*(column[start:stop] for column in columns)) for start, stop in pairwise(runs)]
+    return [[order] * len(payloads), first[runs[:-1]], last[runs[:-1]], payloads]
+
+
+def _count_trigrams(encoded: DataFrame, range_starts: np.ndarray, shard_starts: np.ndarray) -> DataFrame:
+    """How often each trigram occurs. A context that fills several ranges is added up in all of them, by word."""
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for *_, words in unpack_sorted(batches):
+            contexts, words, _ = columns = _add_up([[_contexts(words), words, np.ones_like(words)]])
+            first, last = (range_starts.searchsorted(contexts, side) for side in ("left", "right"))
+            yield _dealt(first + words % (last - first + 1), columns)
 
     def add_up(batches: Batches) -> Iterator[Columns]:
         for _, rows in groups(batches, "destination"):
-            keys, counts = sum_by_key(rows)
-            contexts = [keys >> _ID_BITS] * 2 if order == 3 else [keys & ~_ID_MASK, keys | _ID_MASK]
-            first, last = (shard_starts.searchsorted(context, "right") for context in contexts)
-            runs = run_bounds(first, last)
-            payloads = [pack_sorted(keys[start:stop], counts[start:stop]) for start, stop in pairwise(runs)]
-            yield [[order] * len(payloads), first[runs[:-1]], last[runs[:-1]], payloads]
+            yield _by_shard(3, _add_up(unpack_sorted(rows)), shard_starts)
+
+    return map_batches(deliver(map_batches(encoded, count, _PAYLOADS), len(range_starts) + 1), add_up, _COUNTS)
+
+
+def _count_continuations(trigrams: DataFrame, n_word_shards: int, shard_starts: np.ndarray) -> DataFrame:
+    """How many different words each bigram and each word follows.
+
+    A bigram also carries the count of its last word. The rows of order 1 are labelled with shards of the vocabulary.
+    """
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for contexts, words, _ in unpack_sorted(batches):
+            columns = _add_up([[contexts & ~_ID_MASK, words, np.ones_like(words)]])
+            yield _dealt(columns[1] % n_word_shards, columns)
+
+    def add_up(batches: Batches) -> Iterator[Columns]:
+        for shard, rows in groups(batches, "destination"):
+            columns = _add_up(unpack_sorted(rows))
+            words, places, continuations = np.unique(columns[1], return_inverse=True, return_counts=True)
+            yield _by_shard(2, [*columns, continuations[places]], shard_starts)
+            yield [[1], [shard], [shard], [pack_sorted(words, continuations)]]
 
-    return map_batches(deliver(partial, n_ranges), add_up, "order int, first_shard int, last_shard int, payload binary")
+    return map_batches(deliver(map_batches(trigrams, count, _PAYLOADS), n_word_shards), add_up, _COUNTS)
 
 
-def _tallies(counts: DataFrame) -> dict[int, np.ndarray]:
-    """For orders 2 and 3, how many n-grams have each count up to 5. For order 1, each word's continuation count."""
+def _tallies(counts: DataFrame) -> np.ndarray:
+    """The continuation counts of the markers, and for each order, how many n-grams have each count up to 5."""
 
     def tally(batches: Batches) -> Iterator[Columns]:
         for order, rows in groups(batches, "order"):
-            for keys, numbers in unpack_sorted(rows):
+            for columns in unpack_sorted(rows):
+                words, numbers = columns if order == 1 else columns[1:3]
                 yield _nonzero_counts(order, np.bincount(numbers.clip(max=5)))
-                if order == 2:
-                    yield _nonzero_counts(1, np.bincount(keys & _ID_MASK))
+                if order == 1:
+                    markers = np.flatnonzero(words < FIRST_WORD)
+                    yield [np.zeros_like(markers), words[markers], numbers[markers]]
 
-    return _collect_counts(map_batches(counts, tally, "kind int, key bigint, count bigint"), (1, 2, 3))
+    return _collect_counts(map_batches(counts, tally, _TALLIES), 4, 6)
 
 
-def _replicas(texts: DataFrame, model: TrigramModel) -> np.ndarray:
+def _replicas(encoded: DataFrame, model: TrigramModel) -> np.ndarray:
     """How many tasks each shard needs, so that none answers much more than an even share of the questions."""
-    lexicon, shard_starts, n_shards = model.lexicon, model.shard_starts, len(model.shard_starts) + 1
+    shard_starts, n_shards, fraction = model.shard_starts, len(model.shard_starts) + 1, _BALANCING_FRACTION
 
-    def demand(block: pa.RecordBatch) -> Columns:
-        contexts = lexicon.trigrams(block["text"]).keys >> _ID_BITS
-        return _nonzero_counts(0, np.bincount(shard_starts.searchsorted(contexts, "right")))
+    def demand(batches: Batches) -> Iterator[Columns]:
+        for contexts in _sampled_contexts(batches, fraction):
+            yield _nonzero_counts(0, np.bincount(shard_starts.searchsorted(contexts, "right")))
 
-    sampled = map_blocks(texts.sample(_BALANCING_FRACTION, seed=0), demand, "kind int, key bigint, count bigint")
-    asked = _collect_counts(sampled, (0,), n_shards)[0] / _BALANCING_FRACTION
-    n_tasks = max(n_shards, min(shuffle_partitions(texts.sparkSession), asked.sum() / _QUESTIONS_PER_TASK))
+    asked = _collect_counts(map_batches(encoded, demand, _TALLIES), 1, n_shards)[0] / fraction
+    n_tasks = max(n_shards, min(shuffle_partitions(encoded.sparkSession), asked.sum() / _QUESTIONS_PER_TASK))
     return np.rint(asked * n_tasks / max(asked.sum(), 1)).astype(np.int64).clip(min=1)

@@ -16,7 +16,7 @@ _GRID_STEPS = 1024
 _LEAST_SPREAD = 0.1
 
 
-def score_quality(docs: DataFrame, trusted: DataFrame, fence: float = 1.5, vocabulary_size: int = 32_000) -> DataFrame:
+def score_quality(docs: DataFrame, trusted: DataFrame, fence: float = 1.5) -> DataFrame:
     """Per ``doc_id``: ``lang``, ``n_words``, ``perplexity``, its ``max_perplexity``, its ``quartile`` and ``keep``.
 
     All texts of ``trusted`` are dealt by their hash into two halves, and each half trains a Kneser-Ney model. Every
@@ -41,9 +41,8 @@ def score_quality(docs: DataFrame, trusted: DataFrame, fence: float = 1.5, vocab
         parts = []
         for number in range(2):
             with scratch_tables(docs.sparkSession) as store_model:
-                training = store_model(half(trusted.select("text"), 1 - number))
-                model = train_model(training, vocabulary_size, store_model)
-                scored = surprisals(half(docs, number), model)
+                model = train_model(half(trusted.select("text"), 1 - number), store_model)
+                scored = surprisals(half(docs, number), model, store_model)
                 parts.append(store(scored if model.n_words else scored.withColumn("bits", F.lit(None).cast("double"))))
         languages = docs.select(document_key(docs).alias("doc_id"), "lang")
         rows = union_all(parts).unionByName(languages, allowMissingColumns=True).groupBy("doc_id")

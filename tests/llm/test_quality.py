@@ -12,6 +12,7 @@ from pricewright.llm import kneser_ney, queries
 from pricewright.llm.arrays import split_words
 from pricewright.llm.corpus import load_table
 from pricewright.llm.kneser_ney import FALLBACK_DISCOUNTS, surprisals, train_model
+from pricewright.llm.packed import unpack
 from pricewright.llm.quality import drop_low_quality, score_quality
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, sample_rows, with_clashing_columns, zipf_prose
 from tests.support import assert_rows, tables_folder
@@ -70,12 +71,25 @@ def test_sharded_scores_match_the_textbook_model_even_where_one_trigram_floods_a
         assert found[key].n_stutters == sum(u == v == w for u, v, w in zip(words, words[1:], words[2:]))
 
 
-@pytest.mark.parametrize("size", [0, 1, 50, 10_000])
-def test_the_vocabulary_is_the_most_frequent_words_that_occur_twice(spark, size):
+def test_the_vocabulary_is_every_word_that_occurs_twice(spark):
     trusted = zipf_prose(20, 0)
-    counts = Counter(split_words(pa.array(trusted)).hashes.tolist())
-    chosen = train_model(documents(spark, enumerate(trusted)), size).lexicon.words.tolist()
-    assert [counts[word] for word in chosen] == [count for _, count in counts.most_common(size) if count > 1]
+    counts = Counter(split_words(pa.array(trusted)).hashes.view(np.int64).tolist())
+    entries = train_model(documents(spark, enumerate(trusted))).vocabulary.entries.collect()
+    hashes, ids, _ = map(np.concatenate, zip(*(unpack(row.payload) for row in entries)))
+    assert sorted(hashes) == sorted(word for word, count in counts.items() if count > 1)
+    assert len(set(ids)) == len(hashes)
+
+
+def test_the_rarest_words_of_a_large_vocabulary_keep_their_counts_and_contexts(spark):
+    common = [" ".join(f"w{number}" for number in range(start, start + 100)) for start in range(0, 70_000, 100)]
+    rare, scrambled = "quiet harbour lantern", "teiuq ruobrah nretnal"
+    trusted = [*common * 3, rare, rare, *zipf_prose(20, 0)]
+    strings = [rare, scrambled, "w69997 w69998 w69999", "w0 w1 w2 w40000 w7", *zipf_prose(2, 1, length=40)]
+    model, textbook = train_model(documents(spark, enumerate(trusted))), TextbookModel(trusted)
+    found = by_id(surprisals(documents(spark, enumerate(strings)), model))
+    assert found[0].bits < found[1].bits / 2
+    for key, text in enumerate(strings):
+        assert found[key].bits == pytest.approx(textbook.bits(text), rel=2e-4)
 
 
 def test_each_language_has_its_own_limit_and_odd_rows_have_defined_results(spark):
