@@ -7,12 +7,13 @@ Words are runs of letters and digits in lower case, so changes of case, punctuat
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import GOLDEN, Words, bounds_of, byte_strings, mix, span_hashes, split_words
@@ -31,6 +32,7 @@ _COUNTER_BITS = 20
 _FILTER_PROBES = 4
 _FILTER_BITS_PER_SEED = 128
 _MAX_FILTER_BITS = 2**27
+_CACHED_ALIGNMENTS = 64
 
 
 @dataclass(frozen=True)
@@ -41,14 +43,13 @@ class MatchSettings:
     exact words, or of all words of a shorter item. The score of ``enough_words`` exact words is enough for any item.
 
     A seed is the shortest n-gram from each word on whose words, by their frequencies in the corpus, carry ``seed_bits``
-    of information. One that over ``max_seed_items`` items share is a template, and serves only items with no rarer.
+    of information. It serves every item that has it, however many those are.
     """
 
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 13
     seed_bits: int = 32
-    max_seed_items: int = 32
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
@@ -68,12 +69,16 @@ def find_contamination(docs: DataFrame, items: DataFrame, settings: MatchSetting
         tests = store(tests)
         information = spark.sparkContext.broadcast(_word_information(corpus, tests))
         targets = store(_seeded(tests, information, settings))
-        index = store(_seed_index(targets, settings))
+        entries = targets.select("key", F.explode(F.array_distinct("seeds.seed"))).toDF("item_key", "seed")
+        index = store(_seed_index(entries))
+        members = store(_members(entries, index))
         passages = store(_seeded(corpus, information, settings, spark.sparkContext.broadcast(_seed_filter(index))))
 
-        hits = lookup(passages.select("key", F.inline("seeds")), {"seed": index}).dropna(subset="item_key")
-        extent = F.min("place").alias("first_seed"), F.max("place").alias("last_seed")
-        pairs = store(hits.groupBy("key", "item_key").agg(*extent))
+        hits = lookup(passages.select("key", F.inline("seeds")), {"seed": index}).dropna(subset="item_set")
+        extent = F.min("first_seed").alias("first_seed"), F.max("last_seed").alias("last_seed")
+        hits = hits.withColumns({"first_seed": F.col("place"), "last_seed": F.col("place")})
+        shared = store(hits.groupBy("key", "item_set").agg(*extent))
+        pairs = store(lookup(shared, {"item_set": members}).groupBy("key", "item_key").agg(*extent))
         wanted = targets.select("key", "id", "words").toDF("item_key", "item_id", "item_words")
         candidates = lookup(pairs, {"item_key": wanted}).join(passages.drop("seeds").dropDuplicates(["key"]), "key")
 
@@ -181,13 +186,18 @@ def _seeded(
     return map_blocks(texts.withColumn("key", F.xxhash64("id", "text")), find, schema)
 
 
-def _seed_index(targets: DataFrame, settings: MatchSettings) -> DataFrame:
-    """A row for each ``seed`` and each ``item_key`` that it stands for."""
-    entries = targets.select("key", F.explode(F.array_distinct("seeds.seed")).alias("seed"))
-    shared = entries.join(entries.groupBy("seed").count().hint("rebalance"), "seed")
-    allowed = F.greatest(F.min("count").over(Window.partitionBy("key")), F.lit(settings.max_seed_items))
-    rare = shared.withColumn("allowed", allowed).where(F.col("count") <= F.col("allowed"))
-    return rare.select("seed", F.col("key").alias("item_key"))
+def _seed_index(entries: DataFrame) -> DataFrame:
+    """One row per ``seed``, with a hash of the keys of all items that have it as their ``item_set``.
+
+    The seeds of a passage that many items share have one set, so a document meets each item once and not once per seed.
+    """
+    return entries.groupBy("seed").agg(F.bit_xor("item_key").alias("item_set"))
+
+
+def _members(entries: DataFrame, index: DataFrame) -> DataFrame:
+    """A row for each ``item_set`` and each ``item_key`` in it."""
+    representatives = index.groupBy("item_set").agg(F.min("seed").alias("seed"))
+    return lookup(entries, {"seed": representatives}).dropna(subset="item_set").select("item_set", "item_key")
 
 
 def _filter_bits(seeds: np.ndarray, probe: int, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
@@ -212,16 +222,29 @@ def _seed_filter(index: DataFrame) -> np.ndarray:
 
 
 def _aligned(candidates: DataFrame, settings: MatchSettings) -> DataFrame:
-    """Align each item with the passage that any alignment through its seeds can reach, and keep the copies."""
+    """Align each item with the passage that any alignment through its seeds can reach, and keep the copies.
+
+    Words that the passage lacks all align alike, and at an item's ends not at all. Items that differ only in those can
+    share one alignment, and an item with too few other words to reach its bar needs none.
+    """
 
     def align(batches: Batches) -> Iterator[Columns]:
+        @lru_cache(_CACHED_ALIGNMENTS)
+        def alignment(core: bytes, passage: bytes) -> tuple[int, int, int]:
+            return smith_waterman(np.frombuffer(core, np.int64), np.frombuffer(passage, "<u4").astype(np.int64))
+
         for batch in batches:
             copies = []
             for doc_id, item_id, offset, *texts in zip(*(column.to_pylist() for column in batch.columns)):
                 item, passage = (np.frombuffer(words, "<u4") for words in texts)
-                score, start, stop = smith_waterman(item, passage)
                 least = max(settings.min_similarity * len(item), min(settings.min_words, len(item)))
-                if score >= MATCH * min(least, settings.enough_words):
+                needed, is_present = min(least, settings.enough_words), np.isin(item, passage)
+                if is_present.sum() < needed:
+                    continue
+                first, last = np.flatnonzero(is_present)[[0, -1]]
+                core = np.where(is_present, item.astype(np.int64), -1)[first : last + 1]
+                score, start, stop = alignment(core.tobytes(), passage.tobytes())
+                if score >= MATCH * needed:
                     copies.append((doc_id, item_id, score, score / (MATCH * len(item)), offset + start, offset + stop))
             if copies:
                 yield list(zip(*copies))
@@ -232,4 +255,4 @@ def _aligned(candidates: DataFrame, settings: MatchSettings) -> DataFrame:
     pairs = candidates.select("id", "item_id", offset.alias("offset"), "item_words", passage.alias("passage"))
     spread = pairs.repartition(shuffle_partitions(pairs.sparkSession), "id", "item_id")
     schema = "doc_id bigint, item_id bigint, score bigint, similarity double, start_word bigint, end_word bigint"
-    return map_batches(spread, align, schema)
+    return map_batches(spread.sortWithinPartitions("id"), align, schema)

@@ -79,6 +79,23 @@ def test_items_that_share_all_their_seeds_are_each_found_and_a_template_alone_is
     assert_rows(found, [*((1, key) for key in range(100)), (3, 150)])
 
 
+def test_a_passage_that_many_items_share_matches_aligning_all_pairs(spark):
+    passage = invented_words(60, 1)
+    items = [passage + invented_words(10, 100 + key) for key in range(40)]
+    edited = ["other" if at % 7 == 6 else word for at, word in enumerate(passage)]
+    quotes = [passage, passage + invented_words(10, 2), items[7], edited, passage[-12:] + items[3][60:61], passage[:12]]
+    texts = [invented_words(20, 200 + key) + quote + invented_words(20, 300 + key) for key, quote in enumerate(quotes)]
+    pairs = [(key, at, item, text) for key, text in enumerate(texts) for at, item in enumerate(items)]
+    expected = [
+        (key, at, score, *smith_waterman(np.array(item), np.array(text))[1:])
+        for key, at, item, text in pairs
+        if (score := full_table_score(item, text)) >= 26
+    ]
+    assert len(expected) == 4 * 40 + 1
+    docs, tests = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
+    assert_rows(find_contamination(docs, tests).drop("similarity"), expected)
+
+
 def test_no_items_and_no_documents(spark):
     rows = [(1, " ".join(invented_words(20)))]
     assert drop_contaminated(documents(spark, rows), benchmark(spark, [])).count() == 1
