@@ -1,11 +1,12 @@
 """The tokens of a text that might be personal data, as a graph for the skip-chain model.
 
-A token is a run of letters and digits, also across single joining marks, as in ``a.b@c.org`` or ``555-0142``. One that
-begins with no capital and has neither digit nor ``@`` is never personal data. It is context for its neighbours, and no
-node, which leaves about a sixth of ordinary prose to infer.
+A token is a run of letters and digits, also across single joining marks, as in ``a.b@c.org`` or ``555-0142``. It is a
+node if it is *marked* by a capital at its start, a digit or an ``@``, if its script has no case, if it is one of the two
+after a phrase that introduces a name, or if its text has the same word as such a node. Other tokens are only context.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,16 +14,29 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pricewright.llm.arrays import bounds_of, classify, code_points, list_sums, mix, owners_of, span_hashes, true_runs
+from pricewright.llm.arrays import (
+    bounds_of,
+    classify,
+    code_points,
+    list_sums,
+    mix,
+    owners_of,
+    span_hashes,
+    split_words,
+    true_runs,
+)
 from pricewright.llm.personal_patterns import PATTERNS, Span
 from pricewright.llm.skip_chain import Edges, TokenGraph
+from pricewright.llm.weak_labels import CUES
 
-_SMALL, _CAPITAL, _DIGIT, _AT, _DOT, _DASH, _OTHER_JOINER = (1 << bit for bit in range(7))
+_SMALL, _CAPITAL, _DIGIT, _AT, _DOT, _DASH, _OTHER_JOINER, _CASELESS = (1 << bit for bit in range(8))
 _JOINERS = {"@": _AT, ".": _DOT, "-": _DASH, "_": _OTHER_JOINER, "%": _OTHER_JOINER, "+": _OTHER_JOINER}
 
 # What may stand between two tokens of one name or number.
 _INNER_GAPS = " ()'’"
 
+_NAME_CUES = split_words(pc.utf8_lower(pa.array(CUES["name"])), np.strings.isalpha)
+
 
 class Mentions(NamedTuple):
     """The nodes of ``graph``: the bounds of the texts among them, and where each starts and ends in its text."""
@@ -62,7 +76,7 @@ class _Tokens:
     def __init__(self, strings: pa.Array):
         self.codes, self.text_bounds = code_points(strings)
         traits = classify(self.codes, _traits)
-        self.is_core = is_core = traits & (_SMALL | _CAPITAL | _DIGIT) != 0
+        self.is_core = is_core = traits & (_SMALL | _CAPITAL | _CASELESS | _DIGIT) != 0
         in_token = is_core | ((traits != 0) & np.roll(is_core, 1) & np.roll(is_core, -1))
         starts, ends = true_runs(in_token)
         stretches = np.append(starts, len(self.codes))
@@ -72,13 +86,15 @@ class _Tokens:
         folded, letters = code_points(pc.utf8_lower(strings))[0][is_core], bounds_of(list_sums(is_core, stretches))
         self.words = span_hashes(folded, letters[:-1], letters[1:])
         shapes = np.bitwise_or.reduceat(traits * in_token, starts).astype(np.int64)
-        self.is_node = (traits[starts] == _CAPITAL) | (shapes & (_DIGIT | _AT) != 0)
-        self.forms = shapes | self.is_node << 7 | list_sums(traits == _DIGIT, stretches).clip(max=20) << 8
+        self.is_marked = (traits[starts] == _CAPITAL) | (shapes & (_DIGIT | _AT) != 0)
+        self.forms = shapes | self.is_marked << 8 | list_sums(traits == _DIGIT, stretches).clip(max=20) << 9
+        self.cue_distances = self._cue_distances()
 
-        self.nodes = nodes = np.flatnonzero(self.is_node)
-        self.starts, self.ends = starts[nodes], ends[nodes]
         own_words = self.words + self.owners.view(np.uint64)
-        self.identities, self.ordinary_words = own_words[nodes], own_words[~self.is_node]
+        stands_out = self.is_marked | (shapes & _CASELESS != 0) | (self.cue_distances > 0)
+        self.nodes = nodes = np.flatnonzero(pd.Index(own_words).isin(own_words[stands_out]))
+        self.starts, self.ends = starts[nodes], ends[nodes]
+        self.identities = own_words[nodes]
 
     def chain_edges(self) -> Edges:
         """Join neighbouring nodes that could be parts of one name or number."""
@@ -103,16 +119,17 @@ class _Tokens:
         return earlier[~is_parallel], later[~is_parallel]
 
     def features(self, pattern_labels: np.ndarray) -> np.ndarray:
-        """A row of hashed features per node, which has separate ones for numbers and for words.
+        """A row of hashed features per node, which has separate ones for numbers, marked words and other words.
 
-        They are its shape and word, the words and marks around it, the pattern that covers it, whether its text also
-        has it as an ordinary word, and whether it merely repeats a word or a phrase.
+        They are its shape and word, the words and marks around it, the pattern that covers it, whether its text has
+        it both marked and not, how closely it follows a name's cue, and whether it merely repeats a word or a phrase.
         """
         word, form, beside = self.words[self.nodes], self.forms[self.nodes], self._beside
         before, second_before, after = (beside(self.words, distance) for distance in (-1, -2, 1))
         starts_line = self.codes[self.starts - 1] == ord("\n")
         opening = self._mark(self.starts - 1) | np.where(starts_line, 0, self._mark(self.starts - 2)) << 32
-        is_number, is_ordinary = form & _DIGIT != 0, pd.Index(self.identities).isin(self.ordinary_words)
+        is_number, is_marked, same = form & _DIGIT != 0, self.is_marked[self.nodes], pd.factorize(self.identities)[0]
+        is_mixed = ((np.bincount(same, is_marked) > 0) & (np.bincount(same, ~is_marked) > 0))[same]
         # That a number has come before says nothing about it. What it was then is for the skip edges to tell.
         repeats_word = pd.Index(self.identities).duplicated() & ~is_number
         repeats_phrase = pd.Index(mix(mix(mix(self.identities) + before) + after)).duplicated()
@@ -122,20 +139,35 @@ class _Tokens:
             word,
             before,
             mix(before) + second_before,
-            second_before * beside(self.is_node, -1),
+            second_before * beside(self.is_marked, -1),
             beside(self.forms, -1) << 16 | form,
             beside(self.forms, 1) << 16 | form,
             opening,
             self._mark(self.ends),
             pattern_labels,
-            is_ordinary,
+            is_mixed,
+            self.cue_distances[self.nodes],
             repeats_phrase,
             (before == word) | (after == word),
-            opening << 3 | is_ordinary << 2 | repeats_word << 1 | repeats_phrase,
+            opening << 3 | is_mixed << 2 | repeats_word << 1 | repeats_phrase,
         ]
-        salted = (mix(mix(column) + np.uint64(2 * place) + is_number) for place, column in enumerate(columns))
+        family = is_number.astype(np.uint64) + is_marked
+        salted = (mix(mix(column) + np.uint64(3 * place) + family) for place, column in enumerate(columns))
         return np.column_stack(list(salted))
 
+    def _cue_distances(self) -> np.ndarray:
+        """1 or 2 for the tokens that many places after a phrase that introduces a name, and otherwise 0."""
+        distances = np.zeros(len(self.words), np.int64)
+        for start, stop in pairwise(_NAME_CUES.bounds):
+            cue = _NAME_CUES.hashes[start:stop]
+            firsts = np.flatnonzero(self.words[: -len(cue)] == cue[0])
+            firsts = firsts[(self.words[firsts[:, None] + np.arange(len(cue))] == cue).all(axis=1)]
+            for distance in (2, 1):
+                cued = firsts + len(cue) - 1 + distance
+                cued = cued[cued < self.bounds[self.owners[firsts] + 1]]
+                distances[cued[distances[cued] != 1]] = distance
+        return distances
+
     def _beside(self, values: np.ndarray, distance: int) -> np.ndarray:
         """For each node, the value of the token at ``distance`` from it, and 0 where its text has none."""
         others = (self.nodes + distance).clip(0, len(values) - 1)
@@ -147,6 +179,7 @@ class _Tokens:
 
 
 def _traits(characters: np.ndarray) -> np.ndarray:
-    tests = [np.strings.isupper(characters), np.strings.isalpha(characters), np.strings.isdecimal(characters)]
-    tests += [characters == joiner for joiner in _JOINERS]
-    return np.select(tests, [_CAPITAL, _SMALL, _DIGIT, *_JOINERS.values()]).astype(np.uint8)
+    is_letter = np.strings.isalpha(characters)
+    tests = [np.strings.isupper(characters), is_letter & np.strings.islower(characters), is_letter]
+    tests += [np.strings.isdecimal(characters), *(characters == joiner for joiner in _JOINERS)]
+    return np.select(tests, [_CAPITAL, _SMALL, _CASELESS, _DIGIT, *_JOINERS.values()]).astype(np.uint8)

@@ -46,8 +46,9 @@ def train_tagger(labelled: DataFrame, max_texts: int = 2000, max_chars: int = 50
 def bootstrap_tagger(docs: DataFrame, max_texts: int = 600, max_chars: int = 2000) -> Weights:
     """Fit the model without hand labels, on a like sample of ``docs`` under :mod:`~pricewright.llm.weak_labels`."""
     hosts = [row.text for row in _sample(texts(docs).drop("doc_id"), max_texts, max_chars)] or [_FALLBACK_TEXT]
-    chance = random.Random(0)
-    return _fit([label_weakly(host, chance) for host in islice(cycle(hosts), max_texts)])
+    chance, hosts = random.Random(0), list(islice(cycle(hosts), max_texts))
+    examples = [label_weakly(host, chance) for host in hosts]
+    return _fit(examples + [label_weakly(host, chance, uncased=True) for host in hosts[::2]])
 
 
 def find_personal_data(docs: DataFrame, tagger: Weights, min_probability: float = 0.7) -> DataFrame:

@@ -41,13 +41,18 @@ FORMS = {
 
 _THINGS_PER_TEXT = 5
 
+_TO_CASELESS = str.maketrans(ascii_lowercase, "אבגדהוזחטיךכלםמןנסעףפץצקרש")
 
-def label_weakly(text: str, chance: random.Random) -> tuple[str, list[Span]]:
-    """``text`` with invented mentions put in, and the spans of those that are personal and of all pattern matches."""
+
+def label_weakly(text: str, chance: random.Random, uncased: bool = False) -> tuple[str, list[Span]]:
+    """``text`` with invented mentions put in, and the spans of those that are personal and of all pattern matches.
+
+    If ``uncased``, each name is in small letters, in small letters where it is repeated, or in a script without case.
+    """
     matched = pattern_spans(text)
     gaps = [gap.end() for gap in re.finditer(r"^|\s+", text) if not any(s < gap.end() < e for _, s, e in matched)]
     places = [gaps, gaps, [gap for gap in gaps if _opens_sentence(text[:gap])]]
-    mentions = [mention for _ in range(_THINGS_PER_TEXT) for mention in _mentions_of_one_thing(chance)]
+    mentions = [mention for _ in range(_THINGS_PER_TEXT) for mention in _mentions_of_one_thing(chance, uncased)]
     placed = sorted((chance.choice(chance.choice(places)), chance.random(), *mention) for mention in mentions)
 
     result, spans, copied = "", [], 0
@@ -66,7 +71,7 @@ def _opens_sentence(before: str) -> bool:
     return before.rstrip(" ")[-1:] in ".\n"
 
 
-def _mentions_of_one_thing(chance: random.Random) -> list[tuple[str, str, str | None]]:
+def _mentions_of_one_thing(chance: random.Random, uncased: bool) -> list[tuple[str, str, str | None]]:
     def fill(sign: re.Match) -> str:
         word = "".join(chance.choices(ascii_lowercase, k=chance.randint(4, 9)))
         return {"#": chance.choice(digits), "w": word, "W": word.capitalize()}[sign[0]]
@@ -77,4 +82,7 @@ def _mentions_of_one_thing(chance: random.Random) -> list[tuple[str, str, str |
     cue, label = chance.choice((CUES if is_personal else HARMLESS_CUES)[kind]), kind if is_personal else None
     variants = {"name": [value, *value.split()], "phone": [value, re.sub("[-.]", "", value)]}.get(kind, [value])
     repeats = chance.choices(variants, k=int(chance.expovariate(0.4)))
+    if uncased and kind == "name":
+        first, letters = chance.choice([(value, {}), (value.lower(), {}), (value.lower(), _TO_CASELESS)])
+        value, repeats = first.translate(letters), [variant.lower().translate(letters) for variant in repeats]
     return [(cue, value, label), *(("", variant, label) for variant in repeats)]

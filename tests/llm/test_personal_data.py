@@ -77,6 +77,25 @@ def test_one_telling_mention_labels_the_distant_bare_ones(spark, tagger):
     assert ("likely_phone", "5550142") not in tagged(spark, without_skips, f"Please call 555-0142{rest}")[0]
 
 
+def test_names_without_capitals_are_found_after_a_cue_or_a_telling_mention(spark, tagger):
+    later = "We met Dr. Okafor, who said so." + " And so it went on." * 30 + " We thanked okafor, and left."
+    strings = later, "Hello, my name is john smith.", "We met Dr. כהן, who said so.", "We thanked okafor, and left."
+    assert tagged(spark, tagger, *strings) == [
+        [("name", "Okafor"), ("name", "okafor")],
+        [("name", "john smith")],
+        [("name", "כהן")],
+        [],
+    ]
+
+
+def test_hand_labels_count_in_a_script_without_case(spark):
+    names = invented_words(60, letters="אבגדהוזחטי")
+    rows = [(f"the patient {name} sleeps", [("name", 12, 12 + len(name))]) for name in names[:30]]
+    rows += [(f"the drug {name} works", None) for name in names[30:]]
+    learned = train_tagger(frame(spark, f"text string, spans {SPANS}", rows))
+    assert tagged(spark, learned, "the patient 민준 took the drug 조르벡스 today") == [[("name", "민준")]]
+
+
 def test_held_out_precision_and_recall(spark, tagger):
     chance = random.Random(99)
     examples = [label_weakly(row["text"], chance) for row in sample_rows("documents", "sf0.001")]
