@@ -267,6 +267,17 @@ def test_no_forest_is_fitted_for_an_alarm_that_only_the_old_model_would_raise(sp
     assert len(fits) == 2
 
 
+def test_frequent_alarms_do_not_score_the_whole_backlog_again(spark, output, deliver, monkeypatch):
+    job, scored = retrainer(spark, output, *OLD_PRICES), []
+    entries = job.batches.entries
+    monkeypatch.setattr(job.batches, "entries", lambda batches: scored.extend(batches) or entries(batches))
+    costs = [1.0, 9.0, 1.0, 9.0, 9.0, 9.0, 9.0, 9.0]
+    decisions = deliver(job, "scoring_batches", [snapshot(batch, cost) for batch, cost in enumerate(costs, start=1)])
+    assert column(decisions, "retrained", "batch_id") == [True] * 4 + [False] * 4
+    assert column(decisions, "model_batch_id", "batch_id") == [None, 1, 2, 3, 4, 4, 4, 4]
+    assert max(map(scored.count, scored)) <= 3
+
+
 def test_a_late_batch_gets_its_row_and_a_late_correction_raises_an_alarm(spark, output, deliver):
     job = retrainer(spark, output, *OLD_PRICES)
     deliver(job, "scoring_batches", [snapshot(1, 1.0), snapshot(3, 1.0)])
