@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricewright.jobs import raw_to_model
 from pricewright.jobs.training import train_from_csv, train_move_model
-from pricewright.models import selection
+from pricewright.models import examples, selection, training
 from pricewright.models.grouped import load_group_model, train_per_group
 from pricewright.models.persistence import export_forest, load_model, save_model
 from pricewright.models.scoring import predict
@@ -45,6 +45,21 @@ def model(sales):
     return train_forest(sales, FEATURES, "price", SETTINGS)
 
 
+@pytest.fixture
+def task_megabytes(monkeypatch):
+    """Makes every example count as a megabyte, and collects how many each training task gets."""
+    sizes = []
+
+    def measured(*arguments):
+        spread = examples.partition_for_training(*arguments)
+        sizes.extend(row["count"] for row in spread.groupBy(F.spark_partition_id()).count().collect())
+        return spread
+
+    monkeypatch.setattr(examples, "_BYTES_PER_EXAMPLE", 10**6)
+    monkeypatch.setattr(training, "partition_for_training", measured)
+    return sizes
+
+
 @pytest.mark.parametrize(
     "settings",
     [
@@ -73,6 +88,13 @@ def test_a_saved_model_replaces_the_last_and_remembers_its_feature_order(spark,
     assert_same_rows(predict(load_model(spark, str(tmp_path)), reordered), predict(model, reordered))
 
 
+def test_a_forest_of_bulky_rows_is_fitted_in_small_tasks_and_reloads_the_same(spark, sales, task_megabytes, tmp_path):
+    fitted = train_forest(sales, FEATURES, "price", SETTINGS)
+    assert sum(task_megabytes) == 500 and max(task_megabytes) < 170
+    save_model(fitted, str(tmp_path))
+    assert_same_rows(predict(load_model(spark, str(tmp_path)), sales), predict(fitted, sales))
+
+
 def test_an_exported_forest_predicts_the_same(spark, sales, model):
     assert_same_rows(predict(export_forest(spark, model, "price"), sales), predict(model, sales))
 
