@@ -129,6 +129,13 @@ def test_the_best_forest_size_is_saved(spark, sales, tmp_path):
     assert saved_error == pytest.approx(report.where("is_best").first().mse)
 
 
+def test_a_search_over_bulky_rows_fits_all_of_them_in_small_tasks(sales, task_megabytes, tmp_path):
+    train, validation = split_sides(sales, ["id"])
+    best = selection.search_tree_count(train, validation, FEATURES, "price", [6], str(tmp_path), SETTINGS).first()
+    assert sum(task_megabytes) == best.n_train == 400 and max(task_megabytes) < 170
+    assert best.mse < 0.02 * PRICE_VARIANCE
+
+
 def test_boosting_corrects_the_learning_rates_share_of_the_error(spark, tmp_path):
     # The first stump explains a; each later one explains a tenth of what is left of b.
     table = spark.range(400).selectExpr("id % 2 AS a", "id DIV 2 % 2 AS b", "100.0D * a + 2 * b AS y")
